@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -25,7 +26,12 @@ PANEL_VALUES = (
     "modification_flag",
     "remaining_months_to_legal_maturity",
 )
-PANEL_STATES = ("months_late", "curr_default", "loan_state")
+# What the panel derives from the status and the zero-balance code.
+PANEL_STATES = {
+    "months_late": lambda status, _: months_late(status),
+    "curr_default": is_default,
+    "loan_state": loan_state,
+}
 
 
 class LoanHistory:
@@ -54,6 +60,12 @@ class LoanHistory:
         """How many calendar months the history runs on after the given one."""
         return month_index(self.latest_month) - month_index(month)
 
+    def calendar(self) -> DataFrame:
+        """Every month from the first through the latest, whether or not anything was reported in it."""
+        first, latest = (F.trunc(month, "month") for month in (self.first_month, self.latest_month))
+        starts = F.explode(F.sequence(first, latest, F.expr("INTERVAL 1 MONTH"))).alias("start")
+        return self.rows.sparkSession.range(1).select(starts).select(F.last_day("start").alias("month_reporting"))
+
     def panel(self, *columns: str) -> DataFrame:
         """One row per loan and month, with the given columns or else all values and states.
 
@@ -63,20 +75,21 @@ class LoanHistory:
         """
         columns = columns or (*PANEL_VALUES, *PANEL_STATES)
         read = {"zero_balance_code" if name in PANEL_STATES else name for name in columns}
-        order = _deciding_columns(PANEL_VALUES, read)
+        codes = F.col("current_delinquency_status"), F.col("zero_balance_code")
+        wanted = (PANEL_STATES[name](*codes).alias(name) if name in PANEL_STATES else name for name in columns)
+        return self._one_per_month(_deciding_columns(PANEL_VALUES, read)).select(*LOAN_MONTH, *wanted)
+
+    def months(self) -> DataFrame:
+        """The keys of the panel alone: each loan's distinct months."""
+        return self._one_per_month([])
+
+    def _one_per_month(self, order: Sequence[str]) -> DataFrame:
         rows = self.rows.select(*LOAN_MONTH, *order)
         if self.profile.is_skewed:
+            # Hot loans shrink to one row per month where they are read, before all go to their loan's task.
             hot = self.profile.is_hot
             rows = rows.where(~hot).unionByName(greatest_row(rows.where(hot), LOAN_MONTH, order))
-        status, code = F.col("current_delinquency_status"), F.col("zero_balance_code")
-        states = {
-            "months_late": lambda: months_late(status),
-            "curr_default": lambda: is_default(status, code),
-            "loan_state": lambda: loan_state(status, code),
-        }
-        wanted = (states[name]().alias(name) if name in states else name for name in columns)
-        winners = greatest_row(rows.repartition("loan_num"), LOAN_MONTH, order)
-        return winners.select(*LOAN_MONTH, *wanted)
+        return greatest_row(rows.repartition("loan_num"), LOAN_MONTH, order)
 
 
 def by_loan() -> WindowSpec:
@@ -84,6 +97,24 @@ def by_loan() -> WindowSpec:
     return Window.partitionBy("loan_num").orderBy("month_reporting")
 
 
+def in_previous_month(value: Column | str) -> Column:
+    """The value in the loan's panel row of the calendar month before; null if it has none."""
+    gap = month_index("month_reporting") - month_index(F.lag("month_reporting").over(by_loan()))
+    return F.when(gap == 1, F.lag(value).over(by_loan()))
+
+
+def in_next_month(value: Column | str) -> Column:
+    """The value in the loan's panel row of the calendar month after; null if it has none."""
+    gap = month_index(F.lead("month_reporting").over(by_loan())) - month_index("month_reporting")
+    return F.when(gap == 1, F.lead(value).over(by_loan()))
+
+
+def within_months(event: Column, months: int) -> Column:
+    """1 if the event holds in a panel row of the loan's next ``months`` calendar months, else 0."""
+    soonest = F.min(F.when(event, F.col("month_reporting"))).over(by_loan().rowsBetween(1, months))
+    return F.when(month_index(soonest) - month_index("month_reporting") <= months, 1).otherwise(0)
+
+
 def loan_master(origination: DataFrame, *columns: str) -> DataFrame:
     """One staged origination row per loan, with the given columns or else all of them.
 
@@ -95,7 +126,7 @@ def loan_master(origination: DataFrame, *columns: str) -> DataFrame:
     return greatest_row(known, ["loan_num"], _deciding_columns(facts, set(columns))).select("loan_num", *columns)
 
 
-def _deciding_columns(tie_breakers: list[str] | tuple[str, ...], read: set[str]) -> list[str]:
+def _deciding_columns(tie_breakers: Sequence[str], read: set[str]) -> list[str]:
     """The load date and the tie-breakers through the last one read; later ones cannot change the result."""
     last = max((position for position, name in enumerate(tie_breakers) if name in read), default=-1)
     return ["date", *tie_breakers[: last + 1]]

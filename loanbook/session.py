@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,8 +29,6 @@ DEFAULT_SETTINGS = {
     ),
 }
 
-_SETTINGS_LOCK = threading.RLock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
@@ -37,19 +36,35 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a block, one thread at a time."""
-    with _SETTINGS_LOCK:
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, value)
+class ScopedSetting:
+    """A session setting that holds only while some thread is inside `applied_to`, and is then put back."""
+
+    def __init__(self, name: str) -> None:
+        self._name = name
+        self._lock = threading.Lock()
+        self._users: Counter[SparkSession] = Counter()
+        self._before: dict[SparkSession, str | None] = {}
+
+    @contextmanager
+    def applied_to(self, spark: SparkSession, value: str | int) -> Iterator[None]:
+        with self._lock:
+            self._before.setdefault(spark, spark.conf.get(self._name, None))
+            self._users[spark] += 1
+            spark.conf.set(self._name, value)
         try:
             yield
         finally:
-            if before is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before)
+            with self._lock:
+                self._users[spark] -= 1
+                if not self._users[spark]:
+                    del self._users[spark]
+                    self._restore(spark, self._before.pop(spark))
+
+    def _restore(self, spark: SparkSession, before: str | None) -> None:
+        if before is None:
+            spark.conf.unset(self._name)
+        else:
+            spark.conf.set(self._name, before)
 
 
 def run_together(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,10 +1,12 @@
-"""The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
+"""The input tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.schemas import DOWNLOADS_SCHEMA, LAYOUTS, LINES_SCHEMA, PAGES_SCHEMA
+from loanbook.storage.files import Location
+from loanbook.storage.table import Table
 
 SCHEMAS = {
     **{layout.production_table: layout.schema for layout in LAYOUTS},
@@ -16,12 +18,30 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The stored table of that name if the folder is a warehouse, else its file or folder ``<name>.parquet``."""
+    stored = Location(spark, folder) / name
+    if stored.exists():
+        return Table(stored).read()
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{stored}.parquet")
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, batch_size: str = "256g") -> DataFrame:
-    """One input table as a stream of its files, at most about ``batch_size`` of them at a time."""
+    """``<name>.parquet`` as a stream of its files, at most about ``batch_size`` of them at a time."""
     # Written as a pattern, the path may name a single file as well as a folder that files arrive in.
     path = f"{folder}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size).parquet(path)
+
+
+def production_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The published origination and performance rows."""
+    return [read_table(spark, folder, layout.production_table) for layout in LAYOUTS]
+
+
+def audit_tables(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The origination and performance rows that wait to be checked."""
+    return [read_table(spark, folder, layout.audit_table) for layout in LAYOUTS]
+
+
+def old_and_new(spark: SparkSession, folder: str, layout: Layout) -> list[DataFrame]:
+    """The production table and the audit table of one layout."""
+    return [read_table(spark, folder, name) for name in (layout.production_table, layout.audit_table)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.schemas import to_ddl
-from loanbook.session import temporary_setting
+from loanbook.session import ScopedSetting
 from loanbook.storage.files import Location
 
 MAX_ROWS_PER_FILE = 5_000_000
@@ -34,7 +34,8 @@ _WRITE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_TASKS = ScopedSetting("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_SMALLEST_TASK = ScopedSetting("spark.sql.adaptive.coalescePartitions.minPartitionSize")
 _DEFINITION_FILE = "_table.json"
 
 
@@ -99,7 +100,7 @@ class Table:
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(to_ddl({**definition.columns, _VERBATIM: "string"}))
         # By default Spark would start one listing task for every single folder.
-        with temporary_setting(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+        with _LISTING_TASKS.applied_to(self.spark, self.spark.sparkContext.defaultParallelism):
             rows = reader.option("basePath", self.location.uri).parquet(*paths)
         text = definition.text_partition
         if text and self.location.contains(f"*/{text}={_OTHER_FOLDER}"):
@@ -122,9 +123,9 @@ class Table:
         listed = rows.where(F.col(definition.partition_by[0]).isin(*values))
         self._apply(listed, definition, definition.folders(values), change)
 
-    def overwrite(self, rows: DataFrame, change: str | None = None) -> None:
-        """Create or wholly replace the table, without partitions and with the schema of the rows."""
-        self._apply(rows, Definition(dict(rows.dtypes), []), None, change)
+    def overwrite(self, rows: DataFrame, change: str | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Create or wholly replace the table, which takes on the schema of the rows."""
+        self._apply(rows, Definition(dict(rows.dtypes), list(partition_by)), None, change)
 
     def _data_paths(self, definition: Definition, partitions: Collection[int] | None) -> list[str]:
         if not definition.partition_by:
@@ -186,10 +187,14 @@ def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
         rows = rows.withColumns(
             {_VERBATIM: F.when(unfit, F.col(text)), text: F.when(unfit, _OTHER_FOLDER).otherwise(F.col(text))}
         )
-    if definition.partition_by:
-        # Few files per folder, while adaptive execution splits a crowded folder over many tasks.
-        rows = rows.hint("rebalance", *definition.partition_by)
-    rows.write.options(**_WRITE_OPTIONS).partitionBy(*definition.partition_by).parquet(target.uri)
+    if not definition.partition_by:
+        rows.write.options(**_WRITE_OPTIONS).parquet(target.uri)
+        return
+    # Rebalancing gives few files per folder and splits a crowded folder over many tasks. Opening a thousand
+    # folders takes long even for few bytes, so small tasks must not be merged while cores are idle.
+    balanced = rows.hint("rebalance", *definition.partition_by)
+    with _SMALLEST_TASK.applied_to(rows.sparkSession, "1k"):
+        balanced.write.options(**_WRITE_OPTIONS).partitionBy(*definition.partition_by).parquet(target.uri)
 
 
 def _move_into(source: Location, target: Location) -> None:

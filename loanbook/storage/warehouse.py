@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from loanbook.schemas import LAYOUTS, Layout
 from loanbook.storage.files import Location
 from loanbook.storage.runs import RunLog
@@ -18,6 +20,9 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.root / name)
 
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
     def production(self, layout: Layout) -> Table:
         """The published rows of one layout. The table is created if it is missing."""
         return self.table(layout.production_table).create(layout.columns, layout.partition_by)
