@@ -31,6 +31,12 @@ class Build:
     warehouse: Warehouse
     failed_tests: list[Row]
 
+    def problems(self) -> list[str]:
+        return sorted(
+            f"{test.model}.{test.column_name} fails {test.test_name} {test.failures} time(s)"
+            for test in self.failed_tests
+        )
+
     def report(self) -> DataFrame:
         """Each model's rows and failed tests. It is cleared if neither it nor anything it uses failed one."""
         failed = Counter(test.model for test in self.failed_tests)
@@ -62,6 +68,7 @@ def build_models(
     def store(model: tuple[str, DataFrame]) -> None:
         name, rows = model
         warehouse.table(name).overwrite(rows, change)
+        log.info("Stored %s", name)
 
     order = TopologicalSorter(DEPENDENCIES)
     order.prepare()
@@ -71,8 +78,6 @@ def build_models(
         order.done(*ready)
 
     failed_tests = run_model_tests(warehouse.read).where(~F.col("passed")).collect()
-    for test in failed_tests:
-        log.warning("%s.%s fails %s %d time(s)", test.model, test.column_name, test.test_name, test.failures)
     runs.finish(run)
     return Build(warehouse, failed_tests)
 

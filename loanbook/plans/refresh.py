@@ -117,8 +117,8 @@ def _load_audit_tables(run: Run, warehouse: Warehouse, downloads: DataFrame, yea
 
 
 def _build_and_export(warehouse: Warehouse, target: Target) -> RunResult:
-    if failed := rebuild_models(warehouse).failed_tests:
-        reasons = sorted(f"{test.model}.{test.column_name} fails {test.test_name}" for test in failed)
-        return RunResult(Outcome.TESTS_FAILED, tuple(reasons))
+    if problems := rebuild_models(warehouse).problems():
+        log.warning("Not exporting: %s", "; ".join(problems))
+        return RunResult(Outcome.TESTS_FAILED, tuple(problems))
     export_tables(warehouse.read, target)
     return RunResult(Outcome.EXPORTED)

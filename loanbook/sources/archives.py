@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.skew import broadcast_if_small
-from loanbook.schemas import ARCHIVE_PREFIX, LAYOUTS, Layout, Vintage
+from loanbook.schemas import ARCHIVE_PREFIX, LAYOUTS, Layout, Vintage, to_ddl
 from loanbook.sources import unzip
 from loanbook.sources.delimited import parse_lines, with_vintage
 from loanbook.storage.scratch import materialize
@@ -20,6 +20,15 @@ from loanbook.storage.scratch import materialize
 # The unzip functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
+VERDICT_COLUMNS = {
+    "download_id": "bigint",
+    "archive_id": "bigint",
+    "year": "int",
+    "quarter": "int",
+    "status": "string",
+    "members": "int",
+}
+
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The zip files below a folder in the shape of the downloads table, each as an archive of its own."""
@@ -43,10 +52,7 @@ def judge_downloads(downloads: DataFrame) -> DataFrame:
     return (
         with_vintage(downloads, ARCHIVE_PREFIX, "zip")
         .select("download_id", "archive_id", "year", "quarter", "content", required)
-        .mapInArrow(
-            unzip.judge_batches,
-            "download_id bigint, archive_id bigint, year int, quarter int, status string, members int",
-        )
+        .mapInArrow(unzip.judge_batches, to_ddl(VERDICT_COLUMNS))
     )
 
 

@@ -25,11 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{stored}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, batch_size: str = "256g") -> DataFrame:
-    """``<name>.parquet`` as a stream of its files, at most about ``batch_size`` of them at a time."""
+def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
+    """``<name>.parquet`` as a stream of its files, at most about ``batch_bytes`` of them at a time."""
     # Written as a pattern, the path may name a single file as well as a folder that files arrive in.
     path = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_size).parquet(path)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def production_tables(spark: SparkSession, folder: str) -> list[DataFrame]:

@@ -62,13 +62,6 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
-    def new_temporary_folder(self, prefix: str) -> Location:
-        """Make a folder with a fresh name inside this one. It goes away when the Spark application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(folder._path)
-        self._file_system.deleteOnExit(folder._path)
-        return folder
-
     def write_json(self, note: Any) -> None:
         """Create a small JSON file, which appears whole or not at all."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
@@ -85,3 +78,22 @@ class Location:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
+
+
+class TemporaryFolder(Location):
+    """A newly made folder with a fresh name: the only kind of path that this library ever removes.
+
+    It goes away at the end of its ``with`` block or, without one, when the Spark application ends.
+    """
+
+    def __init__(self, parent: Location, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def __enter__(self) -> TemporaryFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)

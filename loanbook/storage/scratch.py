@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.storage.files import Location
+from loanbook.storage.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder inside the cluster's checkpoint folder, for the life of the application."""
-    return Location(spark, _checkpoint_folder(spark)).new_temporary_folder(f"loanbook-{purpose}")
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new, empty folder inside the cluster's checkpoint folder."""
+    return TemporaryFolder(Location(spark, _checkpoint_folder(spark)), f"loanbook-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and read them back from Parquet.
+    """Compute the rows once and read them back from Parquet, for as long as the application runs.
 
     This cuts the lineage, fixes the result of steps that could come out differently a second time, and
     tells the optimizer the true size.
     """
-    spark = rows.sparkSession
-    target = scratch_folder(spark, "rows") / "data"
-    rows.write.parquet(target.uri)
-    return spark.read.schema(rows.schema).parquet(target.uri)
+    return _store(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream leaves nothing behind.
+
+    The rows are read back through ``spark``, which brings a micro-batch out of its stream's own session.
+    """
+    with scratch_folder(spark, "rows") as folder:
+        yield _store(rows, folder)
+
+
+def _store(rows: DataFrame, folder: Location) -> DataFrame:
+    target = (folder / "data").uri
+    rows.write.parquet(target)
+    return folder.spark.read.schema(rows.schema).parquet(target)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
