@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ def month_end(text: Column) -> Column:
     number = text.try_cast("int")
     # Six characters that make a number this large leave no room for a sign or padding.
     valid = (F.length(text) == 6) & (number >= EARLIEST_MONTH) & (number % 100).between(1, 12)
-    return F.when(valid, F.last_day(F.make_date((number / 100).cast("int"), number % 100, F.lit(1))))
+    # The fallback is never taken. It lets Spark test the result for null without working out the date.
+    return F.when(valid, F.coalesce(_last_day(number / 100, number % 100), F.lit(date.max)))
 
 
 def month_index(day: Column | str) -> Column:
@@ -21,6 +24,15 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_end_of_index(index: Column) -> Column:
+    """The last day of the month with the given `month_index`."""
+    return _last_day(index / 12, index % 12 + 1)
+
+
 def next_month_end(day: Column | str) -> Column:
     """The last day of the following month."""
     return F.last_day(F.add_months(day, 1))
+
+
+def _last_day(year: Column, month: Column) -> Column:
+    return F.last_day(F.make_date(year.cast("int"), month, F.lit(1)))

@@ -34,4 +34,12 @@ def to_number(text: Column, kind: str) -> Column:
         # Cutting the fraction off the text keeps all digits of integers too long for a double.
         whole = F.regexp_replace(bare, _FRACTION, "").try_cast(kind)
         number = F.coalesce(whole, F.when(F.abs(real) < 2.0**63, real.try_cast(kind)))
-    return F.when((text != "") & bare.rlike(_DECIMAL_NUMBER), number)
+    return F.when(bare.rlike(_DECIMAL_NUMBER), number)
+
+
+def castable(text: Column, kind: Column) -> Column:
+    """A field rewritten so that it can be cast to the type named by ``kind``; null if empty or unreadable."""
+    rewritten = F.when(text == "", None)
+    for number_kind in ("double", "int", "bigint"):
+        rewritten = rewritten.when(kind == number_kind, to_number(text, number_kind).cast("string"))
+    return rewritten.otherwise(text)

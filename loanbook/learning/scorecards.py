@@ -41,7 +41,7 @@ def refit_scorecard(scoring: Scoring) -> Refit | None:
     conditions = list(scoring.scorecard.weights)
     _require_few(len(conditions))
     mask = sum(F.when(condition.holds(), 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
-    counts = _count_by(scoring.labelled(scoring.counted_features()).withColumn("mask", mask), "mask")
+    counts = _count_by(scoring.labelled().withColumn("mask", mask), "mask")
     masks, examples, defaults = _to_arrays(counts)
     patterns = Patterns(_unpack(masks, len(conditions)), examples, defaults)
     if not patterns.has_both_labels:
@@ -58,7 +58,7 @@ def search_scorecard(scoring: Scoring, size: int = 14) -> Scorecard | None:
     in place of the least important condition once the scorecard is full.
     """
     _require_few(size)
-    examples = materialize(scoring.labelled(scoring.counted_features()).select(*FEATURES, "examples", "defaults"))
+    examples = materialize(scoring.labelled().select(*FEATURES, "examples", "defaults"))
     candidates = list(dict.fromkeys([*scoring.scorecard.weights, *candidate_conditions(examples)]))
     cells = materialize(_candidate_cells(examples, candidates))
 

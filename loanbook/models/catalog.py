@@ -63,9 +63,9 @@ class Models:
             case "monthly_loss":
                 return metrics.monthly_loss(self._performance)
             case "portfolio_risk" if self._stored:
-                return metrics.portfolio_risk(*map(self._stored, DEPENDENCIES[name]))
+                return metrics.portfolio_risk_from_tables(*map(self._stored, DEPENDENCIES[name]))
             case "portfolio_risk":
-                return metrics.scored_portfolio_risk(self._scoring)
+                return metrics.portfolio_risk(self._scoring)
         raise ValueError(f"unknown model {name!r}")
 
     @cached_property

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.functions.loans import is_default
-from loanbook.models.history import LoanHistory
-from loanbook.operators.rows import repeat_copies
-from loanbook.operators.windows import trailing_window
+from loanbook.models.history import LoanHistory, default_flag
+from loanbook.operators.rows import COPIES
+from loanbook.operators.skew import KeyPart, balanced_join
+from loanbook.operators.windows import coarse_window
 from loanbook.schemas import LOAN_MONTH
 
 HORIZON = 12
@@ -23,20 +23,43 @@ def actual_defaults(history: LoanHistory, horizon: int = HORIZON) -> DataFrame:
     rows, so a gap in reporting stretches the span. It is null for a loan's last row, and for months so
     recent that a full horizon has not passed for the portfolio as a whole.
     """
-    return repeat_copies(counted_defaults(history, horizon), spread=history.profile.is_skewed)
-
-
-def counted_defaults(history: LoanHistory, horizon: int = HORIZON, since: date | None = None) -> DataFrame:
-    """`actual_defaults` as a counted frame. The flags only look ahead, so ``since`` skips earlier months."""
-    month = F.col("month_reporting")
-    flag = is_default(F.col("current_delinquency_status"), F.col("zero_balance_code"))
-    rows = history.rows.where(month >= since) if since else history.rows
-    flagged = rows.select(*LOAN_MONTH, flag.alias("curr_default"))
-    newest_first = trailing_window(
-        flagged, history.profile, ["month_reporting", "curr_default"], reach=horizon, descending=True
-    )
-    ahead = F.max("curr_default").over(newest_first.spec.rowsBetween(-horizon, -1))
-    observable = month <= F.add_months(history.latest_month, -horizon)
-    return newest_first.with_columns(ever_bad_one_year_default=F.when(observable, ahead)).counted(
-        *LOAN_MONTH, "curr_default", "ever_bad_one_year_default"
-    )
+    flagged = history.rows.select(*LOAN_MONTH, default_flag())
+    return history.profile.by_part(lambda part: part.in_full(_look_ahead(history, part, part.of(flagged), horizon)))
+
+
+def outcome_tallies() -> dict[str, Column]:
+    """Aggregates of counted `actual_defaults` rows: all, those in default, with a known and with a bad outcome."""
+    copies, outcome = F.col(COPIES), F.col("ever_bad_one_year_default")
+    counted = {
+        "reports": F.col("curr_default").isNotNull(),
+        "in_default": F.col("curr_default") == 1,
+        "known": outcome.isNotNull(),
+        "went_bad": outcome == 1,
+    }
+    return {name: F.sum(F.when(holds, copies).otherwise(0)) for name, holds in counted.items()}
+
+
+def with_outcomes(history: LoanHistory, part: KeyPart, flagged: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add the `outcome_tallies` of its loan-month to each of a part's rows, from some month on.
+
+    The rows have the key, ``curr_default`` and the ``values``. Those of ordinary loans come back sorted in
+    that order, so that a further window needs neither a shuffle nor a sort.
+    """
+    tallies = outcome_tallies()
+    if part.is_hot:
+        defaults = _look_ahead(history, part, flagged.drop(*values))
+        outcomes = defaults.groupBy(*LOAN_MONTH).agg(*(tally.alias(name) for name, tally in tallies.items()))
+        return balanced_join(flagged, outcomes, LOAN_MONTH, left_profile=history.profile)
+    loan_month = Window.partitionBy(*LOAN_MONTH)
+    defaults = _look_ahead(history, part, flagged, tie_breakers=values)
+    return defaults.withColumns({name: tally.over(loan_month) for name, tally in tallies.items()})
+
+
+def _look_ahead(
+    history: LoanHistory, part: KeyPart, flagged: DataFrame, horizon: int = HORIZON, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
+    # However many rows a hot loan has, they come to two different ones per calendar month.
+    window = coarse_window(flagged, part, ["month_reporting", "curr_default", *tie_breakers], ahead=horizon)
+    ahead = F.max("curr_default").over(window.spec.rowsBetween(1, horizon))
+    observable = F.col("month_reporting") <= F.add_months(history.latest_month, -horizon)
+    return window.with_columns(ever_bad_one_year_default=F.when(observable, ahead)).counted()

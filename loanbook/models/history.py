@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from loanbook.functions.loans import is_default, loan_state, months_late
 from loanbook.functions.months import month_index
 from loanbook.operators.rows import greatest_row
-from loanbook.operators.skew import KeyProfile, profile_keys
+from loanbook.operators.skew import KeyProfile, balanced_join, profile_keys
 from loanbook.schemas import LOAN_MONTH
+from loanbook.storage.scratch import materialize
 
 # The reported values that the panel keeps. After the load date they break ties, in this order.
 PANEL_VALUES = (
@@ -34,6 +35,11 @@ PANEL_STATES = {
 }
 
 
+def default_flag() -> Column:
+    """``curr_default`` of a performance row: 1 if the loan is in default, else 0."""
+    return is_default(F.col("current_delinquency_status"), F.col("zero_balance_code")).alias("curr_default")
+
+
 class LoanHistory:
     """The staged performance rows that name both a loan and a month.
 
@@ -41,12 +47,27 @@ class LoanHistory:
     too many rows for one task. Models that share a history share that scan.
     """
 
-    def __init__(self, performance: DataFrame) -> None:
-        self.rows = performance.where(F.col("loan_num").isNotNull() & F.col("month_reporting").isNotNull())
+    def __init__(self, performance: DataFrame, whole: LoanHistory | None = None) -> None:
+        """For an extract of another history, ``whole`` is that history, whose measurements then apply."""
+        self._named = performance.where(F.col("loan_num").isNotNull())
+        self._whole = whole
+        self.rows = self._named.where(F.col("month_reporting").isNotNull())
 
     @cached_property
     def profile(self) -> KeyProfile:
-        return profile_keys(self.rows, ["loan_num"], span="month_reporting")
+        return self._whole.profile if self._whole else profile_keys(self._named, ["loan_num"], span="month_reporting")
+
+    def where(self, condition: Column) -> LoanHistory:
+        """The extract with the loans and months that a condition on those two columns selects."""
+        return LoanHistory(self.rows.where(condition), whole=self)
+
+    def of_loans_with(self, event: Column) -> LoanHistory:
+        """The extract with all rows of the loans in which any row shows a rare event.
+
+        Those loans are stored first. Spark then knows how few they are, and need not shuffle the others.
+        """
+        loans = materialize(self.rows.where(event).select("loan_num").distinct())
+        return LoanHistory(balanced_join(self.rows, loans, ["loan_num"], "left_semi", self.profile), whole=self)
 
     @property
     def first_month(self) -> Column:
@@ -79,17 +100,14 @@ class LoanHistory:
         wanted = (PANEL_STATES[name](*codes).alias(name) if name in PANEL_STATES else name for name in columns)
         return self._one_per_month(_deciding_columns(PANEL_VALUES, read)).select(*LOAN_MONTH, *wanted)
 
-    def months(self) -> DataFrame:
-        """The keys of the panel alone: each loan's distinct months."""
-        return self._one_per_month([])
-
     def _one_per_month(self, order: Sequence[str]) -> DataFrame:
         rows = self.rows.select(*LOAN_MONTH, *order)
-        if self.profile.is_skewed:
-            # Hot loans shrink to one row per month where they are read, before all go to their loan's task.
-            hot = self.profile.is_hot
-            rows = rows.where(~hot).unionByName(greatest_row(rows.where(hot), LOAN_MONTH, order))
-        return greatest_row(rows.repartition("loan_num"), LOAN_MONTH, order)
+        # Hot loans shrink to one row per month where they are read, before all go to their loan's task.
+        bounded = self.profile.by_part(
+            lambda part: greatest_row(part.of(rows), LOAN_MONTH, order) if part.is_hot else part.of(rows)
+        )
+        following = F.lead("month_reporting").over(Window.partitionBy("loan_num").orderBy("month_reporting", *order))
+        return bounded.withColumn("beaten", following.eqNullSafe(F.col("month_reporting"))).where(~F.col("beaten"))
 
 
 def by_loan() -> WindowSpec:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.loans import MOST_MONTHS_LATE, interest_for_month, months_late
 from loanbook.models.history import LoanHistory
-from loanbook.operators.rows import repeat_copies
-from loanbook.operators.windows import trailing_window
+from loanbook.operators.rows import COPIES
+from loanbook.operators.skew import KeyPart
+from loanbook.operators.windows import RowWindow, trailing_window
 from loanbook.schemas import LOAN_MONTH
 
+_LATE, _WAS_LATE = "delinquency_status", "previous_status"
+
 
 def loan_interest_paid(history: LoanHistory) -> DataFrame:
     """Interest due and interest paid for every row whose status is a number of months late.
@@ -20,25 +23,38 @@ def loan_interest_paid(history: LoanHistory) -> DataFrame:
     through ``c`` rows back. If it fell further behind, it paid 0. If none of those instalments is known,
     the payment is null.
     """
-    return repeat_copies(counted_interest(history), spread=history.profile.is_skewed)
-
-
-def counted_interest(history: LoanHistory) -> DataFrame:
-    """`loan_interest_paid` as a counted frame."""
-    late, was_late = F.col("delinquency_status"), F.col("previous_status")
-    reports = history.rows.select(
-        *LOAN_MONTH,
-        months_late(F.col("current_delinquency_status")).alias("delinquency_status"),
-        "current_int_rate",
-        "curr_int_upb",
-    ).where(late.isNotNull())
+
+    def payments(part: KeyPart) -> DataFrame:
+        settled = _instalments(history, part).with_frame_sum("settled", "interest_due", F.col(_WAS_LATE), F.col(_LATE))
+        return part.in_full(settled.counted(*LOAN_MONTH, _LATE, "interest_due", _paid()))
+
+    return history.profile.by_part(payments)
+
+
+def total_interest_paid(history: LoanHistory, by: str) -> DataFrame:
+    """The sum of ``interest_paid`` in `loan_interest_paid` per ``loan_num`` or per ``month_reporting``.
+
+    The settled instalments are added up directly, which saves sorting them back into the rows that paid them.
+    """
+
+    def settled(part: KeyPart) -> DataFrame:
+        frames = _instalments(history, part).with_frame_values("settled", "interest_due", F.col(_WAS_LATE), F.col(_LATE))
+        return frames.counted(by, _paid())
+
+    paid = F.sum(F.col("interest_paid") * F.col(COPIES))
+    return history.profile.by_part(settled).groupBy(by).agg(paid.alias("interest_paid"))
+
+
+def _instalments(history: LoanHistory, part: KeyPart) -> RowWindow:
+    late = months_late(F.col("current_delinquency_status")).alias(_LATE)
+    reports = part.of(history.rows).select(*LOAN_MONTH, late, "current_int_rate", "curr_int_upb")
     # The oldest instalment that can be paid takes its balance from one row further back.
-    window = trailing_window(reports, history.profile, reports.columns[1:], reach=MOST_MONTHS_LATE + 1)
-    balance, rate = (
-        F.coalesce(F.lag(name).over(window.spec), F.col(name)) for name in ("curr_int_upb", "current_int_rate")
+    window = trailing_window(reports.where(F.col(_LATE).isNotNull()), part, reports.columns[1:], MOST_MONTHS_LATE + 1)
+    balance, rate = (F.coalesce(F.lag(name).over(window.spec), name) for name in ("curr_int_upb", "current_int_rate"))
+    return window.with_columns(
+        interest_due=interest_for_month(balance, rate), **{_WAS_LATE: F.lag(_LATE, 1, 0).over(window.spec)}
     )
-    settled = window.with_columns(
-        interest_due=interest_for_month(balance, rate), previous_status=F.lag(late, 1, 0).over(window.spec)
-    ).with_frame_sum("settled", "interest_due", farthest=was_late, nearest=late)
-    paid = F.when(late > was_late, 0.0).otherwise(F.col("settled"))
-    return settled.counted(*LOAN_MONTH, late, "interest_due", paid.alias("interest_paid"))
+
+
+def _paid() -> Column:
+    return F.when(F.col(_LATE) > F.col(_WAS_LATE), 0.0).otherwise(F.col("settled")).alias("interest_paid")

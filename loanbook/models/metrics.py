@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.aggregates import weighted_mean
+from loanbook.functions.months import month_end_of_index, month_index
+from loanbook.models.defaults import outcome_tallies
 from loanbook.models.history import LoanHistory
-from loanbook.models.interest import counted_interest
-from loanbook.models.predictions import Scoring, outcome_counts
-from loanbook.operators.rows import COPIES, as_counted, union_all
+from loanbook.models.interest import total_interest_paid
+from loanbook.models.predictions import Scoring
+from loanbook.operators.rows import COPIES, as_counted, distinct_numbers, union_all
 from loanbook.schemas import LOAN_MONTH
 
 DASHBOARD_SERIES = (
@@ -22,82 +27,92 @@ DASHBOARD_SERIES = (
 )
 
 
-def monthly_totals(performance: DataFrame, *by: str) -> DataFrame:
-    """Unpaid principal, distinct loans and realized loss per month, and per any further columns.
+def monthly_amounts(performance: DataFrame, *by: str) -> DataFrame:
+    """Unpaid principal and realized loss per month, and per any further columns.
 
     Every staged row with a month counts, repeated rows and rows without a loan number too.
     """
     return (
         performance.where(F.col("month_reporting").isNotNull())
         .groupBy(*by, "month_reporting")
-        .agg(
-            F.sum("current_actual_upb").alias("total_current_upb"),
-            F.count_distinct("loan_num").alias("total_loans"),
-            F.sum("actual_loss").alias("total_monthly_loss"),
-        )
+        .agg(F.sum("current_actual_upb").alias("total_current_upb"), F.sum("actual_loss").alias("total_monthly_loss"))
     )
 
 
 def monthly_principal(performance: DataFrame) -> DataFrame:
     """The portfolio's unpaid principal in each month."""
-    return monthly_totals(performance).select("month_reporting", "total_current_upb")
-
-
-def monthly_loan_count(performance: DataFrame) -> DataFrame:
-    """The exact number of distinct loans reported in each month."""
-    return monthly_totals(performance).select("month_reporting", "total_loans")
+    return monthly_amounts(performance).select("month_reporting", "total_current_upb")
 
 
 def monthly_loss(performance: DataFrame) -> DataFrame:
     """The result of selling defaulted loans, negative for a loss. Months without a sale are absent."""
     sales = performance.where(F.col("actual_loss").isNotNull())
-    return monthly_totals(sales).select("month_reporting", "total_monthly_loss")
+    return monthly_amounts(sales).select("month_reporting", "total_monthly_loss")
+
+
+def monthly_loan_count(performance: DataFrame, *by: str) -> DataFrame:
+    """The exact number of distinct loans reported per month, and per any further columns."""
+    dated = performance.where(F.col("month_reporting").isNotNull()).withColumn("month", month_index("month_reporting"))
+    return (
+        distinct_numbers(dated, [*by, "loan_num"], "month")
+        .groupBy(*by, "month")
+        .agg(F.count("loan_num").alias("total_loans"))
+        .select(*by, month_end_of_index(F.col("month")).alias("month_reporting"), "total_loans")
+    )
+
+
+def monthly_totals(performance: DataFrame, *by: str) -> DataFrame:
+    """Unpaid principal, distinct loans and realized loss per month, and per any further columns."""
+    return side_by_side([monthly_amounts(performance, *by), monthly_loan_count(performance, *by)], *by)
 
 
 def monthly_interest(history: LoanHistory) -> DataFrame:
     """The interest paid in each month, with arrears counted when they are settled."""
-    paid = F.sum(F.col("interest_paid") * F.col(COPIES))
-    return counted_interest(history).groupBy("month_reporting").agg(paid.alias("total_monthly_interest"))
+    return total_interest_paid(history, "month_reporting").withColumnRenamed("interest_paid", "total_monthly_interest")
 
 
-def portfolio_risk(defaults: DataFrame, predictions: DataFrame) -> DataFrame:
+def portfolio_risk(scoring: Scoring) -> DataFrame:
     """Current, actual one-year and predicted one-year default rate of the scored loans in each month.
 
-    The rates are means over all pairs of a default row and a prediction for the same loan-month. Both sides,
-    counted or in full, are first reduced to one row per loan-month, so the pairs are never formed. Loans in
-    default get no prediction, which keeps the current rate at 0 unless a loan-month was reported both ways.
+    The rates are means over all pairs of a default flag and a prediction for the same loan-month, which are
+    counted and never formed. Loans in default get no prediction, which keeps the current rate at 0 unless a
+    loan-month was reported both ways.
     """
-    scores = (
-        as_counted(predictions)
-        .groupBy(*LOAN_MONTH)
-        .agg(F.sum(COPIES).alias("scores"), F.sum(F.col("prediction") * F.col(COPIES)).alias("predicted"))
-    )
-    pairs = {name: F.sum(F.col(name) * F.col("scores")) for name in ("reports", "in_default", "known", "went_bad")}
-    predicted = F.sum(F.col("predicted") * F.col("reports"))
-    return (
-        scores.join(outcome_counts(defaults), list(LOAN_MONTH))
-        .groupBy("month_reporting")
-        .agg(
-            (pairs["in_default"] / pairs["reports"]).alias("current_default_rate"),
-            F.try_divide(pairs["went_bad"], pairs["known"]).alias("ever_bad_one_year_default_rate"),
-            (predicted / pairs["reports"]).alias("predicted_ever_bad_one_year_default_rate"),
-        )
-    )
+    return _default_rates(scoring.counted_outcomes())
 
 
-def scored_portfolio_risk(scoring: Scoring) -> DataFrame:
-    """`portfolio_risk` straight from the staged tables, without storing the two tables in between."""
-    return portfolio_risk(scoring.counted_defaults(), scoring.counted_predictions())
+def portfolio_risk_from_tables(defaults: DataFrame, predictions: DataFrame) -> DataFrame:
+    """`portfolio_risk` from default flags and predictions that are already stored."""
+    first_scored = predictions.agg(F.min("month_reporting")).scalar()
+    both = as_counted(union_all([defaults.where(F.col("month_reporting") >= first_scored), predictions]))
+    loan_months = both.groupBy(*LOAN_MONTH).agg(
+        F.avg("prediction").alias("prediction"),
+        F.count("prediction").alias("scores"),
+        *(tally.alias(name) for name, tally in outcome_tallies().items()),
+    )
+    paired = loan_months.where((F.col("scores") > 0) & (F.col("reports") > 0))
+    return _default_rates(paired.withColumnRenamed("scores", COPIES))
 
 
-def side_by_side(*metrics: DataFrame) -> DataFrame:
+def side_by_side(metrics: Iterable[DataFrame], *by: str) -> DataFrame:
     """The metric tables as one, with a row for each month of any of them and nulls where one lacks it."""
-    series = (F.max(name).alias(name) for name in DASHBOARD_SERIES)
-    return union_all(metrics).groupBy("month_reporting").agg(*series)
+    rows = union_all(metrics)
+    series = (F.max(name).alias(name) for name in DASHBOARD_SERIES if name in rows.columns)
+    return rows.groupBy(*by, "month_reporting").agg(*series)
 
 
 def dashboard_series(origination: DataFrame, performance: DataFrame) -> DataFrame:
     """All dashboard series from the two staged tables."""
     history = LoanHistory(performance)
-    risk = scored_portfolio_risk(Scoring(history, origination))
-    return side_by_side(monthly_totals(performance), monthly_interest(history), risk)
+    risk = portfolio_risk(Scoring(history, origination))
+    return side_by_side([monthly_amounts(performance), monthly_loan_count(performance), monthly_interest(history), risk])
+
+
+def _default_rates(scored: DataFrame) -> DataFrame:
+    """From counted predictions beside the tallies of their loan-month."""
+    pairs = {name: F.col(name) * F.col(COPIES) for name in ("reports", "in_default", "known", "went_bad")}
+    return scored.groupBy("month_reporting").agg(
+        (F.sum(pairs["in_default"]) / F.sum(pairs["reports"])).alias("current_default_rate"),
+        F.try_divide(F.sum(pairs["went_bad"]), F.sum(pairs["known"])).alias("ever_bad_one_year_default_rate"),
+        weighted_mean(F.col("prediction"), pairs["reports"]).alias("predicted_ever_bad_one_year_default_rate"),
+    )

@@ -5,16 +5,15 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.aggregates import total
-from loanbook.functions.loans import is_default, payment_ratio
-from loanbook.models.defaults import counted_defaults
-from loanbook.models.history import LoanHistory
+from loanbook.functions.loans import payment_ratio
+from loanbook.models.defaults import outcome_tallies, with_outcomes
+from loanbook.models.history import LoanHistory, default_flag
 from loanbook.models.scorecard import STANDARD_SCORECARD, Scorecard
-from loanbook.operators.rows import COPIES, as_counted, count_copies, repeat_copies
-from loanbook.operators.skew import KeyProfile, balanced_join, profile_keys
+from loanbook.operators.rows import COPIES
+from loanbook.operators.skew import KeyPart, KeyProfile, balanced_join, profile_keys
 from loanbook.operators.windows import trailing_window
 from loanbook.schemas import LOAN_MONTH
 
@@ -33,12 +32,13 @@ FEATURES = (
     "max_delinquency_status_yoy",
     "delinquency_status_2_count_yoy",
 )
+# What a monthly report adds to the features. Several rows for one month are taken in the order of these.
+_REPORTED = ("delinquency_status", "current_actual_upb", "assistance_status", "payment_deferral")
 
 
 def scorable_rows(performance: DataFrame, since: date = FIRST_SCORED_MONTH) -> DataFrame:
     """The staged performance rows that get a score: those not in default, from ``since`` on."""
-    in_default = is_default(F.col("current_delinquency_status"), F.col("zero_balance_code"))
-    return performance.where((F.col("month_reporting") >= since) & (in_default == 0))
+    return performance.where((F.col("month_reporting") >= since) & (default_flag() == 0))
 
 
 class Scoring:
@@ -61,92 +61,75 @@ class Scoring:
         self._terms = origination.where(F.col("loan_num").isNotNull()).select(
             "loan_num", "upb", "prepay_penalty", "cltv", "credit_score", "num_borrowers"
         )
-
-    @cached_property
-    def _terms_profile(self) -> KeyProfile:
-        return profile_keys(self._terms, ["loan_num"])
+        self._reports = history.rows.where(F.col("month_reporting") >= since).select(
+            *LOAN_MONTH,
+            default_flag(),
+            F.col("current_delinquency_status").try_cast("int").alias("delinquency_status"),
+            "current_actual_upb",
+            F.col("borrower_assistance_status_code").alias("assistance_status"),
+            "payment_deferral",
+        )
 
     def features(self) -> DataFrame:
         """The scorecard's inputs, from the loan's terms, this month and the trailing year of delinquency."""
-        return self._in_full(self.counted_features())
+        return self._profile.by_part(lambda part: part.in_full(self._scored(part, *FEATURES)))
 
     def predictions(self) -> DataFrame:
         """The probability that the loan defaults within a year, for every row of `features`."""
-        return self._in_full(self.counted_predictions())
-
-    def counted_features(self) -> DataFrame:
-        terms = count_copies(self._terms) if self._terms_profile.is_skewed else as_counted(self._terms)
-        paired = balanced_join(
-            self._trailing_delinquency(),
-            terms.withColumnRenamed(COPIES, "originations"),
-            ["loan_num"],
-            left_profile=self.history.profile,
-            right_profile=self._terms_profile,
-        )
-        return paired.withColumns(
-            {
-                "payment_ratio": payment_ratio(F.col("upb"), F.col("current_actual_upb")),
-                COPIES: F.col(COPIES) * F.col("originations"),
-            }
-        ).select(*LOAN_MONTH, *FEATURES, COPIES)
+        return self._profile.by_part(lambda part: part.in_full(self._scored(part, self._prediction)))
 
     def counted_predictions(self) -> DataFrame:
-        prediction = self.scorecard.probability().alias("prediction")
-        return self.counted_features().select(*LOAN_MONTH, prediction, COPIES)
+        return self._profile.by_part(lambda part: self._scored(part, self._prediction))
 
-    def counted_defaults(self) -> DataFrame:
-        """The observed defaults of the months that are scored."""
-        return counted_defaults(self.history, since=self.since)
+    def counted_outcomes(self) -> DataFrame:
+        """Features and prediction beside the `outcome_tallies` of their loan-month, from one shuffle and sort."""
 
-    def labelled(self, counted: DataFrame) -> DataFrame:
-        """Pair counted features or predictions with every known outcome of their loan-month.
+        def score(part: KeyPart) -> DataFrame:
+            paired = self._pair_with_terms(part, with_outcomes(self.history, part, part.of(self._reports), _REPORTED))
+            return paired.select(*LOAN_MONTH, *FEATURES, self._prediction, COPIES, *outcome_tallies())
 
-        In place of the copies, ``examples`` counts a row's pairs and ``defaults`` those that went bad.
+        return self._profile.by_part(score)
+
+    def labelled(self) -> DataFrame:
+        """Features and prediction, paired with every known outcome of their loan-month.
+
+        ``examples`` counts a row's pairs, and ``defaults`` those that went bad.
         """
-        known = outcome_counts(self.counted_defaults()).where(F.col("known") > 0)
-        paired = balanced_join(counted, known, LOAN_MONTH, left_profile=self._crowding)
-        return paired.select(
-            *(name for name in counted.columns if name != COPIES),
-            (F.col(COPIES) * F.col("known")).alias("examples"),
-            (F.col(COPIES) * F.col("went_bad")).alias("defaults"),
-        )
+        pairs = {"examples": F.col(COPIES) * F.col("known"), "defaults": F.col(COPIES) * F.col("went_bad")}
+        known = self.counted_outcomes().where(F.col("known") > 0)
+        return known.withColumns(pairs).select(*LOAN_MONTH, *FEATURES, "prediction", *pairs)
+
+    @cached_property
+    def _prediction(self) -> Column:
+        return self.scorecard.probability().alias("prediction")
+
+    @cached_property
+    def _terms_profile(self) -> KeyProfile:
+        return profile_keys(self._terms, ["loan_num"])
 
     @property
-    def _crowding(self) -> KeyProfile:
+    def _profile(self) -> KeyProfile:
         """The loans that are hot in either table, and so among the pairs."""
         return self.history.profile.together_with(self._terms_profile)
 
-    def _in_full(self, counted: DataFrame) -> DataFrame:
-        return repeat_copies(counted, spread=self._crowding.is_skewed)
-
-    def _trailing_delinquency(self) -> DataFrame:
-        reports = scorable_rows(self.history.rows, self.since).select(
-            *LOAN_MONTH,
-            F.col("current_delinquency_status").try_cast("int").alias("delinquency_status"),
-            "current_actual_upb",
-            F.col("borrower_assistance_status_code").alias("assistance_status"),
-            "payment_deferral",
-        )
-        # Ordering by every value makes the result independent of the order in which repeats are read.
-        window = trailing_window(reports, self.history.profile, reports.columns[1:], TRAILING_ROWS - 1)
-        year = window.spec.rowsBetween(1 - TRAILING_ROWS, 0)
-        trailing = {
-            "max_delinquency_status_yoy": F.max("delinquency_status").over(year),
-            "delinquency_status_2_count_yoy": F.count_if(F.col("delinquency_status") == 2).over(year),
-        }
-        return window.with_columns(**trailing).counted(*reports.columns, *trailing)
-
-
-def outcome_counts(defaults: DataFrame) -> DataFrame:
-    """Per loan-month: its default rows, those in default, those with a known outcome, and the bad ones."""
-    copies, outcome = F.col(COPIES), F.col("ever_bad_one_year_default")
-    return (
-        as_counted(defaults)
-        .groupBy(*LOAN_MONTH)
-        .agg(
-            F.sum(copies).alias("reports"),
-            F.sum(copies * F.col("curr_default")).alias("in_default"),
-            total(F.when(outcome.isNotNull(), copies)).alias("known"),
-            total(copies * outcome).alias("went_bad"),
-        )
-    )
+    def _scored(self, part: KeyPart, *columns: Column | str) -> DataFrame:
+        return self._pair_with_terms(part, part.of(self._reports)).select(*LOAN_MONTH, *columns, COPIES)
+
+    def _pair_with_terms(self, part: KeyPart, reports: DataFrame) -> DataFrame:
+        performing = _with_trailing_year(part, reports.where(F.col("curr_default") == 0))
+        terms = part.counted(part.of(self._terms)).withColumnRenamed(COPIES, "originations")
+        if part.is_hot:
+            paired = balanced_join(performing, terms, ["loan_num"], "inner", self.history.profile, self._terms_profile)
+        else:
+            paired = performing.join(terms, "loan_num")
+        ratio = payment_ratio(F.col("upb"), F.col("current_actual_upb"))
+        return paired.withColumns({"payment_ratio": ratio, COPIES: F.col(COPIES) * F.col("originations")})
+
+
+def _with_trailing_year(part: KeyPart, performing: DataFrame) -> DataFrame:
+    window = trailing_window(performing, part, ["month_reporting", "curr_default", *_REPORTED], TRAILING_ROWS - 1)
+    year = window.spec.rowsBetween(1 - TRAILING_ROWS, 0)
+    return window.with_columns(
+        max_delinquency_status_yoy=F.max("delinquency_status").over(year),
+        delinquency_status_2_count_yoy=F.count_if(F.col("delinquency_status") == 2).over(year),
+    ).counted()

@@ -72,7 +72,7 @@ def monthly_loss(spark: SparkSession, folder: str) -> DataFrame:
 
 def portfolio_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Actual and predicted default rates per month."""
-    return metrics.scored_portfolio_risk(Portfolio(spark, folder).scoring)
+    return metrics.portfolio_risk(Portfolio(spark, folder).scoring)
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:

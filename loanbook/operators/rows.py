@@ -8,10 +8,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.session import shuffle_tasks
+
 # In a *counted* frame, this column says how many identical rows each row stands for.
 COPIES = "copies"
 
 _COPIES_PER_BLOCK = 10_000
+_WORD_BITS = 64
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,14 +27,25 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     An aggregate rather than a ranking window: every task reduces its own rows before any shuffle.
     """
-    if not order:
-        return rows.select(*keys).distinct()
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("winner")).select(*keys, "winner.*")
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """The distinct rows as a counted frame."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
+def distinct_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The distinct combinations of the keys and a non-null integer, whose values for a key lie close together.
+
+    Neighbouring numbers cross the shuffle as the bits of one word, so up to 64 rows travel as one. The result
+    is partitioned by the keys.
+    """
+    bit = F.pmod(number, F.lit(_WORD_BITS))
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    return (
+        rows.groupBy(*keys, (F.col(number) - bit).alias("_base"))
+        .agg(F.bit_or(flag).alias("_word"))
+        .repartition(shuffle_tasks(rows.sparkSession), *keys)
+        .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.getbit("_word", "_bit") == 1)
+        .select(*keys, (F.col("_base") + F.col("_bit")).alias(number))
+    )
 
 
 def as_counted(rows: DataFrame) -> DataFrame:
@@ -39,19 +53,20 @@ def as_counted(rows: DataFrame) -> DataFrame:
     return rows if COPIES in rows.columns else rows.withColumn(COPIES, F.lit(1).cast("bigint"))
 
 
-def repeat_copies(counted: DataFrame, spread: bool) -> DataFrame:
-    """Write a counted frame out in full.
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a plain or a counted frame, as a counted frame."""
+    values = [name for name in rows.columns if name != COPIES]
+    return as_counted(rows).groupBy(*values).agg(F.sum(COPIES).alias(COPIES))
 
-    Pass ``spread`` if counts may be huge: they are then cut into blocks that different tasks repeat.
-    """
+
+def repeat_copies(counted: DataFrame) -> DataFrame:
+    """Write a counted frame out in full. A huge count is cut into blocks that different tasks repeat."""
     copies = F.col(COPIES)
-    counted = counted.where(copies > 0)
-    if spread:
-        starts = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(_COPIES_PER_BLOCK).cast("bigint"))
-        counted = (
-            counted.withColumn("_start", F.explode(starts))
-            .repartition(*counted.columns, "_start")
-            .withColumn(COPIES, F.least(copies - F.col("_start"), F.lit(_COPIES_PER_BLOCK)))
-            .drop("_start")
-        )
-    return counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy", COPIES)
+    starts = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(_COPIES_PER_BLOCK).cast("bigint"))
+    return (
+        counted.withColumn("_start", F.explode(starts))
+        # The blocks are tiny until they are repeated, so their tasks must not be merged by size.
+        .repartition(shuffle_tasks(counted.sparkSession), *counted.columns, "_start")
+        .withColumn("_copy", F.explode(F.sequence("_start", F.least(copies, F.col("_start") + _COPIES_PER_BLOCK) - 1)))
+        .drop("_start", "_copy", COPIES)
+    )

@@ -1,25 +1,55 @@
-"""Finding keys that hold too many rows for one task, and joining in spite of them."""
+"""Finding keys that hold too many rows for one task, treating them apart, and joining in spite of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.storage.scratch import materialize
+from loanbook.operators.rows import COPIES, as_counted, count_copies, repeat_copies
+from loanbook.session import shuffle_tasks
 
-# Keys are counted in this many hash buckets, which bounds the size of a profile whatever the data.
-BUCKETS = 16_384
-# A bucket is hot if it holds more rows than this setting and also several times its fair share.
+# A key is hot if it has more rows than this setting, and more than half a shuffle task's fair share.
 HOT_ROWS_SETTING = "spark.loanbook.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
-HOT_FACTOR = 4
 # Up to this many narrow rows may be sent to every executor.
 BROADCAST_ROWS = 500_000
 
+# Keys are counted in hash buckets, whose number depends on the cluster's settings and not on the data.
+_FEWEST_BUCKETS = 1_024
+_BUCKETS_PER_TASK = 8
+# Pieces are hashed to tasks, so it takes several per task to load them evenly.
+_PIECES_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class KeyPart:
+    """Either the ordinary keys of a profile, or its hot keys, whose rows are spread over ``pieces``."""
+
+    keys: tuple[str, ...]
+    belongs: Column
+    pieces: int | None = None
+
+    @property
+    def is_hot(self) -> bool:
+        return self.pieces is not None
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """This part's rows of any table that has the keys."""
+        return rows.where(self.belongs)
+
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """This part's rows as a counted frame. Only for hot keys is merging the copies worth a shuffle."""
+        return count_copies(rows) if self.is_hot else as_counted(rows)
+
+    def in_full(self, counted: DataFrame) -> DataFrame:
+        """The reverse of `counted`."""
+        return repeat_copies(counted) if self.is_hot else counted.drop(COPIES)
+
 
 @dataclass(frozen=True)
 class KeyProfile:
@@ -27,7 +57,8 @@ class KeyProfile:
 
     keys: tuple[str, ...]
     rows: int
-    hot_buckets: tuple[int, ...]
+    buckets: int
+    hot_buckets: frozenset[int]
     pieces: int
     least: Any = None
     greatest: Any = None
@@ -39,35 +70,44 @@ class KeyProfile:
     @property
     def is_hot(self) -> Column:
         """True for every row, of any table, whose key shares a bucket with a hot key. Never null."""
-        return _bucket(self.keys).isin(*self.hot_buckets)
+        return _bucket(self.keys, self.buckets).isin(sorted(self.hot_buckets))
+
+    def by_part(self, compute: Callable[[KeyPart], DataFrame]) -> DataFrame:
+        """Compute a result for the ordinary keys and, if there are any, for the hot ones, and unite the two."""
+        if not self.is_skewed:
+            return compute(KeyPart(self.keys, F.lit(True)))
+        ordinary, hot = KeyPart(self.keys, ~self.is_hot), KeyPart(self.keys, self.is_hot, self.pieces)
+        return compute(ordinary).unionByName(compute(hot))
 
     def together_with(self, other: KeyProfile) -> KeyProfile:
-        """The profile of two tables with the same keys: what is hot in either is hot."""
-        hot = tuple(sorted({*self.hot_buckets, *other.hot_buckets}))
-        return KeyProfile(self.keys, self.rows + other.rows, hot, max(self.pieces, other.pieces))
+        """This profile, in which the hot keys of another table count as hot too."""
+        if (self.keys, self.buckets) != (other.keys, other.buckets):
+            raise ValueError("the profiles were taken on different keys or under different shuffle settings")
+        return replace(self, hot_buckets=self.hot_buckets | other.hot_buckets, pieces=max(self.pieces, other.pieces))
 
 
 def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None) -> KeyProfile:
     """Count the rows per hash bucket of the keys, in one narrow scan that shuffles only the counts.
 
-    ``pieces`` is the number of tasks that the hot rows should be spread over. The same scan finds the least
-    and the greatest value of the column ``span``.
+    The same scan finds the least and the greatest value of the column ``span``.
     """
     spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
-    spanned = F.col(span) if span else F.lit(None).cast("int")
-    buckets = rows.groupBy(_bucket(keys).alias("bucket")).agg(
-        F.count("*").alias("rows"), F.min(spanned).alias("least"), F.max(spanned).alias("greatest")
+    limit, tasks = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), shuffle_tasks(spark)
+    buckets = max(_FEWEST_BUCKETS, _BUCKETS_PER_TASK * tasks)
+    ends = [F.min(span).alias("least"), F.max(span).alias("greatest")] if span else []
+    counts = rows.groupBy(_bucket(keys, buckets).alias("bucket")).agg(F.count("*").alias("rows"), *ends).toArrow()
+
+    sizes = counts["rows"].to_numpy()
+    hot = sizes > max(limit, sizes.sum() / tasks / 2)
+    return KeyProfile(
+        keys=tuple(keys),
+        rows=int(sizes.sum()),
+        buckets=buckets,
+        hot_buckets=frozenset(counts["bucket"].to_numpy()[hot].tolist()),
+        pieces=_PIECES_PER_TASK * min(tasks, int(sizes[hot].sum()) // limit),
+        least=pc.min(counts["least"]).as_py() if span else None,
+        greatest=pc.max(counts["greatest"]).as_py() if span else None,
     )
-    count, large, least, greatest = buckets.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)),
-        F.collect_list(F.when(F.col("rows") > limit, F.struct("bucket", "rows"))),
-        F.min("least"),
-        F.max("greatest"),
-    ).first()
-    hot = {bucket: size for bucket, size in large if size * BUCKETS > HOT_FACTOR * count}
-    pieces = min(_shuffle_tasks(spark), max(1, HOT_FACTOR * sum(hot.values()) // limit))
-    return KeyProfile(tuple(keys), count, tuple(sorted(hot)), pieces, least, greatest)
 
 
 def balanced_join(
@@ -104,21 +144,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def _salt(split: DataFrame, copied: DataFrame, profile: KeyProfile, salt: str) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of one side out over the salts, and give each salt the other side's partners."""
-    hot = profile.is_hot
-    # Dealing in turn also spreads identical rows. It is stored so that a retried task deals the same way.
-    turn = F.pmod(F.monotonically_increasing_id(), F.lit(profile.pieces)).cast("int")
-    dealt = materialize(split.where(hot).withColumn(salt, turn))
-    salts = F.sequence(F.lit(0), F.when(hot, profile.pieces - 1).otherwise(0))
+    """Spread the hot rows of one side over the salts, and give each salt the other side's partners."""
+    # The partition tells identical rows apart and, unlike a random number, is the same when a task is retried.
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *split.columns), F.lit(profile.pieces)).cast("int")
+    every_piece = F.sequence(F.lit(0), F.when(profile.is_hot, profile.pieces - 1).otherwise(0))
     return (
-        split.where(~hot).withColumn(salt, F.lit(0)).unionByName(dealt),
-        copied.withColumn(salt, F.explode(salts)),
+        split.withColumn(salt, F.when(profile.is_hot, piece).otherwise(0)),
+        copied.withColumn(salt, F.explode(every_piece)),
     )
 
 
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))
-
-
-def _shuffle_tasks(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets))

@@ -1,12 +1,13 @@
-"""Row windows that look a bounded way back, and stay exact and parallel when one key is huge.
+"""Row windows of bounded reach that stay exact and parallel when one key is huge.
 
-An ordinary window sorts all rows of a key in one task. For hot keys this module instead
+For ordinary keys these are plain Spark windows, which sort all rows of a key in one task. For hot keys they
 
-1. counts identical rows, and keeps only as many of them as a frame can tell apart;
-2. cuts the ordered rows into slices with a range shuffle;
-3. gives each slice the rows just before it as context, counted as zero copies.
+1. count identical rows, and keep only as many of them as a frame can tell apart;
+2. cut the ordered rows into slices with a range shuffle;
+3. give each slice the rows just before it as context, counted as zero copies.
 
 The window then runs per key and slice, and every row that counts sees exactly the rows it would have seen.
+All orders are ascending with nulls first.
 """
 
 from __future__ import annotations
@@ -17,98 +18,103 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loanbook.operators.rows import COPIES, as_counted, count_copies, union_all
-from loanbook.operators.skew import KeyProfile
+from loanbook.operators.rows import COPIES, as_counted, count_copies
+from loanbook.operators.skew import KeyPart, broadcast_if_small
 from loanbook.session import small_frame
 from loanbook.storage.scratch import materialize
 
 _SLICE = "_slice"
 _COPY = "_copy"
+_ROW = "_row"
+_ASKED = "_asked"
 
 
 @dataclass(frozen=True)
-class TrailingWindow:
-    """Rows that are ready for window functions over ``spec``. Add columns, then take ``counted``."""
+class RowWindow:
+    """Counted rows that are ready for window functions over `spec`. Add columns, then take `counted`."""
 
     rows: DataFrame
     partition: tuple[str, ...]
-    spec: WindowSpec
+    order: tuple[str, ...]
 
-    def with_columns(self, **columns: Column) -> TrailingWindow:
+    @property
+    def spec(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
+
+    def with_columns(self, **columns: Column) -> RowWindow:
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def with_frame_sum(self, name: str, value: str, farthest: Column, nearest: Column) -> TrailingWindow:
-        """Add the sum of ``value`` from ``farthest`` rows back through ``nearest`` rows back.
+    def with_frame_values(self, name: str, value: str, farthest: Column, nearest: Column) -> RowWindow:
+        """Repeat each row with every ``value`` from ``farthest`` rows back through ``nearest`` rows back.
 
-        Spark wants constant frame bounds; these may differ from row to row. The sum is null if the frame
-        holds no value. Each row sends one request to every earlier row of its frame, and two sorts within
-        the task pick the values up and bring them home: no further shuffle, and no history held in memory.
+        Spark wants constant frame bounds; these may differ from row to row. A row outside its own frame comes
+        once more, with null. Each row asks every earlier row of its frame for its value, and a sort within the
+        task brings question and answer together: no further shuffle, and no history held in memory.
         """
-        row, asked = F.col("_row"), F.col("_asked")
+        row, asked = F.col(_ROW), F.col(_ASKED)
         first, last = F.greatest(row - farthest, F.lit(1)), row - nearest
         last_earlier = F.least(last, row - 1)
-        earlier = F.when(first <= last_earlier, F.sequence(first, last_earlier)).otherwise(F.array())
+        questions = F.when(first <= last_earlier, F.array_append(F.sequence(first, last_earlier), row))
         answer = F.max(F.when(asked == row, F.col(value))).over(Window.partitionBy(*self.partition, asked))
-        in_frame = F.when(asked.between(first, last), F.col("_answer"))
-        summed = (
-            self.rows.withColumn("_row", F.row_number().over(self.spec))
-            .withColumn("_asked", F.explode(F.concat(earlier, F.array(row))))
-            .withColumn("_answer", answer)
-            .withColumn(name, F.sum(in_frame).over(Window.partitionBy(*self.partition, row)))
+        answered = (
+            self.rows.withColumn(_ROW, F.row_number().over(self.spec))
+            .withColumn(_ASKED, F.explode_outer(questions))
+            .withColumn(_ASKED, F.coalesce(asked, row))
+            .withColumn(name, F.when(asked.between(first, last), answer))
         )
-        return replace(self, rows=summed.where(asked == row).drop("_row", "_asked", "_answer"))
+        return replace(self, rows=answered)
+
+    def with_frame_sum(self, name: str, value: str, farthest: Column, nearest: Column) -> RowWindow:
+        """Add the sum of a row's `with_frame_values`, which is null if its frame holds no value."""
+        values = self.with_frame_values(name, value, farthest, nearest).rows
+        summed = values.withColumn(name, F.sum(name).over(Window.partitionBy(*self.partition, _ROW)))
+        return replace(self, rows=summed.where(F.col(_ASKED) == F.col(_ROW)))
 
     def counted(self, *columns: Column | str) -> DataFrame:
-        """The given columns as a counted frame, without the rows that were only context."""
-        return self.rows.where(F.col(COPIES) > 0).select(*columns, COPIES)
+        """The given columns, or else all, as a counted frame without the rows that were only context."""
+        rows = self.rows.where(F.col(COPIES) > 0)
+        return rows.select(*columns, COPIES) if columns else rows.drop(_SLICE, _COPY, _ROW, _ASKED)
 
 
-def trailing_window(
-    rows: DataFrame, profile: KeyProfile, order: Sequence[str], reach: int, descending: bool = False
-) -> TrailingWindow:
-    """Prepare a window per key of the profile, whose results depend on at most ``reach`` earlier rows.
+def coarse_window(rows: DataFrame, part: KeyPart, order: Sequence[str], behind: int = 0, ahead: int = 0) -> RowWindow:
+    """A window for rows of which a key has only a bounded number of different ones, so that none is sliced.
 
-    Rows run in ascending order with nulls first. With ``descending``, "earlier" means the rows that follow.
+    Its results may depend on at most ``behind`` earlier and ``ahead`` later rows.
     """
-    forward, backward = (F.desc, F.asc) if descending else (F.asc, F.desc)
-    keys = profile.keys
-    if not profile.is_skewed:
-        return TrailingWindow(as_counted(rows), keys, Window.partitionBy(*keys).orderBy(*map(forward, order)))
-
-    onward = [*map(forward, order), F.asc(_COPY)]
-    sliced = materialize(
-        _thin_copies(rows.where(profile.is_hot), reach)
-        .repartitionByRange(profile.pieces, *keys, *onward)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
-    context = _context_rows(sliced, [*map(F.desc, keys), *map(backward, order), F.desc(_COPY)], reach)
-    whole = as_counted(rows.where(~profile.is_hot)).withColumns({_COPY: F.lit(1), _SLICE: F.lit(0)})
-    partition = (*keys, _SLICE)
-    spec = Window.partitionBy(*partition).orderBy(*onward)
-    return TrailingWindow(union_all([whole, sliced, context]), partition, spec)
-
-
-def _thin_copies(rows: DataFrame, reach: int) -> DataFrame:
-    """Keep ``reach`` + 1 of a row's copies. The last sees only copies, so it stands for all the rest."""
+    if not part.is_hot:
+        return RowWindow(as_counted(rows), part.keys, tuple(order))
+    # The copy in the middle sees nothing but copies, so it can stand for all that are left out.
     copies = F.col(COPIES)
-    kept = F.sequence(F.lit(1), F.least(copies, F.lit(reach + 1)).cast("int"))
-    return (
+    kept = F.least(copies, F.lit(behind + 1 + ahead))
+    thinned = (
         count_copies(rows)
-        .withColumn(_COPY, F.explode(kept))
-        .withColumn(COPIES, F.when(F.col(_COPY) > reach, copies - reach).otherwise(1))
+        .withColumn(_COPY, F.explode(F.sequence(F.lit(1), kept.cast("int"))))
+        .withColumn(COPIES, F.when(F.col(_COPY) == behind + 1, copies - kept + 1).otherwise(1))
     )
+    return RowWindow(thinned, part.keys, (*order, _COPY))
+
+
+def trailing_window(rows: DataFrame, part: KeyPart, order: Sequence[str], reach: int) -> RowWindow:
+    """A window for any rows, whose results may depend on at most ``reach`` earlier rows."""
+    window = coarse_window(rows, part, order, behind=reach)
+    if not part.is_hot:
+        return window
+    position = (*window.partition, *window.order)
+    # Stored, because the range boundaries come from a sample and could differ a second time.
+    sliced = materialize(window.rows.repartitionByRange(part.pieces, *position).withColumn(_SLICE, F.spark_partition_id()))
+    return RowWindow(sliced.unionByName(_context_rows(sliced, position, reach)), (*part.keys, _SLICE), window.order)
 
 
-def _context_rows(sliced: DataFrame, last_first: Sequence[Column], reach: int) -> DataFrame:
+def _context_rows(sliced: DataFrame, position: Sequence[str], reach: int) -> DataFrame:
     """For each slice, the tails of as many slices before it as it takes to cover ``reach`` rows."""
-    sizes = sorted(sliced.groupBy(_SLICE).count().collect())
-    # At most ``reach`` pairs of numbers per slice, and there is at most one slice per shuffle task.
-    lenders = small_frame(sliced.sparkSession, _lenders(sizes, reach), f"{_SLICE} int, _borrower int")
-    from_end = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*last_first))
+    # There are only a few slices per shuffle task, however many rows they hold.
+    pairs = _lenders(sorted(sliced.groupBy(_SLICE).count().collect()), reach)
+    lenders = small_frame(sliced.sparkSession, pairs, f"{_SLICE} int, _borrower int")
+    from_end = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*map(F.desc, position)))
     return (
         sliced.withColumn("_from_end", from_end)
         .where(F.col("_from_end") <= reach)
-        .join(F.broadcast(lenders), _SLICE)
+        .join(broadcast_if_small(lenders, len(pairs)), _SLICE)
         .withColumns({_SLICE: F.col("_borrower"), COPIES: F.lit(0).cast("bigint")})
         .select(*sliced.columns)
     )

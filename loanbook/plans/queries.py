@@ -218,5 +218,5 @@ def _refresh(warehouse: Warehouse, folder: str, run_date: date, start_year: int)
         portfolio = Portfolio(spark, warehouse.root.uri)
         series = metrics.dashboard_series(portfolio.origination, portfolio.performance)
     else:
-        series = metrics.side_by_side(*map(warehouse.read, METRIC_TABLES))
+        series = metrics.side_by_side(map(warehouse.read, METRIC_TABLES))
     return series.withColumn("outcome", F.lit(outcome.value))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.loans import TAKEN_OVER_STATUS, months_late
-from loanbook.functions.months import month_index
-from loanbook.models.history import LoanHistory, by_loan
+from loanbook.functions.months import month_end_of_index, month_index
+from loanbook.models.history import LoanHistory
 from loanbook.models.staging import origination_cleaning, performance_cleaning
-from loanbook.operators.rows import union_all
+from loanbook.operators.rows import distinct_numbers, union_all
 from loanbook.operators.skew import balanced_join
 from loanbook.schemas import LOAN_MONTH, ORIGINATION, PERFORMANCE, Layout
 from loanbook.storage.scratch import materialize
@@ -99,13 +99,18 @@ def unmatched_loans(raw_origination: DataFrame, raw_performance: DataFrame) -> D
 
 def reporting_gaps(history: LoanHistory) -> DataFrame:
     """Months missing inside a loan's history. They stretch the models' 12-row spans beyond a year."""
-    steps = history.months().select(
-        "loan_num",
-        F.col("month_reporting").alias("month_before"),
-        F.lead("month_reporting").over(by_loan()).alias("month_after"),
+    month, following = F.col("month"), F.col("following")
+    return (
+        distinct_numbers(history.rows.withColumn("month", month_index("month_reporting")), ["loan_num"], "month")
+        .withColumn("following", F.lead(month).over(Window.partitionBy("loan_num").orderBy(month)))
+        .where(following > month + 1)
+        .select(
+            "loan_num",
+            month_end_of_index(month).alias("month_before"),
+            month_end_of_index(following).alias("month_after"),
+            (following - month - 1).alias("missing_months"),
+        )
     )
-    missing = month_index("month_after") - month_index("month_before") - 1
-    return steps.withColumn("missing_months", missing).where(F.col("missing_months") > 0)
 
 
 def loss_reconciliation(performance: DataFrame) -> DataFrame:

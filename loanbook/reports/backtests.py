@@ -24,7 +24,7 @@ def scorecard_calibration(scoring: Scoring) -> DataFrame:
     prediction, examples, defaults = F.col("prediction"), F.col("examples"), F.col("defaults")
     squared_error = defaults * F.pow(1 - prediction, 2) + (examples - defaults) * F.pow(prediction, 2)
     return (
-        scoring.labelled(scoring.counted_predictions())
+        scoring.labelled()
         .groupBy(F.year("month_reporting").alias("report_year"), risk_band(prediction).alias("risk_band"))
         .agg(
             F.sum(examples).alias("observations"),
@@ -43,7 +43,7 @@ def scorecard_discrimination(scoring: Scoring) -> DataFrame:
     """
     bads, goods = F.col("bads"), F.col("goods")
     scores = (
-        scoring.labelled(scoring.counted_predictions())
+        scoring.labelled()
         .groupBy("month_reporting", "prediction")
         .agg(F.sum("defaults").alias("bads"), F.sum(F.col("examples") - F.col("defaults")).alias("goods"))
         .withColumn("score", F.round("prediction", 9))

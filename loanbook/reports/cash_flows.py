@@ -10,9 +10,9 @@ from loanbook.functions.loans import REPAID_CODE, annuity_factor, has_plausible_
 from loanbook.functions.months import month_index, next_month_end
 from loanbook.models.history import LoanHistory, by_loan, in_next_month, in_previous_month
 
-# A monthly yield is sought between these limits, and halving them this often pins it down to 1e-11.
+# A monthly yield is sought between these limits, and halving them this often pins it down to 1e-10.
 _YIELD_LIMITS = (-0.1, 0.1)
-_HALVINGS = 34
+_HALVINGS = 31
 
 _MOVEMENTS = (
     "opening_upb",
@@ -45,8 +45,9 @@ def cash_flow_projection(history: LoanHistory) -> DataFrame:
     percent, remaining = F.col("current_int_rate"), F.col("remaining_months_to_legal_maturity")
     is_open = F.col("zero_balance_code").isNull() & (F.col("current_actual_upb") > 0)
     pools = (
-        history.panel()
-        .where((F.col("month_reporting") == history.latest_month) & is_open & has_plausible_terms(percent, remaining))
+        history.where(F.col("month_reporting") == history.latest_month)
+        .panel()
+        .where(is_open & has_plausible_terms(percent, remaining))
         .groupBy(percent, remaining.cast("int").alias("term"))
         .agg(F.count("*").alias("loans"), F.sum("current_actual_upb").alias("balance"))
     )
@@ -126,33 +127,31 @@ def loan_realized_yield(history: LoanHistory) -> DataFrame:
     The yield is twelve times the monthly rate, and null if that is not between -10% and 10%. A loan has at
     most one cash flow per calendar month, which bounds the list that the search runs over.
     """
-    month, balance = month_index("month_reporting"), F.zeroifnull("current_actual_upb")
-    previous = {
-        name: F.lag(value).over(by_loan())
-        for name, value in {"month": month, "balance": balance, "rate": F.zeroifnull("current_int_rate")}.items()
-    }
-    grown = previous["balance"] * (1 + (month - previous["month"]) * previous["rate"] / 1200)
-    flow = F.struct(
-        (month - F.first(month).over(by_loan())).alias("months"),
-        F.coalesce(grown - balance + F.zeroifnull("actual_loss"), -balance).alias("amount"),
-    )
+    month, balance = F.col("month"), F.col("balance")
+    gap = F.zeroifnull(month - F.lag(month).over(by_loan()))
+    grown = F.lag(balance).over(by_loan()) * (1 + gap * F.lag("percent").over(by_loan()) / 1200)
     closed_loans = (
         history.panel("current_actual_upb", "current_int_rate", "actual_loss", "zero_balance_code")
-        .withColumn("flow", flow)
+        .withColumnsRenamed({"current_actual_upb": "balance", "current_int_rate": "percent"})
+        .fillna(0.0)
+        .withColumn("month", month_index("month_reporting"))
+        .withColumns({"gap": gap, "amount": F.coalesce(grown - balance + F.col("actual_loss"), -balance)})
         .groupBy("loan_num")
         .agg(
-            F.collect_list("flow").alias("flows"),
-            F.max("flow.months").alias("months_held"),
-            F.min_by(balance, "month_reporting").alias("invested"),
-            F.max_by("zero_balance_code", "month_reporting").alias("last_code"),
+            F.collect_list(F.struct(month, "gap", "amount")).alias("flows"),
+            (F.max(month) - F.min(month)).alias("months_held"),
+            F.min_by(balance, month).alias("invested"),
+            F.max_by(F.col("zero_balance_code").isNotNull(), month).alias("closed"),
         )
-        .where((F.col("months_held") > 0) & (F.col("invested") > 0) & F.col("last_code").isNotNull())
+        .where((F.col("months_held") > 0) & (F.col("invested") > 0) & F.col("closed"))
+        .withColumn("flows", F.sort_array("flows", asc=False))
     )
     return closed_loans.select("loan_num", "months_held", (12 * _internal_rate(F.col("flows"))).alias("annual_yield"))
 
 
 def _present_value(flows: Column, rate: Column) -> Column:
-    return F.aggregate(flows, F.lit(0.0), lambda value, flow: value + flow["amount"] * F.pow(1 + rate, -flow["months"]))
+    """Horner's rule over flows that run from the last to the first, each with the months since the one before."""
+    return F.aggregate(flows, F.lit(0.0), lambda later, flow: (later + flow["amount"]) * F.pow(1 + rate, -flow["gap"]))
 
 
 def _internal_rate(flows: Column) -> Column:

@@ -9,8 +9,7 @@ from loanbook.functions.aggregates import total
 from loanbook.functions.codes import band
 from loanbook.functions.months import month_index
 from loanbook.models.history import LoanHistory, by_loan, loan_master
-from loanbook.models.interest import counted_interest
-from loanbook.operators.rows import COPIES
+from loanbook.models.interest import total_interest_paid
 
 SCORE_BANDS = (700, 750, 800)
 LTV_BANDS = (60, 80, 95)
@@ -18,10 +17,9 @@ LTV_BANDS = (60, 80, 95)
 
 def loan_lifetime_summary(history: LoanHistory, origination: DataFrame) -> DataFrame:
     """One line per reported loan: its life span, first default, last state, loss and interest earned."""
-    interest = counted_interest(history).groupBy("loan_num")
     return (
         _lives(history)
-        .join(interest.agg(F.sum(F.col("interest_paid") * F.col(COPIES)).alias("interest_paid")), "loan_num", "left")
+        .join(total_interest_paid(history, "loan_num"), "loan_num", "left")
         .fillna({"interest_paid": 0.0})
         .join(loan_master(origination, "upb").withColumnRenamed("upb", "original_upb"), "loan_num", "left")
     )

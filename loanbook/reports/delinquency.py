@@ -135,11 +135,13 @@ def modification_redefault(history: LoanHistory, horizons: Sequence[int] = (6, 1
     Only modifications old enough for the whole horizon to have passed are counted.
     """
     month, modified, horizon = F.col("month_reporting"), F.col("modified"), F.col("horizon")
-    first_modified = F.min(F.when(F.col("modification_flag") == "Y", month)).over(by_loan())
+    modified_now = F.col("modification_flag") == "Y"
+    first_modified = F.min(F.when(modified_now, month)).over(by_loan())
     defaulted_again = F.min(F.when((F.col("curr_default") == 1) & (month > modified), month))
     seasoned = history.months_observed_after(modified) >= horizon
     return (
-        history.panel("modification_flag", "curr_default")
+        history.of_loans_with(modified_now)
+        .panel("modification_flag", "curr_default")
         .withColumn("modified", first_modified)
         .where(modified.isNotNull())
         .groupBy("loan_num", "modified")

@@ -10,7 +10,7 @@ from loanbook.functions.loans import LIQUIDATION_CODES
 from loanbook.models.history import LoanHistory
 from loanbook.models.predictions import Scoring
 from loanbook.operators.median import aggregate_with_median
-from loanbook.operators.rows import COPIES
+from loanbook.operators.rows import COPIES, union_all
 from loanbook.schemas import LOAN_MONTH
 from loanbook.storage.scratch import materialize
 
@@ -23,13 +23,16 @@ def is_measured_sale() -> Column:
     return sold & F.col("actual_loss").isNotNull() & (F.col("zero_bal_removal_upb") > 0)
 
 
+def measured_sales(history: LoanHistory) -> DataFrame:
+    """The panel rows for which `is_measured_sale` holds."""
+    return history.of_loans_with(is_measured_sale()).panel(*SALE_COLUMNS).where(is_measured_sale())
+
+
 def loss_severity(history: LoanHistory) -> DataFrame:
     """The share of the balance lost in sales after default, overall and as a median, by year and kind of sale."""
     own_severity = -F.col("actual_loss") / F.col("zero_bal_removal_upb")
     sales = materialize(
-        history.panel(*SALE_COLUMNS)
-        .where(is_measured_sale())
-        .select(F.year("month_reporting").alias("report_year"), *SALE_COLUMNS, own_severity.alias("own_severity"))
+        measured_sales(history).withColumns({"report_year": F.year("month_reporting"), "own_severity": own_severity})
     )
     removed, loss = F.sum("zero_bal_removal_upb"), F.sum("actual_loss")
     return aggregate_with_median(
@@ -50,25 +53,34 @@ def expected_loss(scoring: Scoring) -> DataFrame:
     The severity is that of all sales up to the month, so later data never changes a month's figures.
     """
     balance, probability = F.col("current_actual_upb"), F.col("probability")
-    scores = scoring.counted_predictions().groupBy(*LOAN_MONTH)
-    exposed = (balance > 0) & probability.isNotNull()
-    monthly = (
-        scoring.history.panel("year", "current_actual_upb", *SALE_COLUMNS)
-        .join(scores.agg(weighted_mean(F.col("prediction"), F.col(COPIES)).alias("probability")), list(LOAN_MONTH), "left")
+    balances = scoring.history.where(F.col("month_reporting") >= scoring.since).panel("year", "current_actual_upb")
+    exposures = (
+        union_all([balances.where(balance > 0), scoring.counted_predictions()])
+        .groupBy(*LOAN_MONTH)
+        .agg(
+            F.max("year").alias("year"),
+            F.max(balance).alias("current_actual_upb"),
+            weighted_mean(F.col("prediction"), F.col(COPIES)).alias("probability"),
+        )
+        .where(balance.isNotNull() & probability.isNotNull())
         .groupBy("month_reporting", "year")
         .agg(
-            F.count_if(exposed).alias("loans"),
-            F.sum(F.when(exposed, balance)).alias("exposure"),
-            F.sum(F.when(exposed, probability * balance)).alias("expected_default_upb"),
-            F.sum(F.when(is_measured_sale(), F.col("actual_loss"))).alias("lost"),
-            F.sum(F.when(is_measured_sale(), F.col("zero_bal_removal_upb"))).alias("sold"),
+            F.count("*").alias("loans"),
+            F.sum(balance).alias("exposure"),
+            F.sum(probability * balance).alias("expected_default_upb"),
         )
     )
+    sales = (
+        measured_sales(scoring.history)
+        .groupBy("month_reporting")
+        .agg(F.sum("actual_loss").alias("lost"), F.sum("zero_bal_removal_upb").alias("sold"))
+    )
     # One row per month and vintage year is all that this window ever sees.
     to_date = Window.orderBy("month_reporting")
     return (
-        monthly.withColumn("severity", -F.sum("lost").over(to_date) / F.sum("sold").over(to_date))
+        union_all([exposures, sales])
+        .withColumn("severity", -F.sum("lost").over(to_date) / F.sum("sold").over(to_date))
         .withColumn("expected_loss", F.col("expected_default_upb") * F.col("severity"))
-        .where(F.col("loans") > 0)
+        .where(F.col("loans").isNotNull())
         .drop("lost", "sold")
     )

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.loans import is_default
-from loanbook.models.history import LoanHistory
+from loanbook.models.history import LoanHistory, default_flag
 
 # A sketch keeps the 2^14 smallest hashes: exact up to that many loans, and a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
@@ -25,8 +24,7 @@ def approx_loan_counts(history: LoanHistory) -> DataFrame:
     depends only on the set of loans, not on repeats, order or partitioning.
     """
     loan, month = F.xxhash64("loan_num"), F.col("month_reporting")
-    in_default = is_default(F.col("current_delinquency_status"), F.col("zero_balance_code")) == 1
-    counted = {"loans": loan, "defaulted_loans": F.when(in_default, loan)}
+    counted = {"loans": loan, "defaulted_loans": F.when(default_flag() == 1, loan)}
     periods = F.array(F.date_format(month, "yyyy-MM"), F.date_format(month, "yyyy"), F.lit("all"))
     return (
         history.rows.groupBy(month)

@@ -36,6 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class ScopedSetting:
     """A session setting that holds only while some thread is inside `applied_to`, and is then put back."""
 

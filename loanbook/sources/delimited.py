@@ -1,18 +1,30 @@
-"""Pipe-delimited release files, read tolerantly: a bad field costs that field, never the line."""
+"""Pipe-delimited release files, read tolerantly: a bad field costs that field, never the line.
+
+Nearly all lines are *plain*: the right number of fields, simple text and simply written numbers. One pattern
+recognizes them, and Spark's CSV parser reads them. Only the others are examined field by field.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.text import strip, to_number
+from loanbook.functions.text import castable, strip
 from loanbook.operators.rows import union_all
-from loanbook.schemas import LAYOUTS, Layout, Vintage
+from loanbook.schemas import LAYOUTS, Layout, Vintage, to_ddl
 
-_SEPARATOR = r"\|"
+_SEPARATOR = "|"
+# A plain field of each type. Text is printable ASCII other than the separator, quotes and backslashes.
+_PLAIN_FIELDS = {
+    "string": r'[ -~&&[^|"\\]]++',
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
+}
 
 
 def with_vintage(files: DataFrame, prefix: str, extension: str) -> DataFrame:
@@ -56,8 +68,18 @@ def parse_lines(lines: DataFrame, layout: Layout, run_date: date, keep: Sequence
     Empty and missing fields are null, extra fields are ignored, and so is white space around the line.
     The columns in ``keep`` are passed on.
     """
-    values = (_value(position, kind).alias(name) for position, (name, kind) in enumerate(layout.fields.items()))
-    return _with_fields(lines).select(*values, "year", "quarter", F.lit(run_date).alias("date"), *keep)
+    parsed = F.from_csv("line", to_ddl(layout.fields), {"sep": _SEPARATOR})
+
+    def typed(texts: Column) -> Column:
+        return F.struct(*(texts[at].cast(kind).alias(name) for at, (name, kind) in enumerate(layout.fields.items())))
+
+    # Passing the texts through a function works them out once, rather than once per field.
+    examined = F.transform(F.array(_readable_fields(layout)), typed)[0]
+    return (
+        _stripped(lines)
+        .withColumn("row", F.when(_is_plain(layout), parsed).otherwise(examined))
+        .select("row.*", "year", "quarter", F.lit(run_date).alias("date"), *keep)
+    )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
@@ -66,30 +88,38 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def _malformed(lines: DataFrame, layout: Layout) -> DataFrame:
-    fields = list(enumerate(layout.fields.items()))
-    unreadable = [_text(at).isNotNull() & _value(at, kind).isNull() for at, (_, kind) in fields if kind != "string"]
-    empty_keys = [_text(at).isNull() for at, (name, _) in fields if name in layout.key]
+    fields = _fields()
+    unreadable = F.zip_with(fields, _readable_fields(layout), lambda text, read: (text != "") & read.isNull())
+    keys = F.array(*(F.get(fields, list(layout.fields).index(name)) for name in layout.key))
+    findings = F.struct(
+        F.size(fields).alias("field_count"),
+        F.size(F.filter(F.slice(unreadable, 1, len(layout.fields)), lambda bad: bad)).alias("bad_numbers"),
+        F.exists(keys, lambda key: key.isNull() | (key == "")).alias("missing_key"),
+    )
     return (
-        _with_fields(with_vintage(lines, layout.file_prefix, "txt"))
-        .select(
-            "line_id",
-            "file_name",
-            F.size("fields").alias("field_count"),
-            F.size(F.array_remove(F.array(*unreadable), False)).alias("bad_numbers"),
-            F.array_contains(F.array(*empty_keys), True).alias("missing_key"),
-        )
-        .where((F.col("field_count") != len(fields)) | (F.col("bad_numbers") > 0) | F.col("missing_key"))
+        _stripped(with_vintage(lines, layout.file_prefix, "txt"))
+        .where(~_is_plain(layout))
+        .select("line_id", "file_name", F.inline(F.array(findings)))
+        .where((F.col("field_count") != len(layout.fields)) | (F.col("bad_numbers") > 0) | F.col("missing_key"))
     )
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    line = strip(F.col("line"))
-    return lines.where(line != "").withColumn("fields", F.split(line, _SEPARATOR))
+def _stripped(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line", strip(F.col("line"))).where(F.col("line") != "")
+
+
+def _is_plain(layout: Layout) -> Column:
+    fields = (
+        _PLAIN_FIELDS[kind] if name in layout.key else f"(?:{_PLAIN_FIELDS[kind]})?+"
+        for name, kind in layout.fields.items()
+    )
+    return F.col("line").rlike(r"\A" + re.escape(_SEPARATOR).join(fields) + r"\z")
 
 
-def _text(position: int) -> Column:
-    return F.nullif(F.get("fields", position), F.lit(""))
+def _fields() -> Column:
+    return F.split("line", re.escape(_SEPARATOR))
 
 
-def _value(position: int, kind: str) -> Column:
-    return _text(position) if kind == "string" else to_number(F.get("fields", position), kind)
+def _readable_fields(layout: Layout) -> Column:
+    """Each field as text that can be cast to its type, or as null. A short line is padded with nulls."""
+    return F.zip_with(_fields(), F.lit(list(layout.fields.values())), castable)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.loans import is_default
-from loanbook.models.history import LoanHistory
+from loanbook.models.history import LoanHistory, default_flag
 from loanbook.models.predictions import TRAILING_ROWS, Scoring, scorable_rows
 from loanbook.models.scorecard import STANDARD_SCORECARD, Scorecard
 from loanbook.models.staging import stage_performance
@@ -57,7 +56,7 @@ class DefaultAlerts(StreamJob):
         month, balance = F.col("month_reporting"), F.col("current_actual_upb")
         return (
             _reports(stream)
-            .where(is_default(F.col("current_delinquency_status"), F.col("zero_balance_code")) == 1)
+            .where(default_flag() == 1)
             .groupBy("loan_num")
             .agg(
                 F.min(month).alias("first_default_month"),

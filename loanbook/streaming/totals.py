@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.aggregates import total
-from loanbook.functions.loans import is_default
-from loanbook.models.history import loan_master
-from loanbook.models.metrics import monthly_totals
+from loanbook.models.history import default_flag, loan_master
+from loanbook.models.metrics import monthly_amounts
 from loanbook.models.staging import stage_performance
 from loanbook.operators.rows import union_all
 from loanbook.operators.skew import balanced_join
@@ -47,8 +46,7 @@ class MonthlyMetrics(StreamJob):
         return _dated(stream).select(*LOAN_MONTH, "current_actual_upb", "actual_loss")
 
     def absorb(self, batch: DataFrame, change: str) -> None:
-        sums = monthly_totals(batch).withColumn("total_loans", F.lit(0))
-        with materialized(self.spark, sums) as amounts:
+        with materialized(self.spark, monthly_amounts(batch)) as amounts:
             months = [month for (month,) in amounts.select("month_reporting").collect()]
             years = {month.year for month in months}
             seen = self._seen.read(years).where(F.col("month_reporting").isin(months))
@@ -81,8 +79,7 @@ class StateExposure(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        in_default = is_default(F.col("current_delinquency_status"), F.col("zero_balance_code")) == 1
-        return _dated(stream).select(*LOAN_MONTH, "current_actual_upb", in_default.alias("in_default"))
+        return _dated(stream).select(*LOAN_MONTH, "current_actual_upb", default_flag())
 
     def absorb(self, batch: DataFrame, change: str) -> None:
         keys, balance = ["month_reporting", "property_state"], F.col("current_actual_upb")
@@ -93,7 +90,7 @@ class StateExposure(StreamJob):
             .agg(
                 F.count("*").alias("row_count"),
                 total(balance).alias("total_upb"),
-                total(F.when(F.col("in_default"), balance)).alias("default_upb"),
+                total(F.when(F.col("curr_default") == 1, balance)).alias("default_upb"),
             )
         )
         add_to_totals(self._exposure, amounts, keys, change)
