@@ -59,7 +59,6 @@ def build_models(
     A build that was stopped goes on with the models that it had not finished, unless ``source_version`` has
     changed since, in which case all are built anew.
     """
-    verify_default_flags(warehouse.spark)
     runs = warehouse.runs("build")
     run = runs.unfinished() or runs.begin()
     change = f"{run.name}-from-{source_version}"
@@ -67,6 +66,8 @@ def build_models(
 
     def store(model: tuple[str, DataFrame]) -> None:
         name, rows = model
+        if name == "actual_defaults":
+            verify_default_flags(warehouse.spark)
         warehouse.table(name).overwrite(rows, change)
         log.info("Stored %s", name)
 

@@ -72,7 +72,7 @@ def reload_year_after_stop(
     spark: SparkSession, folder: str, year: int = REHEARSED_YEAR, last_quarter: int = 4, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The audit tables' contents after a year's load was stopped between its two tables and started again."""
-    warehouse = _sandbox(spark, folder, audit=LAYOUTS)
+    warehouse = _copy(spark, folder, audit=LAYOUTS)
     tables = {layout: warehouse.audit(layout) for layout in LAYOUTS}
     job = (read_table(spark, folder, "release_archives"), tables, year, last_quarter, run_date)
 
@@ -101,7 +101,7 @@ def publish_performance(spark: SparkSession, folder: str, years: Collection[int]
 
 def publish_checked_years(spark: SparkSession, folder: str, years: Collection[int] = WAITING_YEARS) -> DataFrame:
     """Audit the waiting years one at a time: what each would lose, and whether it was published."""
-    warehouse = _sandbox(spark, folder, production=LAYOUTS)
+    warehouse = _copy(spark, folder, production=LAYOUTS)
     loaded = {layout: read_table(spark, folder, layout.audit_table) for layout in LAYOUTS}
     verdicts = []
     for year in years:
@@ -118,7 +118,7 @@ def publish_checked_years(spark: SparkSession, folder: str, years: Collection[in
 
 def merge_corrections(spark: SparkSession, folder: str, years: Collection[int] = WAITING_YEARS) -> DataFrame:
     """The production performance table after the waiting years were upserted by loan and month."""
-    table = _sandbox(spark, folder, production=[PERFORMANCE]).production(PERFORMANCE)
+    table = _copy(spark, folder, production=[PERFORMANCE]).production(PERFORMANCE)
     publish.merge_corrections(table, read_table(spark, folder, PERFORMANCE.audit_table), PERFORMANCE, years)
     return table.read()
 
@@ -127,7 +127,7 @@ def write_audit_publish(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, start_year: int = START_YEAR
 ) -> DataFrame:
     """Production's contents after a new release was loaded, audited and, if sound, published."""
-    warehouse = _sandbox(spark, folder, production=LAYOUTS, audit=LAYOUTS)
+    warehouse = _copy(spark, folder, production=LAYOUTS, audit=LAYOUTS)
     result = refresh.write_audit_publish(warehouse, *_release(spark, folder), run_date, start_year)
     contents = union_all(_inventory(warehouse.production(layout)) for layout in LAYOUTS)
     return contents.withColumn("outcome", F.lit(result.outcome.value))
@@ -137,19 +137,19 @@ def daily_refresh(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, start_year: int = START_YEAR
 ) -> DataFrame:
     """The dashboard series after a daily run on the existing tables, with the run's outcome."""
-    return _refresh(_sandbox(spark, folder, production=LAYOUTS, audit=LAYOUTS), folder, run_date, start_year)
+    return _refresh(_copy(spark, folder, production=LAYOUTS, audit=LAYOUTS), folder, run_date, start_year)
 
 
 def initial_load(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, start_year: int = START_YEAR
 ) -> DataFrame:
     """The dashboard series after a first run that starts without any table, with the run's outcome."""
-    return _refresh(_sandbox(spark, folder), folder, run_date, start_year)
+    return _refresh(_empty_warehouse(spark), folder, run_date, start_year)
 
 
 def model_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store and test the nine models: their sizes, and which are fit for use."""
-    return build.build_models(_sandbox(spark, folder), *production_tables(spark, folder)).report()
+    return build.build_models(_empty_warehouse(spark), *production_tables(spark, folder)).report()
 
 
 def metric_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,17 +164,28 @@ def incremental_metric_refresh(
 ) -> DataFrame:
     """Monthly metrics per vintage year, first stored in full and then refreshed for the waiting years only."""
     production, audit = old_and_new(spark, folder, PERFORMANCE)
-    table = _sandbox(spark, folder).table("vintage_metrics")
+    table = _empty_warehouse(spark).table("vintage_metrics")
     build.refresh_vintage_metrics(table, production)
     build.refresh_vintage_metrics(table, audit, years)
     return table.read().withColumn("refreshed", F.col("year").isin(*years))
 
 
-def _sandbox(
-    spark: SparkSession, folder: str, production: Iterable[Layout] = (), audit: Iterable[Layout] = ()
+def _empty_warehouse(spark: SparkSession, by_month: bool = True) -> Warehouse:
+    return Warehouse(scratch_folder(spark, "warehouse"), by_month)
+
+
+def _copy(
+    spark: SparkSession,
+    folder: str,
+    production: Iterable[Layout] = (),
+    audit: Iterable[Layout] = (),
+    by_month: bool = False,
 ) -> Warehouse:
-    """A scratch warehouse with copies of the folder's production and audit tables of the given layouts."""
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    """A scratch warehouse with copies of the folder's production and audit tables of the given layouts.
+
+    Jobs replace whole vintage years, so a copy need keep only those apart, and is then made without a shuffle.
+    """
+    warehouse = _empty_warehouse(spark, by_month)
     tables = [*map(warehouse.production, production), *map(warehouse.audit, audit)]
     run_together(spark, lambda table: table.append(read_table(spark, folder, table.name)), tables)
     return warehouse
@@ -193,19 +204,19 @@ def _inventory(table: Table, *extra: Column) -> DataFrame:
 
 
 def _load_text(spark: SparkSession, folder: str, layout: Layout, run_date: date) -> DataFrame:
-    table = _sandbox(spark, folder).audit(layout)
+    table = _empty_warehouse(spark).audit(layout)
     load.load_lines(read_table(spark, folder, "release_lines"), layout, table, run_date)
     return table.read()
 
 
 def _load_archives(spark: SparkSession, folder: str, layout: Layout, run_date: date) -> DataFrame:
-    table = _sandbox(spark, folder).audit(layout)
+    table = _empty_warehouse(spark).audit(layout)
     load.load_archives(Delivery(read_table(spark, folder, "release_archives")), {layout: table}, run_date)
     return table.read()
 
 
 def _publish(spark: SparkSession, folder: str, layout: Layout, years: Collection[int]) -> DataFrame:
-    warehouse = _sandbox(spark, folder, production=[layout])
+    warehouse = _copy(spark, folder, production=[layout], by_month=True)
     publish.publish_years(warehouse, {layout: read_table(spark, folder, layout.audit_table)}, years)
     return warehouse.production(layout).read()
 

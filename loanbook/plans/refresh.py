@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from loanbook.plans.backfill import backfill_plan, planned_vintages
 from loanbook.plans.build import rebuild_models
 from loanbook.plans.export import Target, export_tables
-from loanbook.plans.publish import audit_years, publish_years, still_to_publish
+from loanbook.plans.publish import audit_years, still_to_publish
 from loanbook.schemas import LAYOUTS, ORIGINATION, Layout
 from loanbook.session import run_together
 from loanbook.sources.archives import Delivery
@@ -95,7 +95,9 @@ def _load_and_publish(run: Run, warehouse: Warehouse, downloads: DataFrame) -> R
     if problems:
         log.warning("Not publishing: %s", "; ".join(problems))
         return RunResult(Outcome.BLOCKED, tuple(problems))
-    publish_years(warehouse, loaded, years, run.name)
+    for layout in loaded:
+        # The very files that were checked become production; they are not written a second time.
+        warehouse.production(layout).take_partitions(warehouse.audit(layout), years, run.name)
     return RunResult(Outcome.PUBLISHED)
 
 

@@ -19,7 +19,9 @@ class Location:
         self.uri = os.fspath(uri).rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        child = Location(self.spark, f"{self.uri}/{name}")
+        child._file_system = self._file_system
+        return child
 
     def __repr__(self) -> str:
         return self.uri

@@ -37,6 +37,7 @@ _WRITE_OPTIONS = {
 _LISTING_TASKS = ScopedSetting("spark.sql.sources.parallelPartitionDiscovery.parallelism")
 _SMALLEST_TASK = ScopedSetting("spark.sql.adaptive.coalescePartitions.minPartitionSize")
 _DEFINITION_FILE = "_table.json"
+_CHANGES_FOLDER = "_changes"
 
 
 class Definition(NamedTuple):
@@ -65,7 +66,8 @@ class Table:
         self.spark = location.spark
         self.location = location
         self.name = location.name
-        self._changes = location.parent / "_changes" / self.name
+        self._root = location.parent
+        self._changes = self._root / _CHANGES_FOLDER / self.name
         self._pending = self._changes / "pending.json"
 
     def exists(self) -> bool:
@@ -76,7 +78,7 @@ class Table:
 
     def create(self, columns: Mapping[str, str], partition_by: Sequence[str] = ()) -> Table:
         """Make the table ready for a job: create it if it is missing, and finish an interrupted write."""
-        self._finish_pending()
+        self.recover()
         wanted = Definition(dict(columns), list(partition_by))
         if not self.exists():
             (self.location / _DEFINITION_FILE).write_json(wanted._asdict())
@@ -93,6 +95,8 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows, or those with the given values of the first partition column, listing no others."""
+        if self._pending.exists():
+            raise RuntimeError(f"{self.location} is in the middle of a change; if its job has stopped, start it again")
         definition = self.describe()
         paths = self._data_paths(definition, partitions)
         if not paths:
@@ -123,10 +127,37 @@ class Table:
         listed = rows.where(F.col(definition.partition_by[0]).isin(*values))
         self._apply(listed, definition, definition.folders(values), change)
 
+    def take_partitions(self, source: Table, values: Collection[int], change: str | None = None) -> None:
+        """`replace_partitions` by the folders of a table of the same shape beside this one, which gives them up.
+
+        No row is read or written: it costs two renames per value, however large the tables are.
+        """
+        definition = self.describe()
+        if (source.describe(), source._root.uri) != (definition, self._root.uri):
+            raise ValueError(f"{source.location} is not a table of the same shape beside {self.location}")
+        if self._is_due(change):
+            folders = definition.folders(values)
+            incoming = {f"{source.name}/{folder}": f"{self.name}/{folder}" for folder in folders}
+            self._swap(uuid.uuid4().hex, self._present(folders), incoming, change)
+
     def overwrite(self, rows: DataFrame, change: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Create or wholly replace the table, which takes on the schema of the rows."""
         self._apply(rows, Definition(dict(rows.dtypes), list(partition_by)), None, change)
 
+    def recover(self) -> None:
+        """Carry out the noted swap, if any. Every step can tell whether it has been done, so it can be repeated."""
+        if not self._pending.exists():
+            return
+        note = self._pending.read_json()
+        for folder in note["replaced"]:
+            kept = self._changes / note["attempt"] / "previous" / folder
+            if not kept.exists():
+                (self._root / folder).move_to(kept)
+        for source, target in note["incoming"].items():
+            if (self._root / source).exists():
+                _move_into(self._root / source, self._root / target)
+        self._pending.move_to(self._receipt(note["change"]))
+
     def _data_paths(self, definition: Definition, partitions: Collection[int] | None) -> list[str]:
         if not definition.partition_by:
             return [self.location.uri]
@@ -144,38 +175,32 @@ class Table:
         self, rows: DataFrame, definition: Definition, folders: list[str] | None, change: str | None
     ) -> None:
         """Swap the rows in for the named top-level folders, or for the whole table if that is ``None``."""
-        self._finish_pending()
-        if change is not None and self.has_applied(change):
+        if not self._is_due(change):
             return
-        attempt = uuid.uuid4().hex
-        staged = self._changes / attempt / "new"
-        _write(rows, definition, staged)
+        attempt, replaced = uuid.uuid4().hex, self._present(folders)
+        staged = f"{_CHANGES_FOLDER}/{self.name}/{attempt}/new"
+        _write(rows, definition, self._root / staged)
         if folders is None:
-            (staged / _DEFINITION_FILE).write_json(definition._asdict())
-            replaced = [self.name] if self._is_replaceable() else []
-        else:
-            replaced = [f"{self.name}/{folder}" for folder in self.location.entries() if folder in folders]
-        self._pending.write_json({"change": change or attempt, "attempt": attempt, "replaced": replaced})
-        self._finish_pending()
-
-    def _is_replaceable(self) -> bool:
+            (self._root / staged / _DEFINITION_FILE).write_json(definition._asdict())
+        self._swap(attempt, replaced, {staged: self.name}, change)
+
+    def _is_due(self, change: str | None) -> bool:
+        self.recover()
+        return change is None or not self.has_applied(change)
+
+    def _present(self, folders: list[str] | None) -> list[str]:
+        """The paths, from the folder above the table, of whichever of the folders to be replaced exist."""
+        if folders is not None:
+            return [f"{self.name}/{folder}" for folder in self.location.entries() if folder in folders]
         if not self.exists() and self.location.entries():
             raise FileExistsError(f"{self.location} holds files but is not a table")
-        return self.location.exists()
+        return [self.name] if self.location.exists() else []
 
-    def _finish_pending(self) -> None:
-        """Carry out the noted swap. Every step can tell whether it has been done, so it can be repeated."""
-        if not self._pending.exists():
-            return
-        note = self._pending.read_json()
-        attempt, root = self._changes / note["attempt"], self.location.parent
-        for folder in note["replaced"]:
-            kept = attempt / "previous" / folder
-            if not kept.exists():
-                (root / folder).move_to(kept)
-        if (attempt / "new").exists():
-            _move_into(attempt / "new", self.location)
-        self._pending.move_to(self._receipt(note["change"]))
+    def _swap(self, attempt: str, replaced: list[str], incoming: dict[str, str], change: str | None) -> None:
+        """Once the note is written the change counts as made, even if this process gets no further."""
+        note = {"change": change or attempt, "attempt": attempt, "replaced": replaced, "incoming": incoming}
+        self._pending.write_json(note)
+        self.recover()
 
 
 def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
@@ -187,14 +212,15 @@ def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
         rows = rows.withColumns(
             {_VERBATIM: F.when(unfit, F.col(text)), text: F.when(unfit, _OTHER_FOLDER).otherwise(F.col(text))}
         )
-    if not definition.partition_by:
-        rows.write.options(**_WRITE_OPTIONS).parquet(target.uri)
+    if len(definition.partition_by) < 2:
+        # There are so few folders that every task can write to all of them, without a shuffle.
+        rows.write.options(**_WRITE_OPTIONS).parquet(target.uri, partitionBy=definition.partition_by)
         return
     # Rebalancing gives few files per folder and splits a crowded folder over many tasks. Opening a thousand
     # folders takes long even for few bytes, so small tasks must not be merged while cores are idle.
     balanced = rows.hint("rebalance", *definition.partition_by)
     with _SMALLEST_TASK.applied_to(rows.sparkSession, "1k"):
-        balanced.write.options(**_WRITE_OPTIONS).partitionBy(*definition.partition_by).parquet(target.uri)
+        balanced.write.options(**_WRITE_OPTIONS).parquet(target.uri, partitionBy=definition.partition_by)
 
 
 def _move_into(source: Location, target: Location) -> None:

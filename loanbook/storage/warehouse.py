@@ -13,9 +13,11 @@ from loanbook.storage.table import Table
 class Warehouse:
     """Production, audit and model tables side by side, with the run logs of the jobs that write them."""
 
-    def __init__(self, root: Location) -> None:
+    def __init__(self, root: Location, by_month: bool = True) -> None:
+        """Production and audit tables have a folder per vintage year and, ``by_month``, per month within it."""
         self.spark = root.spark
         self.root = root
+        self._by_month = by_month
 
     def table(self, name: str) -> Table:
         return Table(self.root / name)
@@ -25,11 +27,13 @@ class Warehouse:
 
     def production(self, layout: Layout) -> Table:
         """The published rows of one layout. The table is created if it is missing."""
-        return self.table(layout.production_table).create(layout.columns, layout.partition_by)
+        return self._ready(layout.production_table, layout)
 
     def audit(self, layout: Layout) -> Table:
         """The loaded rows of one layout that wait to be checked. The table is created if it is missing."""
-        return self.table(layout.audit_table).create(layout.columns, layout.partition_by)
+        # A publication that was cut short has first claim on the checked folders that are still here.
+        self.table(layout.production_table).recover()
+        return self._ready(layout.audit_table, layout)
 
     def create_tables(self) -> None:
         """Create whichever of the two production and two audit tables are missing."""
@@ -46,3 +50,6 @@ class Warehouse:
         for table in tables:
             table.read().createOrReplaceTempView(table.name)
         return [table.name for table in tables]
+
+    def _ready(self, name: str, layout: Layout) -> Table:
+        return self.table(name).create(layout.columns, layout.partition_by if self._by_month else ["year"])
