@@ -11,19 +11,24 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.learning.events import DEFAULT_MODEL, PREPAYMENT_MODEL
+from loanbook.learning.severity import SEVERITY_MODEL
 from loanbook.models.catalog import METRIC_TABLES
 from loanbook.models.portfolio import Portfolio
-from loanbook.plans.build import rebuild_models
+from loanbook.models.predictions import Scoring
+from loanbook.models.scorecard import Scorecard
+from loanbook.plans.build import rebuild_models, refresh_vintage_metrics
 from loanbook.plans.export import CatalogTarget, FolderTarget, Target, export_tables
 from loanbook.plans.load import load_text_folder, reload_year
 from loanbook.plans.publish import merge_corrections, publish_checked
 from loanbook.plans.refresh import daily_refresh
-from loanbook.schemas import LAYOUTS
+from loanbook.schemas import LAYOUTS, PERFORMANCE
 from loanbook.session import build_session
 from loanbook.settings import START_YEAR
 from loanbook.sources.archives import read_archive_files
 from loanbook.sources.tables import read_table, stream_table
 from loanbook.storage.files import Location
+from loanbook.storage.scratch import materialize
 from loanbook.storage.warehouse import Warehouse
 from loanbook.streaming.loans import DefaultAlerts, DefaultScores, LoanState
 from loanbook.streaming.releases import ArchiveLoad, ReleaseWatch
@@ -31,6 +36,8 @@ from loanbook.streaming.totals import MonthlyMetrics, StateExposure
 
 _QUERY_PACKAGES = ("sources", "plans", "models", "quality", "reports", "learning", "streaming")
 
+_MODELS = {"default": DEFAULT_MODEL, "prepayment": PREPAYMENT_MODEL, "severity": SEVERITY_MODEL}
+
 # Each stream's input table, and how to make its job from a state folder and a portfolio.
 _STREAMS = {
     "release-watch": ("download_pages", lambda state, _: ReleaseWatch(state)),
@@ -114,6 +121,13 @@ def _build(spark: SparkSession, options: Namespace) -> Iterable[str]:
     return build.problems()
 
 
+def _vintage_metrics(spark: SparkSession, options: Namespace) -> None:
+    """Store the monthly metrics per vintage year: of all years, or only of those that were backfilled."""
+    warehouse = _warehouse(spark, options)
+    performance = warehouse.production(PERFORMANCE).read(options.years)
+    refresh_vintage_metrics(warehouse.table("vintage_metrics"), performance, options.years)
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
     """Copy stored tables to the dashboard's store."""
     export_tables(_warehouse(spark, options).read, _target(spark, options), options.tables)
@@ -121,11 +135,23 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries, and show its first rows or write all of them."""
-    result = available_queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(available_queries()[options.name](spark, options.data), options)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Train a model on all loans and store it."""
+    book, model = Portfolio(spark, options.data), _MODELS[options.name]
+    model.train(materialize(model.examples(book.history, book.origination)), options.model)
+
+
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score all loans with a stored model or scorecard."""
+    book = Portfolio(spark, options.data)
+    if model := _MODELS.get(options.name):
+        _deliver(model.score(model.examples(book.history, book.origination), options.model), options)
     else:
-        result.show(truncate=False)
+        scorecard = Scorecard.from_frame(spark.read.parquet(options.model))
+        _deliver(Scoring(book.history, book.origination, scorecard).predictions(), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
@@ -135,6 +161,13 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job.start(stream_table(spark, options.data, table), options.every).awaitTermination()
 
 
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(Location(spark, options.warehouse))
 
@@ -152,12 +185,14 @@ def _target(spark: SparkSession, options: Namespace) -> Target:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, data, zips, dated, years, target = (ArgumentParser(add_help=False) for _ in range(6))
+    warehouse, data, zips, dated, years, model, output, target = (ArgumentParser(add_help=False) for _ in range(8))
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
     data.add_argument("--data", required=True, help="folder of the input tables")
     zips.add_argument("--zips", action="store_true", help="take the downloads from zip files in the data folder")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="load date; default today")
     years.add_argument("--years", type=int, nargs="+", required=True, help="vintage years")
+    model.add_argument("--model", required=True, help="folder of the model")
+    output.add_argument("--output", help="new folder to write the result to, as Parquet")
     destination = target.add_mutually_exclusive_group(required=True)
     destination.add_argument("--to-folder", help="export to Parquet folders here")
     destination.add_argument("--to-schema", help="export to this schema of a Spark catalog")
@@ -180,10 +215,12 @@ def _parser() -> ArgumentParser:
     add("publish", _publish, warehouse, years)
     add("merge", _merge, warehouse, years)
     add("build", _build, warehouse)
+    add("vintage-metrics", _vintage_metrics, warehouse).add_argument("--years", type=int, nargs="+")
     add("export", _export, warehouse, target).add_argument("--tables", nargs="+", default=METRIC_TABLES)
-    query = add("query", _query, data)
+    query = add("query", _query, data, output)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the command 'queries'")
-    query.add_argument("--output", help="new folder to write the result to, as Parquet")
+    add("train", _train, data, model).add_argument("name", choices=_MODELS)
+    add("score", _score, data, model, output).add_argument("name", choices=[*_MODELS, "scorecard"])
     stream = add("stream", _stream, data)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.learning.events import DEFAULT_MODEL, PREPAYMENT_MODEL, EventModel
 from loanbook.learning.features import is_held_out
 from loanbook.learning.scorecards import refit_scorecard, search_scorecard
-from loanbook.learning.severity import predict_severity, severity_examples, train_severity_model
+from loanbook.learning.severity import SEVERITY_MODEL, SeverityModel
 from loanbook.models.portfolio import Portfolio
 from loanbook.models.scorecard import TERMS_SCHEMA, Scorecard
 from loanbook.session import small_frame
@@ -40,25 +40,17 @@ def prepayment_model_training(spark: SparkSession, folder: str) -> DataFrame:
 
 def loss_severity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted and actual loss severity of the held-out loans' sales, from a model trained on the others."""
-    portfolio = Portfolio(spark, folder)
-    examples = materialize(severity_examples(portfolio.history, portfolio.origination))
-    path = _model_path(spark)
-    trained = train_severity_model(examples.where(~is_held_out()), path)
-    return predict_severity(examples.where(is_held_out()), path if trained else None)
+    return _train_and_score(spark, folder, SEVERITY_MODEL)
 
 
-def _train_and_score(spark: SparkSession, folder: str, model: EventModel) -> DataFrame:
+def _train_and_score(spark: SparkSession, folder: str, model: EventModel | SeverityModel) -> DataFrame:
     portfolio = Portfolio(spark, folder)
     examples = materialize(model.examples(portfolio.history, portfolio.origination))
-    path = _model_path(spark)
+    path = (scratch_folder(spark, "learning") / "model").uri
     model.train(examples.where(~is_held_out()), path)
     return model.score(examples.where(is_held_out()), path)
 
 
-def _model_path(spark: SparkSession) -> str:
-    return (scratch_folder(spark, "learning") / "model").uri
-
-
 def _stored_terms(spark: SparkSession, scorecard: Scorecard | None) -> DataFrame:
     table = Table(scratch_folder(spark, "learning") / "scorecard")
     table.overwrite(scorecard.to_frame(spark) if scorecard else small_frame(spark, [], TERMS_SCHEMA))

@@ -91,8 +91,9 @@ def candidate_conditions(examples: DataFrame) -> list[Condition]:
         .agg(F.sum("examples").alias("examples"))
         .where(F.col("category").isNotNull() & (F.col("examples") >= _LEAST_SHARE * (count or 0)))
     )
+    thresholds = zip((name for name, _ in sketched), quantiles, strict=True)
     return [
-        *(at_most(name, limit) for (name, _), limits in zip(sketched, quantiles, strict=True) for limit in limits or ()),
+        *(at_most(name, limit) for name, limits in thresholds for limit in limits or ()),
         *(equals(row.feature, row.category) for row in sorted(common.collect())),
         *map(is_null, FEATURES),
     ]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,36 +15,42 @@ from loanbook.models.history import LoanHistory
 from loanbook.reports.losses import is_measured_sale
 from loanbook.schemas import LOAN_MONTH
 
-# All are known before the sale is settled: none comes from its proceeds, recoveries or costs.
-FEATURES = ("late_sale", "insured_percent", "log_balance", "amortized_ltv", "log_default_months")
 # The ridge penalty, in examples.
 _PENALTY = 2.0
 
 
-def severity_examples(history: LoanHistory, origination: DataFrame) -> DataFrame:
-    """Each sale after default with its features and its ``severity``, limited to the range from 0 to 1."""
-    severity = _share(-F.col("actual_loss") / F.col("zero_bal_removal_upb"))
-    sales = loan_month_features(history, origination).where(is_measured_sale())
-    return sales.select(*LOAN_MONTH, severity.alias("severity"), *FEATURES)
+@dataclass(frozen=True)
+class SeverityModel:
+    """The features from which the severity of a sale is predicted."""
+
+    features: tuple[str, ...]
+
+    def examples(self, history: LoanHistory, origination: DataFrame) -> DataFrame:
+        """Each sale after default with its features and its ``severity``, limited to the range from 0 to 1."""
+        severity = _share(-F.col("actual_loss") / F.col("zero_bal_removal_upb"))
+        sales = loan_month_features(history.of_loans_with(is_measured_sale()), origination).where(is_measured_sale())
+        return sales.select(*LOAN_MONTH, severity.alias("severity"), *self.features)
 
+    def train(self, examples: DataFrame, path: str) -> None:
+        """Fit the model and store it at a path that does not exist yet. Without examples, it predicts null."""
+        if count := examples.count():
+            stages = [
+                VectorAssembler(inputCols=list(self.features), outputCol="features"),
+                LinearRegression(labelCol="severity", regParam=_PENALTY / count, solver="normal"),
+            ]
+        else:
+            stages = [SQLTransformer(statement="SELECT *, CAST(NULL AS double) AS prediction FROM __THIS__")]
+        Pipeline(stages=stages).fit(examples).save(path)
 
-def train_severity_model(examples: DataFrame, path: str) -> bool:
-    """Fit the model and store it at a path that does not exist yet. False if there is nothing to learn from."""
-    if not (count := examples.count()):
-        return False
-    regression = LinearRegression(labelCol="severity", regParam=_PENALTY / count, solver="normal")
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    Pipeline(stages=[assembler, regression]).fit(examples).save(path)
-    return True
+    def score(self, examples: DataFrame, path: str) -> DataFrame:
+        """Each example's severity beside the stored model's prediction."""
+        predicted = PipelineModel.load(path).transform(examples)
+        return predicted.select(*LOAN_MONTH, "severity", _share(F.col("prediction")).alias("prediction"))
 
 
-def predict_severity(examples: DataFrame, path: str | None) -> DataFrame:
-    """Each example's severity beside the stored model's prediction, which is null if there is no model."""
-    if path is None:
-        return examples.select(*LOAN_MONTH, "severity", F.lit(None).cast("double").alias("prediction"))
-    predicted = PipelineModel.load(path).transform(examples)
-    return predicted.select(*LOAN_MONTH, "severity", _share(F.col("prediction")).alias("prediction"))
+# All features are known before the sale is settled: none comes from its proceeds, recoveries or costs.
+SEVERITY_MODEL = SeverityModel(("late_sale", "insured_percent", "log_balance", "amortized_ltv", "log_default_months"))
 
 
 def _share(value: Column) -> Column:
-    return F.greatest(F.least(value, F.lit(1.0)), F.lit(0.0))
+    return F.when(value <= 0, 0.0).when(value > 1, 1.0).otherwise(value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ def actual_defaults(history: LoanHistory, horizon: int = HORIZON) -> DataFrame:
     return history.profile.by_part(lambda part: part.in_full(_look_ahead(history, part, part.of(flagged), horizon)))
 
 
+@cache
 def outcome_tallies() -> dict[str, Column]:
     """Aggregates of counted `actual_defaults` rows: all, those in default, with a known and with a bad outcome."""
     copies, outcome = F.col(COPIES), F.col("ever_bad_one_year_default")

@@ -25,7 +25,7 @@ def loan_interest_paid(history: LoanHistory) -> DataFrame:
     """
 
     def payments(part: KeyPart) -> DataFrame:
-        settled = _instalments(history, part).with_frame_sum("settled", "interest_due", F.col(_WAS_LATE), F.col(_LATE))
+        settled = _instalments(history, part).with_frame_sum("settled", "interest_due", _WAS_LATE, _LATE)
         return part.in_full(settled.counted(*LOAN_MONTH, _LATE, "interest_due", _paid()))
 
     return history.profile.by_part(payments)
@@ -38,7 +38,7 @@ def total_interest_paid(history: LoanHistory, by: str) -> DataFrame:
     """
 
     def settled(part: KeyPart) -> DataFrame:
-        frames = _instalments(history, part).with_frame_values("settled", "interest_due", F.col(_WAS_LATE), F.col(_LATE))
+        frames = _instalments(history, part).with_frame_values("settled", "interest_due", _WAS_LATE, _LATE)
         return frames.counted(by, _paid())
 
     paid = F.sum(F.col("interest_paid") * F.col(COPIES))

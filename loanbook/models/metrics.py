@@ -104,8 +104,8 @@ def side_by_side(metrics: Iterable[DataFrame], *by: str) -> DataFrame:
 def dashboard_series(origination: DataFrame, performance: DataFrame) -> DataFrame:
     """All dashboard series from the two staged tables."""
     history = LoanHistory(performance)
-    risk = portfolio_risk(Scoring(history, origination))
-    return side_by_side([monthly_amounts(performance), monthly_loan_count(performance), monthly_interest(history), risk])
+    interest, risk = monthly_interest(history), portfolio_risk(Scoring(history, origination))
+    return side_by_side([monthly_amounts(performance), monthly_loan_count(performance), interest, risk])
 
 
 def _default_rates(scored: DataFrame) -> DataFrame:

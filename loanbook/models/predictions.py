@@ -78,7 +78,12 @@ class Scoring:
         """The probability that the loan defaults within a year, for every row of `features`."""
         return self._profile.by_part(lambda part: part.in_full(self._scored(part, self._prediction)))
 
+    def counted_features(self) -> DataFrame:
+        """`features` as a counted frame."""
+        return self._profile.by_part(lambda part: self._scored(part, *FEATURES))
+
     def counted_predictions(self) -> DataFrame:
+        """`predictions` as a counted frame."""
         return self._profile.by_part(lambda part: self._scored(part, self._prediction))
 
     def counted_outcomes(self) -> DataFrame:
@@ -101,7 +106,7 @@ class Scoring:
 
     @cached_property
     def _prediction(self) -> Column:
-        return self.scorecard.probability().alias("prediction")
+        return self.scorecard.probability.alias("prediction")
 
     @cached_property
     def _terms_profile(self) -> KeyProfile:

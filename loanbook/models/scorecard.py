@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,10 @@ class Condition(NamedTuple):
     threshold: float | None = None
     category: str | None = None
 
+    def __str__(self) -> str:
+        operand = self.category if self.threshold is None else f"{self.threshold:g}"
+        return f"{self.feature} is null" if operand is None else f"{self.feature} {self.comparison} {operand}"
+
     def holds(self) -> Column:
         """True where the condition holds. Comparing a null gives null, which counts as not holding."""
         value = F.col(self.feature)
@@ -53,6 +58,7 @@ class Scorecard:
     intercept: float
     weights: dict[Condition, float]
 
+    @cached_property
     def probability(self) -> Column:
         """The probability of default of a row of scorecard features. Never null."""
         terms = (F.when(condition.holds(), weight).otherwise(0.0) for condition, weight in self.weights.items())

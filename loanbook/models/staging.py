@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +51,7 @@ PERFORMANCE_COLUMNS = """
 """.split()
 
 
+@cache
 def origination_cleaning() -> dict[str, Column]:
     """The cleaned value of each origination column that staging changes."""
     return {
@@ -59,6 +62,7 @@ def origination_cleaning() -> dict[str, Column]:
     }
 
 
+@cache
 def performance_cleaning() -> dict[str, Column]:
     """The cleaned value of each performance column that staging changes."""
     return {

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.codes import decode
-from loanbook.operators.skew import balanced_join, profile_keys
+from loanbook.operators.rows import union_all
+from loanbook.operators.skew import balanced_join
+from loanbook.storage.scratch import materialize
 
 # Bits for the sides on which something occurs.
 _OLD, _NEW, _BOTH = 1, 2, 3
-_CHANGE_TYPES = {_OLD: "removed", _NEW: "added", _BOTH: "changed"}
+_ONE_SIDED = {_OLD: "removed", _NEW: "added"}
 
 
 def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -21,28 +23,39 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     A column has changed if its set of values over the key's rows, null being a value, is not the same on both
     sides. The list of columns is in table order, and null for keys that were added or removed.
 
-    Whole rows are compared first. Only keys with a row that one side lacks are taken apart into single
-    values, and the sets are compared by grouping, so no key's values are ever gathered in one place.
+    A first pass shuffles just the keys and a 64-bit fingerprint of each row. Only the few keys whose rows are
+    not all alike are then compared value by value.
     """
     columns = [name for name in old.columns if name not in keys]
-    sides = F.bit_or("sides").alias("sides")
     both = old.withColumn("sides", F.lit(_OLD)).unionByName(new.withColumn("sides", F.lit(_NEW)))
-    versions = both.groupBy(*keys, *columns).agg(sides)
-    suspects = (
-        versions.groupBy(*keys)
-        .agg(F.bit_or("sides").alias("key_sides"), F.bit_and("sides").alias("row_sides"))
-        .where(F.col("row_sides") != _BOTH)
+    sides = F.col("sides")
+    suspects = materialize(
+        both.select(*keys, sides, _fingerprint(columns).alias("row"))
+        .groupBy(*keys)
+        .agg(F.bit_or(sides).alias("sides"), (F.min("row") == F.max("row")).alias("alike"))
+        .where((sides != _BOTH) | ~F.col("alike"))
     )
-    on_both_sides = F.col("key_sides") == _BOTH
-    values = F.when(on_both_sides, F.array(*(F.col(name).cast("string") for name in columns)))
+    one_sided = suspects.where(sides != _BOTH).select(*keys, decode(sides, _ONE_SIDED).alias("change_type"))
+    differing = balanced_join(both, suspects.where(sides == _BOTH), keys, "left_semi")
+    return union_all([one_sided, _changed_columns(differing, keys, columns)])
+
+
+def _fingerprint(columns: Sequence[str]) -> Column:
+    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
+    return F.expr(f"xxhash64({', '.join(f'isnull(`{name}`), `{name}`' for name in columns)})")
+
+
+def _changed_columns(both: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Compare the sets of values by grouping, so that no key's values are ever gathered in one place."""
+    kinds = dict(both.dtypes)
+    # Adding 0 turns a negative zero, which equals zero but prints differently, into a plain one.
+    texts = (f"string(`{name}` + 0)" if kinds[name] == "double" else f"string(`{name}`)" for name in columns)
     names = F.transform(F.sort_array(F.collect_set("position")), lambda position: F.lit(columns)[position])
     return (
-        balanced_join(versions, suspects, keys, left_profile=profile_keys(both, keys))
-        .select(*keys, "key_sides", "sides", F.posexplode_outer(values).alias("position", "value"))
-        .groupBy(*keys, "key_sides", "position", "value")
-        .agg(sides)
+        both.select(*keys, "sides", F.posexplode(F.array(*map(F.expr, texts))).alias("position", "value"))
+        .groupBy(*keys, "position", "value")
+        .agg(F.bit_or("sides").alias("sides"))
         .where(F.col("sides") != _BOTH)
-        .groupBy(*keys, "key_sides")
-        .agg(F.when(on_both_sides, names).alias("changed_columns"))
-        .select(*keys, decode(F.col("key_sides"), _CHANGE_TYPES).alias("change_type"), "changed_columns")
+        .groupBy(*keys)
+        .agg(F.lit("changed").alias("change_type"), names.alias("changed_columns"))
     )

@@ -44,15 +44,15 @@ class RowWindow:
     def with_columns(self, **columns: Column) -> RowWindow:
         return replace(self, rows=self.rows.withColumns(columns))
 
-    def with_frame_values(self, name: str, value: str, farthest: Column, nearest: Column) -> RowWindow:
+    def with_frame_values(self, name: str, value: str, farthest: str, nearest: str) -> RowWindow:
         """Repeat each row with every ``value`` from ``farthest`` rows back through ``nearest`` rows back.
 
-        Spark wants constant frame bounds; these may differ from row to row. A row outside its own frame comes
+        Spark wants constant frame bounds; these are taken from two columns. A row outside its own frame comes
         once more, with null. Each row asks every earlier row of its frame for its value, and a sort within the
         task brings question and answer together: no further shuffle, and no history held in memory.
         """
         row, asked = F.col(_ROW), F.col(_ASKED)
-        first, last = F.greatest(row - farthest, F.lit(1)), row - nearest
+        first, last = F.greatest(row - F.col(farthest), F.lit(1)), row - F.col(nearest)
         last_earlier = F.least(last, row - 1)
         questions = F.when(first <= last_earlier, F.array_append(F.sequence(first, last_earlier), row))
         answer = F.max(F.when(asked == row, F.col(value))).over(Window.partitionBy(*self.partition, asked))
@@ -64,7 +64,7 @@ class RowWindow:
         )
         return replace(self, rows=answered)
 
-    def with_frame_sum(self, name: str, value: str, farthest: Column, nearest: Column) -> RowWindow:
+    def with_frame_sum(self, name: str, value: str, farthest: str, nearest: str) -> RowWindow:
         """Add the sum of a row's `with_frame_values`, which is null if its frame holds no value."""
         values = self.with_frame_values(name, value, farthest, nearest).rows
         summed = values.withColumn(name, F.sum(name).over(Window.partitionBy(*self.partition, _ROW)))
@@ -100,8 +100,9 @@ def trailing_window(rows: DataFrame, part: KeyPart, order: Sequence[str], reach:
     if not part.is_hot:
         return window
     position = (*window.partition, *window.order)
+    ranges = window.rows.repartitionByRange(part.pieces, *position)
     # Stored, because the range boundaries come from a sample and could differ a second time.
-    sliced = materialize(window.rows.repartitionByRange(part.pieces, *position).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
     return RowWindow(sliced.unionByName(_context_rows(sliced, position, reach)), (*part.keys, _SLICE), window.order)
 
 

@@ -7,7 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.aggregates import total
+from loanbook.models.metrics import monthly_totals
+from loanbook.models.staging import stage_performance
 from loanbook.operators.diff import diff_by_key
+from loanbook.operators.rows import union_all
 from loanbook.schemas import ORIGINATION, PERFORMANCE, Layout
 
 
@@ -31,5 +35,22 @@ def origination_field_changes(old: DataFrame, new: DataFrame, years: Collection[
     )
 
 
+def release_impact(old: DataFrame, new: DataFrame, years: Collection[int]) -> DataFrame:
+    """Principal, loans and loss per given vintage year and month, as published and as newly loaded.
+
+    It shows, before anything is published, which of the dashboard's past figures the corrections would move.
+    """
+    sides = {"published": old, "loaded": new}
+    rows = union_all(stage_performance(table).withColumn("side", F.lit(side)) for side, table in sides.items())
+    series = {"upb": "total_current_upb", "loans": "total_loans", "loss": "total_monthly_loss"}
+    figures = (
+        total(F.when(F.col("side") == side, F.col(source))).alias(f"{side}_{name}")
+        for name, source in series.items()
+        for side in sides
+    )
+    totals = monthly_totals(rows.where(F.col("year").isin(*years)), "side", "year")
+    return totals.groupBy("year", "month_reporting").agg(*figures)
+
+
 def _fields(table: DataFrame, layout: Layout, years: Collection[int]) -> DataFrame:
     return table.where(F.col("year").isin(*years)).dropna(subset=list(layout.key)).select(*layout.fields)

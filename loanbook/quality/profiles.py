@@ -90,7 +90,11 @@ def unmatched_loans(raw_origination: DataFrame, raw_performance: DataFrame) -> D
     loans = (
         rows.where(F.col("loan_num").isNotNull())
         .groupBy("loan_num")
-        .agg(F.count("*").alias("row_count"), F.count_if("originated").alias("originations"), F.min("year").alias("year"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if("originated").alias("originations"),
+            F.min("year").alias("year"),
+        )
     )
     originations = F.col("originations")
     problem = F.when(originations == 0, "no_origination").when(originations == F.col("row_count"), "no_performance")

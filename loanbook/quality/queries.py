@@ -87,8 +87,11 @@ def release_corrections(spark: SparkSession, folder: str, years: Collection[int]
     return changes.release_corrections(*old_and_new(spark, folder, PERFORMANCE), years)
 
 
-def origination_field_changes(
-    spark: SparkSession, folder: str, years: Collection[int] = WAITING_YEARS
-) -> DataFrame:
+def release_impact(spark: SparkSession, folder: str, years: Collection[int] = WAITING_YEARS) -> DataFrame:
+    """How publishing the new load would move each month's principal, loan count and loss."""
+    return changes.release_impact(*old_and_new(spark, folder, PERFORMANCE), years)
+
+
+def origination_field_changes(spark: SparkSession, folder: str, years: Collection[int] = WAITING_YEARS) -> DataFrame:
     """How many loans the new release corrected in each origination field."""
     return changes.origination_field_changes(*old_and_new(spark, folder, ORIGINATION), years)

@@ -88,6 +88,32 @@ def score_stability(scoring: Scoring) -> DataFrame:
     )
 
 
+def scorecard_contributions(scoring: Scoring) -> DataFrame:
+    """Why the predicted risk moves: per month and condition, how often it holds and what it adds to the odds.
+
+    The intercept and a month's ``mean_log_odds`` values add up to the mean log-odds of its predictions.
+    """
+    copies = F.col(COPIES)
+    terms = (
+        F.struct(
+            F.lit(term).alias("term"),
+            F.lit(str(condition)).alias("condition"),
+            F.lit(weight).alias("weight"),
+            total(F.when(condition.holds(), copies)).alias("observations"),
+        )
+        for term, (condition, weight) in enumerate(scoring.scorecard.weights.items(), 1)
+    )
+    share = F.col("observations") / F.col("scored")
+    return (
+        scoring.counted_features()
+        .groupBy("month_reporting")
+        .agg(F.sum(copies).alias("scored"), F.array(*terms).alias("terms"))
+        .select("month_reporting", "scored", F.inline("terms"))
+        .withColumns({"share": share, "mean_log_odds": share * F.col("weight")})
+        .drop("scored", "weight")
+    )
+
+
 def _shares(counts: Column) -> Column:
     size = _array_sum(counts) + _SMOOTHING * F.size(counts)
     return F.transform(counts, lambda count: (count + _SMOOTHING) / size)

@@ -35,7 +35,7 @@ def vintage_default_curves(history: LoanHistory) -> DataFrame:
     first_default = (F.col("curr_default") == 1) & (F.sum("curr_default").over(so_far) == 1)
     reported_ages = (
         history.panel("year", "curr_default", "actual_loss")
-        .select(F.first("year").over(so_far).alias("year"), age.alias("age"), first_default.alias("fell"), "actual_loss")
+        .withColumns({"year": F.first("year").over(so_far), "age": age, "fell": first_default})
         .groupBy("year", "age")
         .agg(F.count("*").alias("loans"), F.count_if("fell").alias("defaults"), total("actual_loss").alias("loss"))
     )

@@ -21,7 +21,12 @@ SEGMENT_DIMENSIONS = (
     "channel",
     "first_time_home_buyer_flag",
 )
-_WEIGHTED = {"weighted_rate": "int_rate", "weighted_score": "credit_score", "weighted_ltv": "ltv", "weighted_dti": "dti"}
+_WEIGHTED = {
+    "weighted_rate": "int_rate",
+    "weighted_score": "credit_score",
+    "weighted_ltv": "ltv",
+    "weighted_dti": "dti",
+}
 
 
 def origination_profile(origination: DataFrame) -> DataFrame:

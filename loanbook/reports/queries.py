@@ -133,6 +133,11 @@ def score_stability(spark: SparkSession, folder: str) -> DataFrame:
     return backtests.score_stability(Portfolio(spark, folder).scoring)
 
 
+def scorecard_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of the scorecard's conditions adds to each month's predicted risk."""
+    return backtests.scorecard_contributions(Portfolio(spark, folder).scoring)
+
+
 def approx_loan_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct loans and defaulted loans per month, per year and overall."""
     return sketches.approx_loan_counts(Portfolio(spark, folder).history)

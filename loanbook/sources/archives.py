@@ -120,8 +120,18 @@ class Delivery:
         ]
 
     def unusable_archives(self) -> DataFrame:
-        """The archives that have to be downloaded again."""
-        return self._archives.where(F.col("download_id").isNull()).drop("download_id")
+        """The archives that have to be downloaded again, with their attempts so far and how the last one failed."""
+        return (
+            self._verdicts.groupBy("archive_id", "year", "quarter")
+            .agg(
+                F.count("*").alias("attempts"),
+                F.max("download_id").alias("last_download_id"),
+                F.max_by("status", "download_id").alias("last_status"),
+                F.bool_or(F.col("status") == unzip.VALID).alias("usable"),
+            )
+            .where(~F.col("usable"))
+            .drop("usable")
+        )
 
     def validation(self) -> DataFrame:
         """Every download's status, and whether it is the one chosen for its archive."""

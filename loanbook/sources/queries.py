@@ -20,6 +20,11 @@ def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
     return Delivery(read_table(spark, folder, "release_archives")).validation()
 
 
+def archives_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives without any valid download, which hold a release back until they are fetched again."""
+    return Delivery(read_table(spark, folder, "release_archives")).unusable_archives()
+
+
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The source lines that the loader would silently pad, cut or fill with nulls."""
     return delimited.malformed_lines(read_table(spark, folder, "release_lines"))

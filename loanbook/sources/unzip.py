@@ -35,6 +35,8 @@ def judge(content: bytes | None, required: Iterable[str]) -> tuple[str, int | No
     except Exception:
         # Damaged bytes surface as errors of many kinds, from the container and from each decompressor.
         return "corrupt", None
+    if not names:
+        return "corrupt", None
     return (VALID if set(required) <= set(names) else "incomplete"), len(names)
 
 
