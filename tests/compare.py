@@ -26,6 +26,11 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def sql_rows(folder: str, name: str) -> list[dict]:
+    """The rows of the named equivalent statement."""
+    return run_sql(folder, equivalent_sql(name)).to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
     """The result has the columns, types and rows of the named equivalent statement."""
     actual, expected = result.toArrow(), run_sql(folder, equivalent_sql(name))

@@ -22,6 +22,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries never repay the time that the JVM's second compiler would spend on them.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -41,6 +43,11 @@ def sample_folder(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def large_folder(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def messy_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
@@ -51,7 +58,7 @@ def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="class")
 def hot_keys(spark: SparkSession) -> Iterator[None]:
     """Count a key as hot from 30 rows on, so that small tables take the paths made for huge keys."""
     spark.conf.set(HOT_ROWS_SETTING, "30")

@@ -6,11 +6,13 @@ import io
 import zipfile
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from random import Random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.schemas import ORIGINATION, PERFORMANCE, Layout
 from loanbook.sources.tables import SCHEMAS
@@ -35,6 +37,14 @@ def to_arrow(table: str, rows: Iterable[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields]))
 
 
+def to_frame(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    return spark.createDataFrame(to_arrow(table, rows))
+
+
+def as_tuples(rows: Iterable[Mapping], layout: Layout) -> list[tuple]:
+    return [tuple(map(row.get, layout.columns)) for row in rows]
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given tables, and all others empty."""
     folder.mkdir(exist_ok=True)
@@ -60,6 +70,12 @@ def report(loan_num: str | None, month: str | None, status: str | None = "0", **
     return {**key, **amounts, "year": 2021, "quarter": 1, "date": LOADED_ON, **values}
 
 
+def monthly_reports(loan_num: str, statuses: Iterable[str | None], since: int = 2021, **values: object) -> list[dict]:
+    """One report per status, month after month from January of the year ``since``."""
+    months = (f"{since + number // 12}{number % 12 + 1:02d}" for number in count())
+    return [report(loan_num, next(months), status, **values) for status in statuses]
+
+
 def page(poll_id: int, *quarters: str, **values: object) -> dict:
     """A poll of the download page that links to the given quarters, ``poll_id`` hours after `NOON`."""
     links = "".join(f'<a href="download.php?f=historical_data_{quarter}&s=1">zip</a>' for quarter in quarters)

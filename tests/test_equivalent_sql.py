@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from loanbook.cli import available_queries
 from loanbook.equivalent_sql import has_equivalent_sql
@@ -24,6 +27,7 @@ SPLIT_WHEN_HOT = [
     "expected_loss",
     "loss_severity",
     "scorecard_calibration",
+    "scorecard_contributions",
     "refinance_chains",
     "origination_test_failures",
     "repeated_loan_months",
@@ -38,21 +42,38 @@ SPLIT_WHEN_HOT = [
 ]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_folder, name):
-    assert_matches_sql(QUERIES[name](spark, sample_folder), sample_folder, name)
+@pytest.fixture(scope="class")
+def comparisons(request: pytest.FixtureRequest, spark: SparkSession) -> dict[str, Future]:
+    """Run the selected comparisons of a test class side by side, since none of them fills the machine."""
+    folder = request.getfixturevalue(request.cls.data)
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, folder), folder, name)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_data(spark, messy_folder, name):
-    assert_matches_sql(QUERIES[name](spark, messy_folder), messy_folder, name)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_matches_sql(QUERIES[name](spark, empty_folder), empty_folder, name)
+class TestSampleData:
+    data = "sample_folder"
+
+    def test_matches(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestMessyData(TestSampleData):
+    data = "messy_folder"
+
+
+class TestEmptyTables(TestSampleData):
+    data = "empty_folder"
 
 
 @pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
-def test_with_hot_keys(spark, messy_folder, hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, messy_folder), messy_folder, name)
+class TestHotKeys:
+    data = "messy_folder"
+
+    def test_matches(self, hot_keys, comparisons, name):
+        comparisons[name].result()
