@@ -13,8 +13,8 @@ EARLIEST_MONTH = 190001
 def month_end(text: Column) -> Column:
     """The last day of a month written as six digits, from 1900 on. Any other text gives null."""
     number = text.try_cast("int")
-    # Six characters that make a number this large leave no room for a sign or padding.
-    valid = (F.length(text) == 6) & (number >= EARLIEST_MONTH) & (number % 100).between(1, 12)
+    # Six bytes that make a number this large leave no room for a sign or padding.
+    valid = (F.octet_length(text) == 6) & (number >= EARLIEST_MONTH) & ((number - 1) % 100 < 12)
     # The fallback is never taken. It lets Spark test the result for null without working out the date.
     return F.when(valid, F.coalesce(_last_day(number / 100, number % 100), F.lit(date.max)))
 

@@ -32,7 +32,7 @@ class EventModel:
         """The sound, open loan-months with features and ``label``, which is null until a year has passed."""
         observed = history.months_observed_after("month_reporting") >= HORIZON_MONTHS
         return (
-            loan_month_features(history, origination)
+            loan_month_features(history.panel(), origination)
             .withColumn("label", F.when(observed, within_months(self.happens(), HORIZON_MONTHS)))
             .where((F.col("curr_default") == 0) & F.col("zero_balance_code").isNull())
             .select(*LOAN_MONTH, "label", *self.features)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.months import month_end, month_index
-from loanbook.models.history import LoanHistory, by_loan, loan_master
+from loanbook.models.history import by_loan, loan_master
 
 # The origination columns that features are made of.
 _TERMS = """
@@ -21,13 +21,13 @@ def is_held_out() -> Column:
     return F.substring("loan_num", -1, 1).isin("0", "1", "2")
 
 
-def loan_month_features(history: LoanHistory, origination: DataFrame) -> DataFrame:
+def loan_month_features(panel: DataFrame, origination: DataFrame) -> DataFrame:
     """The panel rows of loans with known terms, with every feature as a column that is never null.
 
     A model selects the features that it uses, and Spark then does not compute the others.
     """
     terms = loan_master(origination, *_TERMS)
-    rows = history.panel().join(terms, "loan_num").join(F.broadcast(_market_rates(terms)), "month_reporting", "left")
+    rows = panel.join(terms, "loan_num").join(F.broadcast(_market_rates(terms)), "month_reporting", "left")
     return rows.withColumns(_term_features() | _month_features() | _history_features())
 
 

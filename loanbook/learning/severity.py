@@ -28,7 +28,7 @@ class SeverityModel:
     def examples(self, history: LoanHistory, origination: DataFrame) -> DataFrame:
         """Each sale after default with its features and its ``severity``, limited to the range from 0 to 1."""
         severity = _share(-F.col("actual_loss") / F.col("zero_bal_removal_upb"))
-        sales = loan_month_features(history.of_loans_with(is_measured_sale()), origination).where(is_measured_sale())
+        sales = loan_month_features(history.panel(loans_with=is_measured_sale()), origination).where(is_measured_sale())
         return sales.select(*LOAN_MONTH, severity.alias("severity"), *self.features)
 
     def train(self, examples: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.loans import is_default, loan_state, months_late
 from loanbook.functions.months import month_index
 from loanbook.operators.rows import greatest_row
-from loanbook.operators.skew import KeyProfile, balanced_join, profile_keys
+from loanbook.operators.skew import KeyProfile, profile_keys
 from loanbook.schemas import LOAN_MONTH
 from loanbook.storage.scratch import materialize
 
@@ -61,14 +61,6 @@ class LoanHistory:
         """The extract with the loans and months that a condition on those two columns selects."""
         return LoanHistory(self.rows.where(condition), whole=self)
 
-    def of_loans_with(self, event: Column) -> LoanHistory:
-        """The extract with all rows of the loans in which any row shows a rare event.
-
-        Those loans are stored first. Spark then knows how few they are, and need not shuffle the others.
-        """
-        loans = materialize(self.rows.where(event).select("loan_num").distinct())
-        return LoanHistory(balanced_join(self.rows, loans, ["loan_num"], "left_semi", self.profile), whole=self)
-
     @property
     def first_month(self) -> Column:
         return F.lit(self.profile.least).cast("date")
@@ -87,25 +79,31 @@ class LoanHistory:
         starts = F.explode(F.sequence(first, latest, F.expr("INTERVAL 1 MONTH"))).alias("start")
         return self.rows.sparkSession.range(1).select(starts).select(F.last_day("start").alias("month_reporting"))
 
-    def panel(self, *columns: str) -> DataFrame:
+    def panel(self, *columns: str, loans_with: Column | None = None) -> DataFrame:
         """One row per loan and month, with the given columns or else all values and states.
 
         Of several rows for a loan-month the latest load wins, then the greatest values. The result is
         partitioned by loan, so windows, groups and joins by loan need no further shuffle; and since a loan
         has at most one row per calendar month, none of them can be skewed.
+
+        ``loans_with`` is a rare event, and leaves out the loans in none of whose staged rows it holds.
         """
         columns = columns or (*PANEL_VALUES, *PANEL_STATES)
         read = {"zero_balance_code" if name in PANEL_STATES else name for name in columns}
         codes = F.col("current_delinquency_status"), F.col("zero_balance_code")
         wanted = (PANEL_STATES[name](*codes).alias(name) if name in PANEL_STATES else name for name in columns)
-        return self._one_per_month(_deciding_columns(PANEL_VALUES, read)).select(*LOAN_MONTH, *wanted)
+        return self._one_per_month(_deciding_columns(PANEL_VALUES, read), loans_with).select(*LOAN_MONTH, *wanted)
 
-    def _one_per_month(self, order: Sequence[str]) -> DataFrame:
+    def _one_per_month(self, order: Sequence[str], loans_with: Column | None) -> DataFrame:
         rows = self.rows.select(*LOAN_MONTH, *order)
         # Hot loans shrink to one row per month where they are read, before all go to their loan's task.
         bounded = self.profile.by_part(
             lambda part: greatest_row(part.of(rows), LOAN_MONTH, order) if part.is_hot else part.of(rows)
         )
+        if loans_with is not None:
+            # Once the loans are stored Spark knows how few they are, and need not shuffle the others.
+            loans = materialize(self.rows.where(loans_with).select("loan_num").distinct())
+            bounded = bounded.join(loans, "loan_num", "left_semi")
         following = F.lead("month_reporting").over(Window.partitionBy("loan_num").orderBy("month_reporting", *order))
         return bounded.withColumn("beaten", following.eqNullSafe(F.col("month_reporting"))).where(~F.col("beaten"))
 

@@ -144,21 +144,32 @@ def loan_realized_yield(history: LoanHistory) -> DataFrame:
             F.max_by(F.col("zero_balance_code").isNotNull(), month).alias("closed"),
         )
         .where((F.col("months_held") > 0) & (F.col("invested") > 0) & F.col("closed"))
-        .withColumn("flows", F.sort_array("flows", asc=False))
+        .withColumn("flows", _month_by_month(F.col("flows")))
     )
     return closed_loans.select("loan_num", "months_held", (12 * _internal_rate(F.col("flows"))).alias("annual_yield"))
 
 
-def _present_value(flows: Column, rate: Column) -> Column:
-    """Horner's rule over flows that run from the last to the first, each with the months since the one before."""
-    return F.aggregate(flows, F.lit(0.0), lambda later, flow: (later + flow["amount"]) * F.pow(1 + rate, -flow["gap"]))
+def _month_by_month(flows: Column) -> Column:
+    """The amounts from the last month back to the first, with 0 for each month without a report."""
+    return F.flatten(
+        F.transform(
+            F.sort_array(flows, asc=False),
+            lambda flow: F.concat(F.array(flow["amount"]), F.array_repeat(F.lit(0.0), flow["gap"] - 1)),
+        )
+    )
+
+
+def _present_value(flows: Column, growth: Column) -> Column:
+    """Horner's rule over monthly amounts, the last one first, when money grows by the factor ``growth`` a month."""
+    return F.aggregate(flows, F.lit(0.0), lambda later, amount: later / growth + amount)
 
 
 def _internal_rate(flows: Column) -> Column:
     """A rate at which the flows are worth nothing, by bisection: step towards it, by half as much each time."""
     low, high = _YIELD_LIMITS
     steps = F.lit([(high - low) / 2**halving for halving in range(2, _HALVINGS + 1)])
-    root = F.aggregate(
-        steps, F.lit((low + high) / 2), lambda rate, step: rate + step * F.signum(_present_value(flows, rate))
+    growth = F.aggregate(
+        steps, F.lit(1 + (low + high) / 2), lambda guess, step: guess + step * F.signum(_present_value(flows, guess))
     )
-    return F.when((_present_value(flows, F.lit(low)) > 0) & (_present_value(flows, F.lit(high)) < 0), root)
+    bracketed = (_present_value(flows, F.lit(1 + low)) > 0) & (_present_value(flows, F.lit(1 + high)) < 0)
+    return F.when(bracketed, growth - 1)

@@ -140,8 +140,7 @@ def modification_redefault(history: LoanHistory, horizons: Sequence[int] = (6, 1
     defaulted_again = F.min(F.when((F.col("curr_default") == 1) & (month > modified), month))
     seasoned = history.months_observed_after(modified) >= horizon
     return (
-        history.of_loans_with(modified_now)
-        .panel("modification_flag", "curr_default")
+        history.panel("modification_flag", "curr_default", loans_with=modified_now)
         .withColumn("modified", first_modified)
         .where(modified.isNotNull())
         .groupBy("loan_num", "modified")

@@ -25,7 +25,7 @@ def is_measured_sale() -> Column:
 
 def measured_sales(history: LoanHistory) -> DataFrame:
     """The panel rows for which `is_measured_sale` holds."""
-    return history.of_loans_with(is_measured_sale()).panel(*SALE_COLUMNS).where(is_measured_sale())
+    return history.panel(*SALE_COLUMNS, loans_with=is_measured_sale()).where(is_measured_sale())
 
 
 def loss_severity(history: LoanHistory) -> DataFrame:

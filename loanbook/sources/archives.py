@@ -119,18 +119,18 @@ class Delivery:
             if archives.unusable
         ]
 
-    def unusable_archives(self) -> DataFrame:
-        """The archives that have to be downloaded again, with their attempts so far and how the last one failed."""
+    def retries(self) -> DataFrame:
+        """The archives with a failed download. Those that have not ``recovered`` must be downloaded again."""
+        failed = F.col("status") != unzip.VALID
         return (
             self._verdicts.groupBy("archive_id", "year", "quarter")
             .agg(
                 F.count("*").alias("attempts"),
-                F.max("download_id").alias("last_download_id"),
-                F.max_by("status", "download_id").alias("last_status"),
-                F.bool_or(F.col("status") == unzip.VALID).alias("usable"),
+                F.count_if(failed).alias("failures"),
+                F.max_by("status", F.when(failed, F.col("download_id"))).alias("last_failure"),
+                F.bool_or(~failed).alias("recovered"),
             )
-            .where(~F.col("usable"))
-            .drop("usable")
+            .where(F.col("failures") > 0)
         )
 
     def validation(self) -> DataFrame:

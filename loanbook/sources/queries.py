@@ -20,9 +20,9 @@ def archive_validation(spark: SparkSession, folder: str) -> DataFrame:
     return Delivery(read_table(spark, folder, "release_archives")).validation()
 
 
-def archives_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
-    """The archives without any valid download, which hold a release back until they are fetched again."""
-    return Delivery(read_table(spark, folder, "release_archives")).unusable_archives()
+def download_retries(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives whose download failed, how often and how, and whether they still have to be fetched again."""
+    return Delivery(read_table(spark, folder, "release_archives")).retries()
 
 
 def malformed_lines(spark: SparkSession, folder: str) -> DataFrame:

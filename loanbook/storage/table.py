@@ -203,6 +203,12 @@ class Table:
         self.recover()
 
 
+def recover_tables(folder: Location) -> None:
+    """Finish the interrupted writes of all tables in a folder."""
+    for name in (folder / _CHANGES_FOLDER).entries():
+        Table(folder / name).recover()
+
+
 def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
     rows = rows.select(*definition.columns)
     if dict(rows.dtypes) != definition.columns:

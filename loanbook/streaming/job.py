@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanbook.storage.files import Location
+from loanbook.storage.table import recover_tables
 
 
 class StreamJob(ABC):
@@ -37,6 +38,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new input every ``interval``, or without one, process what is there and end."""
+        recover_tables(self.folder)
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)

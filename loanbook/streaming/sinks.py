@@ -11,24 +11,35 @@ from loanbook.storage.files import Location
 from loanbook.storage.scratch import materialized
 from loanbook.storage.table import Table
 
-LOAN_BUCKETS = 16
+LOAN_BUCKETS = 32
+# Loan numbers that differ only in this many last characters share a bucket.
+_SERIAL_DIGITS = 6
 
 
 class LoanTable:
-    """A table in buckets by loan number, so that a batch rewrites only the buckets of its loans."""
+    """A table in buckets by loan number, so that a batch reads and rewrites only the buckets of its loans.
+
+    Files arrive vintage by vintage, and a vintage's loans are numbered in sequence. Neighbouring numbers are
+    therefore kept together, where hashing whole numbers would have every batch touch every bucket. A crowded
+    bucket is written by many tasks.
+    """
 
     def __init__(self, location: Location, columns: Mapping[str, str]) -> None:
         self._table = Table(location).create({**columns, "bucket": "int"}, ["bucket"])
-        self._bucket = F.pmod(F.hash("loan_num"), F.lit(LOAN_BUCKETS))
+        series = F.left("loan_num", F.length("loan_num") - _SERIAL_DIGITS)
+        self.bucket = F.pmod(F.xxhash64(series), F.lit(LOAN_BUCKETS)).cast("int")
 
     def buckets_of(self, loans: DataFrame) -> list[int]:
-        return [bucket for (bucket,) in loans.select(self._bucket).distinct().collect()]
+        return [bucket for (bucket,) in loans.select(self.bucket).distinct().collect()]
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
         return self._table.read(buckets).drop("bucket")
 
+    def append(self, rows: DataFrame, change: str) -> None:
+        self._table.append(self._in_buckets(rows), change)
+
     def replace_buckets(self, rows: DataFrame, buckets: Sequence[int], change: str) -> None:
-        self._table.replace_partitions(rows.withColumn("bucket", self._bucket), buckets, change)
+        self._table.replace_partitions(self._in_buckets(rows), buckets, change)
 
     def upsert(self, updates: DataFrame, change: str) -> None:
         """Put one row per loan in place of that loan's stored row, or add it."""
@@ -37,6 +48,9 @@ class LoanTable:
                 unchanged = self.read(buckets).join(rows, "loan_num", "left_anti")
                 self.replace_buckets(unchanged.unionByName(rows), buckets, change)
 
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+
 
 def add_to_totals(table: Table, amounts: DataFrame, keys: Sequence[str], change: str) -> None:
     """Add a batch's amounts to a small table of sums per key. A sum of nothing but nulls stays null."""

@@ -13,10 +13,10 @@ from loanbook.operators.rows import union_all
 from loanbook.operators.skew import balanced_join
 from loanbook.schemas import LOAN_MONTH
 from loanbook.storage.files import Location
-from loanbook.storage.scratch import materialize, materialized
+from loanbook.storage.scratch import materialize
 from loanbook.storage.table import Table
 from loanbook.streaming.job import StreamJob
-from loanbook.streaming.sinks import add_to_totals
+from loanbook.streaming.sinks import LoanTable, add_to_totals
 
 
 class MonthlyMetrics(StreamJob):
@@ -24,7 +24,7 @@ class MonthlyMetrics(StreamJob):
 
     Sums can simply be added up, but a loan may count only once per month. The loan-months seen so far are as
     many as the rows of the whole history, so they live in a table rather than in the state store, and a batch
-    reads only the months that it reports on.
+    reads only the loans and months that it reports on.
     """
 
     def __init__(self, folder: Location) -> None:
@@ -37,26 +37,25 @@ class MonthlyMetrics(StreamJob):
                 "total_monthly_loss": "double",
             }
         )
-        self._seen = Table(folder / "seen_loan_months").create(
-            {"loan_num": "string", "month_reporting": "date", "change": "string", "report_year": "int"},
-            ["report_year"],
+        self._seen = LoanTable(
+            folder / "seen_loan_months", {"loan_num": "string", "month_reporting": "date", "change": "string"}
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _dated(stream).select(*LOAN_MONTH, "current_actual_upb", "actual_loss")
 
     def absorb(self, batch: DataFrame, change: str) -> None:
-        with materialized(self.spark, monthly_amounts(batch)) as amounts:
-            months = [month for (month,) in amounts.select("month_reporting").collect()]
-            years = {month.year for month in months}
-            seen = self._seen.read(years).where(F.col("month_reporting").isin(months))
-            unseen = batch.select(*LOAN_MONTH).dropna().distinct().join(seen, list(LOAN_MONTH), "left_anti")
-            stamp = {"change": F.lit(change), "report_year": F.year("month_reporting")}
-            self._seen.append(unseen.withColumns(stamp), change)
-
-            added = self._seen.read(years).where(F.col("change") == change)
-            new_loans = added.groupBy("month_reporting").agg(F.count("*").alias("total_loans"))
-            add_to_totals(self._metrics, union_all([amounts, new_loans]), ["month_reporting"], change)
+        month, reported = F.col("month_reporting"), batch.select(*LOAN_MONTH).dropna()
+        buckets, first, last = reported.agg(F.collect_set(self._seen.bucket), F.min(month), F.max(month)).first()
+        seen = self._seen.read(buckets).where(month.between(first, last))
+        unseen = reported.distinct().join(seen, list(LOAN_MONTH), "left_anti")
+        self._seen.append(unseen.withColumn("change", F.lit(change)), change)
+
+        # Read back, since a replay of the batch finds nothing unseen and must still count the same loans.
+        added = self._seen.read(buckets).where(F.col("change") == change)
+        new_loans = added.groupBy(month).agg(F.count("*").alias("total_loans"))
+        amounts = monthly_amounts(batch).withColumn("total_loans", F.lit(0))
+        add_to_totals(self._metrics, union_all([amounts, new_loans]), ["month_reporting"], change)
 
     def result(self) -> DataFrame:
         return self._metrics.read()

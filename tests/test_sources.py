@@ -56,22 +56,22 @@ def test_validation_of_the_sample_downloads(spark, large_folder):
     assert_same_rows(queries.archive_validation(spark, large_folder), expected)
 
 
-def test_archives_to_refetch_among_the_sample_downloads(spark, large_folder):
-    archives = brute_force.grouped(read_rows(large_folder, "release_archives"), itemgetter("archive_id"))
+def test_retries_among_the_sample_downloads(spark, large_folder):
+    downloads = sorted(read_rows(large_folder, "release_archives"), key=itemgetter("download_id"))
     expected = []
-    for number, attempts in archives.items():
-        if not brute_force.chosen_downloads(attempts):
-            last = max(attempts, key=itemgetter("download_id"))
-            status, _ = brute_force.verdict(last)
-            expected.append((number, *brute_force.vintage_of(last), len(attempts), last["download_id"], status))
-    assert_same_rows(queries.archives_to_refetch(spark, large_folder), expected)
+    for number, attempts in brute_force.grouped(downloads, itemgetter("archive_id")).items():
+        if failures := [status for status, _ in map(brute_force.verdict, attempts) if status != "valid"]:
+            counts, recovered = (len(attempts), len(failures)), len(failures) < len(attempts)
+            expected.append((number, *brute_force.vintage_of(attempts[0]), *counts, failures[-1], recovered))
+    assert expected
+    assert_same_rows(queries.download_retries(spark, large_folder), expected)
 
 
 def test_a_delivery_says_what_it_lacks(spark):
     downloads = [download(1, 1, "2021Q1", SOUND), download(2, 2, "2021Q1", None), download(3, 2, "2021Q1", SOUND[:-9])]
     delivery = delivery_of(spark, downloads, [Vintage(2021, 1), Vintage(2021, 2)])
     assert delivery.problems() == ["2021Q2 has no archive", "2021Q1 has 1 archive(s) without a valid download"]
-    assert_same_rows(delivery.unusable_archives(), [(2, 2021, 1, 2, 3, "corrupt")])
+    assert_same_rows(delivery.retries(), [(2, 2021, 1, 2, 2, "corrupt", False)])
 
 
 @pytest.mark.parametrize(

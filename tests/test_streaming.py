@@ -12,11 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from loanbook.models.portfolio import Portfolio
 from loanbook.schemas import LAYOUTS
+from loanbook.session import small_frame
 from loanbook.settings import RUN_DATE
 from loanbook.sources.tables import stream_table
 from loanbook.streaming import queries
 from loanbook.streaming.loans import DefaultAlerts, DefaultScores, LoanState
 from loanbook.streaming.releases import ArchiveLoad, ReleaseWatch
+from loanbook.streaming.sinks import LoanTable
 from loanbook.streaming.totals import MonthlyMetrics, StateExposure
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -34,10 +36,11 @@ def feed(spark, tmp_path):
         stream = stream_table(spark, str(inbox.parent), table)
         for number, rows in enumerate(batches):
             pq.write_table(to_arrow(table, rows), inbox / f"{number}.parquet")
+            job = make_job()
             if number == 1:
                 with stopping(partial(fnmatch, pat=stop_at)), pytest.raises(StreamingQueryException, match="stopped"):
-                    make_job().catch_up(stream)
-            result = make_job().catch_up(stream)
+                    job.catch_up(stream)
+            result = job.catch_up(stream)
         return result
 
     return run
@@ -49,7 +52,7 @@ def feed(spark, tmp_path):
         ("stream_release_watch", ReleaseWatch, "*/state/release_log"),
         ("stream_monthly_metrics", MonthlyMetrics, "*/monthly_metrics/pending.json"),
         ("stream_state_exposure", StateExposure, "*/applied/batch-1.json"),
-        ("stream_loan_state", LoanState, "*/state/loan_state/bucket=7"),
+        ("stream_loan_state", LoanState, "*/state/loan_state/bucket=*"),
         ("stream_default_alerts", DefaultAlerts, "*/applied/batch-1.json"),
         ("stream_default_scores", DefaultScores, "*/default_scores/pending.json"),
     ],
@@ -63,6 +66,25 @@ def test_shuffled_batches_with_a_stop_end_like_one_batch(spark, messy_folder, lo
     assert_matches_sql(feed(partial(job, location / "state", *fixed), table, batches, stop_at), messy_folder, name)
 
 
+def test_a_month_without_any_loan_number_counts_no_loans(location, feed):
+    batches = [[report(None, "202101")], [report("A", "202102"), report("A", "202113")], [report("A", "202102")]]
+    result = feed(partial(MonthlyMetrics, location / "state"), "raw_performance", batches, "*/applied/batch-1.json")
+    assert_same_rows(result.select("total_current_upb", "total_loans"), [(90_000.0, 0), (180_000.0, 1)])
+
+
+def test_an_upsert_rewrites_only_the_buckets_of_its_loans(spark, location):
+    def balances(vintages, balance):
+        rows = [(f"M{vintage}{serial:08d}", balance) for vintage in vintages for serial in range(200)]
+        return small_frame(spark, rows, "loan_num string, balance int")
+
+    table = LoanTable(location / "loans", {"loan_num": "string", "balance": "int"})
+    table.upsert(balances([f"{year}Q1" for year in range(10, 24)], 9), "first")
+    before = set(table.read().inputFiles())
+    table.upsert(balances(["21Q1"], 5), "second")
+    assert_same_rows(table.read().groupBy("balance").count(), [(5, 200), (9, 13 * 200)])
+    assert len(before) > 8 and len(before - set(table.read().inputFiles())) == 1
+
+
 def test_each_archive_is_loaded_once_from_its_first_valid_download(location, feed):
     def made_up(name):
         return archive("2021Q1", [loan(name)], [report(name, "202103"), report(name, "")])
