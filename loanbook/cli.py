@@ -18,10 +18,12 @@ from loanbook.models.portfolio import Portfolio
 from loanbook.models.predictions import Scoring
 from loanbook.models.scorecard import Scorecard
 from loanbook.plans.build import rebuild_models, refresh_vintage_metrics
-from loanbook.plans.export import CatalogTarget, FolderTarget, Target, export_tables
+from loanbook.plans.export import CatalogTarget, FolderTarget, JdbcTarget, Target, export_tables
 from loanbook.plans.load import load_text_folder, reload_year
 from loanbook.plans.publish import merge_corrections, publish_checked
 from loanbook.plans.refresh import daily_refresh
+from loanbook.quality.audits import require_nothing_lost, require_sound_vintages
+from loanbook.quality.gates import QualityError
 from loanbook.schemas import LAYOUTS, PERFORMANCE
 from loanbook.session import build_session
 from loanbook.settings import START_YEAR
@@ -70,7 +72,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanbook").setLevel(logging.INFO)
-    problems = list(options.command(build_session(options.master), options) or ())
+    try:
+        problems = list(options.command(build_session(options.master), options) or ())
+    except QualityError as failure:
+        problems = [str(failure)]
     for problem in problems:
         print(problem)
     return 1 if problems else 0
@@ -99,6 +104,14 @@ def _load_text(spark: SparkSession, options: Namespace) -> None:
         print(layout.audit_table, *loaded)
 
 
+def _audit(spark: SparkSession, options: Namespace) -> None:
+    """Check that loaded vintage years are consistent in themselves and lack no production row. Change nothing."""
+    warehouse, years = _warehouse(spark, options), options.years
+    require_sound_vintages(*(warehouse.audit(layout).read(years) for layout in LAYOUTS))
+    for layout in LAYOUTS:
+        require_nothing_lost(warehouse.production(layout).read(years), warehouse.audit(layout).read(), layout, years)
+
+
 def _publish(spark: SparkSession, options: Namespace) -> Iterable[str]:
     """Audit vintage years one at a time, and publish those that lose no production row."""
     warehouse = _warehouse(spark, options)
@@ -138,6 +151,12 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(available_queries()[options.name](spark, options.data), options)
 
 
+def _sql(spark: SparkSession, options: Namespace) -> None:
+    """Run a Spark SQL query over the stored tables."""
+    _warehouse(spark, options).register_views()
+    _deliver(spark.sql(options.statement), options)
+
+
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train a model on all loans and store it."""
     book, model = Portfolio(spark, options.data), _MODELS[options.name]
@@ -181,6 +200,8 @@ def _downloads(spark: SparkSession, options: Namespace) -> DataFrame:
 def _target(spark: SparkSession, options: Namespace) -> Target:
     if options.to_schema:
         return CatalogTarget(spark, options.to_schema)
+    if options.to_jdbc:
+        return JdbcTarget(spark, options.to_jdbc)
     return FolderTarget(Location(spark, options.to_folder))
 
 
@@ -196,6 +217,7 @@ def _parser() -> ArgumentParser:
     destination = target.add_mutually_exclusive_group(required=True)
     destination.add_argument("--to-folder", help="export to Parquet folders here")
     destination.add_argument("--to-schema", help="export to this schema of a Spark catalog")
+    destination.add_argument("--to-jdbc", help="export to the database at this JDBC address")
 
     parser = ArgumentParser(prog="loanbook", description="Load, audit and analyse loan-level mortgage releases.")
     parser.add_argument("--master", help="Spark master; leave out under spark-submit")
@@ -212,6 +234,7 @@ def _parser() -> ArgumentParser:
     load_year.add_argument("--year", type=int, required=True)
     load_year.add_argument("--last-quarter", type=int, choices=(1, 2, 3, 4), default=4)
     add("load-text", _load_text, warehouse, dated).add_argument("--files", required=True, help="folder of text files")
+    add("audit", _audit, warehouse, years)
     add("publish", _publish, warehouse, years)
     add("merge", _merge, warehouse, years)
     add("build", _build, warehouse)
@@ -219,6 +242,7 @@ def _parser() -> ArgumentParser:
     add("export", _export, warehouse, target).add_argument("--tables", nargs="+", default=METRIC_TABLES)
     query = add("query", _query, data, output)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the command 'queries'")
+    add("sql", _sql, warehouse, output).add_argument("statement")
     add("train", _train, data, model).add_argument("name", choices=_MODELS)
     add("score", _score, data, model, output).add_argument("name", choices=[*_MODELS, "scorecard"])
     stream = add("stream", _stream, data)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +57,21 @@ class CatalogTarget:
         return self.spark.table(f"{self._schema}.{name}")
 
 
+class JdbcTarget:
+    """A database behind a JDBC address. Its connector must be on Spark's class path."""
+
+    def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> None:
+        self.spark = spark
+        self._url = url
+        self._properties = dict(properties or {})
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        rows.write.jdbc(self._url, name, mode="overwrite", properties=self._properties)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.jdbc(self._url, name, properties=self._properties)
+
+
 def export_tables(source: Callable[[str], DataFrame], target: Target, names: Sequence[str] = METRIC_TABLES) -> None:
     """Copy the named tables with their schemas. Each wholly replaces its predecessor, so no stale month stays."""
     run_together(target.spark, lambda table: target.replace(*table), [(name, source(name)) for name in names])

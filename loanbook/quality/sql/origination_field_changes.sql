@@ -5,10 +5,12 @@ WITH sides AS (
     SELECT * FROM sides
     WHERE year IN (2013, 2014) AND loan_num IS NOT NULL
     QUALIFY count(DISTINCT side) OVER (PARTITION BY loan_num) = 2
+), texts AS (
+    -- A negative zero equals zero, so it must print like one.
+    SELECT if(COLUMNS(* EXCLUDE (year)) = '0', '0', ifnull(COLUMNS(* EXCLUDE (year))::VARCHAR, chr(0))) FROM shared
 ), one_sided AS (
     SELECT DISTINCT loan_num, column_name
-    FROM (SELECT ifnull(COLUMNS(* EXCLUDE (year))::VARCHAR, chr(0)) FROM shared)
-        UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (side, loan_num))))
+    FROM texts UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (side, loan_num))))
     GROUP BY loan_num, column_name, value
     HAVING min(side) = max(side)
 )

@@ -2,7 +2,8 @@ WITH sides AS (
     SELECT 'old' AS side, * EXCLUDE (quarter, date) FROM raw_performance
     UNION ALL SELECT 'new', * EXCLUDE (quarter, date) FROM audit_performance
 ), texts AS (
-    SELECT ifnull(COLUMNS(* EXCLUDE (year))::VARCHAR, chr(0))
+    -- A negative zero equals zero, so it must print like one.
+    SELECT if(COLUMNS(* EXCLUDE (year)) = '0', '0', ifnull(COLUMNS(* EXCLUDE (year))::VARCHAR, chr(0)))
     FROM sides
     WHERE year IN (2013, 2014) AND loan_num IS NOT NULL AND month_reporting IS NOT NULL
 ), one_sided AS (

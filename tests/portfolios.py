@@ -142,6 +142,27 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
+def predictable_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """A book with odd rows in which low scores default, dear loans are paid off and insured loans lose little."""
+    random, loans, reports = Random(seed), [], []
+    for number in range(600):
+        name, score, rate = f"P{number}", random.randint(600, 820), random.uniform(3, 8)
+        insured, statuses, closing = random.choice([0.0, 30.0]), ["0"], {}
+        while len(statuses) < 40 and not closing:
+            if random.random() < (830 - score) / 10_000:
+                statuses += "123"
+                loss = random.gauss(insured - 50, 10) * 900
+                closing = {"zero_balance_code": "09", "zero_bal_removal_upb": 90_000.0, "actual_loss": loss}
+            elif random.random() < (rate - 3) / 150:
+                closing = {"zero_balance_code": "01"}
+            statuses.append(statuses[-1])
+        *earlier, last = monthly_reports(name, statuses, current_int_rate=rate)
+        reports += [*earlier, last | closing]
+        known_score = random.choice([score] * 30 + [9999, -1, None])
+        loans.append(loan(name, credit_score=known_score, int_rate=rate, mi_percentage=insured))
+    return {"raw_origination": _spoil(random, loans[5:]), "raw_performance": _spoil(random, reports)}
+
+
 def _random_loan(random: Random, name: str, names: list[str]) -> dict:
     choices = {
         "credit_score": [640, 700, 701, 750, 790, 800, 820, 9999, 0, None],

@@ -31,10 +31,11 @@ def test_from_zip_files_to_the_dashboard_and_on_to_a_correction(warehouse, tmp_p
     assert pq.read_table(dashboard / "monthly_loan_count")["total_loans"].to_pylist() == [1, 1]
 
     assert run("load-year", *stored, "--data", data, "--zips", "--year", 2021, "--last-quarter", 2) == 1
+    assert run("audit", *stored, "--years", 2021) == 0
     correction = report("A", "202102", current_actual_upb=5.0)
     (data / "historical_data_time_2021Q1.txt").write_text(to_line(correction, PERFORMANCE))
     assert run("load-text", *stored, "--files", data) == 0
-    assert run("publish", *stored, "--years", 2021) == 1
+    assert run("audit", *stored, "--years", 2021) == run("publish", *stored, "--years", 2021) == 1
     printed = capsys.readouterr().out
     assert "2021Q2 has no archive" in printed and "2021 would lose 1 performance row(s)" in printed
 
@@ -45,6 +46,8 @@ def test_from_zip_files_to_the_dashboard_and_on_to_a_correction(warehouse, tmp_p
 
     assert run("query", "delinquency_buckets", "--data", warehouse.root, "--output", tmp_path / "report") == 0
     assert pq.read_table(tmp_path / "report").num_rows == 2
+    assert run("sql", *stored, "SELECT sum(total_current_upb) FROM monthly_principal") == 0
+    assert "90005.0" in capsys.readouterr().out
 
 
 def test_training_and_scoring(spark, messy_folder, tmp_path):

@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import date
 from fnmatch import fnmatch
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from loanbook.models.catalog import DEPENDENCIES, METRIC_TABLES
 from loanbook.plans import queries
 from loanbook.plans.backfill import backfill_plan
 from loanbook.plans.build import rebuild_models
-from loanbook.plans.export import CatalogTarget, FolderTarget, export_tables
+from loanbook.plans.export import CatalogTarget, FolderTarget, JdbcTarget, export_tables
 from loanbook.plans.publish import merge_corrections, publish_checked
 from loanbook.plans.refresh import Outcome, RunResult, daily_refresh, write_audit_publish
 from loanbook.schemas import LAYOUTS, ORIGINATION, PERFORMANCE
@@ -20,6 +22,7 @@ from loanbook.settings import RUN_DATE
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.portfolios import (
+    LOADED_ON,
     archive,
     as_tuples,
     download,
@@ -193,6 +196,25 @@ def test_an_export_replaces_rows_and_schema(spark, location, to_catalog):
     assert_same_rows(target.read("metric"), [(0.0,), (1.0,)])
 
 
+def test_a_database_export_overwrites_each_table(spark):
+    with patch.object(DataFrameWriter, "jdbc") as jdbc:
+        export_tables({"metric": spark.range(1)}.get, JdbcTarget(spark, "jdbc:made-up"), ["metric"])
+    jdbc.assert_called_once_with("jdbc:made-up", "metric", mode="overwrite", properties={})
+
+
+def test_a_restarted_year_load_keeps_a_quarter_without_a_valid_download(spark, tmp_path):
+    waiting = [loan("replaced"), loan(None, quarter=2, upb=None), loan("beyond the last quarter", quarter=3)]
+    downloads = [*DOWNLOADS[:2], download(3, 2, "2021Q2", b"PK\x03\x04"), DOWNLOADS[3]]
+    folder = write_tables(tmp_path, audit_origination=waiting, release_archives=downloads)
+    expected = [
+        ("audit_origination", 2021, 1, RUN_DATE, 1, 1, 100_000.0),
+        ("audit_origination", 2021, 2, LOADED_ON, 1, 0, None),
+        ("audit_origination", 2021, 3, LOADED_ON, 1, 1, 100_000.0),
+        ("audit_performance", 2021, 1, RUN_DATE, 6, 1, 540_000.0),
+    ]
+    assert_same_rows(queries.reload_year_after_stop(spark, folder, year=2021, last_quarter=2), expected)
+
+
 @pytest.fixture(scope="module")
 def reloaded(sample_folder):
     downloads = read_rows(sample_folder, "release_archives")

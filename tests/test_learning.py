@@ -14,11 +14,18 @@ from loanbook.models.portfolio import Portfolio
 from loanbook.models.scorecard import STANDARD_SCORECARD, Condition, Scorecard
 from loanbook.schemas import LOAN_MONTH
 from tests.compare import assert_same_rows, run_sql
-from tests.portfolios import loan, monthly_reports, report, write_tables
+from tests.portfolios import loan, monthly_reports, predictable_tables, report, write_tables
 
 KEY = list(LOAN_MONTH)
 
 
+@pytest.fixture(scope="module", params=["sample", "made up"])
+def book_folder(request, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return request.getfixturevalue("large_folder")
+    return write_tables(tmp_path_factory.mktemp("predictable"), **predictable_tables())
+
+
 def table(folder: str, name: str) -> pd.DataFrame:
     return run_sql(folder, equivalent_sql(name)).to_pandas()
 
@@ -87,10 +94,10 @@ def test_fitted_scorecards(request, spark, data):
     ],
     ids=["default", "prepayment"],
 )
-def test_event_models_beat_one_feature_on_unseen_loans(spark, large_folder, query, event, yardstick):
-    rows = known_loan_months(large_folder, event)
+def test_event_models_beat_one_feature_on_unseen_loans(spark, book_folder, query, event, yardstick):
+    rows = known_loan_months(book_folder, event)
     expected = rows[rows.held_out & (rows.curr_default == 0) & rows.zero_balance_code.isna()]
-    result = query(spark, large_folder).toArrow().to_pandas()
+    result = query(spark, book_folder).toArrow().to_pandas()
     matched = expected.merge(result, on=[*KEY, "label"])
     assert len(matched) == len(expected) == len(result) and result.prediction.between(0, 1).all()
 
@@ -99,11 +106,11 @@ def test_event_models_beat_one_feature_on_unseen_loans(spark, large_folder, quer
     assert 0.5 < labelled.prediction.mean() / labelled.label.mean() < 2
 
 
-def test_the_severity_model_beats_the_mean_on_unseen_loans(spark, large_folder):
-    rows = known_loan_months(large_folder)
+def test_the_severity_model_beats_the_mean_on_unseen_loans(spark, book_folder):
+    rows = known_loan_months(book_folder)
     sales = rows[(rows.loan_state == "liquidated") & rows.actual_loss.notna() & (rows.zero_bal_removal_upb > 0)]
     sales = sales.assign(actual=(-sales.actual_loss / sales.zero_bal_removal_upb).clip(0, 1))
-    result = queries.loss_severity_model(spark, large_folder).toArrow().to_pandas()
+    result = queries.loss_severity_model(spark, book_folder).toArrow().to_pandas()
     matched = sales[sales.held_out].merge(result, on=KEY)
     assert len(matched) == sales.held_out.sum() == len(result) and np.allclose(matched.severity, matched.actual)
     guess = sales.actual[~sales.held_out].mean()
