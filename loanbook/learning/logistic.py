@@ -42,11 +42,12 @@ class Fit(NamedTuple):
     importance: np.ndarray
 
 
-def fit_logistic(patterns: Patterns) -> Fit:
-    """Minimize the objective, which is strictly convex when both labels occur."""
+def fit_logistic(patterns: Patterns, start: np.ndarray | None = None) -> Fit:
+    """Minimize the objective, which is strictly convex when both labels occur. A good ``start`` saves steps."""
     holds, examples, defaults = patterns
     penalized = np.arange(holds.shape[1]) > 0
-    weights = np.where(penalized, 0.0, np.log(defaults.sum() / (examples - defaults).sum()))
+    base_odds = np.log(defaults.sum() / (examples - defaults).sum())
+    weights = np.where(penalized, 0.0, base_odds) if start is None else start
     objective = patterns.objective(weights)
     for _ in range(_MAX_STEPS):
         chance = np.exp(-np.logaddexp(0, -(holds @ weights)))

@@ -70,7 +70,7 @@ def search_scorecard(scoring: Scoring, size: int = 14) -> Scorecard | None:
     while True:
         tally = _Tally.count(cells, chosen, len(candidates))
         fit = fit_logistic(tally.patterns())
-        moves = [_bring_in(tally, chosen, number, size) for number in usable if number not in chosen]
+        moves = [_bring_in(tally, fit, chosen, number, size) for number in usable if number not in chosen]
         better_fit, better = min(moves, key=lambda move: move[0].objective, default=(fit, chosen))
         if better == chosen or (chosen and better_fit.objective > (1 - _LEAST_GAIN) * fit.objective):
             return _to_scorecard([candidates[number] for number in chosen], fit)
@@ -135,13 +135,14 @@ class _Tally(NamedTuple):
         return Patterns(np.c_[np.r_[self.holds, self.holds], added], *counts)
 
 
-def _bring_in(tally: _Tally, chosen: list[int], candidate: int, size: int) -> tuple[Fit, list[int]]:
+def _bring_in(tally: _Tally, current: Fit, chosen: list[int], candidate: int, size: int) -> tuple[Fit, list[int]]:
     patterns, grown = tally.patterns_with(candidate), [*chosen, candidate]
-    fit = fit_logistic(patterns)
+    fit = fit_logistic(patterns, np.append(current.weights, 0))
     if len(grown) <= size:
         return fit, grown
     weakest = int(np.argmin(fit.importance[1:]))
-    return fit_logistic(patterns.without(weakest + 1)), grown[:weakest] + grown[weakest + 1 :]
+    trimmed = fit_logistic(patterns.without(weakest + 1), np.delete(fit.weights, weakest + 1))
+    return trimmed, grown[:weakest] + grown[weakest + 1 :]
 
 
 def _candidate_cells(examples: DataFrame, candidates: Sequence[Condition]) -> DataFrame:
