@@ -45,6 +45,7 @@ class Models:
         self._stored = stored
 
     def derive(self, name: str) -> DataFrame:
+        """The rows of one of the `DEPENDENCIES`, worked out from the models that it depends on."""
         match name:
             case "stage_origination":
                 return stage_origination(self._raw_origination)

@@ -55,6 +55,7 @@ class LoanHistory:
 
     @cached_property
     def profile(self) -> KeyProfile:
+        """How the rows are spread over the loans, and which months they span."""
         return self._whole.profile if self._whole else profile_keys(self._named, ["loan_num"], span="month_reporting")
 
     def where(self, condition: Column) -> LoanHistory:
@@ -63,10 +64,12 @@ class LoanHistory:
 
     @property
     def first_month(self) -> Column:
+        """The earliest month of any loan, as a constant; null for an empty history."""
         return F.lit(self.profile.least).cast("date")
 
     @property
     def latest_month(self) -> Column:
+        """The latest month of any loan, as a constant; null for an empty history."""
         return F.lit(self.profile.greatest).cast("date")
 
     def months_observed_after(self, month: Column | str) -> Column:

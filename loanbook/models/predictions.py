@@ -19,6 +19,8 @@ from loanbook.schemas import LOAN_MONTH
 
 FIRST_SCORED_MONTH = date(2021, 1, 31)
 TRAILING_ROWS = 12
+# Roughly how many monthly reports an origination row is paired with.
+_REPORTS_PER_LOAN = 50
 
 FEATURES = (
     "assistance_status",
@@ -110,7 +112,7 @@ class Scoring:
 
     @cached_property
     def _terms_profile(self) -> KeyProfile:
-        return profile_keys(self._terms, ["loan_num"])
+        return profile_keys(self._terms, ["loan_num"], weight=_REPORTS_PER_LOAN)
 
     @property
     def _profile(self) -> KeyProfile:

@@ -86,10 +86,11 @@ class KeyProfile:
         return replace(self, hot_buckets=self.hot_buckets | other.hot_buckets, pieces=max(self.pieces, other.pieces))
 
 
-def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None) -> KeyProfile:
+def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None, weight: int = 1) -> KeyProfile:
     """Count the rows per hash bucket of the keys, in one narrow scan that shuffles only the counts.
 
-    The same scan finds the least and the greatest value of the column ``span``.
+    The same scan finds the least and the greatest value of the column ``span``. Rows that a join will multiply
+    are hot sooner: give the number of partners to expect as their ``weight``.
     """
     spark = rows.sparkSession
     limit, tasks = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), shuffle_tasks(spark)
@@ -97,11 +98,11 @@ def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None)
     ends = [F.min(span).alias("least"), F.max(span).alias("greatest")] if span else []
     counts = rows.groupBy(_bucket(keys, buckets).alias("bucket")).agg(F.count("*").alias("rows"), *ends).toArrow()
 
-    sizes = counts["rows"].to_numpy()
+    sizes = counts["rows"].to_numpy() * weight
     hot = sizes > max(limit, sizes.sum() / tasks / 2)
     return KeyProfile(
         keys=tuple(keys),
-        rows=int(sizes.sum()),
+        rows=int(sizes.sum()) // weight,
         buckets=buckets,
         hot_buckets=frozenset(counts["bucket"].to_numpy()[hot].tolist()),
         pieces=_PIECES_PER_TASK * min(tasks, int(sizes[hot].sum()) // limit),
@@ -135,6 +136,8 @@ def balanced_join(
     if right_profile and right_profile.is_skewed:
         right, left = _salt(right, left, right_profile, "_right_salt")
         salts.append("_right_salt")
+        # Few rows make many pairs here, so the tasks must not be merged by the size of their input.
+        left, right = (side.repartition(shuffle_tasks(left.sparkSession), *keys, *salts) for side in (left, right))
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 

@@ -32,6 +32,7 @@ class Build:
     failed_tests: list[Row]
 
     def problems(self) -> list[str]:
+        """The failed tests in words; none if the models may be exported."""
         return sorted(
             f"{test.model}.{test.column_name} fails {test.test_name} {test.failures} time(s)"
             for test in self.failed_tests

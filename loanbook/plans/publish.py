@@ -32,6 +32,7 @@ class AuditResult:
         return sum(self.lost.get(layout, {}).values())
 
     def problems(self) -> list[str]:
+        """In words, why the years must not be published."""
         return [
             f"{year} would lose {count} {layout.name} row(s)"
             for layout, years in self.lost.items()

@@ -30,6 +30,7 @@ def not_null(column: str) -> ColumnTest:
 
 
 def unique(column: str) -> ColumnTest:
+    """Fails on every value that occurs more than once."""
     return ColumnTest("unique", column, None)
 
 
@@ -55,6 +56,7 @@ def is_negative_or_zero(column: str) -> ColumnTest:
 
 
 def is_valid_probability(column: str) -> ColumnTest:
+    """Fails outside the range from 0 to 1, both included."""
     return ColumnTest("is_valid_probability", column, lambda value: ~value.between(0, 1))
 
 

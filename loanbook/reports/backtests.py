@@ -9,13 +9,14 @@ from loanbook.functions.aggregates import total, weighted_mean
 from loanbook.models.predictions import Scoring
 from loanbook.operators.rows import COPIES
 
-# A prediction's risk band is the number of these limits that it reaches.
+# The probabilities of default at which a new risk band begins.
 RISK_LIMITS = (0.002, 0.005, 0.01, 0.02, 0.05, 0.1)
 # Added to the count of every band, so that an empty band has a share whose logarithm exists.
 _SMOOTHING = 0.5
 
 
 def risk_band(prediction: Column) -> Column:
+    """How many of the `RISK_LIMITS` the prediction reaches."""
     return sum((prediction >= limit).cast("int") for limit in RISK_LIMITS)
 
 

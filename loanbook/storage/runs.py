@@ -24,12 +24,15 @@ class RunLog:
         self._open = folder / "open.json"
 
     def unfinished(self) -> Run | None:
+        """The run that was begun and never finished, if there is one."""
         return Run(**self._open.read_json()) if self._open.exists() else None
 
     def begin(self, **details: Any) -> Run:
+        """Open a run under a new name, and record what a restart has to know about it."""
         run = Run(f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}", details)
         self._open.write_json(run._asdict())
         return run
 
     def finish(self, run: Run) -> None:
+        """File the run away, so that the next start begins a new one."""
         self._open.move_to(self._folder / f"{run.name}.json")

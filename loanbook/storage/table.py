@@ -74,6 +74,7 @@ class Table:
         return (self.location / _DEFINITION_FILE).exists()
 
     def describe(self) -> Definition:
+        """The stored columns, types and partitioning."""
         return Definition(**(self.location / _DEFINITION_FILE).read_json())
 
     def create(self, columns: Mapping[str, str], partition_by: Sequence[str] = ()) -> Table:
@@ -87,6 +88,7 @@ class Table:
         return self
 
     def has_applied(self, change: str) -> bool:
+        """Whether the change of that name has been carried out in full."""
         return self._receipt(change).exists()
 
     def version(self) -> int:

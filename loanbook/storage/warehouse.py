@@ -42,6 +42,7 @@ class Warehouse:
             self.audit(layout)
 
     def runs(self, job: str) -> RunLog:
+        """The run log of the named job."""
         return RunLog(self.root / "_runs" / job)
 
     def register_views(self) -> list[str]:

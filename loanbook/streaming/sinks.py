@@ -30,15 +30,19 @@ class LoanTable:
         self.bucket = F.pmod(F.xxhash64(series), F.lit(LOAN_BUCKETS)).cast("int")
 
     def buckets_of(self, loans: DataFrame) -> list[int]:
+        """The buckets that hold the given loans."""
         return [bucket for (bucket,) in loans.select(self.bucket).distinct().collect()]
 
     def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given buckets, or else all."""
         return self._table.read(buckets).drop("bucket")
 
     def append(self, rows: DataFrame, change: str) -> None:
+        """Add rows without touching those that are stored."""
         self._table.append(self._in_buckets(rows), change)
 
     def replace_buckets(self, rows: DataFrame, buckets: Sequence[int], change: str) -> None:
+        """Put the rows in place of everything in the given buckets."""
         self._table.replace_partitions(self._in_buckets(rows), buckets, change)
 
     def upsert(self, updates: DataFrame, change: str) -> None:

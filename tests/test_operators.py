@@ -84,6 +84,12 @@ def test_a_join_can_be_salted_on_both_sides(spark, skewed):
         balanced_join(skewed, right, ["key"], "full")
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_made_by_many_tasks(skewed):
+    right = skewed.withColumnRenamed("value", "other")
+    pairs = balanced_join(skewed, right, ["key"], right_profile=profile_keys(right, ["key"]))
+    assert largest_task_share(pairs) < 0.3
+
+
 def test_a_huge_count_is_repeated_by_many_tasks(spark):
     repeated = repeat_copies(small_frame(spark, [("a", 1), ("b", 1_000_001)], "key string, copies bigint"))
     assert_same_rows(repeated.groupBy("key").count(), [("a", 1), ("b", 1_000_001)])

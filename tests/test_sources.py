@@ -85,7 +85,7 @@ def test_loading_the_sample_downloads(spark, sample_folder, layout, query):
 @pytest.mark.parametrize("layout", LAYOUTS, ids=repr)
 def test_odd_lines_inside_an_archive(spark, messy_folder, layout):
     lines = [row["line"] for row in read_rows(messy_folder, "release_lines")]
-    text = "\r\n".join([*lines, " Crédit Élan| 7 |x　", "#1|2", "x y\x0bz|1"])
+    text = "\r\n".join([*lines, "\u00a0Crédit Élan| 7 |x\u3000", "#1|2", "x\u2028y\x0bz|1"])
     downloads = [download(1, 1, "2021Q1", zipped({LOANS_FILE: text, REPORTS_FILE: text}))]
     expected = brute_force.loaded_rows(downloads, layout, RUN_DATE)
     assert_same_rows(delivery_of(spark, downloads).rows(layout, RUN_DATE), as_tuples(expected, layout))
