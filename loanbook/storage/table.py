@@ -166,8 +166,8 @@ class Table:
         folders = self.location.entries()
         if partitions is not None:
             folders = sorted(set(folders) & set(definition.folders(partitions)))
-        # Naming the innermost folders lets Spark list them all in one job rather than in one per parent.
-        inner = "/*" * (len(definition.partition_by) - 1)
+        # Naming the innermost folders lets Spark list those of several parents in one job rather than in one each.
+        inner = "/*" * (len(definition.partition_by) - 1) if len(folders) > 1 else ""
         return [f"{self.location / folder}{inner}" for folder in folders]
 
     def _receipt(self, change: str) -> Location:
