@@ -12,6 +12,7 @@ from loanbook.models.defaults import actual_defaults
 from loanbook.models.history import LoanHistory
 from loanbook.models.predictions import Scoring
 from loanbook.models.staging import stage_origination, stage_performance
+from loanbook.operators.rows import as_counted
 
 DEPENDENCIES = {
     "stage_origination": (),
@@ -69,6 +70,10 @@ class Models:
                 return metrics.portfolio_risk(self._scoring)
         raise ValueError(f"unknown model {name!r}")
 
+    def counted(self, name: str) -> DataFrame:
+        """`derive` as a counted frame, in which the repeats that scoring multiplies are not written out."""
+        return self._scoring.counted_predictions() if name == "default_predictions" else as_counted(self.derive(name))
+
     @cached_property
     def _performance(self) -> DataFrame:
         return (self._stored or self.derive)("stage_performance")

@@ -93,19 +93,19 @@ def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None,
     are hot sooner: give the number of partners to expect as their ``weight``.
     """
     spark = rows.sparkSession
-    limit, tasks = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))), shuffle_tasks(spark)
+    limit, tasks = int(spark.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))) / weight, shuffle_tasks(spark)
     buckets = max(_FEWEST_BUCKETS, _BUCKETS_PER_TASK * tasks)
     ends = [F.min(span).alias("least"), F.max(span).alias("greatest")] if span else []
     counts = rows.groupBy(_bucket(keys, buckets).alias("bucket")).agg(F.count("*").alias("rows"), *ends).toArrow()
 
-    sizes = counts["rows"].to_numpy() * weight
+    sizes = counts["rows"].to_numpy()
     hot = sizes > max(limit, sizes.sum() / tasks / 2)
     return KeyProfile(
         keys=tuple(keys),
-        rows=int(sizes.sum()) // weight,
+        rows=int(sizes.sum()),
         buckets=buckets,
         hot_buckets=frozenset(counts["bucket"].to_numpy()[hot].tolist()),
-        pieces=_PIECES_PER_TASK * min(tasks, int(sizes[hot].sum()) // limit),
+        pieces=_PIECES_PER_TASK * min(tasks, int(sizes[hot].sum() / limit)),
         least=pc.min(counts["least"]).as_py() if span else None,
         greatest=pc.max(counts["greatest"]).as_py() if span else None,
     )

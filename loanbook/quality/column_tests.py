@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.aggregates import total
-from loanbook.operators.rows import union_all
+from loanbook.operators.rows import COPIES, as_counted, union_all
 from loanbook.operators.skew import balanced_join
 
 
@@ -86,13 +86,14 @@ def count_failures(rows: DataFrame, tests: Sequence[ColumnTest], by: Sequence[st
     """Per group and test, the non-null values ``checked`` and the ``failures``.
 
     All tests on single values share one scan. For `unique`, a failure is a value that occurs more than once.
+    The rows may be a counted frame.
     """
-    counts = []
+    rows, counts = as_counted(rows), []
     tallies = [
         F.struct(
             *test.labels,
-            F.count(test.column).alias("checked"),
-            F.count_if(test.fails(F.col(test.column))).alias("failures"),
+            _rows_where(F.isnotnull(test.column)).alias("checked"),
+            _rows_where(test.fails(F.col(test.column))).alias("failures"),
         )
         for test in tests
         if test.fails
@@ -101,7 +102,11 @@ def count_failures(rows: DataFrame, tests: Sequence[ColumnTest], by: Sequence[st
         counts.append(rows.groupBy(*by).agg(F.array(*tallies).alias("tallies")).select(*by, F.inline("tallies")))
     for test in tests:
         if not test.fails:
-            occurrences = rows.groupBy(*by, test.column).agg(F.count(test.column).alias("times"))
+            occurrences = rows.groupBy(*by, test.column).agg(_rows_where(F.isnotnull(test.column)).alias("times"))
             repeats = F.count_if(F.col("times") > 1).alias("failures")
             counts.append(occurrences.groupBy(*by).agg(*test.labels, total("times").alias("checked"), repeats))
     return union_all(counts)
+
+
+def _rows_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col(COPIES)))

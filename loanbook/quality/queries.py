@@ -17,7 +17,7 @@ from loanbook.sources.tables import audit_tables, old_and_new, production_tables
 
 def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of each of the 30 column tests on the models."""
-    return model_checks.run_model_tests(Models(*production_tables(spark, folder)).derive)
+    return model_checks.run_model_tests(Models(*production_tables(spark, folder)).counted)
 
 
 def origination_test_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from loanbook.models.defaults import actual_defaults
+from loanbook.operators.rows import count_copies
 from loanbook.quality import column_tests, model_checks
 from loanbook.quality.audits import require_nothing_lost, require_sound_vintages
 from loanbook.quality.gates import QualityError, require_all_true, require_same_rows
@@ -37,6 +38,7 @@ def test_column_tests(spark, test, failing):
     assert_same_rows(column_tests.failing_rows(rows, [test]), [(test.name, "x", value) for value in failing])
     failures = 1 if test.name == "unique" else len(failing)
     assert_same_rows(column_tests.count_failures(rows, [test]), [(test.name, "x", 6, failures)])
+    assert_same_rows(column_tests.count_failures(count_copies(rows), [test]), [(test.name, "x", 6, failures)])
 
 
 @pytest.mark.parametrize(("layout", "row"), [(ORIGINATION, loan), (PERFORMANCE, partial(report, month="202101"))])
