@@ -138,6 +138,7 @@ class Table:
         if (source.describe(), source._root.uri) != (definition, self._root.uri):
             raise ValueError(f"{source.location} is not a table of the same shape beside {self.location}")
         if self._is_due(change):
+            source.recover()
             folders = definition.folders(values)
             incoming = {f"{source.name}/{folder}": f"{self.name}/{folder}" for folder in folders}
             self._swap(uuid.uuid4().hex, self._present(folders), incoming, change)

@@ -179,6 +179,14 @@ def test_a_stopped_publication_finishes_its_second_table(spark, stocked):
     assert_production(stocked, AFTER)
 
 
+def test_a_load_after_a_stopped_publication_cannot_slip_into_production(spark, stocked):
+    stocked.audit(ORIGINATION).append(to_frame(spark, "audit_origination", FIRST_QUARTER[ORIGINATION]))
+    with stopping(lambda path: path.endswith("warehouse/raw_origination/year=2021")), pytest.raises(Stopped):
+        stocked.production(ORIGINATION).take_partitions(stocked.audit(ORIGINATION), [2021])
+    stocked.audit(ORIGINATION).replace_partitions(to_frame(spark, "audit_origination", [loan("unchecked")]), [2021])
+    assert_production(stocked, {ORIGINATION: EARLIER[ORIGINATION] + FIRST_QUARTER[ORIGINATION]})
+
+
 def test_merging_twice_equals_merging_once(spark, stocked):
     corrections = [report("B", "202103", "2"), report("B", "202104")]
     table, loaded = stocked.production(PERFORMANCE), to_frame(spark, "audit_performance", corrections)
