@@ -1,8 +1,8 @@
 """Toxicity scores from two Kneser-Ney bigram models, one of toxic and one of ordinary text.
 
 Two full models would differ on every word by chance, and by the mix of languages and topics among the examples,
-which drowns the few words that matter. So only the words of expressions that clearly lean toxic get counts of their
-own in each class. Both models predict all other words through the counts that they share, where they cancel.
+which drowns the few words that matter. So only the expressions that clearly lean toxic get counts of their own in each
+class. Both models predict all other words through the counts that they share, where they cancel.
 """
 
 from __future__ import annotations
@@ -13,22 +13,26 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.frames import per_text, with_fields
 from loanbook.llm.ragged import ranges
-from loanbook.llm.words import NOT_ALPHANUMERIC, pieces, split_words
+from loanbook.llm.words import NOT_ALPHANUMERIC, pieces, places_in, split_words
 from loanbook.operators.skew import broadcast_if_small
-from loanbook.session import small_frame
 from loanbook.storage.scratch import materialized
 
 # Kneser-Ney's absolute discount.
 _DISCOUNT = 0.75
 # An expression leans toxic if a likelihood-ratio test finds it over this many times as frequent in toxic text.
 _LEAN = 3.0
-# The test statistic that a word needs, and that a pair needs. There are many more pairs to pass by chance.
-_WORD_EVIDENCE, _PAIR_EVIDENCE = 7.0, 16.0
+# The test statistic that a stem needs, and that a word or a pair needs whose stems do not lean.
+_STEM_EVIDENCE, _FURTHER_EVIDENCE = 10.0, 16.0
+# Rare forms of a word pool their counts under its first bytes. The mark, which no word has, tells such a stem.
+_STEM_BYTES, _STEM_MARK = 6, b"-"
+# Most expressions that lean only repeat an entry, so this many are looked at for each that the model may have.
+_CANDIDATES_PER_ENTRY = 16
 # The log odds, in nats, against a text being toxic before it is read.
 _PRIOR = 2.0
 # The log odds between the scores of an average ordinary text and an average toxic one.
@@ -39,9 +43,9 @@ _SHARED = 0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words with counts of their own, and log P(toxic) - log P(ordinary) of each symbol after each other."""
+    """The stems and words with counts of their own, and log P(toxic) - log P(ordinary) of each symbol after each."""
 
-    words: pa.LargeBinaryArray
+    entries: pa.LargeBinaryArray
     log_ratios: np.ndarray
     scale: float
 
@@ -51,7 +55,7 @@ class ToxicityModel:
 
     def _score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
         words = split_words(texts, NOT_ALPHANUMERIC)
-        symbols = words.numbered_by(self.words) + 1
+        symbols = _symbols(words.vocabulary, self.entries)[words.ids]
         previous = np.append(_SHARED, symbols)
         previous[words.bounds] = _SHARED
         owners = np.repeat(np.arange(words.texts), words.counts)
@@ -72,31 +76,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_words: int = 1_024
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_entries: int = 1_024
 ) -> ToxicityModel:
     """Fit the two models to the texts of ``docs`` whose ``doc_id`` has a label, ``toxic`` 0 or 1, in ``labels``.
 
-    Each class learns from at most ``max_examples`` ids, chosen by hash, and the ``max_words`` words with the best
-    evidence get counts of their own. All counts are of distinct contexts, so copies of a text count once. Null ids
-    and labels are ignored, and an id with both labels is toxic. Without examples of both classes, or without any
-    word that leans toxic, the model predicts 0 for every text.
+    Each class learns from at most ``max_examples`` ids, chosen by hash, and the ``max_entries`` stems and words with
+    the best evidence get counts of their own. All counts are of distinct contexts, so copies of a text count once.
+    Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both classes, or without
+    any expression that leans toxic, the model predicts 0 for every text.
     """
-    spark = docs.sparkSession
-    with materialized(spark, _distinct_trigrams(_examples(docs, labels, max_examples))) as trigrams:
-        words = _leaning_words(trigrams, max_words)
-        symbols = F.broadcast(small_frame(spark, enumerate(words, start=1), "symbol int, word binary"))
+    with materialized(docs.sparkSession, _distinct_trigrams(_examples(docs, labels, max_examples))) as trigrams:
+        entries = _leaning_entries(trigrams, max_entries)
+
+        @F.arrow_udf("int")
+        def symbol_of(words: pa.Array) -> pa.Array:
+            return pa.array(_symbols(words.cast(pa.large_binary()), entries))
+
         cells = (
             trigrams.groupBy("toxic", "previous", "word")
             .count()
-            .join(symbols.toDF("before", "previous"), "previous", "left")
-            .join(symbols, "word", "left")
-            .fillna(_SHARED, ["before", "symbol"])
+            .select("toxic", symbol_of("previous").alias("before"), symbol_of("word").alias("symbol"), "count")
             .groupBy("toxic", "before", "symbol")
             .agg(F.sum("count").alias("contexts"), F.count("*").alias("pairs"))
             .toArrow()
         )
     toxic, before, symbol, contexts, pairs = (column.to_numpy() for column in cells.columns)
-    bigrams, unigrams = np.zeros((2, len(words) + 1, len(words) + 1)), np.zeros((2, len(words) + 1))
+    bigrams, unigrams = np.zeros((2, len(entries) + 1, len(entries) + 1)), np.zeros((2, len(entries) + 1))
     bigrams[toxic, before, symbol] = contexts
     np.add.at(unigrams, (toxic, symbol), pairs)
 
@@ -104,7 +109,7 @@ def train_toxicity(
     log_ratios = np.log(toxic_model / ordinary_model)
     ordinary_mean, toxic_mean = (bigrams * log_ratios).sum(axis=(1, 2)) / np.maximum(bigrams.sum(axis=(1, 2)), 1)
     scale = _CONTRAST / max(toxic_mean - ordinary_mean, 1e-3)
-    return ToxicityModel(pa.array(words, pa.large_binary()), log_ratios.astype(np.float32), scale)
+    return ToxicityModel(entries, log_ratios.astype(np.float32), scale)
 
 
 def kneser_ney(bigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
@@ -122,6 +127,13 @@ def _interpolate(counts: np.ndarray, lower_order: np.ndarray) -> np.ndarray:
     return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
 
 
+def _symbols(words: pa.LargeBinaryArray, entries: pa.LargeBinaryArray) -> np.ndarray:
+    """The number, from 1, of each word's own entry or else of its stem's; the shared symbol if it has neither."""
+    stems = pc.binary_replace_slice(words, _STEM_BYTES, 2**62, _STEM_MARK)
+    own = places_in(words, entries)
+    return np.where(own >= 0, own, places_in(stems, entries)) + 1
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     by_id = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     classes = (by_id.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1))
@@ -153,40 +165,43 @@ def _distinct_trigrams(examples: DataFrame) -> DataFrame:
     )
 
 
-def _leaning_words(trigrams: DataFrame, max_words: int) -> list[bytes]:
-    """The words that lean toxic, and those of the pairs that do so although neither of their words does."""
+def _leaning_entries(trigrams: DataFrame, max_entries: int) -> pa.LargeBinaryArray:
+    """The stems that lean toxic, then such words of other stems, then the words of such pairs of other words."""
     sizes = dict(trigrams.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
-        return []
-    share = _LEAN * sizes[1] / (_LEAN * sizes[1] + sizes[0])
-    words = _leaning(trigrams, ["word"], share, _WORD_EVIDENCE)
-    pairs = (
-        _leaning(trigrams.where(F.length("previous") > 0), ["previous", "word"], share, _PAIR_EVIDENCE)
-        .join(words, "word", "left_anti")
-        .join(words.withColumnRenamed("word", "previous"), "previous", "left_anti")
-        .select(F.explode(F.array("previous", "word")).alias("word"), "evidence")
-    )
-    best = words.union(pairs).groupBy("word").agg(F.max("evidence").alias("evidence"))
-    return [bytes(row.word) for row in best.orderBy(F.desc("evidence"), "word").limit(max_words).collect()]
-
+    entries: list[bytes] = []
+    if len(sizes) == 2:
+        share = _LEAN * sizes[1] / (_LEAN * sizes[1] + sizes[0])
+        words = _examples_with(trigrams, ["word"])
+        stem = F.concat(F.substring("word", 1, _STEM_BYTES), F.lit(_STEM_MARK)).alias("word")
+        stems = words.groupBy(stem).agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
+        pairs = _examples_with(trigrams.where(F.length("previous") > 0), ["previous", "word"])
+        kinds = enumerate([(stems, _STEM_EVIDENCE), (words, _FURTHER_EVIDENCE), (pairs, _FURTHER_EVIDENCE)])
+        leaning = (_leaning(counts, share, least).withColumn("kind", F.lit(kind)) for kind, (counts, least) in kinds)
+        best = reduce(DataFrame.union, leaning).orderBy("kind", F.desc("evidence"), "words")
+        for row in best.limit(_CANDIDATES_PER_ENTRY * max_entries).collect():
+            forms = {form for word in row.words for form in (word, word[:_STEM_BYTES] + _STEM_MARK)}
+            if forms.isdisjoint(entries):
+                entries += dict.fromkeys(row.words)
+    return pa.array(entries[:max_entries], pa.large_binary())
+
+
+def _examples_with(trigrams: DataFrame, expression: list[str]) -> DataFrame:
+    """For each expression, the ``examples`` that brought a new context for it, and how many of them are ``toxic``.
+
+    So neither a text that dwells on a word nor a thousand copies of one text make that word look toxic.
+    """
+    found = trigrams.select(*expression, "toxic", "example").distinct()
+    return found.groupBy(*expression).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("examples"))
 
-def _leaning(trigrams: DataFrame, expression: list[str], share: float, least_evidence: float) -> DataFrame:
-    """The expressions whose examples are toxic significantly more often than ``share``, by the G-test.
 
-    An example counts once for an expression, and only if it brought a new context for it. Neither a text that dwells
-    on a word nor a thousand copies of one text make that word look toxic.
-    """
-    toxic, ordinary = F.col("toxic"), F.col("examples") - F.col("toxic")
+def _leaning(counts: DataFrame, share: float, least_evidence: float) -> DataFrame:
+    """The ``words`` of the expressions whose examples are toxic more often than ``share``, by the G-test."""
+    toxic, examples = F.col("toxic"), F.col("examples")
 
     def term(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, 2 * count * F.log(count / F.col("examples") / expected_share)).otherwise(0.0)
+        return F.when(count > 0, 2 * count * F.log(count / examples / expected_share)).otherwise(0.0)
 
-    return (
-        trigrams.select(*expression, "toxic", "example")
-        .distinct()
-        .groupBy(*expression)
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("examples"))
-        .where(toxic > share * F.col("examples"))
-        .select(*expression, (term(toxic, share) + term(ordinary, 1 - share)).alias("evidence"))
-        .where(F.col("evidence") >= least_evidence)
-    )
+    evidence = term(toxic, share) + term(examples - toxic, 1 - share)
+    words = F.array(*counts.drop("toxic", "examples").columns)
+    leans = (toxic > share * examples) & (evidence >= least_evidence)
+    return counts.where(leans).select(words.alias("words"), evidence.alias("evidence"))
