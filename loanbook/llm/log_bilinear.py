@@ -121,4 +121,5 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """``table[rows] += values``, where rows may repeat."""
     cells = rows.reshape(-1, 1) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), values.ravel())
+    # Arrays that were pickled carry a copy of their dtype, with which numpy takes a far slower path here.
+    np.add.at(table.reshape(-1).view(np.float32), cells.ravel(), values.ravel().view(np.float32))
