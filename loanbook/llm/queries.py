@@ -74,7 +74,7 @@ def token_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words belong to benchmark passages, a digest of those items, and the spans."""
+    """How many of each document's words belong to benchmark passages, and a digest of the items that it quotes."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark).select(
         "doc_id",
@@ -83,7 +83,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
-        "spans",
     )
 
 

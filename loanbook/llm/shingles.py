@@ -82,7 +82,7 @@ def similarities(texts: list[bytes], width: int, left: np.ndarray, right: np.nda
         holds = np.zeros((len(texts), columns[some][-1] - first + 1), np.float32)
         holds[owners[some], columns[some] - first] = 1
         common += holds[left] @ holds[right].T
-    return common / (sizes[left, np.newaxis] + sizes[right] - common)
+    return np.where(left[:, np.newaxis] == right, 1.0, common / (sizes[left, np.newaxis] + sizes[right] - common))
 
 
 def _padded(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
