@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.functions.codes import decode
@@ -23,14 +23,14 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     A column has changed if its set of values over the key's rows, null being a value, is not the same on both
     sides. The list of columns is in table order, and null for keys that were added or removed.
 
-    A first pass shuffles just the keys and a 64-bit fingerprint of each row. Only the few keys whose rows are
-    not all alike are then compared value by value.
+    A first pass finds each key's least and greatest row. Only the few keys for which those differ are then
+    compared column by column.
     """
     columns = [name for name in old.columns if name not in keys]
     both = old.withColumn("sides", F.lit(_OLD)).unionByName(new.withColumn("sides", F.lit(_NEW)))
     sides = F.col("sides")
     suspects = materialize(
-        both.select(*keys, sides, _fingerprint(columns).alias("row"))
+        both.select(*keys, sides, F.struct(*columns).alias("row"))
         .groupBy(*keys)
         .agg(F.bit_or(sides).alias("sides"), (F.min("row") == F.max("row")).alias("alike"))
         .where((sides != _BOTH) | ~F.col("alike"))
@@ -40,11 +40,6 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     return union_all([one_sided, _changed_columns(differing, keys, columns)])
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
-    return F.expr(f"xxhash64({', '.join(f'isnull(`{name}`), `{name}`' for name in columns)})")
-
-
 def _changed_columns(both: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Compare the sets of values by grouping, so that no key's values are ever gathered in one place."""
     kinds = dict(both.dtypes)
