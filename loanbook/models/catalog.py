@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanbook.models import metrics
 from loanbook.models.defaults import actual_defaults
 from loanbook.models.history import LoanHistory
-from loanbook.models.predictions import Scoring
+from loanbook.models.predictions import FIRST_SCORED_MONTH, Scoring
+from loanbook.models.scorecard import STANDARD_SCORECARD, Scorecard
 from loanbook.models.staging import stage_origination, stage_performance
 from loanbook.operators.rows import as_counted
+from loanbook.storage.scratch import materialize
 
 DEPENDENCIES = {
     "stage_origination": (),
@@ -28,6 +32,13 @@ DEPENDENCIES = {
 METRIC_TABLES = ("monthly_interest", "monthly_principal", "monthly_loan_count", "monthly_loss", "portfolio_risk")
 
 
+class ScoringSettings(NamedTuple):
+    """The scorecard that the models predict with, and the first month that gets a prediction."""
+
+    scorecard: Scorecard = STANDARD_SCORECARD
+    since: date = FIRST_SCORED_MONTH
+
+
 class Models:
     """Derives any model by name.
 
@@ -40,10 +51,12 @@ class Models:
         raw_origination: DataFrame,
         raw_performance: DataFrame,
         stored: Callable[[str], DataFrame] | None = None,
+        settings: ScoringSettings = ScoringSettings(),
     ) -> None:
         self._raw_origination = raw_origination
         self._raw_performance = raw_performance
         self._stored = stored
+        self._settings = settings
 
     def derive(self, name: str) -> DataFrame:
         """The rows of one of the `DEPENDENCIES`, worked out from the models that it depends on."""
@@ -70,10 +83,6 @@ class Models:
                 return metrics.portfolio_risk(self._scoring)
         raise ValueError(f"unknown model {name!r}")
 
-    def counted(self, name: str) -> DataFrame:
-        """`derive` as a counted frame, in which the repeats that scoring multiplies are not written out."""
-        return self._scoring.counted_predictions() if name == "default_predictions" else as_counted(self.derive(name))
-
     @cached_property
     def _performance(self) -> DataFrame:
         return (self._stored or self.derive)("stage_performance")
@@ -84,9 +93,41 @@ class Models:
 
     @cached_property
     def _scoring(self) -> Scoring:
-        return Scoring(self._history, (self._stored or self.derive)("stage_origination"))
+        return Scoring(self._history, (self._stored or self.derive)("stage_origination"), *self._settings)
+
+
+class JointModels(Models):
+    """Unstored models for a single query that reads many of them. They share their scans and their shuffle by loan."""
+
+    def counted(self, name: str) -> DataFrame:
+        """`derive` as a counted frame, in which the repeats that scoring multiplies are not written out."""
+        match name:
+            case "default_predictions":
+                return self._scoring.counted_predictions()
+            case "monthly_principal":
+                return as_counted(self._amounts.drop("total_monthly_loss"))
+            case "monthly_loss":
+                return as_counted(self._amounts.drop("total_current_upb").dropna())
+            case "monthly_loan_count":
+                return as_counted(metrics.with_loan_counts(self._history, [self._amounts.select("month_reporting")]))
+        return as_counted(self.derive(name))
+
+    @cached_property
+    def _history(self) -> LoanHistory:
+        return metrics.shared_history(self._performance)
+
+    @cached_property
+    def _amounts(self) -> DataFrame:
+        return materialize(metrics.monthly_amounts(self._performance))
 
 
 def lineage(name: str) -> set[str]:
     """The model and all models that it depends on, directly or not."""
     return {name}.union(*map(lineage, DEPENDENCIES[name]))
+
+
+def with_dependants(names: Collection[str]) -> list[str]:
+    """The models and all that depend on any of them, directly or not."""
+    if unknown := set(names) - set(DEPENDENCIES):
+        raise ValueError(f"unknown models: {sorted(unknown)}")
+    return [name for name in DEPENDENCIES if not lineage(name).isdisjoint(names)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cached_property
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -47,20 +47,37 @@ class LoanHistory:
     too many rows for one task. Models that share a history share that scan.
     """
 
-    def __init__(self, performance: DataFrame, whole: LoanHistory | None = None) -> None:
-        """For an extract of another history, ``whole`` is that history, whose measurements then apply."""
+    def __init__(self, performance: DataFrame, profile: KeyProfile | None = None) -> None:
+        """A ``profile`` of these rows, or of more, saves that scan."""
         self._named = performance.where(F.col("loan_num").isNotNull())
-        self._whole = whole
+        self._profile = profile
         self.rows = self._named.where(F.col("month_reporting").isNotNull())
 
-    @cached_property
+    @property
     def profile(self) -> KeyProfile:
         """How the rows are spread over the loans, and which months they span."""
-        return self._whole.profile if self._whole else profile_keys(self._named, ["loan_num"], span="month_reporting")
+        self._profile = self._profile or profile_keys(self._named, ["loan_num"], span="month_reporting")
+        return self._profile
+
+    def since(self, month: date) -> LoanHistory:
+        """The rows from a month on. Unless this history is measured already, no earlier row is ever read."""
+        return LoanHistory(self.rows.where(F.col("month_reporting") >= month), self._profile)
+
+    def latest(self) -> LoanHistory:
+        """The rows of the latest month, of which alone the loans are measured."""
+        return self.since(self.rows.agg(F.max("month_reporting")).first()[0] or date.max)
 
-    def where(self, condition: Column) -> LoanHistory:
-        """The extract with the loans and months that a condition on those two columns selects."""
-        return LoanHistory(self.rows.where(condition), whole=self)
+    def shuffled_once(self, *columns: str) -> LoanHistory:
+        """The history with some columns only, for a query in which several models would each shuffle it by loan.
+
+        Spark reuses a shuffle only if all its readers ask for the same rows and columns. Unpacking the values behind
+        it keeps the optimizer from tailoring it to each. Hot loans must not meet in one task, so with any of them the
+        models keep their own ways.
+        """
+        if self.profile.is_skewed:
+            return self
+        values = F.inline(F.array(F.struct("month_reporting", *columns)))
+        return LoanHistory(self.rows.repartition("loan_num").select("loan_num", values), self.profile)
 
     @property
     def first_month(self) -> Column:

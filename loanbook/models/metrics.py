@@ -25,6 +25,16 @@ DASHBOARD_SERIES = (
     "ever_bad_one_year_default_rate",
     "predicted_ever_bad_one_year_default_rate",
 )
+# What the models that follow a loan through time read of a report, besides its loan and month.
+_READ_BY_LOAN = (
+    "current_delinquency_status",
+    "zero_balance_code",
+    "current_actual_upb",
+    "curr_int_upb",
+    "current_int_rate",
+    "borrower_assistance_status_code",
+    "payment_deferral",
+)
 
 
 def monthly_amounts(performance: DataFrame, *by: str) -> DataFrame:
@@ -101,11 +111,21 @@ def side_by_side(metrics: Iterable[DataFrame], *by: str) -> DataFrame:
     return rows.groupBy(*by, "month_reporting").agg(*series)
 
 
+def shared_history(performance: DataFrame) -> LoanHistory:
+    """A history from which one query can derive default flags, scores, interest and loan counts in one shuffle."""
+    return LoanHistory(performance).shuffled_once(*_READ_BY_LOAN)
+
+
+def with_loan_counts(history: LoanHistory, metrics: Iterable[DataFrame]) -> DataFrame:
+    """`side_by_side` with a history's loan counts, which are 0 in the metrics' months that name no loan."""
+    return side_by_side([*metrics, monthly_loan_count(history.rows)]).fillna({"total_loans": 0})
+
+
 def dashboard_series(origination: DataFrame, performance: DataFrame) -> DataFrame:
     """All dashboard series from the two staged tables."""
-    history = LoanHistory(performance)
+    history = shared_history(performance)
     interest, risk = monthly_interest(history), portfolio_risk(Scoring(history, origination))
-    return side_by_side([monthly_amounts(performance), monthly_loan_count(performance), interest, risk])
+    return with_loan_counts(history, [monthly_amounts(performance), interest, risk])
 
 
 def _default_rates(scored: DataFrame) -> DataFrame:

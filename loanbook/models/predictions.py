@@ -60,10 +60,11 @@ class Scoring:
         self.history = history
         self.scorecard = scorecard
         self.since = since
+        self.scored_history = history.since(since)
         self._terms = origination.where(F.col("loan_num").isNotNull()).select(
             "loan_num", "upb", "prepay_penalty", "cltv", "credit_score", "num_borrowers"
         )
-        self._reports = history.rows.where(F.col("month_reporting") >= since).select(
+        self._reports = self.scored_history.rows.select(
             *LOAN_MONTH,
             default_flag(),
             F.col("current_delinquency_status").try_cast("int").alias("delinquency_status"),
@@ -92,7 +93,8 @@ class Scoring:
         """Features and prediction beside the `outcome_tallies` of their loan-month, from one shuffle and sort."""
 
         def score(part: KeyPart) -> DataFrame:
-            paired = self._pair_with_terms(part, with_outcomes(self.history, part, part.of(self._reports), _REPORTED))
+            judged = with_outcomes(self.scored_history, part, part.of(self._reports), _REPORTED)
+            paired = self._pair_with_terms(part, judged)
             return paired.select(*LOAN_MONTH, *FEATURES, self._prediction, COPIES, *outcome_tallies())
 
         return self._profile.by_part(score)
@@ -117,7 +119,7 @@ class Scoring:
     @property
     def _profile(self) -> KeyProfile:
         """The loans that are hot in either table, and so among the pairs."""
-        return self.history.profile.together_with(self._terms_profile)
+        return self.scored_history.profile.together_with(self._terms_profile)
 
     def _scored(self, part: KeyPart, *columns: Column | str) -> DataFrame:
         return self._pair_with_terms(part, part.of(self._reports)).select(*LOAN_MONTH, *columns, COPIES)
@@ -126,7 +128,8 @@ class Scoring:
         performing = _with_trailing_year(part, reports.where(F.col("curr_default") == 0))
         terms = part.counted(part.of(self._terms)).withColumnRenamed(COPIES, "originations")
         if part.is_hot:
-            paired = balanced_join(performing, terms, ["loan_num"], "inner", self.history.profile, self._terms_profile)
+            profiles = self.scored_history.profile, self._terms_profile
+            paired = balanced_join(performing, terms, ["loan_num"], "inner", *profiles)
         else:
             paired = performing.join(terms, "loan_num")
         ratio = payment_ratio(F.col("upb"), F.col("current_actual_upb"))

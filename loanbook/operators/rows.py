@@ -30,18 +30,17 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("winner")).select(*keys, "winner.*")
 
 
-def distinct_numbers(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+def distinct_numbers(rows: DataFrame, keys: Sequence[str], number: str, by_keys: bool = False) -> DataFrame:
     """The distinct combinations of the keys and a non-null integer, whose values for a key lie close together.
 
-    Neighbouring numbers cross the shuffle as the bits of one word, so up to 64 rows travel as one. The result
-    is partitioned by the keys.
+    Neighbouring numbers cross the shuffle as the bits of one word, so up to 64 rows travel as one. ``by_keys``
+    partitions the result by the keys, for which the words are shuffled once more.
     """
     bit = F.pmod(number, F.lit(_WORD_BITS))
     flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    words = rows.groupBy(*keys, (F.col(number) - bit).alias("_base")).agg(F.bit_or(flag).alias("_word"))
     return (
-        rows.groupBy(*keys, (F.col(number) - bit).alias("_base"))
-        .agg(F.bit_or(flag).alias("_word"))
-        .repartition(shuffle_tasks(rows.sparkSession), *keys)
+        (words.repartition(shuffle_tasks(rows.sparkSession), *keys) if by_keys else words)
         .withColumn("_bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
         .where(F.getbit("_word", "_bit") == 1)
         .select(*keys, (F.col("_base") + F.col("_bit")).alias(number))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,11 +76,9 @@ _WORKED_EXAMPLES = {
 }
 
 
-def run_model_tests(model: Callable[[str], DataFrame]) -> DataFrame:
-    """The failures of every declared test, given a function that returns a model's rows by its name."""
-    counts = (
-        count_failures(model(name), tests).withColumn("model", F.lit(name)) for name, tests in MODEL_TESTS.items()
-    )
+def run_model_tests(model: Callable[[str], DataFrame], names: Iterable[str] = MODEL_TESTS) -> DataFrame:
+    """The failures of every test of the named models, given a function that returns a model's rows by its name."""
+    counts = (count_failures(model(name), MODEL_TESTS[name]).withColumn("model", F.lit(name)) for name in names)
     passed = (F.col("failures") == 0).alias("passed")
     return union_all(counts).select("model", "column_name", "test_name", "failures", passed)
 

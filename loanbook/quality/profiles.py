@@ -104,8 +104,9 @@ def unmatched_loans(raw_origination: DataFrame, raw_performance: DataFrame) -> D
 def reporting_gaps(history: LoanHistory) -> DataFrame:
     """Months missing inside a loan's history. They stretch the models' 12-row spans beyond a year."""
     month, following = F.col("month"), F.col("following")
+    numbered = history.rows.withColumn("month", month_index("month_reporting"))
     return (
-        distinct_numbers(history.rows.withColumn("month", month_index("month_reporting")), ["loan_num"], "month")
+        distinct_numbers(numbered, ["loan_num"], "month", by_keys=True)
         .withColumn("following", F.lead(month).over(Window.partitionBy("loan_num").orderBy(month)))
         .where(following > month + 1)
         .select(

@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.models.catalog import Models
+from loanbook.models.catalog import JointModels
 from loanbook.models.portfolio import Portfolio
 from loanbook.quality import audits, changes, model_checks, profiles
 from loanbook.quality.column_tests import count_failures, is_even, is_odd
@@ -17,7 +17,7 @@ from loanbook.sources.tables import audit_tables, old_and_new, production_tables
 
 def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The number of failures of each of the 30 column tests on the models."""
-    return model_checks.run_model_tests(Models(*production_tables(spark, folder)).counted)
+    return model_checks.run_model_tests(JointModels(*production_tables(spark, folder)).counted)
 
 
 def origination_test_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,7 +45,7 @@ def cash_flow_projection(history: LoanHistory) -> DataFrame:
     percent, remaining = F.col("current_int_rate"), F.col("remaining_months_to_legal_maturity")
     is_open = F.col("zero_balance_code").isNull() & (F.col("current_actual_upb") > 0)
     pools = (
-        history.where(F.col("month_reporting") == history.latest_month)
+        history.latest()
         .panel()
         .where(is_open & has_plausible_terms(percent, remaining))
         .groupBy(percent, remaining.cast("int").alias("term"))

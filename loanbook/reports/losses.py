@@ -47,22 +47,30 @@ def loss_severity(history: LoanHistory) -> DataFrame:
     )
 
 
+def loan_exposures(scoring: Scoring) -> DataFrame:
+    """Each scored loan-month that has a positive balance, with its vintage year and its mean ``probability``."""
+    balance = F.col("current_actual_upb")
+    balances = scoring.scored_history.panel("year", "current_actual_upb").where(balance > 0)
+    return (
+        union_all([balances, scoring.counted_predictions()])
+        .groupBy(*LOAN_MONTH)
+        .agg(
+            F.max("year").alias("year"),
+            F.max(balance).alias("current_actual_upb"),
+            weighted_mean(F.col("prediction"), F.col(COPIES)).alias("probability"),
+        )
+        .dropna(subset=["current_actual_upb", "probability"])
+    )
+
+
 def expected_loss(scoring: Scoring) -> DataFrame:
     """One-year expected loss per month and vintage year: probability of default times balance times severity.
 
     The severity is that of all sales up to the month, so later data never changes a month's figures.
     """
     balance, probability = F.col("current_actual_upb"), F.col("probability")
-    balances = scoring.history.where(F.col("month_reporting") >= scoring.since).panel("year", "current_actual_upb")
     exposures = (
-        union_all([balances.where(balance > 0), scoring.counted_predictions()])
-        .groupBy(*LOAN_MONTH)
-        .agg(
-            F.max("year").alias("year"),
-            F.max(balance).alias("current_actual_upb"),
-            weighted_mean(F.col("prediction"), F.col(COPIES)).alias("probability"),
-        )
-        .where(balance.isNotNull() & probability.isNotNull())
+        loan_exposures(scoring)
         .groupBy("month_reporting", "year")
         .agg(
             F.count("*").alias("loans"),

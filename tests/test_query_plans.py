@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ def plan_of(spark, capsys):
         ("delinquency_episodes", 1),
         ("loan_realized_yield", 1),
         ("monthly_interest", 2),
+        ("monthly_loan_count", 2),
         ("default_predictions", 2),
         ("whole_book_default_rates", 2),
         ("audit_lost_loan_months", 3),
@@ -50,6 +52,17 @@ def test_shuffle_budget(spark, sample_folder, plan_of, name, shuffles):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Broadcast", plan)
 
 
+@pytest.mark.parametrize("name", ["dashboard_series", "model_tests"])
+def test_the_models_of_one_query_share_their_scan_and_their_shuffle_by_loan(spark, sample_folder, plan_of, name):
+    result = QUERIES[name](spark, sample_folder)
+    result.collect()
+    plan = plan_of(result)
+    executed = plan.partition("== Initial Plan ==")[0]
+    scans = re.findall(r"^\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location: .*raw_performance", plan, re.MULTILINE)
+    assert sum(f"Scan parquet  ({number})" in executed for number in scans) == 2
+    assert executed.count("ReusedExchange") >= 2
+
+
 def test_only_the_needed_columns_and_rows_are_read(spark, sample_folder, plan_of):
     plan = plan_of(QUERIES["monthly_loss"](spark, sample_folder))
     assert "ReadSchema: struct<month_reporting:string,actual_loss:double>" in plan
@@ -61,3 +74,13 @@ def test_scoring_skips_the_folders_of_earlier_months(spark, warehouse, plan_of):
         warehouse.production(layout).append(to_frame(spark, layout.production_table, rows))
     plan = plan_of(Portfolio(spark, warehouse.root.uri).scoring.predictions())
     assert re.search("PartitionFilters: .*month_reporting.*>= 2021-01-31", plan)
+
+
+def test_scoring_never_opens_the_files_of_earlier_months(spark, warehouse):
+    reports = monthly_reports("A", "0" * 14, since=2020)
+    for layout, rows in {ORIGINATION: [loan("A")], PERFORMANCE: reports}.items():
+        warehouse.production(layout).append(to_frame(spark, layout.production_table, rows))
+    # Made-up damage, which any scan of those months would run into.
+    for path in Path(warehouse.root.uri).glob("raw_performance/*/month_reporting=2020*/*.parquet"):
+        path.write_bytes(b"damaged")
+    assert Portfolio(spark, warehouse.root.uri).scoring.predictions().count() == 2
