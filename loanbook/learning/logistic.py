@@ -28,10 +28,23 @@ class Patterns(NamedTuple):
     def without(self, term: int) -> Patterns:
         return self._replace(holds=np.delete(self.holds, term, axis=1))
 
+    def where(self, wanted: np.ndarray) -> Patterns:
+        return Patterns(*(column[wanted] for column in self))
+
+    def chances(self, weights: np.ndarray) -> np.ndarray:
+        return np.exp(-np.logaddexp(0, -(self.holds @ weights)))
+
+    def mean_chance(self, weights: np.ndarray) -> float:
+        return float(np.average(self.chances(weights), weights=self.examples))
+
+    def log_loss(self, weights: np.ndarray) -> float:
+        """The mean negative log-likelihood of the examples."""
+        odds = self.holds @ weights
+        return float((self.examples @ np.logaddexp(0, odds) - self.defaults @ odds) / self.examples.sum())
+
     def objective(self, weights: np.ndarray) -> float:
         """The negative log-likelihood, plus half the squared weights of the conditions."""
-        odds = self.holds @ weights
-        return float(self.examples @ np.logaddexp(0, odds) - self.defaults @ odds + weights[1:] @ weights[1:] / 2)
+        return float(self.log_loss(weights) * self.examples.sum() + weights[1:] @ weights[1:] / 2)
 
 
 class Fit(NamedTuple):
@@ -50,7 +63,7 @@ def fit_logistic(patterns: Patterns, start: np.ndarray | None = None) -> Fit:
     weights = np.where(penalized, 0.0, base_odds) if start is None else start
     objective = patterns.objective(weights)
     for _ in range(_MAX_STEPS):
-        chance = np.exp(-np.logaddexp(0, -(holds @ weights)))
+        chance = patterns.chances(weights)
         gradient = holds.T @ (examples * chance - defaults) + penalized * weights
         hessian = (holds.T * (examples * chance * (1 - chance))) @ holds + np.diag(penalized)
         step = np.linalg.solve(hessian, gradient)

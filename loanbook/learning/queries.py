@@ -2,30 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.learning.events import DEFAULT_MODEL, PREPAYMENT_MODEL, EventModel
 from loanbook.learning.features import is_held_out
-from loanbook.learning.scorecards import refit_scorecard, search_scorecard
+from loanbook.learning.scorecards import refit_scorecard, search_scorecard, walk_forward
 from loanbook.learning.severity import SEVERITY_MODEL, SeverityModel
 from loanbook.models.portfolio import Portfolio
+from loanbook.models.predictions import Scoring
 from loanbook.models.scorecard import TERMS_SCHEMA, Scorecard
 from loanbook.session import small_frame
+from loanbook.settings import FIRST_VALIDATED_MONTH
 from loanbook.storage.scratch import materialize, scratch_folder
-from loanbook.storage.table import Table
 
 
-def scorecard_refit(spark: SparkSession, folder: str) -> DataFrame:
+def scorecard_refit(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """New weights for the standard scorecard's terms, with the examples and defaults behind each."""
     scorecard, examples, defaults = refit_scorecard(Portfolio(spark, folder).scoring) or (None, [], [])
     support = [(term, *counts) for term, counts in enumerate(zip(examples, defaults, strict=True))]
-    weights = _stored_terms(spark, scorecard).select("term", "weight")
+    weights = _stored_terms(spark, scorecard, model_path).select("term", "weight")
     return small_frame(spark, support, "term int, examples bigint, defaults bigint").join(weights, "term")
 
 
-def sparse_scorecard_search(spark: SparkSession, folder: str) -> DataFrame:
+def sparse_scorecard_search(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """A new scorecard of at most 14 conditions, chosen and weighted from the book's own defaults."""
-    return _stored_terms(spark, search_scorecard(Portfolio(spark, folder).scoring))
+    return _stored_terms(spark, search_scorecard(Portfolio(spark, folder).scoring), model_path)
+
+
+def walk_forward_validation(spark: SparkSession, folder: str, since: date = FIRST_VALIDATED_MONTH) -> DataFrame:
+    """Whether yearly retraining pays: each year's log loss under the standard weights and under a refit on its past."""
+    book = Portfolio(spark, folder)
+    return walk_forward(Scoring(book.history, book.origination, since=since))
 
 
 def default_model_training(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +60,10 @@ def _train_and_score(spark: SparkSession, folder: str, model: EventModel | Sever
     return model.score(examples.where(is_held_out()), path)
 
 
-def _stored_terms(spark: SparkSession, scorecard: Scorecard | None) -> DataFrame:
-    table = Table(scratch_folder(spark, "learning") / "scorecard")
-    table.overwrite(scorecard.to_frame(spark) if scorecard else small_frame(spark, [], TERMS_SCHEMA))
-    return table.read()
+def _stored_terms(spark: SparkSession, scorecard: Scorecard | None, path: str | None) -> DataFrame:
+    """Store a scorecard at the path, or else in a scratch folder, and read its terms back. ``None`` stores nothing."""
+    if scorecard is None:
+        return small_frame(spark, [], TERMS_SCHEMA)
+    path = path or (scratch_folder(spark, "learning") / "scorecard").uri
+    scorecard.save(spark, path)
+    return spark.read.parquet(path)

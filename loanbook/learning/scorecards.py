@@ -1,6 +1,6 @@
 """Learning scorecards from the book's own defaults: new weights for given conditions, or new conditions too.
 
-Both return a `Scorecard`, which can be stored with `to_frame` and handed to `Scoring`.
+Both return a `Scorecard`, which can be stored with `save` and handed to `Scoring`.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.aggregates import total
 from loanbook.learning.logistic import Fit, Patterns, fit_logistic
 from loanbook.models.predictions import FEATURES, Scoring
 from loanbook.models.scorecard import Condition, Scorecard, at_most, equals, is_null
+from loanbook.session import small_frame
 from loanbook.storage.scratch import materialize
 
 # k conditions have up to 2^k patterns, and the counts per pattern are what leaves the cluster.
@@ -22,11 +24,14 @@ MAX_CONDITIONS = 16
 
 # Thresholds are tried at these quantiles of all examples, and of those that defaulted.
 _QUANTILES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.98)
-# A category is tried if it covers this share of the examples.
-_LEAST_SHARE = 0.0005
 # The search ends when its best move lowers the objective by less than this share.
 _LEAST_GAIN = 0.001
 
+_WALK_FORWARD_SCHEMA = (
+    "test_year int, training_examples bigint, test_examples bigint, test_defaults bigint,"
+    "standard_log_loss double, refit_log_loss double, refit_mean_prediction double"
+)
+
 
 class Refit(NamedTuple):
     """A scorecard with new weights and, per term from the intercept on, the examples and defaults it holds for."""
@@ -39,34 +44,51 @@ class Refit(NamedTuple):
 def refit_scorecard(scoring: Scoring) -> Refit | None:
     """Estimate the weights of the scoring's conditions anew, in one pass. ``None`` unless both labels occur."""
     conditions = list(scoring.scorecard.weights)
-    _require_few(len(conditions))
-    mask = sum(F.when(condition.holds(), 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
-    counts = _count_by(scoring.labelled().withColumn("mask", mask), "mask")
-    masks, examples, defaults = _to_arrays(counts)
-    patterns = Patterns(_unpack(masks, len(conditions)), examples, defaults)
+    _, patterns = _patterns_by_year(scoring)
     if not patterns.has_both_labels:
         return None
     scorecard = _to_scorecard(conditions, fit_logistic(patterns))
-    return Refit(scorecard, (examples @ patterns.holds).tolist(), (defaults @ patterns.holds).tolist())
+    return Refit(scorecard, *((counts @ patterns.holds).tolist() for counts in (patterns.examples, patterns.defaults)))
+
 
+def walk_forward(scoring: Scoring) -> DataFrame:
+    """Per calendar year, the log loss of the scoring's own weights and of weights refitted on the past alone.
 
-def search_scorecard(scoring: Scoring, size: int = 14) -> Scorecard | None:
+    A year's model learns from the examples through the year before last, whose outcomes had shown by then. Years
+    without both labels to learn from are left out. One pass gives the counts for all years.
+    """
+    years, patterns = _patterns_by_year(scoring)
+    own_weights, rows = np.array([scoring.scorecard.intercept, *scoring.scorecard.weights.values()]), []
+    for year in np.unique(years).tolist():
+        past, test = patterns.where(years <= year - 2), patterns.where(years == year)
+        if past.has_both_labels:
+            weights = fit_logistic(past).weights
+            counts = (int(count.sum()) for count in (past.examples, test.examples, test.defaults))
+            rows.append((year, *counts, test.log_loss(own_weights), test.log_loss(weights), test.mean_chance(weights)))
+    return small_frame(scoring.history.rows.sparkSession, rows, _WALK_FORWARD_SCHEMA)
+
+
+def search_scorecard(scoring: Scoring, size: int = 14, categories: int = 100) -> Scorecard | None:
     """Choose at most ``size`` conditions and their weights from the data. ``None`` unless both labels occur.
 
-    The search starts from the scoring's own conditions, so it never ends worse than their refit. Each step is
-    one aggregation, which yields the exact counts for adding any one candidate. The best candidate comes in,
-    in place of the least important condition once the scorecard is full.
+    The search starts from the most important of the scoring's own conditions, so it never ends worse than their
+    refit. Each step is one aggregation, which yields the exact counts for adding any one of the
+    `candidate_conditions`, among them the best ``categories``. The best candidate comes in, in place of the least
+    important condition once the scorecard is full.
     """
     _require_few(size)
+    _require_few(len(scoring.scorecard.weights))
     examples = materialize(scoring.labelled().select(*FEATURES, "examples", "defaults"))
-    candidates = list(dict.fromkeys([*scoring.scorecard.weights, *candidate_conditions(examples)]))
+    candidates = list(dict.fromkeys([*scoring.scorecard.weights, *candidate_conditions(examples, categories)]))
     cells = materialize(_candidate_cells(examples, candidates))
 
     overall = _Tally.count(cells, [], len(candidates))
     if not overall.patterns().has_both_labels:
         return None
     usable = overall.varying_candidates()
-    chosen = [number for number in usable if candidates[number] in scoring.scorecard.weights][:size]
+    chosen = [number for number in usable if candidates[number] in scoring.scorecard.weights]
+    if len(chosen) > size:
+        _, chosen = _trimmed(_Tally.count(cells, chosen, len(candidates)).patterns(), chosen, size, None)
     while True:
         tally = _Tally.count(cells, chosen, len(candidates))
         fit = fit_logistic(tally.patterns())
@@ -77,28 +99,47 @@ def search_scorecard(scoring: Scoring, size: int = 14) -> Scorecard | None:
         chosen = better
 
 
-def candidate_conditions(examples: DataFrame) -> list[Condition]:
-    """Conditions worth trying: thresholds at quantiles, common categories, and each feature being null."""
+def candidate_conditions(examples: DataFrame, categories: int) -> list[Condition]:
+    """Conditions worth trying: thresholds at quantiles, each feature being null, and the most telling categories.
+
+    Every category, however rare, is ranked in Spark by the log-likelihood that telling it from the rest gains.
+    """
     texts = [name for name, kind in examples.dtypes if name in FEATURES and kind == "string"]
     numbers = [name for name in FEATURES if name not in texts]
     sketched = [(name, value) for name in numbers for value in (name, F.when(F.col("defaults") > 0, F.col(name)))]
-    count, *quantiles = examples.agg(
-        F.sum("examples"), *(F.percentile_approx(value, list(_QUANTILES), 1_000) for _, value in sketched)
+    count, bad, *quantiles = examples.agg(
+        total("examples"),
+        total("defaults"),
+        *(F.percentile_approx(value, list(_QUANTILES), 1_000) for _, value in sketched),
     ).first()
-    common = (
-        examples.unpivot("examples", texts, "feature", "category")
-        .groupBy("feature", "category")
-        .agg(F.sum("examples").alias("examples"))
-        .where(F.col("category").isNotNull() & (F.col("examples") >= _LEAST_SHARE * (count or 0)))
-    )
+    by_category = _count_by(examples.unpivot(["examples", "defaults"], texts, "feature", "text"), "feature", "text")
+    own, own_bad = F.col("examples"), F.col("defaults")
+    likelihood = _log_likelihood(own, own_bad) + _log_likelihood(count - own, bad - own_bad)
+    telling = by_category.dropna().orderBy(likelihood.desc(), "feature", "text").limit(categories)
     thresholds = zip((name for name, _ in sketched), quantiles, strict=True)
     return [
         *(at_most(name, limit) for name, limits in thresholds for limit in limits or ()),
-        *(equals(row.feature, row.category) for row in sorted(common.collect())),
+        *(equals(row.feature, row.text) for row in telling.collect()),
         *map(is_null, FEATURES),
     ]
 
 
+def _log_likelihood(examples: Column, defaults: Column) -> Column:
+    """That of a group of examples under its own default rate."""
+    labels = (defaults, examples - defaults)
+    return sum(F.when(count > 0, count * F.log(count / examples)).otherwise(0.0) for count in labels)
+
+
+def _patterns_by_year(scoring: Scoring) -> tuple[np.ndarray, Patterns]:
+    """The examples' counts per calendar year and pattern of the scoring's conditions, and the year of each row."""
+    conditions = scoring.scorecard.weights
+    _require_few(len(conditions))
+    mask = sum(F.when(condition.holds(), 1 << bit).otherwise(0) for bit, condition in enumerate(conditions))
+    keyed = scoring.labelled().withColumns({"year": F.year("month_reporting"), "mask": mask})
+    years, masks, examples, defaults = _to_arrays(_count_by(keyed, "year", "mask"))
+    return years, Patterns(_unpack(masks, len(conditions)), examples, defaults)
+
+
 class _Tally(NamedTuple):
     """Examples and defaults per pattern of the chosen conditions (rows) and candidate that holds (columns).
 
@@ -136,13 +177,17 @@ class _Tally(NamedTuple):
 
 
 def _bring_in(tally: _Tally, current: Fit, chosen: list[int], candidate: int, size: int) -> tuple[Fit, list[int]]:
-    patterns, grown = tally.patterns_with(candidate), [*chosen, candidate]
-    fit = fit_logistic(patterns, np.append(current.weights, 0))
-    if len(grown) <= size:
-        return fit, grown
+    return _trimmed(tally.patterns_with(candidate), [*chosen, candidate], size, np.append(current.weights, 0))
+
+
+def _trimmed(patterns: Patterns, chosen: list[int], size: int, start: np.ndarray | None) -> tuple[Fit, list[int]]:
+    """Fit the chosen conditions, and drop the least important one until no more than ``size`` are left."""
+    fit = fit_logistic(patterns, start)
+    if len(chosen) <= size:
+        return fit, chosen
     weakest = int(np.argmin(fit.importance[1:]))
-    trimmed = fit_logistic(patterns.without(weakest + 1), np.delete(fit.weights, weakest + 1))
-    return trimmed, grown[:weakest] + grown[weakest + 1 :]
+    others = chosen[:weakest] + chosen[weakest + 1 :]
+    return _trimmed(patterns.without(weakest + 1), others, size, np.delete(fit.weights, weakest + 1))
 
 
 def _candidate_cells(examples: DataFrame, candidates: Sequence[Condition]) -> DataFrame:

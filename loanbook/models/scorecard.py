@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.session import small_frame
+from loanbook.storage.files import Location
+from loanbook.storage.table import Table
 
 TERMS_SCHEMA = "term int, feature string, comparison string, threshold double, category string, weight double"
 
@@ -76,6 +78,14 @@ class Scorecard:
         weights = {Condition(*(row[field] for field in Condition._fields)): row.weight for row in rest}
         return cls(intercept.weight, weights)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the terms as a Parquet folder, in place of any scorecard that is there."""
+        Table(Location(spark, path)).overwrite(self.to_frame(spark).coalesce(1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Scorecard:
+        return cls.from_frame(spark.read.parquet(path))
+
 
 # The intercept and the 14 weighted conditions of the one-year default scorecard in use.
 STANDARD_SCORECARD = Scorecard(

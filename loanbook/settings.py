@@ -10,3 +10,9 @@ START_YEAR = 2015
 WAITING_YEARS = (2013, 2014)
 # The vintage year on which stopping and restarting a load is rehearsed.
 REHEARSED_YEAR = 2023
+# The vintage years before this one are repaired a day earlier than the others when a blocked release is rehearsed.
+REPAIRED_LAST_FROM = 2020
+# The first month that a newly fitted scorecard predicts for on the dashboard.
+ROLLOUT_START = date(2019, 1, 31)
+# The first month whose examples take part in judging yearly retraining.
+FIRST_VALIDATED_MONTH = date(2015, 1, 31)
