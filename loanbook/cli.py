@@ -12,16 +12,18 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.learning.events import DEFAULT_MODEL, PREPAYMENT_MODEL
+from loanbook.learning.scorecards import refit_scorecard, search_scorecard
 from loanbook.learning.severity import SEVERITY_MODEL
-from loanbook.models.catalog import METRIC_TABLES
+from loanbook.models.catalog import DEPENDENCIES, METRIC_TABLES, ScoringSettings
 from loanbook.models.portfolio import Portfolio
-from loanbook.models.predictions import Scoring
-from loanbook.models.scorecard import Scorecard
+from loanbook.models.predictions import FIRST_SCORED_MONTH, Scoring
+from loanbook.models.scorecard import STANDARD_SCORECARD, Scorecard
 from loanbook.plans.build import rebuild_models, refresh_vintage_metrics
 from loanbook.plans.export import CatalogTarget, FolderTarget, JdbcTarget, Target, export_tables
 from loanbook.plans.load import load_text_folder, reload_year
 from loanbook.plans.publish import merge_corrections, publish_checked
-from loanbook.plans.refresh import daily_refresh
+from loanbook.plans.quarantine import build_around_quarantine
+from loanbook.plans.refresh import daily_refresh, export_if_cleared
 from loanbook.quality.audits import require_nothing_lost, require_sound_vintages
 from loanbook.quality.gates import QualityError
 from loanbook.schemas import LAYOUTS, PERFORMANCE
@@ -39,16 +41,20 @@ from loanbook.streaming.totals import MonthlyMetrics, StateExposure
 _QUERY_PACKAGES = ("sources", "plans", "models", "quality", "reports", "learning", "streaming")
 
 _MODELS = {"default": DEFAULT_MODEL, "prepayment": PREPAYMENT_MODEL, "severity": SEVERITY_MODEL}
+_SCORECARDS = {
+    "scorecard-refit": lambda scoring: (refit := refit_scorecard(scoring)) and refit.scorecard,
+    "scorecard-search": search_scorecard,
+}
 
-# Each stream's input table, and how to make its job from a state folder and a portfolio.
+# Each stream's input table, and how to make its job from a state folder, a portfolio and a number of buckets.
 _STREAMS = {
-    "release-watch": ("download_pages", lambda state, _: ReleaseWatch(state)),
-    "archive-load": ("release_archives", lambda state, _: ArchiveLoad(state)),
-    "monthly-metrics": ("raw_performance", lambda state, _: MonthlyMetrics(state)),
-    "loan-state": ("raw_performance", lambda state, _: LoanState(state)),
-    "default-alerts": ("raw_performance", lambda state, _: DefaultAlerts(state)),
-    "state-exposure": ("raw_performance", lambda state, book: StateExposure(state, book.origination)),
-    "default-scores": ("raw_performance", lambda state, book: DefaultScores(state, book.origination)),
+    "release-watch": ("download_pages", lambda state, *_: ReleaseWatch(state)),
+    "archive-load": ("release_archives", lambda state, *_: ArchiveLoad(state)),
+    "monthly-metrics": ("raw_performance", lambda state, _, buckets: MonthlyMetrics(state, buckets)),
+    "loan-state": ("raw_performance", lambda state, _, buckets: LoanState(state, buckets)),
+    "default-alerts": ("raw_performance", lambda state, _, buckets: DefaultAlerts(state, buckets)),
+    "state-exposure": ("raw_performance", lambda state, book, _: StateExposure(state, book.origination)),
+    "default-scores": ("raw_performance", lambda state, book, buckets: DefaultScores(state, book.origination, buckets)),
 }
 
 
@@ -84,8 +90,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(spark: SparkSession, options: Namespace) -> Iterable[str]:
     """The daily run, and the first one too: load, audit, publish, build, test and export a new release."""
     pages, downloads = read_table(spark, options.data, "download_pages"), _downloads(spark, options)
-    target = _target(spark, options)
-    result = daily_refresh(_warehouse(spark, options), pages, downloads, target, options.run_date, options.start_year)
+    warehouse, target, scoring = _warehouse(spark, options), _target(spark, options), _scoring(spark, options)
+    result = daily_refresh(warehouse, pages, downloads, target, options.run_date, options.start_year, scoring)
     print(result.outcome)
     return result.reasons
 
@@ -128,12 +134,28 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 
 
 def _build(spark: SparkSession, options: Namespace) -> Iterable[str]:
-    """Store and test the models."""
-    build = rebuild_models(_warehouse(spark, options))
+    """Store and test the models, or only some of them and those that depend on these."""
+    build = rebuild_models(_warehouse(spark, options), _scoring(spark, options), options.models)
     build.report().show(truncate=False)
     return build.problems()
 
 
+def _quarantine(spark: SparkSession, options: Namespace) -> Iterable[str]:
+    """Set aside the production rows that break the column tests, build from the rest, and export if all tests pass."""
+    warehouse = _warehouse(spark, options)
+    production = (warehouse.production(layout).read() for layout in LAYOUTS)
+    build = build_around_quarantine(warehouse, *production, _scoring(spark, options))
+    return export_if_cleared(build, _target(spark, options)).reasons
+
+
+def _register(spark: SparkSession, options: Namespace) -> Iterable[str]:
+    """Enter the stored tables, with descriptions, in a catalog schema."""
+    if not options.schema:
+        return ["name the schema with --schema"]
+    _warehouse(spark, options).register_tables()
+    return []
+
+
 def _vintage_metrics(spark: SparkSession, options: Namespace) -> None:
     """Store the monthly metrics per vintage year: of all years, or only of those that were backfilled."""
     warehouse = _warehouse(spark, options)
@@ -157,10 +179,15 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
-def _train(spark: SparkSession, options: Namespace) -> None:
-    """Train a model on all loans and store it."""
-    book, model = Portfolio(spark, options.data), _MODELS[options.name]
-    model.train(materialize(model.examples(book.history, book.origination)), options.model)
+def _train(spark: SparkSession, options: Namespace) -> Iterable[str]:
+    """Train a model on all loans, or learn a scorecard's weights or conditions, and store it."""
+    book = Portfolio(spark, options.data)
+    if model := _MODELS.get(options.name):
+        model.train(materialize(model.examples(book.history, book.origination)), options.model)
+    elif scorecard := _SCORECARDS[options.name](book.scoring):
+        scorecard.save(spark, options.model)
+    else:
+        yield "a scorecard needs examples both with and without a default"
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
@@ -169,14 +196,14 @@ def _score(spark: SparkSession, options: Namespace) -> None:
     if model := _MODELS.get(options.name):
         _deliver(model.score(model.examples(book.history, book.origination), options.model), options)
     else:
-        scorecard = Scorecard.from_frame(spark.read.parquet(options.model))
+        scorecard = Scorecard.load(spark, options.model)
         _deliver(Scoring(book.history, book.origination, scorecard).predictions(), options)
 
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job, going on from where it last stopped."""
     table, make_job = _STREAMS[options.name]
-    job = make_job(Location(spark, options.state), Portfolio(spark, options.data))
+    job = make_job(Location(spark, options.state), Portfolio(spark, options.data), options.buckets)
     job.start(stream_table(spark, options.data, table), options.every).awaitTermination()
 
 
@@ -188,7 +215,12 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(Location(spark, options.warehouse))
+    return Warehouse(Location(spark, options.warehouse), options.schema)
+
+
+def _scoring(spark: SparkSession, options: Namespace) -> ScoringSettings:
+    scorecard = Scorecard.load(spark, options.scorecard) if options.scorecard else STANDARD_SCORECARD
+    return ScoringSettings(scorecard, options.predict_from)
 
 
 def _downloads(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -206,8 +238,12 @@ def _target(spark: SparkSession, options: Namespace) -> Target:
 
 
 def _parser() -> ArgumentParser:
-    warehouse, data, zips, dated, years, model, output, target = (ArgumentParser(add_help=False) for _ in range(8))
+    groups = (ArgumentParser(add_help=False) for _ in range(9))
+    warehouse, data, zips, dated, years, model, output, target, scoring = groups
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    warehouse.add_argument("--schema", help="catalog schema in which to keep the tables readable by name")
+    scoring.add_argument("--scorecard", help="folder of a stored scorecard; default the standard one")
+    scoring.add_argument("--predict-from", type=date.fromisoformat, default=FIRST_SCORED_MONTH, help="first day scored")
     data.add_argument("--data", required=True, help="folder of the input tables")
     zips.add_argument("--zips", action="store_true", help="take the downloads from zip files in the data folder")
     dated.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="load date; default today")
@@ -228,7 +264,7 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    refresh = add("refresh", _refresh, warehouse, data, zips, dated, target)
+    refresh = add("refresh", _refresh, warehouse, data, zips, dated, target, scoring)
     refresh.add_argument("--start-year", type=int, default=START_YEAR, help="first vintage year to reload")
     load_year = add("load-year", _load_year, warehouse, data, zips, dated)
     load_year.add_argument("--year", type=int, required=True)
@@ -237,17 +273,20 @@ def _parser() -> ArgumentParser:
     add("audit", _audit, warehouse, years)
     add("publish", _publish, warehouse, years)
     add("merge", _merge, warehouse, years)
-    add("build", _build, warehouse)
+    add("build", _build, warehouse, scoring).add_argument("--models", nargs="+", choices=DEPENDENCIES, default=())
+    add("quarantine", _quarantine, warehouse, scoring, target)
+    add("register", _register, warehouse)
     add("vintage-metrics", _vintage_metrics, warehouse).add_argument("--years", type=int, nargs="+")
     add("export", _export, warehouse, target).add_argument("--tables", nargs="+", default=METRIC_TABLES)
     query = add("query", _query, data, output)
     query.add_argument("name", choices=available_queries(), metavar="NAME", help="see the command 'queries'")
     add("sql", _sql, warehouse, output).add_argument("statement")
-    add("train", _train, data, model).add_argument("name", choices=_MODELS)
+    add("train", _train, data, model).add_argument("name", choices=[*_MODELS, *_SCORECARDS])
     add("score", _score, data, model, output).add_argument("name", choices=[*_MODELS, "scorecard"])
     stream = add("stream", _stream, data)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--state", required=True, help="folder for the job's checkpoint and tables")
+    stream.add_argument("--buckets", type=int, help="for a new state folder, about one per 10,000 loans")
     stream.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
     commands.add_parser("queries", help="List the ready-made queries.").set_defaults(command=None)
     return parser

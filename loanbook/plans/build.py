@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections import Counter
 from collections.abc import Collection
@@ -11,7 +12,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanbook.models.catalog import DEPENDENCIES, Models, lineage
+from loanbook.models.catalog import DEPENDENCIES, Models, ScoringSettings, lineage, with_dependants
 from loanbook.models.metrics import monthly_totals
 from loanbook.models.staging import stage_performance
 from loanbook.operators.rows import union_all
@@ -26,9 +27,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """A finished build: where its tables are, and the column tests that they failed."""
+    """A finished build: where its tables are, which models it stored, and the column tests that those failed."""
 
     warehouse: Warehouse
+    models: list[str]
     failed_tests: list[Row]
 
     def problems(self) -> list[str]:
@@ -39,7 +41,7 @@ class Build:
         )
 
     def report(self) -> DataFrame:
-        """Each model's rows and failed tests. It is cleared if neither it nor anything it uses failed one."""
+        """Each built model's rows and failed tests. It is cleared if neither it nor a built one that it uses failed."""
         failed = Counter(test.model for test in self.failed_tests)
         return union_all(
             self.warehouse.read(name).agg(
@@ -48,22 +50,28 @@ class Build:
                 F.lit(failed[name]).alias("failed_tests"),
                 F.lit(lineage(name).isdisjoint(failed)).alias("cleared"),
             )
-            for name in DEPENDENCIES
+            for name in self.models
         )
 
 
 def build_models(
-    warehouse: Warehouse, raw_origination: DataFrame, raw_performance: DataFrame, source_version: str = "0"
+    warehouse: Warehouse,
+    raw_origination: DataFrame,
+    raw_performance: DataFrame,
+    scoring: ScoringSettings = ScoringSettings(),
+    selection: Collection[str] = (),
+    source_version: str = "0",
 ) -> Build:
-    """Store and test all models. Those that do not depend on each other are written at the same time.
+    """Store and test all models, or a ``selection`` and its dependants, which read the others as they are stored.
 
-    A build that was stopped goes on with the models that it had not finished, unless ``source_version`` has
-    changed since, in which case all are built anew.
+    Models that do not depend on each other are written at the same time. A build that was stopped goes on with
+    the models that it had not finished, unless it is started with other arguments or another ``source_version``.
     """
+    names = with_dependants(selection or DEPENDENCIES)
     runs = warehouse.runs("build")
     run = runs.unfinished() or runs.begin()
-    change = f"{run.name}-from-{source_version}"
-    models = Models(raw_origination, raw_performance, stored=warehouse.read)
+    change = f"{run.name}-{hashlib.sha256(repr((scoring, names, source_version)).encode()).hexdigest()}"
+    models = Models(raw_origination, raw_performance, warehouse.read, scoring)
 
     def store(model: tuple[str, DataFrame]) -> None:
         name, rows = model
@@ -75,20 +83,22 @@ def build_models(
     order = TopologicalSorter(DEPENDENCIES)
     order.prepare()
     while ready := order.get_ready():
-        unfinished = [name for name in ready if not warehouse.table(name).has_applied(change)]
+        unfinished = [name for name in ready if name in names and not warehouse.table(name).has_applied(change)]
         run_together(warehouse.spark, store, [(name, models.derive(name)) for name in unfinished])
         order.done(*ready)
 
-    failed_tests = run_model_tests(warehouse.read).where(~F.col("passed")).collect()
+    failed_tests = run_model_tests(warehouse.read, names).where(~F.col("passed")).collect()
     runs.finish(run)
-    return Build(warehouse, failed_tests)
+    return Build(warehouse, names, failed_tests)
 
 
-def rebuild_models(warehouse: Warehouse) -> Build:
+def rebuild_models(
+    warehouse: Warehouse, scoring: ScoringSettings = ScoringSettings(), selection: Collection[str] = ()
+) -> Build:
     """`build_models` from the warehouse's own production tables."""
     tables = [warehouse.production(layout) for layout in LAYOUTS]
     version = "-".join(str(table.version()) for table in tables)
-    return build_models(warehouse, *(table.read() for table in tables), source_version=version)
+    return build_models(warehouse, *(table.read() for table in tables), scoring, selection, version)
 
 
 def refresh_vintage_metrics(table: Table, raw_performance: DataFrame, years: Collection[int] | None = None) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
@@ -10,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.plans.backfill import planned_vintages
-from loanbook.schemas import Layout, Vintage
+from loanbook.schemas import LAYOUTS, Layout, Vintage
+from loanbook.session import run_together, small_frame
 from loanbook.sources.archives import Delivery
 from loanbook.sources.delimited import file_vintages, list_text_files, parse_files, read_text_files
 from loanbook.storage.table import Table
-
-log = logging.getLogger(__name__)
+from loanbook.storage.warehouse import Warehouse
 
 
 def replace_vintages(table: Table, rows: DataFrame, vintages: Collection[Vintage]) -> None:
@@ -51,11 +50,37 @@ def load_archives(
 
     A vintage without any valid download keeps its rows. ``on_written`` is told of each finished table.
     """
-    for problem in delivery.problems():
-        log.warning("Incomplete load: %s", problem)
-    for layout, table in tables.items():
-        replace_vintages(table, delivery.rows(layout, run_date), delivery.vintages)
-        on_written(table)
+    delivery.log_problems()
+    with delivery.rows(tables, run_date) as rows:
+        for layout, table in tables.items():
+            replace_vintages(table, rows[layout], delivery.vintages)
+            on_written(table)
+
+
+def reload_changed_years(warehouse: Warehouse, delivery: Delivery, years: Collection[int], run_date: date) -> list[int]:
+    """Make some years of both audit tables hold just what a delivery has, and return those that had to be loaded.
+
+    The downloads that each year came from are recorded, and a year whose chosen downloads are the same is left
+    alone. The record counts only while the audit tables are at the versions that it was made for, so after a stop or
+    another job's load all the years are loaded again.
+    """
+    spark, tables = warehouse.spark, {layout: warehouse.audit(layout) for layout in LAYOUTS}
+    record = warehouse.table("audit_downloads").create({"year": "int", "download_id": "bigint", "versions": "string"})
+
+    def versions() -> str:
+        return "-".join(str(table.version()) for table in tables.values())
+
+    # A row without a download stands for the year itself, which may have none.
+    planned = small_frame(spark, [(year, None) for year in years], "year int, download_id bigint")
+    wanted = planned.union(delivery.chosen())
+    loaded = record.read().where((F.col("versions") == versions()) & F.col("year").isin(*years)).drop("versions")
+    unmatched = wanted.union(loaded).groupBy(*wanted.columns).count().where(F.col("count") == 1)
+    changed = sorted(row.year for row in unmatched.select("year").distinct().collect())
+    if changed:
+        with delivery.rows(LAYOUTS, run_date, changed) as rows:
+            run_together(spark, lambda layout: tables[layout].replace_partitions(rows[layout], changed), LAYOUTS)
+        record.overwrite(wanted.withColumn("versions", F.lit(versions())))
+    return changed
 
 
 def reload_year(

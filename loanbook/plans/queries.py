@@ -7,31 +7,41 @@ the state afterwards. The data folder itself is only read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from contextlib import suppress
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.learning.scorecards import refit_scorecard
 from loanbook.models import metrics
-from loanbook.models.catalog import METRIC_TABLES, Models
+from loanbook.models.catalog import DEPENDENCIES, METRIC_TABLES, Models, ScoringSettings
 from loanbook.models.portfolio import Portfolio
+from loanbook.models.scorecard import STANDARD_SCORECARD, Scorecard
 from loanbook.operators.rows import union_all
-from loanbook.plans import backfill, build, load, publish, refresh
+from loanbook.plans import backfill, build, load, publish, quarantine, refresh
 from loanbook.plans.export import FolderTarget, export_tables, exported_values
 from loanbook.plans.refresh import Outcome
-from loanbook.schemas import LAYOUTS, ORIGINATION, PERFORMANCE, Layout
+from loanbook.schemas import ARCHIVE_PREFIX, LAYOUTS, ORIGINATION, PERFORMANCE, Layout
 from loanbook.session import run_together, small_frame
-from loanbook.settings import REHEARSED_YEAR, RUN_DATE, START_YEAR, WAITING_YEARS
+from loanbook.settings import REHEARSED_YEAR, REPAIRED_LAST_FROM, ROLLOUT_START, RUN_DATE, START_YEAR, WAITING_YEARS
 from loanbook.sources.archives import Delivery
-from loanbook.sources.tables import old_and_new, production_tables, read_table
+from loanbook.sources.tables import audit_tables, old_and_new, production_tables, read_table
+from loanbook.storage.registry import data_dictionary
 from loanbook.storage.scratch import scratch_folder
 from loanbook.storage.table import Table
 from loanbook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RECOVERY_SCHEMA = (
+    "run_date date, year int, outcome string, loaded boolean, bad_archives bigint,"
+    "audit_rows bigint, production_rows bigint, audit_date date, production_date date"
+)
+_BALANCES = {ORIGINATION: "upb", PERFORMANCE: "current_actual_upb"}
+
 
 class RehearsedStop(Exception):
     """Ends a job midway on purpose, to rehearse its restart."""
@@ -82,10 +92,9 @@ def reload_year_after_stop(
     with suppress(RehearsedStop):
         load.reload_year(*job, on_written=stop)
     load.reload_year(*job)
-    balances = {ORIGINATION: "upb", PERFORMANCE: "current_actual_upb"}
     return union_all(
         _inventory(tables[layout], F.sum(F.col(balance).cast("double")).alias("total_upb"))
-        for layout, balance in balances.items()
+        for layout, balance in _BALANCES.items()
     )
 
 
@@ -133,6 +142,30 @@ def write_audit_publish(
     return contents.withColumn("outcome", F.lit(result.outcome.value))
 
 
+def blocked_release_recovery(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, start_year: int = START_YEAR
+) -> DataFrame:
+    """What three daily runs load and publish, per year, while the failed downloads of a release are repaired."""
+    warehouse = _copy(spark, folder, production=LAYOUTS, audit=LAYOUTS)
+    pages, downloads = _release(spark, folder)
+    years = [row.year for row in backfill_plan(spark, folder, start_year).collect()]
+    first_attempts = downloads.groupBy("archive_id").agg(F.min("download_id").alias("first_attempt"))
+    downloads = downloads.join(first_attempts, "archive_id")
+    is_first = F.col("download_id") == F.col("first_attempt")
+    repaired_early = F.col("file_name") < f"{ARCHIVE_PREFIX}{REPAIRED_LAST_FROM}"
+    rows = []
+    for day, seen in enumerate([is_first, is_first | repaired_early, F.lit(True)]):
+        today = run_date + timedelta(days=day)
+        result = refresh.write_audit_publish(warehouse, pages, downloads.where(seen), today, start_year)
+        bad = {} if result.bad_archives is None else dict(result.bad_archives.groupBy("year").count().collect())
+        audit, production = (_rows_and_date(side, years) for side in (warehouse.audit, warehouse.production))
+        for year in years:
+            counts, dates = zip(audit[year], production[year], strict=True)
+            run = result.outcome.value, year in result.loaded_years, bad.get(year, 0)
+            rows.append((today, year, *run, *counts, *dates))
+    return small_frame(spark, rows, _RECOVERY_SCHEMA)
+
+
 def daily_refresh(
     spark: SparkSession, folder: str, run_date: date = RUN_DATE, start_year: int = START_YEAR
 ) -> DataFrame:
@@ -152,6 +185,73 @@ def model_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_models(_empty_warehouse(spark), *production_tables(spark, folder)).report()
 
 
+def selective_model_rebuild(
+    spark: SparkSession,
+    folder: str,
+    selection: Collection[str] = ("stage_origination",),
+    years: Collection[int] = WAITING_YEARS,
+) -> DataFrame:
+    """The stored models after a full build, a publication, and a rebuild of only a selection and its dependants."""
+    warehouse = _copy(spark, folder, production=LAYOUTS)
+    full = build.rebuild_models(warehouse)
+    publish.publish_years(warehouse, dict(zip(LAYOUTS, audit_tables(spark, folder), strict=True)), years)
+    partial = build.rebuild_models(warehouse, selection=selection)
+    failed = [*partial.failed_tests, *(test for test in full.failed_tests if test.model not in partial.models)]
+    summed = {"stage_origination": "credit_score", "stage_performance": "current_actual_upb"}
+
+    def describe(name: str) -> DataFrame:
+        return _control_totals(warehouse.read(name), summed.get(name)).select(
+            F.lit(name).alias("model"),
+            F.lit(name in partial.models).alias("rebuilt"),
+            "row_count",
+            F.lit(sum(test.model == name for test in failed)).alias("failed_tests"),
+            "control_total",
+        )
+
+    return union_all(map(describe, DEPENDENCIES))
+
+
+def quarantine_and_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Set unfit rows aside, build from the rest and export: the rows per status, and the metric tables' totals."""
+    warehouse, target = _empty_warehouse(spark), FolderTarget(scratch_folder(spark, "dashboard"))
+    built = quarantine.build_around_quarantine(warehouse, *production_tables(spark, folder))
+    outcome = refresh.export_if_cleared(built, target).outcome
+
+    totals = [(name, _control_totals(warehouse.read(name)), F.lit(outcome.value)) for name in METRIC_TABLES]
+    for layout, balance in _BALANCES.items():
+        kept = _control_totals(warehouse.read(f"stage_{layout.name}"), balance).where(F.col("row_count") > 0)
+        set_aside = _control_totals(warehouse.read(layout.quarantine_table), balance, "status")
+        totals.append((layout.production_table, kept, F.lit(quarantine.KEPT)))
+        totals.append((layout.production_table, set_aside, F.col("status")))
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), status.alias("status"), "row_count", "control_total")
+        for name, rows, status in totals
+    )
+
+
+def scorecard_rollout(
+    spark: SparkSession, folder: str, model_path: str | None = None, since: date = ROLLOUT_START
+) -> DataFrame:
+    """The exported default rates after a scorecard was refitted, stored and built into the models."""
+    warehouse, target = _empty_warehouse(spark), FolderTarget(scratch_folder(spark, "dashboard"))
+    refit, model_path = refit_scorecard(Portfolio(spark, folder).scoring), model_path or f"{warehouse.root}/scorecard"
+    (refit.scorecard if refit else STANDARD_SCORECARD).save(spark, model_path)
+    scoring = ScoringSettings(Scorecard.load(spark, model_path), since)
+    build.build_models(warehouse, *production_tables(spark, folder), scoring)
+    export_tables(warehouse.read, target)
+    return target.read("portfolio_risk").withColumn("scorecard", F.lit("refitted" if refit else "standard"))
+
+
+def warehouse_catalog(spark: SparkSession, folder: str, years: Collection[int] = WAITING_YEARS) -> DataFrame:
+    """The data dictionary that a catalog schema shows after a publication and a build in its warehouse."""
+    schema = f"loanbook_{uuid.uuid4().hex}"
+    warehouse = _copy(spark, folder, production=LAYOUTS, audit=LAYOUTS, schema=schema)
+    publish.publish_years(warehouse, {layout: warehouse.audit(layout).read(years) for layout in LAYOUTS}, years)
+    build.rebuild_models(warehouse)
+    loaded = [name for layout in LAYOUTS for name in (layout.production_table, layout.audit_table)]
+    return data_dictionary(spark, schema, [*loaded, *DEPENDENCIES])
+
+
 def metric_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every value that the dashboard's store holds after the five metric tables were exported to it."""
     target = FolderTarget(scratch_folder(spark, "dashboard"))
@@ -170,8 +270,8 @@ def incremental_metric_refresh(
     return table.read().withColumn("refreshed", F.col("year").isin(*years))
 
 
-def _empty_warehouse(spark: SparkSession, by_month: bool = True) -> Warehouse:
-    return Warehouse(scratch_folder(spark, "warehouse"), by_month)
+def _empty_warehouse(spark: SparkSession, schema: str | None = None) -> Warehouse:
+    return Warehouse(scratch_folder(spark, "warehouse"), schema)
 
 
 def _copy(
@@ -179,13 +279,10 @@ def _copy(
     folder: str,
     production: Iterable[Layout] = (),
     audit: Iterable[Layout] = (),
-    by_month: bool = False,
+    schema: str | None = None,
 ) -> Warehouse:
-    """A scratch warehouse with copies of the folder's production and audit tables of the given layouts.
-
-    Jobs replace whole vintage years, so a copy need keep only those apart, and is then made without a shuffle.
-    """
-    warehouse = _empty_warehouse(spark, by_month)
+    """A scratch warehouse with copies of the folder's production and audit tables of the given layouts."""
+    warehouse = _empty_warehouse(spark, schema)
     tables = [*map(warehouse.production, production), *map(warehouse.audit, audit)]
     run_together(spark, lambda table: table.append(read_table(spark, folder, table.name)), tables)
     return warehouse
@@ -203,6 +300,19 @@ def _inventory(table: Table, *extra: Column) -> DataFrame:
     )
 
 
+def _control_totals(rows: DataFrame, summed: str | None = None, *by: str) -> DataFrame:
+    """The number of rows and the sum of one column, by default the last."""
+    control_total = F.sum(F.col(summed or rows.columns[-1]).cast("double")).alias("control_total")
+    return rows.groupBy(*by).agg(F.count("*").alias("row_count"), control_total)
+
+
+def _rows_and_date(table_of: Callable[[Layout], Table], years: list[int]) -> dict[int, tuple[int, date | None]]:
+    """Each year's rows in the tables of both layouts, and their latest load date."""
+    rows = union_all(table_of(layout).read(years).select("year", "date") for layout in LAYOUTS)
+    found = rows.groupBy("year").agg(F.count("*"), F.max("date")).collect()
+    return dict.fromkeys(years, (0, None)) | {row.year: row[1:] for row in found}
+
+
 def _load_text(spark: SparkSession, folder: str, layout: Layout, run_date: date) -> DataFrame:
     table = _empty_warehouse(spark).audit(layout)
     load.load_lines(read_table(spark, folder, "release_lines"), layout, table, run_date)
@@ -216,7 +326,7 @@ def _load_archives(spark: SparkSession, folder: str, layout: Layout, run_date: d
 
 
 def _publish(spark: SparkSession, folder: str, layout: Layout, years: Collection[int]) -> DataFrame:
-    warehouse = _copy(spark, folder, production=[layout], by_month=True)
+    warehouse = _copy(spark, folder, production=[layout])
     publish.publish_years(warehouse, {layout: read_table(spark, folder, layout.audit_table)}, years)
     return warehouse.production(layout).read()
 

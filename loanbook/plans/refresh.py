@@ -1,6 +1,6 @@
 """The daily run: from a new release on the download page to fresh tables behind the dashboard.
 
-A run writes its plan and date down before it changes anything, and applies every change under its own name.
+A run writes its plan and date down before it changes anything, and publishes under its own name.
 If it is stopped, the next start finds it open and finishes it, skipping what is done. That matters most once
 publishing has begun: production then already shows the new release, and a fresh plan would be empty.
 """
@@ -8,18 +8,19 @@ publishing has begun: production then already shows the new release, and a fresh
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
 
+from loanbook.models.catalog import ScoringSettings
 from loanbook.plans.backfill import backfill_plan, planned_vintages
-from loanbook.plans.build import rebuild_models
+from loanbook.plans.build import Build, rebuild_models
 from loanbook.plans.export import Target, export_tables
-from loanbook.plans.publish import audit_years, still_to_publish
-from loanbook.schemas import LAYOUTS, ORIGINATION, Layout
-from loanbook.session import run_together
+from loanbook.plans.load import reload_changed_years
+from loanbook.plans.publish import audit_years, publish_years, still_to_publish
+from loanbook.schemas import LAYOUTS, ORIGINATION
 from loanbook.sources.archives import Delivery
 from loanbook.storage.runs import Run, RunLog
 from loanbook.storage.warehouse import Warehouse
@@ -39,16 +40,22 @@ class Outcome(StrEnum):
 
 @dataclass(frozen=True)
 class RunResult:
-    """A run's outcome and, if it was blocked or failed tests, the reasons."""
+    """A run's outcome and the reasons for it, the years that it loaded, and the archives without a valid download."""
 
     outcome: Outcome
     reasons: tuple[str, ...] = ()
+    loaded_years: tuple[int, ...] = field(default=(), compare=False)
+    bad_archives: DataFrame | None = field(default=None, compare=False)
 
 
 def write_audit_publish(
     warehouse: Warehouse, pages: DataFrame, downloads: DataFrame, run_date: date, start_year: int
 ) -> RunResult:
-    """If a new release is out, load it into the audit tables and publish it unless something would be lost."""
+    """If a new release is out, load it into the audit tables and publish it unless something would be lost.
+
+    While a release stays blocked, a run loads only the years whose downloads have changed. Publishing copies the rows
+    and leaves them in the audit tables.
+    """
     runs = warehouse.runs("release")
     run = _resume_or_plan(runs, warehouse, pages, run_date, start_year)
     if run is None:
@@ -59,7 +66,13 @@ def write_audit_publish(
 
 
 def daily_refresh(
-    warehouse: Warehouse, pages: DataFrame, downloads: DataFrame, target: Target, run_date: date, start_year: int
+    warehouse: Warehouse,
+    pages: DataFrame,
+    downloads: DataFrame,
+    target: Target,
+    run_date: date,
+    start_year: int,
+    scoring: ScoringSettings = ScoringSettings(),
 ) -> RunResult:
     """`write_audit_publish`, then rebuild and test the models and, if all tests pass, export the metrics.
 
@@ -71,11 +84,21 @@ def daily_refresh(
         return RunResult(Outcome.SKIPPED)
     result = _load_and_publish(run, warehouse, downloads)
     if result.outcome is Outcome.PUBLISHED:
-        result = _build_and_export(warehouse, target)
+        exported = export_if_cleared(rebuild_models(warehouse, scoring), target)
+        result = replace(result, outcome=exported.outcome, reasons=exported.reasons)
     runs.finish(run)
     return result
 
 
+def export_if_cleared(build: Build, target: Target) -> RunResult:
+    """Export a build's metrics unless it failed a test."""
+    if problems := build.problems():
+        log.warning("Not exporting: %s", "; ".join(problems))
+        return RunResult(Outcome.TESTS_FAILED, tuple(problems))
+    export_tables(build.warehouse.read, target)
+    return RunResult(Outcome.EXPORTED)
+
+
 def _resume_or_plan(
     runs: RunLog, warehouse: Warehouse, pages: DataFrame, run_date: date, start_year: int
 ) -> Run | None:
@@ -88,39 +111,19 @@ def _resume_or_plan(
 
 
 def _load_and_publish(run: Run, warehouse: Warehouse, downloads: DataFrame) -> RunResult:
-    years = [year for year, _ in run.details["plan"]]
-    problems = _load_audit_tables(run, warehouse, downloads, years)
-    loaded = {layout: warehouse.audit(layout).read() for layout in still_to_publish(warehouse, run.name)}
+    years, waiting = [year for year, _ in run.details["plan"]], still_to_publish(warehouse, run.name)
+    result, problems = RunResult(Outcome.PUBLISHED), []
+    # Once one table is published, the other must follow from the same load, whatever was downloaded since.
+    if len(waiting) == len(LAYOUTS):
+        delivery = Delivery(downloads, planned_vintages(run.details["plan"]))
+        delivery.log_problems()
+        reloaded = reload_changed_years(warehouse, delivery, years, date.fromisoformat(run.details["run_date"]))
+        result = replace(result, loaded_years=tuple(reloaded), bad_archives=delivery.bad_archives())
+        problems = delivery.problems()
+    loaded = {layout: warehouse.audit(layout).read() for layout in waiting}
     problems += audit_years(warehouse, loaded, years).problems()
     if problems:
         log.warning("Not publishing: %s", "; ".join(problems))
-        return RunResult(Outcome.BLOCKED, tuple(problems))
-    for layout in loaded:
-        # The very files that were checked become production; they are not written a second time.
-        warehouse.production(layout).take_partitions(warehouse.audit(layout), years, run.name)
-    return RunResult(Outcome.PUBLISHED)
-
-
-def _load_audit_tables(run: Run, warehouse: Warehouse, downloads: DataFrame, years: list[int]) -> list[str]:
-    """Replace the planned years in the audit tables, and return what the downloads lack."""
-    unloaded = [layout for layout in LAYOUTS if not warehouse.audit(layout).has_applied(run.name)]
-    if not unloaded:
-        return []
-    delivery = Delivery(downloads, planned_vintages(run.details["plan"]))
-    run_date, problems = date.fromisoformat(run.details["run_date"]), delivery.problems()
-    # An incomplete load is not recorded under the run's name, so that no restart can take it for complete.
-    change = None if problems else run.name
-
-    def load(layout: Layout) -> None:
-        warehouse.audit(layout).replace_partitions(delivery.rows(layout, run_date), years, change)
-
-    run_together(warehouse.spark, load, unloaded)
-    return problems
-
-
-def _build_and_export(warehouse: Warehouse, target: Target) -> RunResult:
-    if problems := rebuild_models(warehouse).problems():
-        log.warning("Not exporting: %s", "; ".join(problems))
-        return RunResult(Outcome.TESTS_FAILED, tuple(problems))
-    export_tables(warehouse.read, target)
-    return RunResult(Outcome.EXPORTED)
+        return replace(result, outcome=Outcome.BLOCKED, reasons=tuple(problems))
+    publish_years(warehouse, loaded, years, run.name)
+    return result

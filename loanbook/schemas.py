@@ -132,6 +132,10 @@ class Layout:
     def audit_table(self) -> str:
         return f"audit_{self.name}"
 
+    @property
+    def quarantine_table(self) -> str:
+        return f"quarantine_{self.name}"
+
     def __repr__(self) -> str:
         return self.name
 

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.skew import broadcast_if_small
 from loanbook.schemas import ARCHIVE_PREFIX, LAYOUTS, Layout, Vintage, to_ddl
+from loanbook.session import shuffle_tasks
 from loanbook.sources import unzip
 from loanbook.sources.delimited import parse_lines, with_vintage
-from loanbook.storage.scratch import materialize
+from loanbook.storage.scratch import materialize, materialized
+
+log = logging.getLogger(__name__)
 
 # The unzip functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
@@ -28,32 +33,37 @@ VERDICT_COLUMNS = {
     "status": "string",
     "members": "int",
 }
+_BLOCKS_SCHEMA = "date date, year int, quarter int, member int, text binary"
 
 
 def read_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zip files below a folder in the shape of the downloads table, each as an archive of its own."""
+    """The zip files below a folder as downloads, each an archive of its own, with a ``path`` in place of ``content``.
+
+    Tasks stream the files from there, so they may have any size. A file that is replaced counts as a new download.
+    """
     files = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True, pathGlobFilter="*.zip")
     return files.select(
-        F.xxhash64("path").alias("download_id"),
+        F.xxhash64("path", "modificationTime", "length").alias("download_id"),
         F.xxhash64("path").alias("archive_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("fetched_at"),
-        "content",
+        F.col("_metadata.file_path").alias("path"),
     )
 
 
-def judge_downloads(downloads: DataFrame) -> DataFrame:
+def judge_downloads(downloads: DataFrame, until_valid: bool = False) -> DataFrame:
     """Each download's ids and vintage, its ``status`` and its number of ``members``.
 
     The status is ``bad_signature`` (no zip at all), ``corrupt`` (cut, damaged or empty), ``incomplete`` (one
-    of the vintage's two files is missing) or ``valid``. Bad content never fails the job.
+    of the vintage's two files is missing) or ``valid``. Bad content never fails the job. ``until_valid`` leaves
+    out, unopened, the downloads that follow an archive's first valid one.
     """
-    required = F.array(*(_member_name(layout) for layout in LAYOUTS)).alias("required")
-    return (
-        with_vintage(downloads, ARCHIVE_PREFIX, "zip")
-        .select("download_id", "archive_id", "year", "quarter", "content", required)
-        .mapInArrow(unzip.judge_batches, to_ddl(VERDICT_COLUMNS))
-    )
+    zips = _zips(downloads, LAYOUTS, "archive_id")
+    if until_valid:
+        zips = _spread(zips, "archive_id").sortWithinPartitions("archive_id", "download_id")
+    else:
+        zips = _spread(zips, "download_id")
+    return zips.mapInArrow(partial(unzip.judge_batches, until_valid=until_valid), to_ddl(VERDICT_COLUMNS))
 
 
 def choose_downloads(verdicts: DataFrame) -> DataFrame:
@@ -62,20 +72,22 @@ def choose_downloads(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("archive_id", "year", "quarter").agg(first_valid.alias("download_id"))
 
 
-def unpack_rows(downloads: DataFrame, layout: Layout, run_date: date) -> DataFrame:
-    """The table rows in the layout's file of each of the given valid downloads, with their ``archive_id``.
+@contextmanager
+def unpacked_rows(
+    spark: SparkSession, downloads: DataFrame, layouts: Collection[Layout]
+) -> Iterator[dict[Layout, DataFrame]]:
+    """Each layout's table rows from valid downloads that have a load ``date``, for the length of a block.
 
-    A zip cannot be split, so one task inflates each archive. That is the cheap part: the text then leaves in
-    blocks, and splitting and typing it is spread over the cluster however large a single archive is.
+    A zip cannot be split, so one task inflates each archive, once for all layouts. The text is stored in blocks,
+    so that splitting and typing it is spread over the cluster however large a single archive is.
     """
-    blocks = (
-        with_vintage(downloads, ARCHIVE_PREFIX, "zip")
-        .select("archive_id", "year", "quarter", "content", _member_name(layout).alias("member"))
-        .mapInArrow(unzip.unpack_batches, "archive_id bigint, year int, quarter int, block int, text binary")
-        .repartition("archive_id", "block")
-    )
-    line = F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line")
-    return parse_lines(blocks.select("archive_id", "year", "quarter", line), layout, run_date, keep=["archive_id"])
+    zips = _spread(_zips(downloads, layouts, "date"), "download_id").drop("download_id")
+    with materialized(spark, zips.mapInArrow(unzip.unpack_batches, _BLOCKS_SCHEMA)) as blocks:
+        lines = blocks.withColumn("line", F.explode(F.split(F.col("text").cast("string"), "\n"))).drop("text")
+        yield {
+            layout: parse_lines(lines.where(F.col("member") == member), layout, F.col("date"))
+            for member, layout in enumerate(layouts)
+        }
 
 
 class Coverage(NamedTuple):
@@ -94,8 +106,6 @@ class Delivery:
             downloads = downloads.where(F.col("file_name").isin([f"{ARCHIVE_PREFIX}{v}.zip" for v in vintages]))
         self._downloads = downloads
         self._expected = set(vintages or ())
-        self._verdicts = materialize(judge_downloads(downloads))
-        self._archives = choose_downloads(self._verdicts)
 
     @cached_property
     def coverage(self) -> dict[Vintage, Coverage]:
@@ -119,11 +129,24 @@ class Delivery:
             if archives.unusable
         ]
 
+    def bad_archives(self) -> DataFrame:
+        """The ``archive_id``, ``year`` and ``quarter`` of each archive without a valid download."""
+        return self._archives.where(F.col("download_id").isNull()).drop("download_id")
+
+    def log_problems(self) -> None:
+        """Warn about what the delivery lacks, naming every archive that must be downloaded again."""
+        for problem in self.problems():
+            log.warning("Incomplete load: %s", problem)
+        if any(archives.unusable for archives in self.coverage.values()):
+            for archive_id, *vintage in self.bad_archives().toLocalIterator():
+                log.warning("Archive %d of %s has no valid download", archive_id, Vintage(*vintage))
+
     def retries(self) -> DataFrame:
         """The archives with a failed download. Those that have not ``recovered`` must be downloaded again."""
         failed = F.col("status") != unzip.VALID
         return (
-            self._verdicts.groupBy("archive_id", "year", "quarter")
+            judge_downloads(self._downloads)
+            .groupBy("archive_id", "year", "quarter")
             .agg(
                 F.count("*").alias("attempts"),
                 F.count_if(failed).alias("failures"),
@@ -135,18 +158,36 @@ class Delivery:
 
     def validation(self) -> DataFrame:
         """Every download's status, and whether it is the one chosen for its archive."""
-        chosen = self._chosen().withColumn("chosen", F.lit(True))
-        return self._verdicts.join(chosen, "download_id", "left").fillna({"chosen": False}).drop("year", "quarter")
+        verdicts = materialize(judge_downloads(self._downloads))
+        chosen = choose_downloads(verdicts).select("download_id", F.lit(True).alias("chosen"))
+        return verdicts.join(chosen, "download_id", "left").fillna({"chosen": False}).drop("year", "quarter")
+
+    def chosen(self) -> DataFrame:
+        """The ``year`` and ``download_id`` of each archive's first valid download."""
+        return self._archives.select("year", "download_id").dropna()
+
+    def rows(
+        self, layouts: Collection[Layout], run_date: date, years: Collection[int] | None = None
+    ) -> AbstractContextManager[dict[Layout, DataFrame]]:
+        """`unpacked_rows` of the chosen downloads, or of those of some vintage years."""
+        chosen = self.chosen() if years is None else self.chosen().where(F.col("year").isin(*years))
+        chosen = broadcast_if_small(chosen, sum(archives.usable for archives in self.coverage.values()))
+        downloads = self._downloads.join(chosen, "download_id", "left_semi").withColumn("date", F.lit(run_date))
+        return unpacked_rows(downloads.sparkSession, downloads, layouts)
+
+    @cached_property
+    def _archives(self) -> DataFrame:
+        return materialize(choose_downloads(judge_downloads(self._downloads, until_valid=True)))
 
-    def rows(self, layout: Layout, run_date: date) -> DataFrame:
-        """The layout's table rows from all chosen downloads."""
-        chosen = broadcast_if_small(self._chosen(), sum(archives.usable for archives in self.coverage.values()))
-        downloads = self._downloads.join(chosen, "download_id", "left_semi")
-        return unpack_rows(downloads, layout, run_date).drop("archive_id")
 
-    def _chosen(self) -> DataFrame:
-        return self._archives.select("download_id").dropna()
+def _zips(downloads: DataFrame, layouts: Collection[Layout], *kept: str) -> DataFrame:
+    """Each download's id and vintage, its bytes or path as ``zip``, and the ``names`` of the layouts' members."""
+    names = [F.format_string(f"{layout.file_prefix}%04dQ%d.txt", "year", "quarter") for layout in layouts]
+    source = F.col("content" if "content" in downloads.columns else "path").alias("zip")
+    dated = with_vintage(downloads, ARCHIVE_PREFIX, "zip")
+    return dated.select("download_id", *kept, "year", "quarter", source, F.array(*names).alias("names"))
 
 
-def _member_name(layout: Layout) -> Column:
-    return F.format_string(f"{layout.file_prefix}%04dQ%d.txt", "year", "quarter")
+def _spread(zips: DataFrame, key: str) -> DataFrame:
+    """Inflating takes far longer than its input's size suggests, so the tasks must not be merged by that size."""
+    return zips.repartition(shuffle_tasks(zips.sparkSession), key)

@@ -7,7 +7,6 @@ recognizes them, and Spark's CSV parser reads them. Only the others are examined
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,11 +61,10 @@ def parse_files(lines: DataFrame, layout: Layout, run_date: date) -> DataFrame:
     return parse_lines(with_vintage(lines, layout.file_prefix, "txt"), layout, run_date)
 
 
-def parse_lines(lines: DataFrame, layout: Layout, run_date: date, keep: Sequence[str] = ()) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, run_date: date | Column) -> DataFrame:
     """One table row per ``line`` that is not blank, stamped with its ``year``, ``quarter`` and the run date.
 
     Empty and missing fields are null, extra fields are ignored, and so is white space around the line.
-    The columns in ``keep`` are passed on.
     """
     parsed = F.from_csv("line", to_ddl(layout.fields), {"sep": _SEPARATOR})
 
@@ -78,7 +76,7 @@ def parse_lines(lines: DataFrame, layout: Layout, run_date: date, keep: Sequence
     return (
         _stripped(lines)
         .withColumn("row", F.when(_is_plain(layout), parsed).otherwise(examined))
-        .select("row.*", "year", "quarter", F.lit(run_date).alias("date"), *keep)
+        .select("row.*", "year", "quarter", F.lit(run_date).alias("date"))
     )
 
 

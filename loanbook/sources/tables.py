@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from loanbook.schemas import DOWNLOADS_SCHEMA, LAYOUTS, LINES_SCHEMA, PAGES_SCHEMA
+from loanbook.schemas import DOWNLOADS_SCHEMA, LAYOUTS, LINES_SCHEMA, PAGES_SCHEMA, Layout
 from loanbook.storage.files import Location
 from loanbook.storage.table import Table
 
@@ -26,10 +27,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, batch_bytes: int = 256 << 30) -> DataFrame:
-    """``<name>.parquet`` as a stream of its files, at most about ``batch_bytes`` of them at a time."""
-    # Written as a pattern, the path may name a single file as well as a folder that files arrive in.
-    path = f"{folder}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    """``<name>.parquet`` as a stream of its files, at most about ``batch_bytes`` of them at a time.
+
+    It may be one file or a folder, partitioned or not. A warehouse is refused: publishing replaces its files by new
+    ones, whose rows a stream would count a second time.
+    """
+    if (Location(spark, folder) / name).exists():
+        raise ValueError(f"{folder} is a warehouse, whose files get replaced; stream from where {name} arrives")
+    source = Location(spark, folder) / f"{name}.parquet"
+    if not source.exists():
+        raise FileNotFoundError(f"there is no table at {source}")
+    # Spark streams a single file only if a pattern names it.
+    path = source.uri if source.is_folder() else f"{folder}/{{{source.name}}}"
+    rows = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    return rows.select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
 def production_tables(spark: SparkSession, folder: str) -> list[DataFrame]:

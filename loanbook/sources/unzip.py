@@ -1,6 +1,6 @@
 """The one step that Spark has no function for: opening zip archives. It runs inside tasks, on Arrow batches.
 
-Members are inflated block by block, so memory holds one compressed archive and one block of its text.
+A zip is given as its bytes, or as the address of a file, which is streamed. Members are inflated block by block.
 """
 
 from __future__ import annotations
@@ -8,8 +8,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 
 # The bytes that every zip archive with a member begins with.
 ZIP_SIGNATURE = b"PK\x03\x04"
@@ -18,54 +20,76 @@ BLOCK_BYTES = 1 << 20
 VALID = "valid"
 
 
-def judge(content: bytes | None, required: Iterable[str]) -> tuple[str, int | None]:
+def judge(source: bytes | str | None, required: Iterable[str]) -> tuple[str, int | None]:
     """The status of one download, and its number of members if it is a sound zip."""
-    if content is None or not content.startswith(ZIP_SIGNATURE):
-        return "bad_signature", None
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                with archive.open(entry) as member:
-                    # The checksum is verified when the end of a member is reached.
-                    while member.read(BLOCK_BYTES):
-                        pass
-            names = archive.namelist()
-    except MemoryError:
-        raise
-    except Exception:
-        # Damaged bytes surface as errors of many kinds, from the container and from each decompressor.
-        return "corrupt", None
+    with _open(source) as file:
+        if file.read(len(ZIP_SIGNATURE)) != ZIP_SIGNATURE:
+            return "bad_signature", None
+        try:
+            names = _sound_members(file)
+        except MemoryError:
+            raise
+        except Exception:
+            # Damaged bytes surface as errors of many kinds, from the container and from each decompressor.
+            return "corrupt", None
     if not names:
         return "corrupt", None
     return (VALID if set(required) <= set(names) else "incomplete"), len(names)
 
 
-def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the columns ``content`` and ``required`` by ``status`` and ``members``."""
+def judge_batches(batches: Iterator[pa.RecordBatch], until_valid: bool) -> Iterator[pa.RecordBatch]:
+    """Replace the columns ``zip`` and ``names`` by ``status`` and ``members``.
+
+    ``until_valid`` leaves out the rows that directly follow a valid one of the same ``archive_id``.
+    """
+    settled = None
     for batch in batches:
-        pairs = zip(batch["content"], batch["required"], strict=True)
-        verdicts = [judge(content.as_py(), required.as_py()) for content, required in pairs]
+        verdicts = {}
+        for row, archive_id in enumerate(batch["archive_id"].to_pylist()):
+            if not (until_valid and archive_id == settled):
+                verdicts[row] = judge(batch["zip"][row].as_py(), batch["names"][row].as_py())
+                settled = archive_id if verdicts[row][0] == VALID else None
         yield (
-            batch.drop_columns(["content", "required"])
-            .append_column("status", pa.array([status for status, _ in verdicts], pa.string()))
-            .append_column("members", pa.array([members for _, members in verdicts], pa.int32()))
+            batch.drop_columns(["zip", "names"])
+            .take(pa.array(list(verdicts), pa.int32()))
+            .append_column("status", pa.array([status for status, _ in verdicts.values()], pa.string()))
+            .append_column("members", pa.array([members for _, members in verdicts.values()], pa.int32()))
         )
 
 
 def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``content`` and ``member`` by a row for each numbered ``block`` of whole lines of ``text``."""
+    """Replace ``zip`` and ``names`` by a row for each block of whole lines of ``text`` of each numbered ``member``."""
     for batch in batches:
-        labels = batch.drop_columns(["content", "member"])
-        for row, (content, name) in enumerate(zip(batch["content"], batch["member"], strict=True)):
-            for number, text in enumerate(_blocks(content.as_py(), name.as_py())):
+        labels = batch.drop_columns(["zip", "names"])
+        for row, (source, names) in enumerate(zip(batch["zip"], batch["names"], strict=True)):
+            for member, text in _blocks(source.as_py(), names.as_py()):
                 yield (
                     labels.slice(row, 1)
-                    .append_column("block", pa.array([number], pa.int32()))
+                    .append_column("member", pa.array([member], pa.int32()))
                     .append_column("text", pa.array([text], pa.binary()))
                 )
 
 
-def _blocks(content: bytes, name: str) -> Iterator[bytes]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive, archive.open(name) as member:
-        while text := member.read(BLOCK_BYTES):
-            yield text + member.readline()
+def _open(source: bytes | str | None) -> BinaryIO:
+    if isinstance(source, str):
+        file_system, path = FileSystem.from_uri(source)
+        return file_system.open_input_file(path)
+    return io.BytesIO(source)
+
+
+def _sound_members(file: BinaryIO) -> list[str]:
+    with zipfile.ZipFile(file) as archive:
+        for entry in archive.infolist():
+            with archive.open(entry) as member:
+                # The checksum is verified when the end of a member is reached.
+                while member.read(BLOCK_BYTES):
+                    pass
+        return archive.namelist()
+
+
+def _blocks(source: bytes | str, names: list[str]) -> Iterator[tuple[int, bytes]]:
+    with _open(source) as file, zipfile.ZipFile(file) as archive:
+        for number, name in enumerate(names):
+            with archive.open(name) as member:
+                while text := member.read(BLOCK_BYTES):
+                    yield number, text + member.readline()

@@ -42,6 +42,14 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self._file_system.makeQualified(self._path).getParent().toString())
 
+    @property
+    def qualified(self) -> str:
+        """The full address, which means the same to every session."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def is_folder(self) -> bool:
+        return self._file_system.isDirectory(self._path)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

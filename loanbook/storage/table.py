@@ -10,7 +10,7 @@ undone. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,17 +25,10 @@ MAX_ROWS_PER_FILE = 5_000_000
 # Partition text that is unfit for a folder name (empty, overlong, exotic) shares one folder and is kept
 # verbatim in a column of its own.
 _FOLDER_NAME = r"\A[0-9A-Za-z-]{1,16}\z"
-_OTHER_FOLDER = "~other"
-_VERBATIM = "partition_text"
-
-_WRITE_OPTIONS = {
-    "maxRecordsPerFile": str(MAX_ROWS_PER_FILE),
-    # On a mounted file system, do without a checksum file beside each data file: Parquet pages have theirs.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+OTHER_FOLDER = "~other"
+VERBATIM = "partition_text"
+
 _LISTING_TASKS = ScopedSetting("spark.sql.sources.parallelPartitionDiscovery.parallelism")
-_SMALLEST_TASK = ScopedSetting("spark.sql.adaptive.coalescePartitions.minPartitionSize")
 _DEFINITION_FILE = "_table.json"
 _CHANGES_FOLDER = "_changes"
 
@@ -62,8 +55,10 @@ class Table:
     before. A restarted job or a replayed micro-batch therefore takes effect exactly once.
     """
 
-    def __init__(self, location: Location) -> None:
+    def __init__(self, location: Location, on_change: Callable[[Table], None] = lambda table: None) -> None:
+        """``on_change`` is the last step of every write, and is repeated with the others after a stop."""
         self.spark = location.spark
+        self._on_change = on_change
         self.location = location
         self.name = location.name
         self._root = location.parent
@@ -104,17 +99,22 @@ class Table:
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in definition.columns.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(to_ddl({**definition.columns, _VERBATIM: "string"}))
+        reader = self.spark.read.schema(to_ddl({**definition.columns, VERBATIM: "string"}))
         # By default Spark would start one listing task for every single folder.
         with _LISTING_TASKS.applied_to(self.spark, self.spark.sparkContext.defaultParallelism):
             rows = reader.option("basePath", self.location.uri).parquet(*paths)
-        text = definition.text_partition
-        if text and self.location.contains(f"*/{text}={_OTHER_FOLDER}"):
+        if self.has_unfit_text():
             # Two scans rather than one conditional column, so that filters on the column still skip folders.
-            other = F.col(text).eqNullSafe(_OTHER_FOLDER)
-            rows = rows.where(~other).unionByName(rows.where(other).withColumn(text, F.col(_VERBATIM)))
+            text = definition.text_partition
+            other = F.col(text).eqNullSafe(OTHER_FOLDER)
+            rows = rows.where(~other).unionByName(rows.where(other).withColumn(text, F.col(VERBATIM)))
         return rows.select(*definition.columns)
 
+    def has_unfit_text(self) -> bool:
+        """Whether any row's partition text is kept verbatim, because it cannot name a folder."""
+        text = self.describe().text_partition
+        return text is not None and self.location.contains(f"*/{text}={OTHER_FOLDER}")
+
     def append(self, rows: DataFrame, change: str | None = None) -> None:
         """Add rows."""
         self._apply(rows, self.describe(), [], change)
@@ -129,20 +129,6 @@ class Table:
         listed = rows.where(F.col(definition.partition_by[0]).isin(*values))
         self._apply(listed, definition, definition.folders(values), change)
 
-    def take_partitions(self, source: Table, values: Collection[int], change: str | None = None) -> None:
-        """`replace_partitions` by the folders of a table of the same shape beside this one, which gives them up.
-
-        No row is read or written: it costs two renames per value, however large the tables are.
-        """
-        definition = self.describe()
-        if (source.describe(), source._root.uri) != (definition, self._root.uri):
-            raise ValueError(f"{source.location} is not a table of the same shape beside {self.location}")
-        if self._is_due(change):
-            source.recover()
-            folders = definition.folders(values)
-            incoming = {f"{source.name}/{folder}": f"{self.name}/{folder}" for folder in folders}
-            self._swap(uuid.uuid4().hex, self._present(folders), incoming, change)
-
     def overwrite(self, rows: DataFrame, change: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Create or wholly replace the table, which takes on the schema of the rows."""
         self._apply(rows, Definition(dict(rows.dtypes), list(partition_by)), None, change)
@@ -159,6 +145,7 @@ class Table:
         for source, target in note["incoming"].items():
             if (self._root / source).exists():
                 _move_into(self._root / source, self._root / target)
+        self._on_change(self)
         self._pending.move_to(self._receipt(note["change"]))
 
     def _data_paths(self, definition: Definition, partitions: Collection[int] | None) -> list[str]:
@@ -178,18 +165,18 @@ class Table:
         self, rows: DataFrame, definition: Definition, folders: list[str] | None, change: str | None
     ) -> None:
         """Swap the rows in for the named top-level folders, or for the whole table if that is ``None``."""
-        if not self._is_due(change):
+        self.recover()
+        if change and self.has_applied(change):
             return
         attempt, replaced = uuid.uuid4().hex, self._present(folders)
         staged = f"{_CHANGES_FOLDER}/{self.name}/{attempt}/new"
         _write(rows, definition, self._root / staged)
         if folders is None:
             (self._root / staged / _DEFINITION_FILE).write_json(definition._asdict())
-        self._swap(attempt, replaced, {staged: self.name}, change)
-
-    def _is_due(self, change: str | None) -> bool:
+        # Once the note is written the change counts as made, even if this process gets no further.
+        note = {"change": change or attempt, "attempt": attempt, "replaced": replaced, "incoming": {staged: self.name}}
+        self._pending.write_json(note)
         self.recover()
-        return change is None or not self.has_applied(change)
 
     def _present(self, folders: list[str] | None) -> list[str]:
         """The paths, from the folder above the table, of whichever of the folders to be replaced exist."""
@@ -199,12 +186,6 @@ class Table:
             raise FileExistsError(f"{self.location} holds files but is not a table")
         return [self.name] if self.location.exists() else []
 
-    def _swap(self, attempt: str, replaced: list[str], incoming: dict[str, str], change: str | None) -> None:
-        """Once the note is written the change counts as made, even if this process gets no further."""
-        note = {"change": change or attempt, "attempt": attempt, "replaced": replaced, "incoming": incoming}
-        self._pending.write_json(note)
-        self.recover()
-
 
 def recover_tables(folder: Location) -> None:
     """Finish the interrupted writes of all tables in a folder."""
@@ -219,17 +200,12 @@ def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
     if text := definition.text_partition:
         unfit = ~F.col(text).rlike(_FOLDER_NAME)
         rows = rows.withColumns(
-            {_VERBATIM: F.when(unfit, F.col(text)), text: F.when(unfit, _OTHER_FOLDER).otherwise(F.col(text))}
+            {VERBATIM: F.when(unfit, F.col(text)), text: F.when(unfit, OTHER_FOLDER).otherwise(F.col(text))}
         )
-    if len(definition.partition_by) < 2:
-        # There are so few folders that every task can write to all of them, without a shuffle.
-        rows.write.options(**_WRITE_OPTIONS).parquet(target.uri, partitionBy=definition.partition_by)
-        return
-    # Rebalancing gives few files per folder and splits a crowded folder over many tasks. Opening a thousand
-    # folders takes long even for few bytes, so small tasks must not be merged while cores are idle.
-    balanced = rows.hint("rebalance", *definition.partition_by)
-    with _SMALLEST_TASK.applied_to(rows.sparkSession, "1k"):
-        balanced.write.options(**_WRITE_OPTIONS).parquet(target.uri, partitionBy=definition.partition_by)
+    if len(definition.partition_by) > 1:
+        # Rebalancing gives few files per folder, and splits a crowded folder over many tasks.
+        rows = rows.hint("rebalance", *definition.partition_by)
+    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(target.uri, partitionBy=definition.partition_by)
 
 
 def _move_into(source: Location, target: Location) -> None:

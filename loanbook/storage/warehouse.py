@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from loanbook.schemas import LAYOUTS, Layout
 from loanbook.storage.files import Location
+from loanbook.storage.registry import register_table
 from loanbook.storage.runs import RunLog
 from loanbook.storage.table import Table
 
@@ -13,14 +14,14 @@ from loanbook.storage.table import Table
 class Warehouse:
     """Production, audit and model tables side by side, with the run logs of the jobs that write them."""
 
-    def __init__(self, root: Location, by_month: bool = True) -> None:
-        """Production and audit tables have a folder per vintage year and, ``by_month``, per month within it."""
+    def __init__(self, root: Location, schema: str | None = None) -> None:
+        """With a ``schema``, each table that is written is also kept current under its name in that catalog schema."""
         self.spark = root.spark
         self.root = root
-        self._by_month = by_month
+        self._schema = schema
 
     def table(self, name: str) -> Table:
-        return Table(self.root / name)
+        return Table(self.root / name, self._register)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -31,8 +32,6 @@ class Warehouse:
 
     def audit(self, layout: Layout) -> Table:
         """The loaded rows of one layout that wait to be checked. The table is created if it is missing."""
-        # A publication that was cut short has first claim on the checked folders that are still here.
-        self.table(layout.production_table).recover()
         return self._ready(layout.audit_table, layout)
 
     def create_tables(self) -> None:
@@ -45,12 +44,25 @@ class Warehouse:
         """The run log of the named job."""
         return RunLog(self.root / "_runs" / job)
 
+    def register_tables(self) -> None:
+        """Create the missing tables, and enter all stored ones in the catalog schema."""
+        self.create_tables()
+        for table in self._stored_tables():
+            self._register(table)
+
     def register_views(self) -> list[str]:
-        """Make every stored table available to ``spark.sql`` under its name, and return the names."""
-        tables = [table for table in map(self.table, self.root.entries()) if table.exists()]
+        """Make every stored table available to this session's ``spark.sql`` under its name, and return the names."""
+        tables = self._stored_tables()
         for table in tables:
             table.read().createOrReplaceTempView(table.name)
         return [table.name for table in tables]
 
+    def _stored_tables(self) -> list[Table]:
+        return [table for table in map(self.table, self.root.entries()) if table.exists()]
+
+    def _register(self, table: Table) -> None:
+        if self._schema:
+            register_table(table, self._schema)
+
     def _ready(self, name: str, layout: Layout) -> Table:
-        return self.table(name).create(layout.columns, layout.partition_by if self._by_month else ["year"])
+        return self.table(name).create(layout.columns, layout.partition_by)

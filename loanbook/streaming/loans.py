@@ -26,9 +26,9 @@ class LoanState(StreamJob):
     output_mode = "update"
     _VALUES = ("date", "current_delinquency_status", "zero_balance_code", "current_actual_upb")
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, buckets: int | None = None) -> None:
         super().__init__(folder)
-        self._loans = LoanTable(folder / "loan_state", _report_columns(self._VALUES))
+        self._loans = LoanTable(folder / "loan_state", _report_columns(self._VALUES), buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return greatest_row(_reports(stream), ["loan_num"], ["month_reporting", *self._VALUES])
@@ -45,11 +45,12 @@ class DefaultAlerts(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, buckets: int | None = None) -> None:
         super().__init__(folder)
         self._alerts = LoanTable(
             folder / "default_alerts",
             {"loan_num": "string", "first_default_month": "date", "upb_at_default": "double", "default_months": "int"},
+            buckets,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,12 +89,18 @@ class DefaultScores(StreamJob):
         "payment_deferral",
     )
 
-    def __init__(self, folder: Location, origination: DataFrame, scorecard: Scorecard = STANDARD_SCORECARD) -> None:
+    def __init__(
+        self,
+        folder: Location,
+        origination: DataFrame,
+        buckets: int | None = None,
+        scorecard: Scorecard = STANDARD_SCORECARD,
+    ) -> None:
         super().__init__(folder)
         self._origination = origination
         self._scorecard = scorecard
-        self._recent = LoanTable(folder / "recent_reports", _report_columns(self._VALUES))
-        self._scores = LoanTable(folder / "default_scores", {**_LOAN_MONTH, "prediction": "double"})
+        self._recent = LoanTable(folder / "recent_reports", _report_columns(self._VALUES), buckets)
+        self._scores = LoanTable(folder / "default_scores", {**_LOAN_MONTH, "prediction": "double"}, buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return scorable_rows(_reports(stream)).select(*_LOAN_MONTH, *self._VALUES)
@@ -102,11 +109,15 @@ class DefaultScores(StreamJob):
         with materialized(self.spark, batch.select("loan_num").distinct()) as loans:
             if not (buckets := self._recent.buckets_of(loans)):
                 return
-            self._recent.replace_buckets(_latest_months(self._recent.read(buckets).unionByName(batch)), buckets, change)
-            history = LoanHistory(self._recent.read(buckets))
-            predictions = Scoring(history, self._origination, self._scorecard).counted_predictions()
-            latest = greatest_row(predictions, ["loan_num"], ["month_reporting", "prediction"])
-            self._scores.upsert(latest.join(loans, "loan_num"), change)
+            stored = self._recent.read(buckets)
+            reported = _latest_months(stored.join(loans, "loan_num", "left_semi").unionByName(batch))
+            others = stored.join(loans, "loan_num", "left_anti")
+            self._recent.replace_buckets(others.unionByName(reported), buckets, change)
+
+            recent = self._recent.read(buckets).join(loans, "loan_num", "left_semi")
+            terms = self._origination.join(loans, "loan_num", "left_semi")
+            predictions = Scoring(LoanHistory(recent), terms, self._scorecard).counted_predictions()
+            self._scores.upsert(greatest_row(predictions, ["loan_num"], ["month_reporting", "prediction"]), change)
 
     def result(self) -> DataFrame:
         return self._scores.read()

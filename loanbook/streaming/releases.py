@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.skew import broadcast_if_small
-from loanbook.schemas import LAYOUTS, ORIGINATION, PERFORMANCE, Layout
+from loanbook.schemas import LAYOUTS, ORIGINATION, PERFORMANCE
 from loanbook.session import run_together
-from loanbook.sources.archives import VERDICT_COLUMNS, choose_downloads, judge_downloads, unpack_rows
+from loanbook.sources.archives import VERDICT_COLUMNS, choose_downloads, judge_downloads, unpacked_rows
 from loanbook.sources.pages import with_latest_release
 from loanbook.sources.unzip import VALID
 from loanbook.storage.files import Location
 from loanbook.storage.scratch import materialized
 from loanbook.storage.table import Table
+from loanbook.storage.warehouse import Warehouse
 from loanbook.streaming.job import StreamJob
 
+_ZIP_COLUMNS = {"download_id": "bigint", "file_name": "string", "content": "binary", "date": "date", "change": "string"}
+
 
 class ReleaseWatch(StreamJob):
     """From a stream of polls, a log of when each release was first and last the newest on the page."""
@@ -59,8 +62,9 @@ class ReleaseWatch(StreamJob):
 class ArchiveLoad(StreamJob):
     """From a stream of downloads, audit tables that hold each archive's first valid download exactly once.
 
-    Every download is recorded with its status, the rejected ones too. Loaded rows remember their archive, so
-    that they can be replaced if an earlier valid download of it turns up late.
+    The folder is a `Warehouse`, in which the tables can be audited and published. Every download is recorded with
+    its status, the rejected ones too. The loaded zips are kept beside the tables: if an earlier valid download of
+    an archive turns up late, they tell which rows it replaces.
     """
 
     def __init__(self, folder: Location, run_date: date | None = None) -> None:
@@ -68,16 +72,8 @@ class ArchiveLoad(StreamJob):
         super().__init__(folder)
         self._run_date = run_date
         self._verdicts = Table(folder / "downloads").create(VERDICT_COLUMNS)
-        self._audit = {
-            layout: Table(folder / layout.audit_table).create(
-                {**layout.columns, "archive_id": "bigint"}, layout.partition_by
-            )
-            for layout in LAYOUTS
-        }
-
-    def audit_rows(self, layout: Layout) -> DataFrame:
-        """The loaded rows, ready to be checked and published."""
-        return self._audit[layout].read().drop("archive_id")
+        self._zips = Table(folder / "loaded_archives").create(_ZIP_COLUMNS)
+        self._audit = {layout: Warehouse(folder).audit(layout) for layout in LAYOUTS}
 
     def rejected_downloads(self) -> DataFrame:
         return self._verdicts.read().where(F.col("status") != VALID)
@@ -103,9 +99,10 @@ class ArchiveLoad(StreamJob):
                 F.count_distinct(F.when(valid, F.col("archive_id"))).alias("archives"),
             )
         )
-        originated = self.audit_rows(ORIGINATION).groupBy(*vintage).agg(F.count("*").alias("origination_rows"))
+        originated = self._audit[ORIGINATION].read().groupBy(*vintage).agg(F.count("*").alias("origination_rows"))
         reported = (
-            self.audit_rows(PERFORMANCE)
+            self._audit[PERFORMANCE]
+            .read()
             .groupBy(*vintage)
             .agg(F.count("*").alias("performance_rows"), F.sum("current_actual_upb").alias("total_current_upb"))
         )
@@ -113,20 +110,27 @@ class ArchiveLoad(StreamJob):
         return loaded.fillna(0, ["origination_rows", "performance_rows"])
 
     def _load(self, batch: DataFrame, chosen: DataFrame, change: str) -> None:
-        count, superseding, years = chosen.agg(F.count("*"), F.count("loaded_id"), F.collect_set("year")).first()
-        wanted = broadcast_if_small(chosen.select("download_id", "archive_id"), count)
-        downloads = batch.join(wanted, "download_id", "left_semi")
-
-        def load(layout: Layout) -> None:
-            table, rows = self._audit[layout], unpack_rows(downloads, layout, self._run_date or date.today())
-            if superseding:
-                others = table.read(years).join(wanted, "archive_id", "left_anti")
-                table.replace_partitions(others.unionByName(rows), years, change)
-            else:
-                table.append(rows, change)
-
-        if count:
-            run_together(self.spark, load, LAYOUTS)
+        count = chosen.count()
+        if not count:
+            return
+        chosen, stamp = broadcast_if_small(chosen, count), F.lit(self._run_date or date.today())
+        arrived = batch.join(chosen, "download_id", "left_semi").withColumns({"date": stamp, "change": F.lit(change)})
+        self._zips.append(arrived.dropDuplicates(["download_id"]), change)
+
+        # Read back, so that a replay on a later day stamps the same date.
+        new = self._zips.read().where(F.col("change") == change)
+        years = [row.year for row in chosen.dropna(subset="loaded_id").select("year").distinct().collect()]
+        if years:
+            old = self._zips.read().join(chosen.select(F.col("loaded_id").alias("download_id")), "download_id")
+            self._take_out(old, years, f"{change}-superseded")
+        with unpacked_rows(self.spark, new, LAYOUTS) as rows:
+            run_together(self.spark, lambda layout: self._audit[layout].append(rows[layout], change), LAYOUTS)
+
+    def _take_out(self, zips: DataFrame, years: list[int], change: str) -> None:
+        """Remove one stored copy of each row of some loaded zips."""
+        with unpacked_rows(self.spark, zips, LAYOUTS) as rows:
+            for layout, table in self._audit.items():
+                table.replace_partitions(table.read(years).exceptAll(rows[layout]), years, change)
 
     def _downloads_to_load(self, verdicts: DataFrame) -> DataFrame:
         """Each archive's first valid download in the batch, unless an earlier one, ``loaded_id``, is loaded."""

@@ -11,23 +11,31 @@ from loanbook.storage.files import Location
 from loanbook.storage.scratch import materialized
 from loanbook.storage.table import Table
 
-LOAN_BUCKETS = 32
-# Loan numbers that differ only in this many last characters share a bucket.
-_SERIAL_DIGITS = 6
+DEFAULT_BUCKETS = 256
+# Loan numbers that differ only in this many last characters, and in no more than a quarter of all, share a bucket.
+_SERIAL_DIGITS = 3
 
 
 class LoanTable:
     """A table in buckets by loan number, so that a batch reads and rewrites only the buckets of its loans.
 
-    Files arrive vintage by vintage, and a vintage's loans are numbered in sequence. Neighbouring numbers are
-    therefore kept together, where hashing whole numbers would have every batch touch every bucket. A crowded
-    bucket is written by many tasks.
+    Files arrive vintage by vintage, and a vintage's loans are numbered in sequence. Short runs of neighbouring
+    numbers are therefore kept together, where hashing whole numbers would have every batch touch every bucket.
     """
 
-    def __init__(self, location: Location, columns: Mapping[str, str]) -> None:
+    def __init__(self, location: Location, columns: Mapping[str, str], buckets: int | None = None) -> None:
+        """The number of ``buckets`` is stored with a new table and cannot change. Allow one per 10,000 loans."""
+        setting = location.parent / "_buckets" / f"{location.name}.json"
+        if not setting.exists():
+            if location.exists():
+                raise ValueError(f"{location} does not say how it is bucketed; start the stream in a new folder")
+            setting.write_json(buckets or DEFAULT_BUCKETS)
+        if buckets not in (None, stored := setting.read_json()):
+            raise ValueError(f"{location} has {stored} buckets, not {buckets}")
         self._table = Table(location).create({**columns, "bucket": "int"}, ["bucket"])
-        series = F.left("loan_num", F.length("loan_num") - _SERIAL_DIGITS)
-        self.bucket = F.pmod(F.xxhash64(series), F.lit(LOAN_BUCKETS)).cast("int")
+        length = F.length("loan_num")
+        series = F.left("loan_num", length - F.least((length / 4).cast("int"), F.lit(_SERIAL_DIGITS)))
+        self.bucket = F.pmod(F.xxhash64(series), F.lit(stored)).cast("int")
 
     def buckets_of(self, loans: DataFrame) -> list[int]:
         """The buckets that hold the given loans."""

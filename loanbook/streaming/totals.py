@@ -27,7 +27,7 @@ class MonthlyMetrics(StreamJob):
     reads only the loans and months that it reports on.
     """
 
-    def __init__(self, folder: Location) -> None:
+    def __init__(self, folder: Location, buckets: int | None = None) -> None:
         super().__init__(folder)
         self._metrics = Table(folder / "monthly_metrics").create(
             {
@@ -38,7 +38,7 @@ class MonthlyMetrics(StreamJob):
             }
         )
         self._seen = LoanTable(
-            folder / "seen_loan_months", {"loan_num": "string", "month_reporting": "date", "change": "string"}
+            folder / "seen_loan_months", {"loan_num": "string", "month_reporting": "date", "change": "string"}, buckets
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from loanbook.cli import available_queries, main
 from loanbook.models.scorecard import STANDARD_SCORECARD
-from loanbook.schemas import PERFORMANCE
+from loanbook.schemas import ORIGINATION, PERFORMANCE
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.portfolios import archive, loan, monthly_reports, page, report, to_line, write_tables
+from tests.portfolios import archive, loan, monthly_reports, page, report, to_frame, to_line, write_tables
 
 
 def run(*words: object) -> int:
@@ -62,6 +63,18 @@ def test_training_and_scoring(spark, messy_folder, tmp_path):
     assert_matches_sql(spark.read.parquet(scores), messy_folder, "default_predictions")
 
 
+def test_a_trained_scorecard_is_built_into_selected_models_and_found_by_name(spark, warehouse, tmp_path):
+    reports = monthly_reports("A", "0" * 26, since=2020) + monthly_reports("B", "0" * 14 + "3", since=2020)
+    for layout, rows in {ORIGINATION: [loan("A"), loan("B")], PERFORMANCE: reports}.items():
+        warehouse.production(layout).append(to_frame(spark, layout.production_table, rows))
+    stored, scorecard = ("--warehouse", warehouse.root, "--schema", "rollout"), tmp_path / "scorecard"
+    assert run("quarantine", *stored, "--to-folder", tmp_path / "dashboard") == 0
+    assert run("train", "scorecard-refit", "--data", warehouse.root, "--model", scorecard) == 0
+    settings = ("--scorecard", scorecard, "--predict-from", "2020-12-31")
+    assert run("build", *stored, *settings, "--models", "default_predictions") == 0
+    assert [row.prediction for row in spark.table("rollout.default_predictions").collect()] == [pytest.approx(0.5)] * 18
+
+
 def test_a_stream_started_twice_counts_its_input_once(spark, messy_folder, tmp_path):
     for _ in range(2):
         assert run("stream", "state-exposure", "--data", messy_folder, "--state", tmp_path) == 0

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from fnmatch import fnmatch
 from functools import partial
+from itertools import product
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -15,10 +18,13 @@ from loanbook.plans import queries
 from loanbook.plans.backfill import backfill_plan
 from loanbook.plans.build import rebuild_models
 from loanbook.plans.export import CatalogTarget, FolderTarget, JdbcTarget, export_tables
-from loanbook.plans.publish import merge_corrections, publish_checked
+from loanbook.plans.load import reload_changed_years
+from loanbook.plans.publish import merge_corrections, publish_checked, publish_years
 from loanbook.plans.refresh import Outcome, RunResult, daily_refresh, write_audit_publish
 from loanbook.schemas import LAYOUTS, ORIGINATION, PERFORMANCE
 from loanbook.settings import RUN_DATE
+from loanbook.sources.archives import Delivery
+from loanbook.storage.warehouse import Warehouse
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.portfolios import (
@@ -119,12 +125,39 @@ def test_an_unsound_release_is_blocked_and_says_why(spark, stocked, downloads, r
     assert_production(stocked, BEFORE)
 
 
-def test_a_blocked_release_goes_through_once_it_is_whole(spark, stocked):
+def test_a_blocked_release_reloads_only_repaired_years_and_goes_through_once_it_is_whole(spark, stocked):
+    def run(day, downloads):
+        return write_audit_publish(stocked, *release(spark, downloads), RUN_DATE.replace(day=day), 2020)
+
+    earlier = [download(10 + n, 10 + n, f"2020Q{n}", archive(f"2020Q{n}", [], [])) for n in (2, 3, 4)]
+    earlier.append(download(11, 11, "2020Q1", archive("2020Q1", *EARLIER.values())))
+    broken = [*earlier, *DOWNLOADS[:2], download(0, 2, "2021Q2", None)]
     stocked.audit(ORIGINATION).append(to_frame(spark, "audit_origination", [loan("left over", quarter=4)]))
-    assert write_audit_publish(stocked, *release(spark, shown="2021Q1"), RUN_DATE, 2021).outcome is Outcome.SKIPPED
-    assert write_audit_publish(stocked, *release(spark, DOWNLOADS[:2]), RUN_DATE, 2021).outcome is Outcome.BLOCKED
-    assert write_audit_publish(stocked, *release(spark), RUN_DATE, 2021).outcome is Outcome.PUBLISHED
-    assert_production(stocked, AFTER)
+    assert write_audit_publish(stocked, *release(spark, shown="2021Q1"), RUN_DATE, 2020).outcome is Outcome.SKIPPED
+
+    first = run(3, broken)
+    assert (first.outcome, first.loaded_years) == (Outcome.BLOCKED, (2020, 2021))
+    assert_same_rows(first.bad_archives, [(2, 2021, 2)])
+    blocked = versions(stocked)
+    assert run(4, broken) == first and versions(stocked) == blocked
+
+    last = run(RUN_DATE.day, [*broken, DOWNLOADS[2]])
+    assert (last.outcome, last.loaded_years) == (Outcome.PUBLISHED, (2021,))
+    first_loaded = {"date": RUN_DATE.replace(day=3)}
+    expected = {it: [row | first_loaded if row["year"] == 2020 else row for row in AFTER[it]] for it in LAYOUTS}
+    for layout, rows in expected.items():
+        assert_same_rows(stocked.audit(layout).read(), as_tuples(rows, layout))
+    assert_production(stocked, expected)
+    assert publish_checked(stocked, {layout: stocked.audit(layout).read() for layout in LAYOUTS}, [2020, 2021]).passed
+    assert_production(stocked, expected)
+
+
+def test_a_year_that_another_job_has_changed_is_loaded_again(spark, warehouse):
+    delivery = Delivery(to_frame(spark, "release_archives", DOWNLOADS[:2]))
+    assert reload_changed_years(warehouse, delivery, [2021], RUN_DATE) == [2021]
+    warehouse.audit(ORIGINATION).append(to_frame(spark, "audit_origination", [loan("not delivered")]))
+    assert reload_changed_years(warehouse, delivery, [2021], RUN_DATE) == [2021]
+    assert_same_rows(warehouse.audit(ORIGINATION).read().select("loan_num"), [("B",)])
 
 
 def test_a_daily_run_that_is_stopped_in_every_phase_ends_like_an_unbroken_one(spark, stocked, location, tmp_path):
@@ -171,6 +204,29 @@ def test_a_stopped_build_goes_on_with_the_unfinished_models(spark, stocked):
     assert spark.sql("SELECT max(total_loans) FROM monthly_loan_count").first()[0] == 2
 
 
+def test_catalog_names_follow_a_publication(spark, location):
+    def months():
+        return spark.table("book.raw_performance").select("month_reporting")
+
+    def publish(*months):
+        loaded = to_frame(spark, "audit_performance", [report("A", month) for month in months])
+        publish_years(warehouse, {PERFORMANCE: loaded}, [2021])
+
+    warehouse = Warehouse(location / "ware house", "book")
+    warehouse.register_tables()
+    assert months().isEmpty()
+    publish("202101", "202102")
+    publish("202102", "202103", None)
+    assert_same_rows(months(), [("202102",), ("202103",), (None,)])
+    columns = spark.newSession().catalog.listColumns("book.raw_performance")
+    assert [column.name for column in columns if column.isPartition] == ["year", "month_reporting"]
+    for published in (["", "a/b", "202104"], ["202105"]):
+        publish(*published)
+        assert_same_rows(months(), zip(published))
+    with pytest.raises(ValueError, match="not an external table at"):
+        Warehouse(location / "another", "book").register_tables()
+
+
 def test_a_stopped_publication_finishes_its_second_table(spark, stocked):
     loaded = {layout: to_frame(spark, layout.audit_table, rows) for layout, rows in AFTER.items()}
     with stopping(lambda path: path.endswith("raw_performance/pending.json")), pytest.raises(Stopped):
@@ -182,7 +238,7 @@ def test_a_stopped_publication_finishes_its_second_table(spark, stocked):
 def test_a_load_after_a_stopped_publication_cannot_slip_into_production(spark, stocked):
     stocked.audit(ORIGINATION).append(to_frame(spark, "audit_origination", FIRST_QUARTER[ORIGINATION]))
     with stopping(lambda path: path.endswith("warehouse/raw_origination/year=2021")), pytest.raises(Stopped):
-        stocked.production(ORIGINATION).take_partitions(stocked.audit(ORIGINATION), [2021])
+        publish_years(stocked, {ORIGINATION: stocked.audit(ORIGINATION).read()}, [2021])
     stocked.audit(ORIGINATION).replace_partitions(to_frame(spark, "audit_origination", [loan("unchecked")]), [2021])
     assert_production(stocked, {ORIGINATION: EARLIER[ORIGINATION] + FIRST_QUARTER[ORIGINATION]})
 
@@ -239,7 +295,74 @@ def published(sample_folder, reloaded):
 
 
 class TestDryRuns:
-    """The dry runs over the sample data, against the plain Python loader."""
+    """The dry runs, against the plain Python loader or figures worked out by hand."""
+
+    @pytest.fixture(autouse=True)
+    def used(self):
+        """The warehouses of a test's dry runs, which must be laid out by year and month like any other."""
+        made = []
+        with patch.object(queries, "Warehouse", lambda *arguments: made.append(Warehouse(*arguments)) or made[-1]):
+            yield made
+        for warehouse, layout in product(made, LAYOUTS):
+            for name in (layout.production_table, layout.audit_table):
+                files = Path(warehouse.root.uri.removeprefix("file:"), name).rglob("*.parquet")
+                assert all(path.match(f"year=*/{layout.partition_by[1]}=*/*") for path in files)
+
+    def test_merge_corrections(self, spark, tmp_path):
+        folder = write_tables(tmp_path, raw_performance=OLD[PERFORMANCE][:1])
+        [path] = queries.merge_corrections(spark, folder).inputFiles()
+        assert "/raw_performance/year=2021/month_reporting=202101/" in path
+
+    def test_blocked_release_recovery(self, spark, tmp_path):
+        folder = write_tables(tmp_path, download_pages=[page(1, "2021Q2")], release_archives=DOWNLOADS)
+        first, second, third = (RUN_DATE.replace(day=day) for day in (1, 2, 3))
+        expected = [
+            (first, 2021, "blocked", True, 1, 2, 0, first, None),
+            (second, 2021, "blocked", False, 1, 2, 0, first, None),
+            (third, 2021, "published", True, 0, 9, 9, third, third),
+        ]
+        assert_same_rows(queries.blocked_release_recovery(spark, folder, start_year=2021), expected)
+
+    def test_selective_model_rebuild(self, spark, tmp_path, used):
+        tables = {layout.production_table: OLD[layout] for layout in LAYOUTS}
+        tables |= {layout.audit_table: FIRST_QUARTER[layout] for layout in LAYOUTS}
+        result = queries.selective_model_rebuild(spark, write_tables(tmp_path, **tables), years=[2021])
+        rows, rebuilt = {row.model: row[1:] for row in result.collect()}, {"default_predictions", "portfolio_risk"}
+        assert (rows["stage_origination"], rows["stage_performance"]) == ((True, 1, 0, 650), (False, 3, 0, 270_000))
+        assert {name for name in rows if rows[name][0]} == {"stage_origination", *rebuilt}
+        assert all(versions(used[0])[name] == 1 + rows[name][0] for name in DEPENDENCIES)
+
+    def test_quarantine_and_export(self, spark, tmp_path, used):
+        loans = [loan("A"), loan("A"), loan("A", upb=7, date=date(2020, 1, 1)), loan("A", upb=-2), loan(None, upb=None)]
+        reports = [*[report("A", "202101")] * 2, report("A", "202113"), report("A", "202102", actual_loss=1.0)]
+        folder = write_tables(tmp_path, raw_origination=loans, raw_performance=reports)
+        expected = [
+            ("raw_origination", "kept", 1, 100_000),
+            ("raw_origination", "superseded", 2, 100_007),
+            ("raw_origination", "bad_value", 1, -2),
+            ("raw_origination", "missing_key", 1, None),
+            ("raw_performance", "kept", 2, 180_000),
+            ("raw_performance", "missing_key", 1, 90_000),
+            ("raw_performance", "bad_value", 1, 90_000),
+            ("monthly_interest", "exported", 1, 900),
+            ("monthly_principal", "exported", 1, 180_000),
+            ("monthly_loan_count", "exported", 1, 1),
+            ("monthly_loss", "exported", 0, None),
+            ("portfolio_risk", "exported", 1, 1 / (1 + math.exp(4.941344618314055))),
+        ]
+        assert_same_rows(queries.quarantine_and_export(spark, folder), expected)
+        assert used[0].read("quarantine_origination").columns == [*ORIGINATION.columns, "status"]
+
+    def test_warehouse_catalog(self, spark, messy_folder):
+        rows = queries.warehouse_catalog(spark, messy_folder).collect()
+        assert len({row.table_name for row in rows}) == 13
+        assert all(row.table_description and row.column_description for row in rows)
+        published = sql_rows(messy_folder, "publish_performance")
+        expected = [
+            (name, kind, len(published), sum(row[name] is None for row in published))
+            for name, kind in PERFORMANCE.columns.items()
+        ]
+        assert_same_rows([row[1:5] for row in rows if row.table_name == "raw_performance"], expected)
 
     def test_write_audit_publish(self, spark, sample_folder, published):
         expected = [

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -9,9 +11,11 @@ import pytest
 from loanbook.equivalent_sql import equivalent_sql
 from loanbook.learning import queries
 from loanbook.learning.events import DEFAULT_MODEL, PREPAYMENT_MODEL
+from loanbook.learning.scorecards import search_scorecard
 from loanbook.models.history import LoanHistory
 from loanbook.models.portfolio import Portfolio
-from loanbook.models.scorecard import STANDARD_SCORECARD, Condition, Scorecard
+from loanbook.models.scorecard import STANDARD_SCORECARD, Condition, Scorecard, equals
+from loanbook.plans.queries import scorecard_rollout
 from loanbook.schemas import LOAN_MONTH
 from tests.compare import assert_same_rows, run_sql
 from tests.portfolios import loan, monthly_reports, predictable_tables, report, write_tables
@@ -68,17 +72,19 @@ def objective(terms: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> flo
 
 
 @pytest.mark.parametrize("data", ["large_folder", "messy_folder"])
-def test_fitted_scorecards(request, spark, data):
+def test_fitted_scorecards(request, spark, tmp_path, data):
     folder = request.getfixturevalue(data)
     examples = table(folder, "scorecard_features").merge(table(folder, "actual_defaults").dropna(), on=KEY)
     labels = examples.ever_bad_one_year_default.to_numpy(float)
     terms = design(examples, list(STANDARD_SCORECARD.weights))
 
-    refit = queries.scorecard_refit(spark, folder).toArrow().to_pandas().sort_values("term")
+    refit = queries.scorecard_refit(spark, folder, str(tmp_path / "refit")).toArrow().to_pandas().sort_values("term")
     weights = refit.weight.to_numpy()
     assert (list(refit.examples), list(refit.defaults)) == (list(terms.sum(axis=0)), list(labels @ terms))
     gradient = (1 / (1 + np.exp(-terms @ weights)) - labels) @ terms + np.r_[0, weights[1:]]
     assert np.abs(gradient).max() < 0.01
+    stored = Scorecard.load(spark, str(tmp_path / "refit"))
+    assert stored == Scorecard(weights[0], dict(zip(STANDARD_SCORECARD.weights, weights[1:], strict=True)))
 
     found = Scorecard.from_frame(queries.sparse_scorecard_search(spark, folder))
     found_terms, found_weights = design(examples, list(found.weights)), np.r_[found.intercept, *found.weights.values()]
@@ -86,6 +92,55 @@ def test_fitted_scorecards(request, spark, data):
     assert objective(found_terms, labels, found_weights) < objective(terms, labels, weights)
 
 
+def test_a_rare_but_telling_category_is_chosen_for_a_small_scorecard(spark, tmp_path):
+    reports = [report(f"L{number}", month) for number in range(8_000) for month in ("202101", "202201")]
+    for name in ("L0", "L1", "L2"):
+        reports += [report(f"bad {name}", "202101", payment_deferral="rare"), report(f"bad {name}", "202201", "3")]
+    loans = [loan(name) for name in {row["loan_num"] for row in reports}]
+    book = Portfolio(spark, write_tables(tmp_path, raw_origination=loans, raw_performance=[*reports, *reports[:2]]))
+    assert equals("payment_deferral", "rare") in search_scorecard(book.scoring, size=2).weights
+
+
+def test_a_smaller_scorecard_starts_from_the_most_important_conditions(spark, tmp_path):
+    loans = [loan(f"L{n}", prepay_penalty="YN"[n % 2], credit_score=(600, 820)[n % 3 > 0]) for n in range(120)]
+    reports = [report(f"L{n}", "202101", "2" if n < 30 else "0") for n in range(120)]
+    reports += [report(f"L{n}", "202201", "3" if n < 24 else "0") for n in range(120)]
+    book = Portfolio(spark, write_tables(tmp_path, raw_origination=loans, raw_performance=reports))
+    assert [str(condition) for condition in search_scorecard(book.scoring, 1).weights] == ["delinquency_status <= 1"]
+
+
+@pytest.fixture(scope="module")
+def four_years(tmp_path_factory) -> str:
+    """Made-up loans that are all alike. Of ten that are scored each January, one more defaults every year."""
+    reports = [
+        report(f"{year}-{number}", month, status)
+        for year in range(2019, 2023)
+        for number in range(10)
+        for month, status in ((f"{year}01", "0"), (f"{year}02", "3" if number < year - 2018 else "0"))
+    ]
+    loans = [loan(name) for name in {row["loan_num"] for row in reports}]
+    tables = {"raw_origination": loans, "raw_performance": [*reports, report("latest", "202312")]}
+    return write_tables(tmp_path_factory.mktemp("four_years"), **tables)
+
+
+def test_walking_forward_learns_from_the_year_before_last_alone(spark, four_years):
+    def loss(rate, chance):
+        return -rate * np.log(chance) - (1 - rate) * np.log(1 - chance)
+
+    standard = 1 / (1 + np.exp(4.941344618314055))
+    expected = [
+        (2021, 10, 10, 3, loss(0.3, standard), loss(0.3, 0.1), 0.1),
+        (2022, 20, 10, 4, loss(0.4, standard), loss(0.4, 0.15), 0.15),
+    ]
+    assert np.allclose(sorted(queries.walk_forward_validation(spark, four_years).collect()), expected)
+
+
+def test_a_refitted_scorecard_reaches_the_dashboard_from_an_earlier_start(spark, four_years):
+    rows = sorted(scorecard_rollout(spark, four_years).where("month(month_reporting) = 1").collect())
+    assert [row[:3] for row in rows] == [(date(year, 1, 31), 0, (year - 2018) / 10) for year in range(2019, 2023)]
+    assert [row[3:] for row in rows] == [(pytest.approx(0.35, rel=1e-5), "refitted")] * 4
+
+
 @pytest.mark.parametrize(
     ("query", "event", "yardstick"),
     [

@@ -11,7 +11,7 @@ from loanbook.plans.load import load_archives, load_text_folder
 from loanbook.schemas import LAYOUTS, ORIGINATION, PERFORMANCE, Vintage
 from loanbook.settings import RUN_DATE
 from loanbook.sources import queries
-from loanbook.sources.archives import Delivery
+from loanbook.sources.archives import Delivery, read_archive_files
 from loanbook.sources.unzip import BLOCK_BYTES
 from tests import brute_force
 from tests.compare import assert_same_rows
@@ -67,11 +67,24 @@ def test_retries_among_the_sample_downloads(spark, large_folder):
     assert_same_rows(queries.download_retries(spark, large_folder), expected)
 
 
-def test_a_delivery_says_what_it_lacks(spark):
+def test_a_delivery_says_what_it_lacks(spark, caplog):
     downloads = [download(1, 1, "2021Q1", SOUND), download(2, 2, "2021Q1", None), download(3, 2, "2021Q1", SOUND[:-9])]
     delivery = delivery_of(spark, downloads, [Vintage(2021, 1), Vintage(2021, 2)])
     assert delivery.problems() == ["2021Q2 has no archive", "2021Q1 has 1 archive(s) without a valid download"]
     assert_same_rows(delivery.retries(), [(2, 2021, 1, 2, 2, "corrupt", False)])
+    delivery.log_problems()
+    assert "Archive 2 of 2021Q1 has no valid download" in caplog.messages
+
+
+def test_zip_files_are_streamed_from_their_paths(spark, tmp_path):
+    for folder, content in {"100% sound": SOUND, "cut": SOUND[:-9], "page": b"<html>"}.items():
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "historical_data_2021Q1.zip").write_bytes(content)
+    downloads = read_archive_files(spark, str(tmp_path))
+    assert "binary" not in dict(downloads.dtypes).values()
+    assert_same_rows(Delivery(downloads).validation().select("status"), [("valid",), ("corrupt",), ("bad_signature",)])
+    with Delivery(downloads).rows(LAYOUTS, RUN_DATE) as rows:
+        assert [rows[layout].count() for layout in LAYOUTS] == [2, 1]
 
 
 @pytest.mark.parametrize(
@@ -88,14 +101,16 @@ def test_odd_lines_inside_an_archive(spark, messy_folder, layout):
     text = "\r\n".join([*lines, "\u00a0Crédit Élan| 7 |x\u3000", "#1|2", "x\u2028y\x0bz|1"])
     downloads = [download(1, 1, "2021Q1", zipped({LOANS_FILE: text, REPORTS_FILE: text}))]
     expected = brute_force.loaded_rows(downloads, layout, RUN_DATE)
-    assert_same_rows(delivery_of(spark, downloads).rows(layout, RUN_DATE), as_tuples(expected, layout))
+    with delivery_of(spark, downloads).rows(LAYOUTS, RUN_DATE) as rows:
+        assert_same_rows(rows[layout], as_tuples(expected, layout))
 
 
 def test_a_member_of_several_blocks_loses_no_line(spark):
     reports = [report(f"é{number}" * 40, "202103", date=RUN_DATE) for number in range(9_000)]
     assert sum(len(to_line(row, PERFORMANCE)) for row in reports) > 2 * BLOCK_BYTES
     delivery = delivery_of(spark, [download(1, 1, "2021Q1", archive("2021Q1", [], reports))])
-    assert_same_rows(delivery.rows(PERFORMANCE, RUN_DATE), as_tuples(reports, PERFORMANCE))
+    with delivery.rows([PERFORMANCE], RUN_DATE) as rows:
+        assert_same_rows(rows[PERFORMANCE], as_tuples(reports, PERFORMANCE))
 
 
 def test_a_reloaded_quarter_replaces_only_itself(spark, warehouse):

@@ -67,24 +67,14 @@ def test_a_named_change_takes_effect_once(make_table, frame):
     assert table.version() == 2
 
 
-def test_taking_partitions_moves_the_files(make_table):
-    table, source = make_table("t", STORED), make_table("source", NEW)
-    written = list(data_files(source, "year=2020").values())
-    table.take_partitions(source, [2020, 2021])
-    assert_same_rows(table.read(), [(9, 2020, "a"), (4, 2022, "a")])
-    assert_same_rows(source.read(), [(8, 2023, "c")])
-    assert list(data_files(table, "year=2020").values()) == written
-
-
 @pytest.mark.parametrize(
     ("write", "expected"),
     [
         (lambda table, source: table.append(source.read(), "job"), STORED + NEW),
         (lambda table, source: table.overwrite(source.read(), "job", PARTITIONS), NEW),
         (lambda table, source: table.replace_partitions(source.read(), [2020, 2021, 2023], "job"), STORED[3:] + NEW),
-        (lambda table, source: table.take_partitions(source, [2020, 2021, 2023], "job"), STORED[3:] + NEW),
     ],
-    ids=["append", "overwrite", "replace", "take"],
+    ids=["append", "overwrite", "replace"],
 )
 def test_a_write_that_is_stopped_after_every_step_still_takes_effect_once(make_table, write, expected):
     table, source = make_table("t", STORED), make_table("source", NEW)
@@ -118,8 +108,6 @@ def test_mismatches_are_refused(spark, location, make_table, frame):
         table.create({"id": "bigint"})
     with pytest.raises(ValueError, match="types"):
         table.append(frame(NEW).withColumn("id", F.lit("text")))
-    with pytest.raises(ValueError, match="same shape"):
-        table.take_partitions(Table(location / "flat").create(COLUMNS, ["year"]), [2020])
 
     (location / "foreign" / "notes.json").write_json("keep me")
     with pytest.raises(FileExistsError):

@@ -5,16 +5,21 @@ from __future__ import annotations
 from fnmatch import fnmatch
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from loanbook.models.portfolio import Portfolio
+from loanbook.models.predictions import Scoring
+from loanbook.models.staging import stage_origination
+from loanbook.plans.publish import publish_checked
 from loanbook.schemas import LAYOUTS
 from loanbook.session import small_frame
 from loanbook.settings import RUN_DATE
 from loanbook.sources.tables import stream_table
+from loanbook.storage.warehouse import Warehouse
 from loanbook.streaming import queries
 from loanbook.streaming.loans import DefaultAlerts, DefaultScores, LoanState
 from loanbook.streaming.releases import ArchiveLoad, ReleaseWatch
@@ -22,7 +27,7 @@ from loanbook.streaming.sinks import LoanTable
 from loanbook.streaming.totals import MonthlyMetrics, StateExposure
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.portfolios import archive, as_tuples, download, loan, read_rows, report, to_arrow
+from tests.portfolios import archive, as_tuples, download, loan, read_rows, report, to_arrow, to_frame
 from tests.stops import stopping
 
 
@@ -72,17 +77,48 @@ def test_a_month_without_any_loan_number_counts_no_loans(location, feed):
     assert_same_rows(result.select("total_current_upb", "total_loans"), [(90_000.0, 0), (180_000.0, 1)])
 
 
-def test_an_upsert_rewrites_only_the_buckets_of_its_loans(spark, location):
-    def balances(vintages, balance):
-        rows = [(f"M{vintage}{serial:08d}", balance) for vintage in vintages for serial in range(200)]
-        return small_frame(spark, rows, "loan_num string, balance int")
+@pytest.mark.parametrize("pattern", ["M21Q1{:07d}", "{}"], ids=["one vintage", "short ids"])
+def test_a_small_batch_rewrites_a_small_part_of_the_table(spark, location, pattern):
+    def balances(loans, balance):
+        return small_frame(spark, [(pattern.format(n), balance) for n in range(loans)], "loan_num string, balance int")
 
-    table = LoanTable(location / "loans", {"loan_num": "string", "balance": "int"})
-    table.upsert(balances([f"{year}Q1" for year in range(10, 24)], 9), "first")
+    columns = {"loan_num": "string", "balance": "int"}
+    LoanTable(location / "loans", columns, buckets=32).upsert(balances(40_000, 9), "first")
+    table = LoanTable(location / "loans", columns)
     before = set(table.read().inputFiles())
-    table.upsert(balances(["21Q1"], 5), "second")
-    assert_same_rows(table.read().groupBy("balance").count(), [(5, 200), (9, 13 * 200)])
-    assert len(before) > 8 and len(before - set(table.read().inputFiles())) == 1
+    table.upsert(balances(3, 5), "second")
+    assert_same_rows(table.read().groupBy("balance").count(), [(5, 3), (9, 39_997)])
+    assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() <= 4_000
+    with pytest.raises(ValueError, match="has 32 buckets"):
+        LoanTable(location / "loans", columns, buckets=8)
+
+
+def test_only_the_loans_of_a_batch_are_scored(spark, location):
+    origination = stage_origination(to_frame(spark, "raw_origination", [loan("A"), loan("B")]))
+    job, scored = DefaultScores(location, origination, buckets=1), []
+
+    def noting_loans(history, *arguments):
+        scored.append({row.loan_num for row in history.rows.collect()})
+        return Scoring(history, *arguments)
+
+    with patch("loanbook.streaming.loans.Scoring", noting_loans):
+        for name in "AB":
+            job.absorb(job.prepare(to_frame(spark, "raw_performance", [report(name, "202101")])), name)
+    assert scored == [{"A"}, {"B"}] and job.result().count() == 2
+
+
+def test_a_partitioned_folder_is_streamed_like_a_single_file(spark, messy_folder, tmp_path):
+    rows = spark.read.parquet(f"{messy_folder}/raw_performance.parquet")
+    rows.write.parquet(str(tmp_path / "raw_performance.parquet"), partitionBy=["year", "date"])
+    assert_matches_sql(queries.stream_loan_state(spark, str(tmp_path)), messy_folder, "stream_loan_state")
+
+
+def test_a_warehouse_and_a_missing_table_are_refused(spark, warehouse):
+    warehouse.create_tables()
+    with pytest.raises(ValueError, match="is a warehouse"):
+        stream_table(spark, warehouse.root.uri, "raw_performance")
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, warehouse.root.uri, "download_pages")
 
 
 def test_each_archive_is_loaded_once_from_its_first_valid_download(location, feed):
@@ -98,9 +134,14 @@ def test_each_archive_is_loaded_once_from_its_first_valid_download(location, fee
     summary = feed(job, "release_archives", batches, "*/downloads/pending.json")
     assert_same_rows(summary, [(2021, 1, 6, 2, 2, 2, 4, 360_000.0)])
     assert_same_rows(job().rejected_downloads().select("download_id"), [(1,), (6,)])
+    warehouse = Warehouse(location / "state")
+    loaded = {layout: warehouse.audit(layout).read() for layout in LAYOUTS}
+    assert publish_checked(warehouse, loaded, [2021]).passed
     for layout in LAYOUTS:
         expected = brute_force.loaded_rows([row for batch in batches for row in batch], layout, RUN_DATE)
-        assert_same_rows(job().audit_rows(layout), as_tuples(expected, layout))
+        assert warehouse.audit(layout).describe().columns == layout.columns
+        assert_same_rows(loaded[layout], as_tuples(expected, layout))
+        assert_same_rows(warehouse.production(layout).read(), loaded[layout])
 
 
 def test_the_summary_of_the_sample_downloads(spark, sample_folder):
