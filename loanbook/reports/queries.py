@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.models.portfolio import Portfolio
-from loanbook.reports import backtests, cash_flows, cohorts, composition, delinquency, losses, sketches
+from loanbook.reports import backtests, cash_flows, cohorts, composition, delinquency, losses, sketches, tail_risk
 
 
 def origination_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +118,11 @@ def expected_loss(spark: SparkSession, folder: str) -> DataFrame:
     return losses.expected_loss(Portfolio(spark, folder).scoring)
 
 
+def portfolio_loss_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """The balance that defaults, and the loss, in an ordinary year and in ever worse ones."""
+    return tail_risk.loss_quantiles(Portfolio(spark, folder).scoring)
+
+
 def scorecard_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against actual default rates, in bands of predicted risk."""
     return backtests.scorecard_calibration(Portfolio(spark, folder).scoring)

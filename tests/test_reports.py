@@ -5,7 +5,9 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 from itertools import pairwise
 from operator import itemgetter
+from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from loanbook.models.history import LoanHistory
 from loanbook.reports import queries, sketches
 from tests.brute_force import grouped
 from tests.compare import assert_same_rows, sql_rows
+from tests.portfolios import loan, report, write_tables
 
 
 @pytest.fixture(params=["sample_folder", "messy_folder", "empty_folder"])
@@ -96,3 +99,25 @@ def test_approximate_quantiles_are_off_by_at_most_one_point(spark, folder):
         assert observations == len(values) and estimate in values
         assert bisect_right(values, estimate) >= (pct - 1) * len(values) / 100
         assert bisect_left(values, estimate) <= (pct + 1) * len(values) / 100
+
+
+def test_loss_quantiles_agree_with_drawing_every_loan(spark, tmp_path, empty_folder):
+    # A made-up book of many like loans, some unlike ones and one that outweighs them all.
+    balances = {f"L{n}": 1e7 if n == 0 else 5e4 + n if n < 30 else 3e3 * n for n in range(50)}
+    reports = [report(name, "202102", "02"[len(name) % 2], current_actual_upb=owed) for name, owed in balances.items()]
+    sale = report("sold", "202101", "9", zero_balance_code="09", actual_loss=-1.0, zero_bal_removal_upb=4.0)
+    folder = write_tables(tmp_path, raw_origination=map(loan, balances), raw_performance=[*reports, sale])
+    chances = {row["loan_num"]: row["prediction"] for row in sql_rows(folder, "default_predictions")}
+    factors = np.random.default_rng(0).standard_normal((600_000, 51), np.float32)
+    defaults = 0.15**0.5 * factors[:, :1] + 0.85**0.5 * factors[:, 1:] < [*map(NormalDist().inv_cdf, chances.values())]
+    defaulted = defaults @ np.array([balances[name] for name in chances])
+
+    rows = queries.portfolio_loss_distribution(spark, folder).collect()
+    assert [(row.per_mille, row.loans, row.exposure) for row in rows] == [
+        (per_mille, 50, sum(balances.values())) for per_mille in (500, 900, 990, 999)
+    ]
+    for row in rows:
+        share = row.per_mille / 1000
+        low, high = np.quantile(defaulted, share + np.array([-0.02, 0.02]) * (share * (1 - share)) ** 0.5)
+        assert 0.99 * low <= row.default_upb <= 1.01 * high and row.loss == row.default_upb / 4
+    assert queries.portfolio_loss_distribution(spark, empty_folder).isEmpty()
