@@ -34,6 +34,7 @@ def by_loan(rows, column: str) -> dict[str, list]:
 
 
 def test_default_flags(spark):
+    # These three loans and their flags are the fixed example that defines the model, so they must not change.
     foreclosed = monthly_reports("1", "0 0 0 0 0 0 0 1 2 3 4 5 6 7 8 9 10 RA".split(), since=2023)
     slipping = monthly_reports("2", "00000000000012", since=2023)
     sold = monthly_reports("3", "001234", since=2023)
