@@ -1,11 +1,14 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, with Bayesian candidate pruning.
 
 1. Copies of a text become one node with a count.
-2. Nodes that agree on a band of their MinHash signatures meet in a bucket. There the signatures are compared step by
-   step, and a pair is dropped once it is too unlikely to reach the threshold.
-3. The rest are verified on their words. Scattered survivors are listed as pairs. Dense ones are never listed: they are
+2. Nodes that agree on a band of their MinHash signatures meet in a bucket.
+3. The nodes of crowded buckets are compared with one central text. Those close enough form its core. Jaccard distance
+   is a metric, so they all link to each other, and a huge group of near copies costs one comparison per member.
+4. For all other pairs in a bucket the signatures are compared step by step, and a pair is dropped once it is too
+   unlikely to reach the threshold.
+5. The rest are verified on their words. Scattered survivors are listed as pairs. Dense ones are never listed: they are
    joined into neighbourhoods, whose similarities come from matrix products.
-4. Verification gives only link counts and spanning edges, whose connected components are the classes.
+6. Verification gives only link counts and spanning edges, whose connected components are the classes.
 
 Buckets and neighbourhoods of any size are cut into blocks, and a task works on one tile, a pair of blocks, at a time.
 """
@@ -17,13 +20,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import connected_components, spanning_stars
 from loanbook.llm.frames import look_up, per_text
 from loanbook.llm.shingles import least_matches, prune, signatures, similarities
-from loanbook.llm.tiles import for_each_tile, in_tiles, sides
+from loanbook.llm.tiles import for_each_tile, in_star_tiles, in_tiles, sides
 from loanbook.llm.words import as_bytes
 from loanbook.operators.skew import broadcast_if_small
 from loanbook.storage.scratch import materialize
@@ -61,16 +64,17 @@ class JaccardJoin:
 
         A class is all rows that links connect, directly or not, and is named by its least id.
         """
-        rows, nodes = self._join(docs)
+        rows, nodes = self._join(docs, core_similarity=(1 + self.threshold) / 2 + 1e-12)
         return look_up(rows, nodes, "digest").select("doc_id", "class_id", "class_size", "n_links")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of ``docs`` for each class: that with the least id and, among those, the least hash of its text."""
-        _, nodes = self._join(docs)
+        # No links are counted here, so a core need only be connected.
+        _, nodes = self._join(docs, core_similarity=self.threshold)
         firsts = materialize(nodes.where("is_first").select(_node_key()))
         return _one_row_each(docs, firsts, F.struct("*")).select("row.*")
 
-    def _join(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _join(self, docs: DataFrame, core_similarity: float) -> tuple[DataFrame, DataFrame]:
         """The ``doc_id`` and ``digest`` of each row, and the class and links of each digest."""
         sign = partial(_sign, width=self.width, hashes=self.bands * _BAND_VALUES)
         sketch = per_text(sign, "signature binary, bytes bigint", piece_bytes=1 << 19).alias("sketch")
@@ -80,27 +84,40 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        verified = materialize(self._verify(docs, nodes, materialize(self._survivors(nodes))))
-        return rows.select("doc_id", "digest"), _with_classes(nodes, verified)
-
-    def _survivors(self, nodes: DataFrame) -> DataFrame:
-        """Edges from ``node`` to ``other``: pairs to verify or, if ``dense``, just enough to connect such pairs."""
+        buckets = self._shared_buckets(nodes)
+        cores = materialize(self._cores(docs, nodes, buckets, core_similarity))
+        survivors = materialize(self._survivors(nodes, _with_core(buckets, cores)))
+        verified = materialize(self._verify(docs, nodes, self._tiles_of(survivors, nodes, cores)))
+        return rows.select("doc_id", "digest"), _with_classes(nodes, cores, verified)
+
+    def _shared_buckets(self, nodes: DataFrame) -> DataFrame:
+        """Each ``node`` with the ``band``, ``group`` and ``count`` of nodes of each bucket that it shares."""
         band = F.explode(F.sequence(F.lit(0), F.lit(self.bands - 1))).alias("band")
         bucket = F.xxhash64("band", F.substring("signature", F.col("band") * _BAND_BYTES + 1, _BAND_BYTES))
         places = nodes.select("node", "signature", band).select("node", "band", bucket.alias("group"))
-        shared = places.groupBy("group").count().where(F.col("count") > 1)
-        blocks = materialize(shared.select("group", F.ceil(F.col("count") / self.block_signatures).alias("blocks")))
-        members = places.join(broadcast_if_small(blocks, blocks.count()), "group")
-        tiles = in_tiles(members.join(nodes.select("node", "signature"), "node"))
+        shared = materialize(places.groupBy("group").count().where(F.col("count") > 1))
+        return materialize(places.join(broadcast_if_small(shared, shared.count()), "group"))
+
+    def _cores(self, docs: DataFrame, nodes: DataFrame, buckets: DataFrame, similarity: float) -> DataFrame:
+        """Each ``node`` of a crowded bucket that is this similar to the most central node in reach, its ``core``."""
+        crowded = buckets.where(F.col("count") > self.block_texts)
+        central = F.struct(F.sum("count").over(Window.partitionBy("node")).alias("company"), "node")
+        leaders = crowded.withColumn("central", central).groupBy("group").agg(F.max("central").alias("leader"))
+        followers = look_up(crowded, leaders, "group").groupBy("node").agg(F.max("leader")["node"].alias("group"))
+        followers = followers.where(F.col("node") != F.col("group")).join(nodes.select("node", "bytes"), "node")
+        tiles = _with_texts(in_star_tiles(materialize(followers), self._text_load()), docs, nodes)
+        return for_each_tile(tiles, partial(_core_tile, width=self.width, least=similarity), "node bigint, core bigint")
+
+    def _survivors(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+        """Edges from ``node`` to ``other``: pairs to verify or, if ``dense``, just enough to connect such pairs."""
+        tiles = in_tiles(buckets, F.lit(1 / self.block_signatures)).join(nodes.select("node", "signature"), "node")
         needed = least_matches(self.bands * _BAND_VALUES, self.threshold, self.tolerance)
         return for_each_tile(tiles, partial(_prune_tile, needed=needed), "node bigint, other bigint, dense boolean")
 
-    def _verify(self, docs: DataFrame, nodes: DataFrame, survivors: DataFrame) -> DataFrame:
-        """Per tile and linked ``node``, the rows that it ``links`` to there and an ``other`` node of its class."""
+    def _tiles_of(self, survivors: DataFrame, nodes: DataFrame, cores: DataFrame) -> DataFrame:
+        """The tiles of the neighbourhoods, and one for each listed pair that no neighbourhood holds anyway."""
         neighbours = connected_components(survivors.where("dense")).withColumnRenamed("component", "group")
-        load = F.greatest(F.count("*") / self.block_texts, F.sum("bytes") / self.block_bytes)
-        blocks = neighbours.join(nodes, "node").groupBy("group").agg(F.ceil(load).alias("blocks"))
-        # A listed pair is a tile of its own, unless a neighbourhood holds both its nodes anyway.
+        members = _with_core(neighbours.join(nodes.select("node", "bytes"), "node"), cores)
         own_block = (-1 - F.col("other")).alias("block")
         pairs = (
             survivors.where(~F.col("dense"))
@@ -108,19 +125,30 @@ class JaccardJoin:
             .join(neighbours, "node", "left")
             .where(F.coalesce(F.col("group") != F.col("group_of_other"), F.lit(True)))
             .select(F.col("node").alias("group"), own_block, F.explode(F.array("node", "other")).alias("node"))
-            .withColumns({"low": F.col("block"), "high": F.col("block")})
+            .withColumns({"low": F.col("block"), "high": F.col("block"), "core": F.col("node")})
         )
-        tiles = materialize(in_tiles(look_up(neighbours, blocks, "group")).unionByName(pairs))
-        needed = materialize(nodes.join(tiles, "node", "left_semi").select("node", "copies", _node_key()))
-        texts = _one_row_each(docs, needed, F.col("text")).select("node", "copies", F.col("row").alias("text"))
+        return in_tiles(members, self._text_load()).drop("bytes").unionByName(pairs)
+
+    def _verify(self, docs: DataFrame, nodes: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Per tile and linked ``node``, the rows that it ``links`` to there and an ``other`` node of its class."""
         verify = partial(_verify_tile, width=self.width, threshold=self.threshold)
-        return for_each_tile(tiles.join(texts, "node"), verify, "node bigint, other bigint, links bigint")
+        return for_each_tile(_with_texts(tiles, docs, nodes), verify, "node bigint, other bigint, links bigint")
+
+    def _text_load(self) -> Column:
+        return F.greatest(F.lit(1 / self.block_texts), F.col("bytes") / self.block_bytes)
 
 
 def _sign(texts: list[bytes], width: int, hashes: int) -> dict[str, list]:
     return {"signature": [row.tobytes() for row in signatures(texts, width, hashes)], "bytes": list(map(len, texts))}
 
 
+def _core_tile(tile: pa.RecordBatch, width: int, least: float) -> list[np.ndarray]:
+    """The rows of `JaccardJoin._cores` for one central node and a block of others."""
+    nodes, (centre, others, _) = tile["node"].to_numpy(), sides(tile)
+    close = others[similarities(as_bytes(tile["text"]), width, centre, others)[0] >= least]
+    return [nodes[close], np.repeat(nodes[centre], len(close))]
+
+
 def _prune_tile(tile: pa.RecordBatch, needed: dict[int, int]) -> list[np.ndarray]:
     """The rows of `JaccardJoin._survivors` for one tile of a bucket."""
     nodes = tile["node"].to_numpy()
@@ -165,13 +193,27 @@ def _verify_tile(tile: pa.RecordBatch, width: int, threshold: float) -> list[np.
     return [nodes[links > 0], others[links > 0], links[links > 0]]
 
 
-def _with_classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
+def _with_core(rows: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add the ``core`` of each row's node. A node that is in none is its own."""
+    found = rows.join(broadcast_if_small(cores, cores.count()), "node", "left")
+    return found.withColumn("core", F.coalesce("core", "node"))
+
+
+def _with_texts(tiles: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add the ``text`` and ``copies`` of each row's node."""
+    tiles = materialize(tiles)
+    needed = materialize(nodes.join(tiles, "node", "left_semi").select("node", "copies", _node_key()))
+    texts = _one_row_each(docs, needed, F.col("text")).select("node", "copies", F.col("row").alias("text"))
+    return tiles.join(texts, "node")
+
+
+def _with_classes(nodes: DataFrame, cores: DataFrame, verified: DataFrame) -> DataFrame:
     """Add ``n_links``, ``class_id``, ``class_size``, and whether the node ``is_first`` in its class."""
-    links = verified.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = _with_core(nodes.select("node", "digest", "first_id", "copies"), cores)
     linked = materialize(
-        connected_components(verified)
-        .join(links, "node")
-        .join(nodes.select("node", "digest", "first_id", "copies"), "node", "right")
+        look_up(nodes, nodes.groupBy("core").agg(F.sum("copies").alias("core_size")), "core")
+        .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        .join(connected_components(verified.select("node", "other").union(cores)), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     precedence = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", "digest")
@@ -181,7 +223,7 @@ def _with_classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
         "first_id",
         "class_size",
         F.col("first.first_id").alias("class_id"),
-        (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        (F.col("core_size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         (F.col("first.digest") == F.col("digest")).alias("is_first"),
     )
 

@@ -7,29 +7,47 @@ from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanbook.llm.frames import look_up
 from loanbook.session import shuffle_tasks
 
 _TILE = ["group", "low", "high"]
 _TILES_PER_BATCH = 256
 
 
-def in_tiles(members: DataFrame) -> DataFrame:
-    """Hash each ``node`` of a ``group`` into one of its ``blocks``, and repeat it for every tile that has that block.
+def in_tiles(members: DataFrame, load: Column) -> DataFrame:
+    """Hash each ``node`` of a ``group`` into a block, of which it fills ``load``, and repeat it for each of its tiles.
 
-    A tile is named by its group and its two blocks, ``low`` and ``high``. Any two members are compared in just one.
+    A tile is named by its group and two blocks, ``low`` and ``high``. Two members of different ``core`` meet in just
+    one. A group's largest core gets blocks of its own if it fills any, and those form no tiles with each other.
     """
+    cores = members.groupBy("group", "core").agg(F.sum(load).alias("load"))
+    main = F.max(F.when(F.col("load") > 1, F.struct("load", "core")))
+    main_load, settled, others = F.coalesce(main["load"], F.lit(0.0)), F.col("settled"), F.col("others")
+    blocks = F.ceil(main_load).alias("settled"), F.ceil(F.sum("load") - main_load).alias("others")
+    groups = cores.groupBy("group").agg(main["core"].alias("main"), *blocks, F.count("*").alias("cores"))
+    in_main, spread = F.col("core").eqNullSafe(F.col("main")), F.xxhash64("node")
     return (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+        look_up(members, groups.where(F.col("cores") > 1), "group")
+        .withColumn("block", F.when(in_main, F.pmod(spread, settled)).otherwise(settled + F.pmod(spread, others)))
+        .withColumn("partner", F.explode(F.sequence(F.when(in_main, settled).otherwise(0), settled + others - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .select(*members.columns, "block", "low", "high")
     )
 
 
+def in_star_tiles(members: DataFrame, load: Column) -> DataFrame:
+    """Like `in_tiles`, but each ``node`` meets only the node that its ``group`` is named after."""
+    groups = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks"))
+    block, every_block = F.pmod(F.xxhash64("node"), "blocks"), F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
+    rays = look_up(members, groups, "group").select("node", "group", block.alias("block"), block.alias("high"))
+    centres = groups.select(F.col("group").alias("node"), "group", F.lit(-1), F.explode(every_block))
+    return rays.union(centres).withColumns({"low": F.lit(-1).cast("bigint"), "core": F.col("node")})
+
+
 def for_each_tile(tiles: DataFrame, function: Callable[[pa.RecordBatch], list[np.ndarray]], fields: str) -> DataFrame:
     """Call a function with the rows of each tile, in the order of their nodes. It returns an array for each field.
 
@@ -51,7 +69,8 @@ def sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's low and high block, and a matrix of the pairs between them that it is to compare."""
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    return left, right, (left[:, np.newaxis] < right) | (low != high)
+    cores = tile["core"].to_numpy()
+    return left, right, ((left[:, np.newaxis] < right) | (low != high)) & (cores[left, np.newaxis] != cores[right])
 
 
 def _split_into_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,11 +10,13 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loanbook.llm.components import connected_components, spanning_stars
 from loanbook.llm.jaccard import JaccardJoin
 from loanbook.llm.queries import near_duplicate_classes
 from loanbook.llm.shingles import least_matches, prune, signatures, similarities
+from loanbook.llm.tiles import in_tiles
 from loanbook.session import small_frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, spaced_words, with_clashes
@@ -73,7 +75,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_those_far_below():
     values = signatures([" ".join(words[:size]).encode() for words in texts for size in (104, 84, 34)], 5, 128)
     whole, needed = np.arange(0, 1_500, 3), least_matches(128, 0.8, 1e-7)
     assert (values[whole] == values[whole + 1]).mean() == pytest.approx(0.8, abs=0.01)
-    assert len(prune(values, whole, whole + 1, needed)[0]) == 500 and not len(prune(values, whole, whole + 2, needed)[0])
+    assert len(prune(values, whole, whole + 1, needed)[0]) == 500
+    assert not len(prune(values, whole, whole + 2, needed)[0])
 
 
 def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
@@ -86,8 +89,8 @@ def test_components_of_a_long_path_a_hub_and_scattered_edges(spark):
     assert stars == {node: least for node, least in expected.items() if node != least}
 
 
-@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(block_signatures=16, block_texts=9)], ids=["whole", "tiled"])
-def test_classes_and_links_equal_those_of_all_pairs(spark, join):
+@pytest.mark.parametrize("blocks", [{}, {"block_signatures": 16, "block_texts": 9}], ids=["whole", "tiled"])
+def test_classes_and_links_equal_those_of_all_pairs(spark, blocks):
     base, long, passage = prose(1, 150), prose(2, 400).split(), prose(3, 60)
     texts = [
         *(edited(base, seed, seed % 6) for seed in range(120)),
@@ -99,7 +102,17 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, join):
         "ONE",
     ]
     random.Random(0).shuffle(texts)
-    assert_same_rows(join.classes(documents(spark, texts)), by_all_pairs(dict(enumerate(texts))))
+    join, docs, expected = JaccardJoin(**blocks), documents(spark, texts), by_all_pairs(dict(enumerate(texts)))
+    assert_same_rows(join.classes(docs), expected)
+    if blocks:
+        assert_same_rows(join.deduplicate(docs).select("doc_id"), {(class_id,) for _, class_id, *_ in expected})
+
+
+def test_a_large_core_meets_the_other_members_of_its_group_but_never_itself(spark):
+    members = spark.range(1_003).selectExpr("id AS node", "0L AS group", "if(id < 1000, 0, id) AS core")
+    tiles = in_tiles(members, F.lit(1 / 8))
+    assert tiles.count() == 1_000 + 3 * 126 and tiles.groupBy("low", "high").count().agg(F.max("count")).first()[0] < 30
+    assert in_tiles(members.where("core = 0"), F.lit(1 / 8)).isEmpty()
 
 
 def test_one_row_per_class_stays_among_long_repeated_and_unnamed_rows(spark):
