@@ -41,7 +41,7 @@ _GNU = {
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
 
-_CREATIVE_COMMONS = {
+_COMMONS = {
     "BY": "Attribution",
     "BY-SA": "Attribution-ShareAlike",
     "BY-ND": "Attribution-NoDerivatives",
@@ -62,7 +62,7 @@ LICENSE_TEMPLATES = {
         spdx: [f"{name}, version {version}", f"{name} as published by the Free Software Foundation, version {version}"]
         for spdx, (name, version) in _GNU.items()
     },
-    **{f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {name} 4.0"] for code, name in _CREATIVE_COMMONS.items()},
+    **{f"CC-{code}-4.0": [f"CC {code} 4.0", f"Creative Commons {name} 4.0"] for code, name in _COMMONS.items()},
     "CC0-1.0": ["CC0 1.0"],
     "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }

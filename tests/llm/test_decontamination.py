@@ -37,8 +37,8 @@ def test_the_index_finds_every_occurrence(text, phrases):
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda start: ended[start:])
     rows = np.array([[*phrase, 0, 0, 0][:4] for phrase in phrases], np.int64).reshape(-1, 4)
     found = FMIndex(np.array(text, np.int64), sample_every=5).find(rows)
-    starts = range(len(text))
-    assert sorted(zip(*found)) == [(n, at) for n, it in enumerate(phrases) for at in starts if text[at:][: len(it)] == it]
+    expected = [(n, at) for n, it in enumerate(phrases) for at in range(len(text)) if text[at : at + len(it)] == it]
+    assert sorted(zip(*found)) == expected
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 600, "block_bytes": 120}], ids=["whole", "in blocks"])

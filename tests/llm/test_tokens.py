@@ -92,7 +92,7 @@ def test_a_store_without_documents(spark, tmp_path):
     assert not checksums(read_tokens(spark, str(tmp_path))).collect()
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize("encoding, stored_as", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_the_layout_allows_selective_reads(spark, tmp_path, capsys, encoding, stored_as):
     texts = [prose(seed, 200) for seed in range(300)]
     layout = TokenLayout(encoding, row_group_bytes=32 << 10, page_bytes=4 << 10)
