@@ -50,15 +50,20 @@ def audit_years(warehouse: Warehouse, loaded: Mapping[Layout, DataFrame], years:
 
 
 def publish_years(
-    warehouse: Warehouse, loaded: Mapping[Layout, DataFrame], years: Collection[int], change: str | None = None
+    warehouse: Warehouse,
+    loaded: Mapping[Layout, DataFrame],
+    years: Collection[int],
+    change: str | None = None,
+    clustered: bool = False,
 ) -> None:
     """Replace whole vintage years of production by the loaded rows of those years, without any check.
 
-    Rows and months that the load lacks disappear, and a year without loaded rows ends empty.
+    Rows and months that the load lacks disappear, and a year without loaded rows ends empty. Rows that are read
+    from a warehouse's audit tables are ``clustered`` by folder already, and need no shuffle.
     """
 
     def publish(layout: Layout) -> None:
-        warehouse.production(layout).replace_partitions(loaded[layout], years, change)
+        warehouse.production(layout).replace_partitions(loaded[layout], years, change, clustered)
 
     run_together(warehouse.spark, publish, loaded)
 

@@ -125,5 +125,5 @@ def _load_and_publish(run: Run, warehouse: Warehouse, downloads: DataFrame) -> R
     if problems:
         log.warning("Not publishing: %s", "; ".join(problems))
         return replace(result, outcome=Outcome.BLOCKED, reasons=tuple(problems))
-    publish_years(warehouse, loaded, years, run.name)
+    publish_years(warehouse, loaded, years, run.name, clustered=True)
     return result

@@ -34,10 +34,12 @@ def loss_quantiles(
     exposures = materialize(loan_exposures(scoring))
     month = F.lit(exposures.agg(F.max("month_reporting")).first()[0]).cast("date")
     balance, chance = F.col("current_actual_upb"), F.col("probability")
-    cell = F.floor(F.log(balance) / _BALANCE_STEP), F.floor((F.log(chance) - F.log1p(-chance)) / _ODDS_STEP)
+    log_odds = F.log(chance) - F.log1p(-chance)
+    # Chances of exactly 0 and 1 have no log odds, and only the last number tells them apart.
+    cell = F.array(F.floor(F.log(balance) / _BALANCE_STEP), F.floor(log_odds / _ODDS_STEP), F.floor(chance))
     pools = materialize(
         exposures.where(F.col("month_reporting") == month)
-        .groupBy(F.array(*cell, F.floor(2 * chance)).alias("cell"))
+        .groupBy(cell.alias("cell"))
         .agg(F.count("*").alias("loans"), F.sum(balance).alias("exposure"), F.avg(chance).alias("chance"))
     )
     sales = measured_sales(scoring.history).where(F.col("month_reporting") <= month)

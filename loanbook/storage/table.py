@@ -119,15 +119,18 @@ class Table:
         """Add rows."""
         self._apply(rows, self.describe(), [], change)
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[int], change: str | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, values: Collection[int], change: str | None = None, clustered: bool = False
+    ) -> None:
         """Replace the listed values of the first partition column by the rows that have them.
 
         A listed value without rows ends empty, other rows are ignored, and other folders are not touched.
-        The rows may be read from this very table.
+        The rows may be read from this very table. ``clustered`` rows, which come straight from a table with the
+        same folders, are written without a shuffle.
         """
         definition = self.describe()
         listed = rows.where(F.col(definition.partition_by[0]).isin(*values))
-        self._apply(listed, definition, definition.folders(values), change)
+        self._apply(listed, definition, definition.folders(values), change, clustered)
 
     def overwrite(self, rows: DataFrame, change: str | None = None, partition_by: Sequence[str] = ()) -> None:
         """Create or wholly replace the table, which takes on the schema of the rows."""
@@ -162,7 +165,12 @@ class Table:
         return self._changes / "applied" / f"{change}.json"
 
     def _apply(
-        self, rows: DataFrame, definition: Definition, folders: list[str] | None, change: str | None
+        self,
+        rows: DataFrame,
+        definition: Definition,
+        folders: list[str] | None,
+        change: str | None,
+        clustered: bool = False,
     ) -> None:
         """Swap the rows in for the named top-level folders, or for the whole table if that is ``None``."""
         self.recover()
@@ -170,7 +178,7 @@ class Table:
             return
         attempt, replaced = uuid.uuid4().hex, self._present(folders)
         staged = f"{_CHANGES_FOLDER}/{self.name}/{attempt}/new"
-        _write(rows, definition, self._root / staged)
+        _write(rows, definition, self._root / staged, clustered)
         if folders is None:
             (self._root / staged / _DEFINITION_FILE).write_json(definition._asdict())
         # Once the note is written the change counts as made, even if this process gets no further.
@@ -193,7 +201,7 @@ def recover_tables(folder: Location) -> None:
         Table(folder / name).recover()
 
 
-def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
+def _write(rows: DataFrame, definition: Definition, target: Location, clustered: bool) -> None:
     rows = rows.select(*definition.columns)
     if dict(rows.dtypes) != definition.columns:
         raise ValueError(f"rows have the types {rows.dtypes}, the table has {definition.columns}")
@@ -202,7 +210,7 @@ def _write(rows: DataFrame, definition: Definition, target: Location) -> None:
         rows = rows.withColumns(
             {VERBATIM: F.when(unfit, F.col(text)), text: F.when(unfit, OTHER_FOLDER).otherwise(F.col(text))}
         )
-    if len(definition.partition_by) > 1:
+    if len(definition.partition_by) > 1 and not clustered:
         # Rebalancing gives few files per folder, and splits a crowded folder over many tasks.
         rows = rows.hint("rebalance", *definition.partition_by)
     rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(target.uri, partitionBy=definition.partition_by)

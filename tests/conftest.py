@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Tiny tables with a thousand partition folders are written by all cores, and not by one.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
             "spark.driver.host": "127.0.0.1",
             "spark.driver.memory": "4g",
             # Hundreds of tiny queries never repay the time that the JVM's second compiler would spend on them.

@@ -165,8 +165,9 @@ def test_a_daily_run_that_is_stopped_in_every_phase_ends_like_an_unbroken_one(sp
     run = partial(daily_refresh, stocked, *release(spark), target, start_year=2021)
     stops = [
         "*/warehouse/audit_performance/year=2021",
-        "*/warehouse/raw_origination/year=2021",
+        "*/_changes/raw_*/pending.json",
         "*/_changes/raw_performance/pending.json",
+        "*/warehouse/raw_performance/year=2021",
         "*/warehouse/monthly_loss",
         "*/dashboard/portfolio_risk",
     ]
