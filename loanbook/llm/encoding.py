@@ -15,7 +15,8 @@ from loanbook.llm.words import WordMemo, split_words
 _PROBE = " It's  one\ttwo,\n\n3 4\v. .\f\rnaïve ́ 東 京 "
 # A call to the library costs more than a word does, so words go in together, with this one between them.
 _DIVIDER = "|"
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 128
+_WORD_END = -1
 
 
 class Encoder:
@@ -63,18 +64,17 @@ class Encoder:
 
     def _encode_words(self, vocabulary: pa.Array) -> pa.ListArray:
         [divider] = self._ids(_DIVIDER)
-        ids, lengths = [np.empty(0, np.int32)], []
+        parts = [np.empty(0, np.int32)]
         for first in range(0, len(vocabulary), _WORDS_PER_CALL):
-            words = vocabulary.slice(first, _WORDS_PER_CALL).to_pylist()
+            words = vocabulary.slice(first, _WORDS_PER_CALL).to_numpy(zero_copy_only=False)
             joined = f" {_DIVIDER} ".encode().join([*words, b""])
-            together = np.array(self._ids(joined.decode(errors="replace")), np.int32)
-            ends = np.flatnonzero(together == divider)
-            if len(ends) == len(words):
-                ids.append(together[together != divider])
-                lengths.extend((np.diff(ends, prepend=-1) - 1).tolist())
-            else:
+            ids = np.array(self._ids(joined.decode(errors="replace")), np.int32)
+            ids[ids == divider] = _WORD_END
+            if np.count_nonzero(ids == _WORD_END) != len(words):
                 # Some word holds the divider's token itself.
-                for word in words:
-                    ids.append(np.array(self._ids(word.decode(errors="replace")), np.int32))
-                    lengths.append(len(ids[-1]))
-        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), np.concatenate(ids))
+                apart = ([*self._ids(word.decode(errors="replace")), _WORD_END] for word in words)
+                ids = np.fromiter(chain.from_iterable(apart), np.int32)
+            parts.append(ids)
+        ids = np.concatenate(parts)
+        lengths = np.diff(np.flatnonzero(ids == _WORD_END), prepend=-1) - 1
+        return pa.ListArray.from_arrays(bounds_of(lengths).astype(np.int32), ids[ids != _WORD_END])

@@ -6,6 +6,7 @@ each with its file's number and its offset in that file. ``index`` has the offse
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.encoding import Encoder
 from loanbook.llm.frames import sum_before
-from loanbook.llm.words import pieces
+from loanbook.llm.words import PIECE_BYTES, pieces
 from loanbook.operators.skew import broadcast_if_small
 
 _TOKENS_SCHEMA = "doc_id bigint, file int, offset bigint, n_tokens bigint, ids array<int>"
 _INDEX_SCHEMA = "file int, file_start bigint"
+# A task encodes each distinct word once, so large files cost far less per byte than small ones.
+_TEXT_PER_FILE = 192 << 20
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class TokenLayout:
     """
 
     encoding: str = "dictionary"
-    row_group_bytes: int = 32 << 20
+    row_group_bytes: int = 8 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
 
@@ -65,9 +68,9 @@ def write_tokens(
 ) -> None:
     """Encode each row's whole ``text``, append ``end_id`` and write a new store, in one shuffle by ``doc_id`` range.
 
-    Without a number of ``files``, the session's shuffle settings size them. A null or empty text gives the end id
-    alone. Rows of one id are all written, ordered by a hash of their text, and rows without an id come last. Other
-    columns are ignored, and no rows make a store without documents.
+    Without a number of ``files``, each holds up to about 192 MB of text. A null or empty text gives the end id alone.
+    Rows of one id are all written, ordered by a hash of their text, and rows without an id come last. Other columns
+    are ignored, and no rows make a store without documents.
     """
     encoder = Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
 
@@ -88,14 +91,9 @@ def write_tokens(
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
-    (
-        (rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order))
-        .sortWithinPartitions(*order)
-        .withColumn("file", F.spark_partition_id())
-        .mapInArrow(encode, _TOKENS_SCHEMA)
-        .write.options(**layout.options())
-        .parquet(f"{folder}/tokens")
-    )
+    in_order = rows.repartitionByRange(files or _files_for(rows), *order).sortWithinPartitions(*order)
+    encoded = in_order.withColumn("file", F.spark_partition_id()).mapInArrow(encode, _TOKENS_SCHEMA)
+    encoded.write.options(**layout.options()).parquet(f"{folder}/tokens")
     totals = _stored(docs.sparkSession, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     file_start = sum_before(F.col("n_tokens"), Window.orderBy("file"))
     totals.select("file", file_start.alias("file_start")).write.parquet(f"{folder}/index")
@@ -126,5 +124,12 @@ def checksums(tokens: DataFrame) -> DataFrame:
     return tokens.mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
+def _files_for(docs: DataFrame) -> int:
+    """As few files as their size allows, but one for every core that can be given a piece of text."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / _TEXT_PER_FILE), min(cores, math.ceil(size / PIECE_BYTES)))
+
+
 def _stored(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_TOKENS_SCHEMA).parquet(f"{folder}/tokens")
