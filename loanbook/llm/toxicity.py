@@ -19,8 +19,11 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.frames import per_text, with_fields
 from loanbook.llm.ragged import ranges
+from loanbook.llm.shingles import signatures
 from loanbook.llm.words import NOT_ALPHANUMERIC, pieces, places_in, split_words
+from loanbook.operators.rows import greatest_row
 from loanbook.operators.skew import broadcast_if_small
+from loanbook.schemas import to_ddl
 from loanbook.storage.scratch import materialized
 
 # Kneser-Ney's absolute discount.
@@ -40,6 +43,9 @@ _CONTRAST = 8.0
 # The symbol of all words without counts of their own, and of the start of a text.
 _SHARED = 0
 
+_BANDS = ["band_0", "band_1", "band_2", "band_3"]
+_COUNTS = {"toxic": "int", "previous": "binary", "word": "binary", "count": "bigint", "examples": "bigint"}
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -81,29 +87,32 @@ def train_toxicity(
     """Fit the two models to the texts of ``docs`` whose ``doc_id`` has a label, ``toxic`` 0 or 1, in ``labels``.
 
     Each class learns from at most ``max_examples`` ids, chosen by hash, and the ``max_entries`` stems and words with
-    the best evidence get counts of their own. All counts are of distinct contexts, so copies of a text count once.
+    the best evidence get counts of their own. Copies and near copies of a text count once.
     Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both classes, or without
     any expression that leans toxic, the model predicts 0 for every text.
     """
-    with materialized(docs.sparkSession, _distinct_trigrams(_examples(docs, labels, max_examples))) as trigrams:
-        entries = _leaning_entries(trigrams, max_entries)
+    spark = docs.sparkSession
+    with (
+        materialized(spark, _sample(docs, labels, max_examples)) as sample,
+        materialized(spark, _count_expressions(_without_copies(sample))) as counts,
+    ):
+        entries = _leaning_entries(counts, max_entries)
 
         @F.arrow_udf("int")
         def symbol_of(words: pa.Array) -> pa.Array:
             return pa.array(_symbols(words.cast(pa.large_binary()), entries))
 
         cells = (
-            trigrams.groupBy("toxic", "previous", "word")
-            .count()
+            counts.dropna(subset="previous")
             .select("toxic", symbol_of("previous").alias("before"), symbol_of("word").alias("symbol"), "count")
             .groupBy("toxic", "before", "symbol")
-            .agg(F.sum("count").alias("contexts"), F.count("*").alias("pairs"))
+            .agg(F.sum("count"), F.count("*"))
             .toArrow()
         )
-    toxic, before, symbol, contexts, pairs = (column.to_numpy() for column in cells.columns)
+    toxic, before, symbol, occurrences, continuations = (column.to_numpy() for column in cells.columns)
     bigrams, unigrams = np.zeros((2, len(entries) + 1, len(entries) + 1)), np.zeros((2, len(entries) + 1))
-    bigrams[toxic, before, symbol] = contexts
-    np.add.at(unigrams, (toxic, symbol), pairs)
+    bigrams[toxic, before, symbol] = occurrences
+    np.add.at(unigrams, (toxic, symbol), continuations)
 
     ordinary_model, toxic_model = kneser_ney(bigrams, unigrams)
     log_ratios = np.log(toxic_model / ordinary_model)
@@ -113,7 +122,7 @@ def train_toxicity(
 
 
 def kneser_ney(bigrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-    """P(symbol | class, previous symbol) from continuation counts by class.
+    """P(symbol | class, previous symbol) from each class's bigram counts and unigram continuation counts.
 
     A class's bigrams back off to its unigrams, and those to the unigram counts that both classes share.
     """
@@ -134,49 +143,63 @@ def _symbols(words: pa.LargeBinaryArray, entries: pa.LargeBinaryArray) -> np.nda
     return np.where(own >= 0, own, places_in(stems, entries)) + 1
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The chosen rows with their label, their MinHash bands, and a number that holds once they are stored."""
     by_id = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     classes = (by_id.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id") for label in (0, 1))
     chosen = reduce(DataFrame.union, (ids.limit(max_examples) for ids in classes))
     examples = docs.select("doc_id", "text").join(broadcast_if_small(chosen, 2 * max_examples), "doc_id")
-    return examples.select("toxic", F.hash("text").alias("example"), "text")
 
+    def sketch(texts: list[bytes]) -> dict[str, np.ndarray]:
+        return dict(zip(_BANDS, signatures(texts, 5, 2 * len(_BANDS)).view("<i4").T, strict=True))
+
+    sketched = with_fields(examples, per_text(sketch, ", ".join(f"{band} int" for band in _BANDS)))
+    return sketched.withColumn("example", F.monotonically_increasing_id())
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """Thin out near copies within each class, or every rare word of a much copied text would look toxic."""
+    kept = sample.drop("text")
+    for done, band in enumerate(_BANDS, 1):
+        kept = greatest_row(kept, ["toxic", band], ["doc_id", "example", *_BANDS[done:]])
+    return sample.join(broadcast_if_small(kept, sample.count()), "example", "left_semi").select("toxic", "text")
+
+
+def _count_expressions(examples: DataFrame) -> DataFrame:
+    """Per class, the ``count`` of each ``word`` after a ``previous`` one, and the ``examples`` that have the pair.
 
-def _distinct_trigrams(examples: DataFrame) -> DataFrame:
-    """Each class's distinct runs of three words, with one example that has them. An empty word precedes a text."""
+    An empty word precedes each text. Rows without a previous word stand for the word alone.
+    """
 
-    def trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = 0
-            for texts in pieces(batch["text"], 1 << 20):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, toxic in ((batch, toxic) for batch in batches for toxic in (0, 1)):
+            for texts in pieces(batch["text"].filter(pc.equal(batch["toxic"], toxic))):
                 words = split_words(texts, NOT_ALPHANUMERIC)
-                spellings = pa.concat_arrays([pa.array([b""]), words.vocabulary.cast(pa.binary())])
-                rows = batch.drop_columns("text").take(np.repeat(first + np.arange(words.texts), words.counts))
-                for back, name in enumerate(["word", "previous", "earlier"]):
-                    ids = np.where(ranges(0, words.counts) < back, 0, np.roll(words.ids, back) + 1)
-                    rows = rows.append_column(name, spellings.take(ids))
-                yield rows
-                first += words.texts
-
-    return (
-        examples.mapInArrow(trigrams, "toxic int, example int, word binary, previous binary, earlier binary")
-        .groupBy("toxic", "earlier", "previous", "word")
-        .agg(F.min("example").alias("example"))
-    )
-
-
-def _leaning_entries(trigrams: DataFrame, max_entries: int) -> pa.LargeBinaryArray:
+                spellings = pa.concat_arrays([pa.array([None, b""]), words.vocabulary.cast(pa.binary())])
+                ids, owners = words.ids.astype(np.int64) + 2, np.repeat(np.arange(words.texts), words.counts)
+                pairs = np.where(ranges(0, words.counts) > 0, np.roll(ids, 1), 1) << 32 | ids
+                keys, numbers = np.unique(np.append(ids, pairs), return_inverse=True)
+                in_texts = np.unique(numbers << 32 | np.tile(owners, 2), return_counts=True)[0] >> 32
+                counts = np.bincount(numbers), np.bincount(in_texts)
+                named = [spellings.take(part) for part in np.divmod(keys, 1 << 32)]
+                yield pa.record_batch([np.full(len(keys), toxic, np.int32), *named, *counts], list(_COUNTS))
+
+    sums = (F.sum(name).alias(name) for name in ("count", "examples"))
+    return examples.mapInArrow(count, to_ddl(_COUNTS)).groupBy("toxic", "previous", "word").agg(*sums)
+
+
+def _leaning_entries(counts: DataFrame, max_entries: int) -> pa.LargeBinaryArray:
     """The stems that lean toxic, then such words of other stems, then the words of such pairs of other words."""
-    sizes = dict(trigrams.groupBy("toxic").count().collect())
+    sizes = dict(counts.groupBy("toxic").sum("count").collect())
     entries: list[bytes] = []
     if len(sizes) == 2:
         share = _LEAN * sizes[1] / (_LEAN * sizes[1] + sizes[0])
-        words = _examples_with(trigrams, ["word"])
-        stem = F.concat(F.substring("word", 1, _STEM_BYTES), F.lit(_STEM_MARK)).alias("word")
-        stems = words.groupBy(stem).agg(F.sum("toxic").alias("toxic"), F.sum("examples").alias("examples"))
-        pairs = _examples_with(trigrams.where(F.length("previous") > 0), ["previous", "word"])
+        alone = counts.where(F.col("previous").isNull())
+        stems = _examples_with(alone, F.concat(F.substring("word", 1, _STEM_BYTES), F.lit(_STEM_MARK)).alias("word"))
+        words = _examples_with(alone, "word")
+        pairs = _examples_with(counts.where(F.length("previous") > 0), "previous", "word")
         kinds = enumerate([(stems, _STEM_EVIDENCE), (words, _FURTHER_EVIDENCE), (pairs, _FURTHER_EVIDENCE)])
-        leaning = (_leaning(counts, share, least).withColumn("kind", F.lit(kind)) for kind, (counts, least) in kinds)
+        leaning = (_leaning(table, share, least).withColumn("kind", F.lit(kind)) for kind, (table, least) in kinds)
         best = reduce(DataFrame.union, leaning).orderBy("kind", F.desc("evidence"), "words")
         for row in best.limit(_CANDIDATES_PER_ENTRY * max_entries).collect():
             forms = {form for word in row.words for form in (word, word[:_STEM_BYTES] + _STEM_MARK)}
@@ -185,13 +208,10 @@ def _leaning_entries(trigrams: DataFrame, max_entries: int) -> pa.LargeBinaryArr
     return pa.array(entries[:max_entries], pa.large_binary())
 
 
-def _examples_with(trigrams: DataFrame, expression: list[str]) -> DataFrame:
-    """For each expression, the ``examples`` that brought a new context for it, and how many of them are ``toxic``.
-
-    So neither a text that dwells on a word nor a thousand copies of one text make that word look toxic.
-    """
-    found = trigrams.select(*expression, "toxic", "example").distinct()
-    return found.groupBy(*expression).agg(F.sum("toxic").alias("toxic"), F.count("*").alias("examples"))
+def _examples_with(counts: DataFrame, *expression: Column | str) -> DataFrame:
+    """For each expression, the ``examples`` that have it, and how many of them are ``toxic``."""
+    toxic = F.sum(F.col("toxic") * F.col("examples")).alias("toxic")
+    return counts.groupBy(*expression).agg(toxic, F.sum("examples").alias("examples"))
 
 
 def _leaning(counts: DataFrame, share: float, least_evidence: float) -> DataFrame:
