@@ -21,11 +21,15 @@ from loanbook.llm.encoding import Encoder
 from loanbook.llm.frames import sum_before
 from loanbook.llm.words import PIECE_BYTES, pieces
 from loanbook.operators.skew import broadcast_if_small
+from loanbook.session import ScopedSetting
+from loanbook.storage.scratch import materialize
 
 _TOKENS_SCHEMA = "doc_id bigint, file int, offset bigint, n_tokens bigint, ids array<int>"
 _INDEX_SCHEMA = "file int, file_start bigint"
 # A task encodes each distinct word once, so large files cost far less per byte than small ones.
 _TEXT_PER_FILE = 192 << 20
+# Both the JVM and Python hold a batch several times over outside the heap, and keep that memory afterwards.
+_BATCH_BYTES = ScopedSetting("spark.sql.execution.arrow.maxBytesPerBatch")
 
 
 @dataclass(frozen=True)
@@ -88,12 +92,14 @@ def write_tokens(
                     .append_column("ids", ids)
                 )
                 row, written = row + len(ids), written + len(ids.values)
+            pa.default_memory_pool().release_unused()
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     in_order = rows.repartitionByRange(files or _files_for(rows), *order).sortWithinPartitions(*order)
     encoded = in_order.withColumn("file", F.spark_partition_id()).mapInArrow(encode, _TOKENS_SCHEMA)
-    encoded.write.options(**layout.options()).parquet(f"{folder}/tokens")
+    with _BATCH_BYTES.applied_to(docs.sparkSession, 2 * PIECE_BYTES):
+        encoded.write.options(**layout.options()).parquet(f"{folder}/tokens")
     totals = _stored(docs.sparkSession, folder).groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     file_start = sum_before(F.col("n_tokens"), Window.orderBy("file"))
     totals.select("file", file_start.alias("file_start")).write.parquet(f"{folder}/index")
@@ -121,7 +127,8 @@ def checksums(tokens: DataFrame) -> DataFrame:
             sums = [zlib.crc32(ids[start:end]) for start, end in pairwise(batch["ids"].offsets.to_pylist())]
             yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
-    return tokens.mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")
+    with _BATCH_BYTES.applied_to(tokens.sparkSession, 2 * PIECE_BYTES):
+        return materialize(tokens.mapInArrow(digest, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
 
 
 def _files_for(docs: DataFrame) -> int:
