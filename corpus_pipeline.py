@@ -20,8 +20,8 @@ from loanbook.storage.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labels, and drop what the model calls toxic. Null and empty texts stay."""
-    model = train_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
+    """Learn from the folder's labelled documents, and drop what the model calls toxic. Null and empty texts stay."""
+    model = train_toxicity(*(read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return score_toxicity(_beside_text(docs), model).where(F.col("predicted") == 0).select("row.*")
 
 

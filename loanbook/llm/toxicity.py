@@ -87,9 +87,9 @@ def train_toxicity(
     """Fit the two models to the texts of ``docs`` whose ``doc_id`` has a label, ``toxic`` 0 or 1, in ``labels``.
 
     Each class learns from at most ``max_examples`` ids, chosen by hash, and the ``max_entries`` stems and words with
-    the best evidence get counts of their own. Copies and near copies of a text count once.
-    Null ids and labels are ignored, and an id with both labels is toxic. Without examples of both classes, or without
-    any expression that leans toxic, the model predicts 0 for every text.
+    the best evidence get counts of their own. Copies of a text count once, and near copies are thinned out. Null ids
+    and labels are ignored, and an id with both labels is toxic. Without examples of both classes, or without any
+    expression that leans toxic, the model predicts 0 for every text.
     """
     spark = docs.sparkSession
     with (
