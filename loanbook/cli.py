@@ -148,6 +148,11 @@ def _quarantine(spark: SparkSession, options: Namespace) -> Iterable[str]:
     return export_if_cleared(build, _target(spark, options)).reasons
 
 
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Make the tables readable again after a job died while swapping folders, without running that job."""
+    _warehouse(spark, options).recover()
+
+
 def _register(spark: SparkSession, options: Namespace) -> Iterable[str]:
     """Enter the stored tables, with descriptions, in a catalog schema."""
     if not options.schema:
@@ -275,6 +280,7 @@ def _parser() -> ArgumentParser:
     add("merge", _merge, warehouse, years)
     add("build", _build, warehouse, scoring).add_argument("--models", nargs="+", choices=DEPENDENCIES, default=())
     add("quarantine", _quarantine, warehouse, scoring, target)
+    add("recover", _recover, warehouse)
     add("register", _register, warehouse)
     add("vintage-metrics", _vintage_metrics, warehouse).add_argument("--years", type=int, nargs="+")
     add("export", _export, warehouse, target).add_argument("--tables", nargs="+", default=METRIC_TABLES)

@@ -9,6 +9,7 @@ undone. A table has one writer at a time.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from loanbook.session import ScopedSetting
 from loanbook.storage.files import Location
 
 MAX_ROWS_PER_FILE = 5_000_000
+# A reader waits this long for a swap to end before it takes the writer for stopped.
+SWAP_WAIT_SECONDS = 30
 
 # Partition text that is unfit for a folder name (empty, overlong, exotic) shares one folder and is kept
 # verbatim in a column of its own.
@@ -92,8 +95,11 @@ class Table:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows, or those with the given values of the first partition column, listing no others."""
-        if self._pending.exists():
-            raise RuntimeError(f"{self.location} is in the middle of a change; if its job has stopped, start it again")
+        deadline = time.monotonic() + SWAP_WAIT_SECONDS
+        while self._pending.exists():
+            if time.monotonic() > deadline:
+                raise RuntimeError(f"{self.location} is in the middle of a change; restart its job, or recover it")
+            time.sleep(0.1)
         definition = self.describe()
         paths = self._data_paths(definition, partitions)
         if not paths:
@@ -195,10 +201,10 @@ class Table:
         return [self.name] if self.location.exists() else []
 
 
-def recover_tables(folder: Location) -> None:
+def recover_tables(folder: Location, on_change: Callable[[Table], None] = lambda table: None) -> None:
     """Finish the interrupted writes of all tables in a folder."""
     for name in (folder / _CHANGES_FOLDER).entries():
-        Table(folder / name).recover()
+        Table(folder / name, on_change).recover()
 
 
 def _write(rows: DataFrame, definition: Definition, target: Location, clustered: bool) -> None:

@@ -8,7 +8,7 @@ from loanbook.schemas import LAYOUTS, Layout
 from loanbook.storage.files import Location
 from loanbook.storage.registry import register_table
 from loanbook.storage.runs import RunLog
-from loanbook.storage.table import Table
+from loanbook.storage.table import Table, recover_tables
 
 
 class Warehouse:
@@ -44,6 +44,10 @@ class Warehouse:
         """The run log of the named job."""
         return RunLog(self.root / "_runs" / job)
 
+    def recover(self) -> None:
+        """Finish every write that a stopped job left half done. No job may be running."""
+        recover_tables(self.root, self._register)
+
     def register_tables(self) -> None:
         """Create the missing tables, and enter all stored ones in the catalog schema."""
         self.create_tables()

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from itertools import count
 from pathlib import Path
+from threading import Timer
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from loanbook.session import small_frame
 from loanbook.storage.runs import RunLog
 from loanbook.storage.scratch import materialized
 from loanbook.storage.table import Table
+from loanbook.storage.warehouse import Warehouse
 from tests.compare import assert_same_rows
 from tests.stops import Stopped, stopping
 
@@ -92,13 +95,13 @@ def test_a_write_that_is_stopped_after_every_step_still_takes_effect_once(make_t
     assert_same_rows(table.read(), expected)
 
 
-def test_a_half_swapped_table_refuses_to_be_read(make_table, frame):
+def test_a_reader_waits_for_a_swap_and_never_sees_half_of_it(make_table, frame, location):
     table = make_table("t", STORED)
     with stopping(lambda path: path.endswith("/t/year=2020") and "previous" not in path), pytest.raises(Stopped):
         table.replace_partitions(frame(NEW), [2020])
-    with pytest.raises(RuntimeError, match="in the middle of a change"):
+    with patch("loanbook.storage.table.SWAP_WAIT_SECONDS", 0), pytest.raises(RuntimeError, match="middle of a change"):
         table.read()
-    table.recover()
+    Timer(0.5, Warehouse(location).recover).start()
     assert_same_rows(table.read([2020]), NEW[:1])
 
 
