@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.components import connected_components, spanning_stars
 from loanbook.llm.frames import look_up, per_text
 from loanbook.llm.shingles import least_matches, prune, signatures, similarities
-from loanbook.llm.tiles import for_each_tile, in_star_tiles, in_tiles, sides
+from loanbook.llm.tiles import as_one_tile, for_each_tile, in_star_tiles, in_tiles, sides
 from loanbook.llm.words import as_bytes
 from loanbook.operators.skew import broadcast_if_small
 from loanbook.storage.scratch import materialize
@@ -86,7 +86,7 @@ class JaccardJoin:
         )
         buckets = self._shared_buckets(nodes)
         cores = materialize(self._cores(docs, nodes, buckets, core_similarity))
-        survivors = materialize(self._survivors(nodes, _with_core(buckets, cores)))
+        survivors = materialize(self._survivors(nodes, buckets, cores))
         verified = materialize(self._verify(docs, nodes, self._tiles_of(survivors, nodes, cores)))
         return rows.select("doc_id", "digest"), _with_classes(nodes, cores, verified)
 
@@ -108,9 +108,12 @@ class JaccardJoin:
         tiles = _with_texts(in_star_tiles(materialize(followers), self._text_load()), docs, nodes)
         return for_each_tile(tiles, partial(_core_tile, width=self.width, least=similarity), "node bigint, core bigint")
 
-    def _survivors(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    def _survivors(self, nodes: DataFrame, buckets: DataFrame, cores: DataFrame) -> DataFrame:
         """Edges from ``node`` to ``other``: pairs to verify or, if ``dense``, just enough to connect such pairs."""
-        tiles = in_tiles(buckets, F.lit(1 / self.block_signatures)).join(nodes.select("node", "signature"), "node")
+        fits = F.col("count") <= self.block_signatures
+        cut_up = in_tiles(_with_core(buckets.where(~fits), cores), F.lit(1 / self.block_signatures)).drop("core")
+        tiles = as_one_tile(buckets.where(fits), F.lit(0)).unionByName(cut_up)
+        tiles = tiles.join(_with_core(nodes.select("node", "signature"), cores), "node")
         needed = least_matches(self.bands * _BAND_VALUES, self.threshold, self.tolerance)
         return for_each_tile(tiles, partial(_prune_tile, needed=needed), "node bigint, other bigint, dense boolean")
 
@@ -118,16 +121,17 @@ class JaccardJoin:
         """The tiles of the neighbourhoods, and one for each listed pair that no neighbourhood holds anyway."""
         neighbours = connected_components(survivors.where("dense")).withColumnRenamed("component", "group")
         members = _with_core(neighbours.join(nodes.select("node", "bytes"), "node"), cores)
-        own_block = (-1 - F.col("other")).alias("block")
         pairs = (
             survivors.where(~F.col("dense"))
             .join(neighbours.toDF("other", "group_of_other"), "other", "left")
             .join(neighbours, "node", "left")
             .where(F.coalesce(F.col("group") != F.col("group_of_other"), F.lit(True)))
-            .select(F.col("node").alias("group"), own_block, F.explode(F.array("node", "other")).alias("node"))
-            .withColumns({"low": F.col("block"), "high": F.col("block"), "core": F.col("node")})
+            .select(F.col("node").alias("group"), "other", F.explode(F.array("node", "other")).alias("node"))
+            .withColumn("core", F.col("node"))
         )
-        return in_tiles(members, self._text_load()).drop("bytes").unionByName(pairs)
+        # No block of a neighbourhood has a negative number.
+        listed = as_one_tile(pairs, -1 - F.col("other")).drop("other")
+        return in_tiles(members, self._text_load()).drop("bytes").unionByName(listed)
 
     def _verify(self, docs: DataFrame, nodes: DataFrame, tiles: DataFrame) -> DataFrame:
         """Per tile and linked ``node``, the rows that it ``links`` to there and an ``other`` node of its class."""

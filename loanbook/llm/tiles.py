@@ -39,6 +39,11 @@ def in_tiles(members: DataFrame, load: Column) -> DataFrame:
     )
 
 
+def as_one_tile(members: DataFrame, block: Column) -> DataFrame:
+    """Like `in_tiles`, without its shuffles, for members of a ``group`` that are known to fit in the given block."""
+    return members.withColumns(dict.fromkeys(["block", "low", "high"], block.cast("bigint")))
+
+
 def in_star_tiles(members: DataFrame, load: Column) -> DataFrame:
     """Like `in_tiles`, but each ``node`` meets only the node that its ``group`` is named after."""
     groups = members.groupBy("group").agg(F.ceil(F.sum(load)).alias("blocks"))
