@@ -1,12 +1,15 @@
 """From raw documents to training shards: drop toxic texts, near copies and benchmark leaks, mix the sources, shard.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but the last return the
-columns that they were given, whatever those are called. Nulls, repeated rows and empty tables are treated as the
-stage's operator describes.
+columns that they were given, whatever those are called. Texts of any length are judged whole, a row without an id is a
+document like any other, and no documents give none. Repeated rows pass or fail a filter together, except that only one
+of them survives the removal of near copies.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from loanbook.llm.mixing import Mix, cyclic_weights
 from loanbook.llm.sharding import assign_shards
 from loanbook.llm.tables import SHARDS, SOURCE_WEIGHTS, read_corpus_table, stored_size, text_key
 from loanbook.llm.toxicity import score_toxicity, train_toxicity
-from loanbook.storage.scratch import materialize
+from loanbook.storage.scratch import materialize, materialized
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,18 +34,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the folder's benchmark, since the text around a quote may give the answer away."""
+    """Drop the documents that quote the folder's benchmark, since the text around a quote may give the answer away.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     found = find_contamination(_beside_text(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where(~F.col("contaminated")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents, so that the sources near their weights. Texts without words go."""
+    """Repeat or leave out whole documents, so that the sources near their weights.
+
+    Texts without words go, a null source is a source, and a repeated row has its own chance each time.
+    """
     return Mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace each document's ``shard`` and ``slot``, balancing the shards' bytes."""
+    """Add or replace each document's ``shard`` and ``slot``, balancing the shards' bytes.
+
+    Every row gets a slot of its own. Equal texts share a shard, and a null text equals an empty one.
+    """
     return assign_shards(docs, SHARDS, text_key(), stored_size())
 
 
@@ -56,11 +68,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result as Parquet and reading it back."""
+    """Apply all stages to the folder's documents, writing each result as Parquet and reading it back.
+
+    A result is removed as soon as the next one is written, so at most two copies of the corpus are stored at a time.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as latest:
+        for stage in earlier:
+            with latest.pop_all():
+                docs = latest.enter_context(materialized(spark, stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:

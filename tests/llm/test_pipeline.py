@@ -6,9 +6,11 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loanbook.session import small_frame
+from loanbook.storage.files import Location
 from loanbook.storage.scratch import materialize
 from tests.llm.corpora import prose, with_clashes
 
@@ -69,5 +71,19 @@ def test_the_columns_pass_through_unchanged(after):
     assert last.select("predicted", "contaminated", "row", "size", "key").distinct().collect() == [("own",) * 5]
 
 
+def test_a_run_keeps_only_the_result_that_the_next_stage_reads(spark, tmp_path, monkeypatch):
+    inputs, still_stored = [], []
+
+    def next_id(spark, docs, folder):
+        inputs.append(Location(spark, docs.inputFiles()[0]))
+        still_stored.append([file.exists() for file in inputs])
+        return docs.withColumn("doc_id", F.col("doc_id") + 1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("next_id", next_id)] * 4)
+    assert ids(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [(0, "one")]))) == Counter([4])
+    assert still_stored == [[True], [True, True], [True, False, True], [True, False, False, True]]
+    assert [file.exists() for file in inputs] == [True, False, False, False]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert not corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect()
