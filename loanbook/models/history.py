@@ -77,7 +77,7 @@ class LoanHistory:
         if self.profile.is_skewed:
             return self
         values = F.inline(F.array(F.struct("month_reporting", *columns)))
-        return LoanHistory(self.rows.repartition("loan_num").select("loan_num", values), self.profile)
+        return LoanHistory(self.profile.gathered(self.rows).select("loan_num", values), self.profile)
 
     @property
     def first_month(self) -> Column:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators.rows import COPIES, as_counted, count_copies, repeat_copies
 from loanbook.session import shuffle_tasks
 
-# A key is hot if it has more rows than this setting, and more than half a shuffle task's fair share.
+# A task that sorts or groups by key gets about this many rows at most. More rows make more tasks, not larger ones.
+TASK_ROWS_SETTING = "spark.loanbook.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
+# A key is hot if it has more rows than this setting, and either fills a task or half a shuffle task's fair share.
 HOT_ROWS_SETTING = "spark.loanbook.hotKeyRows"
 DEFAULT_HOT_ROWS = 50_000
 # Up to this many narrow rows may be sent to every executor.
@@ -28,10 +32,11 @@ _PIECES_PER_TASK = 4
 
 @dataclass(frozen=True)
 class KeyPart:
-    """Either the ordinary keys of a profile, or its hot keys, whose rows are spread over ``pieces``."""
+    """Either a profile's ordinary keys, dealt whole to ``tasks``, or its hot keys, spread over ``pieces``."""
 
     keys: tuple[str, ...]
     belongs: Column
+    tasks: int
     pieces: int | None = None
 
     @property
@@ -42,6 +47,10 @@ class KeyPart:
         """This part's rows of any table that has the keys."""
         return rows.where(self.belongs)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """This part's rows with each ordinary key in one task of bounded size. Hot keys stay spread."""
+        return rows if self.is_hot else rows.repartition(self.tasks, *self.keys)
+
     def counted(self, rows: DataFrame) -> DataFrame:
         """This part's rows as a counted frame. Only for hot keys is merging the copies worth a shuffle."""
         return count_copies(rows) if self.is_hot else as_counted(rows)
@@ -57,6 +66,7 @@ class KeyProfile:
 
     keys: tuple[str, ...]
     rows: int
+    tasks: int
     buckets: int
     hot_buckets: frozenset[int]
     pieces: int
@@ -75,15 +85,29 @@ class KeyProfile:
     def by_part(self, compute: Callable[[KeyPart], DataFrame]) -> DataFrame:
         """Compute a result for the ordinary keys and, if there are any, for the hot ones, and unite the two."""
         if not self.is_skewed:
-            return compute(KeyPart(self.keys, F.lit(True)))
-        ordinary, hot = KeyPart(self.keys, ~self.is_hot), KeyPart(self.keys, self.is_hot, self.pieces)
+            return compute(KeyPart(self.keys, F.lit(True), self.tasks))
+        ordinary = KeyPart(self.keys, ~self.is_hot, self.tasks)
+        hot = KeyPart(self.keys, self.is_hot, self.tasks, self.pieces)
         return compute(ordinary).unionByName(compute(hot))
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows among which no key is hot, partitioned by the keys into tasks of bounded size.
+
+        Adaptive execution does not merge these tasks, and Spark skips the shuffle if the rows lie that way already.
+        """
+        return rows.repartition(self.tasks, *self.keys)
+
     def together_with(self, other: KeyProfile) -> KeyProfile:
         """This profile, in which the hot keys of another table count as hot too."""
         if (self.keys, self.buckets) != (other.keys, other.buckets):
             raise ValueError("the profiles were taken on different keys or under different shuffle settings")
-        return replace(self, hot_buckets=self.hot_buckets | other.hot_buckets, pieces=max(self.pieces, other.pieces))
+        tasks, pieces = max(self.tasks, other.tasks), max(self.pieces, other.pieces)
+        return replace(self, tasks=tasks, hot_buckets=self.hot_buckets | other.hot_buckets, pieces=pieces)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """The session's number of shuffle tasks, or as many more as it takes to keep each within `TASK_ROWS_SETTING`."""
+    return max(shuffle_tasks(spark), math.ceil(row_count / _task_rows(spark)))
 
 
 def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None, weight: int = 1) -> KeyProfile:
@@ -99,13 +123,17 @@ def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None,
     counts = rows.groupBy(_bucket(keys, buckets).alias("bucket")).agg(F.count("*").alias("rows"), *ends).toArrow()
 
     sizes = counts["rows"].to_numpy()
-    hot = sizes > max(limit, sizes.sum() / tasks / 2)
+    row_count = int(sizes.sum())
+    # Besides a hot key, a bucket holds its share of all the others.
+    hot = sizes > max(limit, min(row_count / tasks / 2, row_count / buckets + _task_rows(spark)))
+    needed = tasks_for(spark, row_count)
     return KeyProfile(
         keys=tuple(keys),
-        rows=int(sizes.sum()),
+        rows=row_count,
+        tasks=needed,
         buckets=buckets,
         hot_buckets=frozenset(counts["bucket"].to_numpy()[hot].tolist()),
-        pieces=_PIECES_PER_TASK * min(tasks, int(sizes[hot].sum() / limit)),
+        pieces=_PIECES_PER_TASK * min(needed, int(sizes[hot].sum() / limit)),
         least=pc.min(counts["least"]).as_py() if span else None,
         greatest=pc.max(counts["greatest"]).as_py() if span else None,
     )
@@ -157,5 +185,9 @@ def _salt(split: DataFrame, copied: DataFrame, profile: KeyProfile, salt: str) -
     )
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))

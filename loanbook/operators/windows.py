@@ -1,6 +1,7 @@
 """Row windows of bounded reach that stay exact and parallel when one key is huge.
 
-For ordinary keys these are plain Spark windows, which sort all rows of a key in one task. For hot keys they
+For ordinary keys these are plain Spark windows, which sort all rows of a key in one task. The number of tasks follows
+the number of rows, so what each sorts stays bounded. For hot keys they
 
 1. count identical rows, and keep only as many of them as a frame can tell apart;
 2. cut the ordered rows into slices with a range shuffle;
@@ -82,7 +83,7 @@ def coarse_window(rows: DataFrame, part: KeyPart, order: Sequence[str], behind:
     Its results may depend on at most ``behind`` earlier and ``ahead`` later rows.
     """
     if not part.is_hot:
-        return RowWindow(as_counted(rows), part.keys, tuple(order))
+        return RowWindow(as_counted(part.gathered(rows)), part.keys, tuple(order))
     # The copy in the middle sees nothing but copies, so it can stand for all that are left out.
     copies = F.col(COPIES)
     kept = F.least(copies, F.lit(behind + 1 + ahead))
