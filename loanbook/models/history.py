@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.loans import is_default, loan_state, months_late
 from loanbook.functions.months import month_index
 from loanbook.operators.rows import greatest_row
-from loanbook.operators.skew import KeyProfile, profile_keys
+from loanbook.operators.skew import KeyProfile, profile_keys, rows_with_keys
 from loanbook.schemas import LOAN_MONTH
 from loanbook.storage.scratch import materialize
 
@@ -104,7 +104,7 @@ class LoanHistory:
 
         Of several rows for a loan-month the latest load wins, then the greatest values. The result is
         partitioned by loan, so windows, groups and joins by loan need no further shuffle; and since a loan
-        has at most one row per calendar month, none of them can be skewed.
+        has at most one row per calendar month, none of them can be skewed. More rows make more partitions.
 
         ``loans_with`` is a rare event, and leaves out the loans in none of whose staged rows it holds.
         """
@@ -121,11 +121,11 @@ class LoanHistory:
             lambda part: greatest_row(part.of(rows), LOAN_MONTH, order) if part.is_hot else part.of(rows)
         )
         if loans_with is not None:
-            # Once the loans are stored Spark knows how few they are, and need not shuffle the others.
             loans = materialize(self.rows.where(loans_with).select("loan_num").distinct())
-            bounded = bounded.join(loans, "loan_num", "left_semi")
+            bounded = rows_with_keys(bounded, loans, self.profile)
         following = F.lead("month_reporting").over(Window.partitionBy("loan_num").orderBy("month_reporting", *order))
-        return bounded.withColumn("beaten", following.eqNullSafe(F.col("month_reporting"))).where(~F.col("beaten"))
+        beaten = following.eqNullSafe(F.col("month_reporting"))
+        return self.profile.gathered(bounded).withColumn("beaten", beaten).where(~F.col("beaten"))
 
 
 def by_loan() -> WindowSpec:

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.aggregates import weighted_mean
 from loanbook.functions.loans import payment_ratio
 from loanbook.models.defaults import outcome_tallies, with_outcomes
 from loanbook.models.history import LoanHistory, default_flag
@@ -89,6 +90,16 @@ class Scoring:
         """`predictions` as a counted frame."""
         return self._profile.by_part(lambda part: self._scored(part, self._prediction))
 
+    def pooled_predictions(self) -> DataFrame:
+        """`counted_predictions` in which a hot loan has shrunk to one row per month, with the mean prediction."""
+
+        def pool(part: KeyPart) -> DataFrame:
+            scored = self._scored(part, self._prediction)
+            mean = weighted_mean(F.col("prediction"), F.col(COPIES)).alias("prediction")
+            return scored.groupBy(*LOAN_MONTH).agg(mean, F.sum(COPIES).alias(COPIES)) if part.is_hot else scored
+
+        return self._profile.by_part(pool)
+
     def counted_outcomes(self) -> DataFrame:
         """Features and prediction beside the `outcome_tallies` of their loan-month, from one shuffle and sort."""
 

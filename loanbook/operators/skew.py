@@ -169,6 +169,23 @@ def balanced_join(
     return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, profile: KeyProfile) -> DataFrame:
+    """The profiled rows whose key is among the stored keys ``wanted``.
+
+    Few keys are broadcast, so that the rows need no shuffle. Many are joined in tasks of bounded size.
+    """
+    keys = list(profile.keys)
+    if wanted.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(wanted), keys, "left_semi")
+
+    def matching(part: KeyPart) -> DataFrame:
+        if part.is_hot:
+            return balanced_join(part.of(rows), part.of(wanted), keys, "left_semi", profile)
+        return part.gathered(part.of(rows)).join(part.of(wanted).hint("merge"), keys, "left_semi")
+
+    return profile.by_part(matching)
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow join side of a known size for broadcast; a larger one is left to a shuffle join."""
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows

@@ -52,7 +52,7 @@ def loan_exposures(scoring: Scoring) -> DataFrame:
     balance = F.col("current_actual_upb")
     balances = scoring.scored_history.panel("year", "current_actual_upb").where(balance > 0)
     return (
-        union_all([balances, scoring.counted_predictions()])
+        scoring.scored_history.profile.gathered(union_all([balances, scoring.pooled_predictions()]))
         .groupBy(*LOAN_MONTH)
         .agg(
             F.max("year").alias("year"),

@@ -23,6 +23,7 @@ LOANS, MONTHS, ROWS_PER_TASK = 60, 30, 150
 
 BOUNDED = [
     "loan_interest_paid",
+    "portfolio_loss_distribution",
 ]
 
 
@@ -82,3 +83,12 @@ def test_reports_are_shuffled_into_tasks_of_bounded_size(spark, book, written_pl
 def test_a_key_that_fills_a_task_is_hot_though_its_share_is_small(spark, hot_keys):
     rows = spark.range(20_000).select(F.greatest("id", F.lit(3 * ROWS_PER_TASK)).alias("key"))
     assert len(skew.profile_keys(rows, ["key"]).hot_buckets) == 1
+
+
+def test_keys_too_many_to_broadcast_select_the_same_rows(spark, hot_keys, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 10)
+    rows = spark.range(3_000).select(F.greatest("id", F.lit(1_000)).alias("key"), "id")
+    profile = skew.profile_keys(rows, ["key"])
+    found = skew.rows_with_keys(rows, spark.range(0, 4_000, 2).toDF("key"), profile)
+    assert profile.is_skewed
+    assert sorted(row.id for row in found.collect()) == [*range(1_000), *range(1_000, 3_000, 2)]
