@@ -24,6 +24,7 @@ LOANS, MONTHS, ROWS_PER_TASK = 60, 30, 150
 BOUNDED = [
     "loan_interest_paid",
     "portfolio_loss_distribution",
+    "expected_loss",
 ]
 
 
