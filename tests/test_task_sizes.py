@@ -25,6 +25,7 @@ BOUNDED = [
     "loan_interest_paid",
     "portfolio_loss_distribution",
     "expected_loss",
+    "default_model_training",
 ]
 
 
