@@ -26,6 +26,7 @@ BOUNDED = [
     "portfolio_loss_distribution",
     "expected_loss",
     "default_model_training",
+    "metric_export",
 ]
 
 
