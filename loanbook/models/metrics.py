@@ -14,6 +14,7 @@ from loanbook.models.history import LoanHistory
 from loanbook.models.interest import total_interest_paid
 from loanbook.models.predictions import Scoring
 from loanbook.operators.rows import COPIES, as_counted, distinct_numbers, union_all
+from loanbook.operators.skew import aggregate_by_key, profile_keys
 from loanbook.schemas import LOAN_MONTH
 
 DASHBOARD_SERIES = (
@@ -95,7 +96,9 @@ def portfolio_risk_from_tables(defaults: DataFrame, predictions: DataFrame) -> D
     """`portfolio_risk` from default flags and predictions that are already stored."""
     first_scored = predictions.agg(F.min("month_reporting")).scalar()
     both = as_counted(union_all([defaults.where(F.col("month_reporting") >= first_scored), predictions]))
-    loan_months = both.groupBy(*LOAN_MONTH).agg(
+    loan_months = aggregate_by_key(
+        both,
+        profile_keys(both, LOAN_MONTH),
         F.avg("prediction").alias("prediction"),
         F.count("prediction").alias("scores"),
         *(tally.alias(name) for name, tally in outcome_tallies().items()),

@@ -139,6 +139,14 @@ def profile_keys(rows: DataFrame, keys: Sequence[str], span: str | None = None,
     )
 
 
+def aggregate_by_key(rows: DataFrame, profile: KeyProfile, *aggregates: Column) -> DataFrame:
+    """Aggregate the profiled rows per key, where there are nearly as many keys as rows.
+
+    Aggregating before the shuffle would hold a whole input split and save next to nothing, so only hot keys do that.
+    """
+    return profile.by_part(lambda part: part.gathered(part.of(rows)).groupBy(*part.keys).agg(*aggregates))
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,

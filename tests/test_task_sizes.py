@@ -27,6 +27,7 @@ BOUNDED = [
     "expected_loss",
     "default_model_training",
     "metric_export",
+    "model_build",
 ]
 
 
