@@ -28,6 +28,7 @@ BOUNDED = [
     "default_model_training",
     "metric_export",
     "model_build",
+    "monthly_interest",
 ]
 
 
