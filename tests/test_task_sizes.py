@@ -29,6 +29,7 @@ BOUNDED = [
     "metric_export",
     "model_build",
     "monthly_interest",
+    "quarantine_and_export",
 ]
 
 
