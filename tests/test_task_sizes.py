@@ -30,6 +30,7 @@ BOUNDED = [
     "model_build",
     "monthly_interest",
     "quarantine_and_export",
+    "prepayment_model_training",
 ]
 
 
