@@ -31,6 +31,7 @@ BOUNDED = [
     "monthly_interest",
     "quarantine_and_export",
     "prepayment_model_training",
+    "scorecard_rollout",
 ]
 
 
