@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.aggregates import total
 from loanbook.functions.codes import decode
 from loanbook.operators.rows import union_all
-from loanbook.operators.skew import balanced_join
+from loanbook.operators.skew import aggregate_by_key, profile_keys, rows_with_keys, tasks_for
 from loanbook.storage.scratch import materialize
 
 # Bits for the sides on which something occurs.
@@ -24,20 +26,27 @@ def diff_by_key(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     sides. The list of columns is in table order, and null for keys that were added or removed.
 
     A first pass finds each key's least and greatest row. Only the few keys for which those differ are then
-    compared column by column.
+    compared column by column. Both passes run in as many tasks as keep the rows of each bounded.
     """
     columns = [name for name in old.columns if name not in keys]
     both = old.withColumn("sides", F.lit(_OLD)).unionByName(new.withColumn("sides", F.lit(_NEW)))
-    sides = F.col("sides")
-    suspects = materialize(
-        both.select(*keys, sides, F.struct(*columns).alias("row"))
-        .groupBy(*keys)
-        .agg(F.bit_or(sides).alias("sides"), (F.min("row") == F.max("row")).alias("alike"))
-        .where((sides != _BOTH) | ~F.col("alike"))
+    sides, profile = F.col("sides"), profile_keys(both, keys)
+    summaries = aggregate_by_key(
+        both.select(*keys, sides, F.struct(*columns).alias("row")),
+        profile,
+        F.bit_or(sides).alias("sides"),
+        (F.min("row") == F.max("row")).alias("alike"),
+        F.count("*").alias("_rows"),
     )
+    suspects = materialize(summaries.where((sides != _BOTH) | ~F.col("alike")))
     one_sided = suspects.where(sides != _BOTH).select(*keys, decode(sides, _ONE_SIDED).alias("change_type"))
-    differing = balanced_join(both, suspects.where(sides == _BOTH), keys, "left_semi")
-    return union_all([one_sided, _changed_columns(differing, keys, columns)])
+    two_sided = suspects.where(sides == _BOTH)
+    differing = rows_with_keys(both, two_sided.select(*keys), profile)
+    # The comparison makes a row of every value.
+    values = two_sided.agg(total("_rows")).first()[0] * len(columns)
+    by_value = replace(profile, tasks=tasks_for(both.sparkSession, values))
+    changed = by_value.by_part(lambda part: _changed_columns(part.gathered(part.of(differing)), keys, columns))
+    return union_all([one_sided, changed])
 
 
 def _changed_columns(both: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
