@@ -13,10 +13,8 @@ EARLIEST_MONTH = 190001
 def month_end(text: Column) -> Column:
     """The last day of a month written as six digits, from 1900 on. Any other text gives null."""
     number = text.try_cast("int")
-    # Six bytes that make a number this large leave no room for a sign or padding.
-    valid = (F.octet_length(text) == 6) & (number >= EARLIEST_MONTH) & ((number - 1) % 100 < 12)
     # The fallback is never taken. It lets Spark test the result for null without working out the date.
-    return F.when(valid, F.coalesce(_last_day(number / 100, number % 100), F.lit(date.max)))
+    return F.when(_is_month(text), F.coalesce(_last_day(number / 100, number % 100), F.lit(date.max)))
 
 
 def month_index(day: Column | str) -> Column:
@@ -24,6 +22,12 @@ def month_index(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_index_of_text(text: Column) -> Column:
+    """The `month_index` of a text's `month_end`, without working out the date. No two texts share a number."""
+    number = text.try_cast("int")
+    return F.when(_is_month(text), (number / 100).cast("int") * 12 + number % 100 - 1)
+
+
 def month_end_of_index(index: Column) -> Column:
     """The last day of the month with the given `month_index`."""
     return _last_day(index / 12, index % 12 + 1)
@@ -34,5 +38,11 @@ def next_month_end(day: Column | str) -> Column:
     return F.last_day(F.add_months(day, 1))
 
 
+def _is_month(text: Column) -> Column:
+    number = text.try_cast("int")
+    # Six bytes that make a number this large leave no room for a sign or padding.
+    return (F.octet_length(text) == 6) & (number >= EARLIEST_MONTH) & ((number - 1) % 100 < 12)
+
+
 def _last_day(year: Column, month: Column) -> Column:
     return F.last_day(F.make_date(year.cast("int"), month, F.lit(1)))

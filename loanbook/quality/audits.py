@@ -7,20 +7,33 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.functions.months import month_index_of_text
 from loanbook.operators.rows import union_all
-from loanbook.operators.skew import balanced_join
+from loanbook.operators.skew import KeyPart, balanced_join, profile_keys
 from loanbook.quality.gates import require_all_true, require_no_rows
 from loanbook.schemas import Layout
 
+_MONTHS_PER_WORD = 64
+_WORD_KEY = ("loan_num", "_period", "_other_text")
+
 
 def lost_rows(production: DataFrame, audit: DataFrame, layout: Layout, years: Collection[int]) -> DataFrame:
     """Per vintage year, the production rows whose key the audit table lacks; no rows if nothing is lost.
 
     A key may have moved to any year of the audit table. A null key matches nothing and is always lost.
+    A loan's loaded months cross the shuffle as the bits of a few words, in which production's rows are looked up.
     """
-    published = production.where(F.col("year").isin(*years)).select("year", *layout.key)
-    loaded = audit.select(*layout.key).distinct()
-    lost = balanced_join(published, loaded, layout.key, "left_anti")
+    published = _as_bits(production.where(F.col("year").isin(*years)), layout, "year")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("_bit"))
+    loaded = _as_bits(audit, layout).groupBy(*_WORD_KEY).agg(F.bit_or(flag).alias("_word"))
+    profile = profile_keys(published, _WORD_KEY)
+
+    def with_words(part: KeyPart) -> DataFrame:
+        if part.is_hot:
+            return balanced_join(part.of(published), part.of(loaded), _WORD_KEY, "left", profile)
+        return part.gathered(part.of(published)).join(part.of(loaded).hint("shuffle_hash"), list(_WORD_KEY), "left")
+
+    lost = profile.by_part(with_words).where(~F.getbit("_word", "_bit").eqNullSafe(1))
     return lost.groupBy("year").agg(F.count("*").alias("num_exceptions"))
 
 
@@ -74,3 +87,16 @@ def vintage_assertions(origination: DataFrame, performance: DataFrame) -> DataFr
 def require_sound_vintages(origination: DataFrame, performance: DataFrame) -> None:
     """The gate for `vintage_assertions`: it fails if nothing was loaded or any condition is false."""
     require_all_true(vintage_assertions(origination, performance), "the assertions on loaded vintages")
+
+
+def _as_bits(rows: DataFrame, layout: Layout, *kept: str) -> DataFrame:
+    """Each row's key as a `_WORD_KEY` and a ``_bit``. Text that is no month has a word to itself."""
+    text = F.col("month_reporting") if "month_reporting" in layout.key else F.lit("")
+    month = F.col("_month")
+    return rows.withColumn("_month", F.zeroifnull(month_index_of_text(text))).select(
+        *kept,
+        "loan_num",
+        (month - month % _MONTHS_PER_WORD).alias("_period"),
+        F.when(month > 0, "").otherwise(text).alias("_other_text"),
+        (month % _MONTHS_PER_WORD).alias("_bit"),
+    )

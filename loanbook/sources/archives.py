@@ -17,7 +17,7 @@ from loanbook.operators.skew import broadcast_if_small
 from loanbook.schemas import ARCHIVE_PREFIX, LAYOUTS, Layout, Vintage, to_ddl
 from loanbook.session import shuffle_tasks
 from loanbook.sources import unzip
-from loanbook.sources.delimited import parse_lines, with_vintage
+from loanbook.sources.delimited import parse_blocks, with_vintage
 from loanbook.storage.scratch import materialize, materialized
 
 log = logging.getLogger(__name__)
@@ -83,9 +83,8 @@ def unpacked_rows(
     """
     zips = _spread(_zips(downloads, layouts, "date"), "download_id").drop("download_id")
     with materialized(spark, zips.mapInArrow(unzip.unpack_batches, _BLOCKS_SCHEMA)) as blocks:
-        lines = blocks.withColumn("line", F.explode(F.split(F.col("text").cast("string"), "\n"))).drop("text")
         yield {
-            layout: parse_lines(lines.where(F.col("member") == member), layout, F.col("date"))
+            layout: parse_blocks(blocks.where(F.col("member") == member), layout)
             for member, layout in enumerate(layouts)
         }
 

@@ -1,20 +1,30 @@
 """Pipe-delimited release files, read tolerantly: a bad field costs that field, never the line.
 
 Nearly all lines are *plain*: the right number of fields, simple text and simply written numbers. One pattern
-recognizes them, and Spark's CSV parser reads them. Only the others are examined field by field.
+recognizes them, and a CSV parser reads them: Spark's for single lines, Arrow's for whole blocks of text. Only the
+others are examined field by field.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loanbook.functions.text import castable, strip
 from loanbook.operators.rows import union_all
-from loanbook.schemas import LAYOUTS, Layout, Vintage, to_ddl
+from loanbook.schemas import LAYOUTS, STAMP_FIELDS, Layout, Vintage, to_ddl
+from loanbook.sources import plain_lines
+
+# These functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(plain_lines)
 
 _SEPARATOR = "|"
 # A plain field of each type. Text is printable ASCII other than the separator, quotes and backslashes.
@@ -24,6 +34,13 @@ _PLAIN_FIELDS = {
     "bigint": r"-?[0-9]{1,18}+",
     "double": r"-?[0-9]{1,18}+(?:\.[0-9]++)?+",
 }
+# The same for Arrow, whose patterns know neither possessive quantifiers nor intersections.
+_PLAIN_ARROW_FIELDS = {
+    "string": r"[ !#-\[\]-{}~]+",
+    "int": r"-?[0-9]{1,9}",
+    "bigint": r"-?[0-9]{1,18}",
+    "double": r"-?[0-9]{1,18}(?:\.[0-9]{1,18})?",
+}
 
 
 def with_vintage(files: DataFrame, prefix: str, extension: str) -> DataFrame:
@@ -61,25 +78,36 @@ def parse_files(lines: DataFrame, layout: Layout, run_date: date) -> DataFrame:
     return parse_lines(with_vintage(lines, layout.file_prefix, "txt"), layout, run_date)
 
 
-def parse_lines(lines: DataFrame, layout: Layout, run_date: date | Column) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Layout, run_date: date) -> DataFrame:
     """One table row per ``line`` that is not blank, stamped with its ``year``, ``quarter`` and the run date.
 
     Empty and missing fields are null, extra fields are ignored, and so is white space around the line.
     """
-    parsed = F.from_csv("line", to_ddl(layout.fields), {"sep": _SEPARATOR})
-
-    def typed(texts: Column) -> Column:
-        return F.struct(*(texts[at].cast(kind).alias(name) for at, (name, kind) in enumerate(layout.fields.items())))
-
-    # Passing the texts through a function works them out once, rather than once per field.
-    examined = F.transform(F.array(_readable_fields(layout)), typed)[0]
     return (
         _stripped(lines)
-        .withColumn("row", F.when(_is_plain(layout), parsed).otherwise(examined))
+        .withColumn("row", _row(layout))
         .select("row.*", "year", "quarter", F.lit(run_date).alias("date"))
     )
 
 
+def parse_blocks(blocks: DataFrame, layout: Layout) -> DataFrame:
+    """`parse_lines` for blocks of whole lines: the bytes of ``text``, with a ``year``, ``quarter`` and ``date``."""
+    type_plain_lines = partial(
+        plain_lines.type_batches,
+        fields=to_arrow_schema(StructType.fromDDL(to_ddl(layout.fields))),
+        separator=_SEPARATOR,
+        pattern=rf"\A{_plain_line(layout, _PLAIN_ARROW_FIELDS, '?')}\r?\z",
+    )
+    lines = blocks.select(*STAMP_FIELDS, "text").mapInArrow(type_plain_lines, f"{layout.schema}, line binary")
+    line = F.col("line")
+    return (
+        lines.withColumn("line", strip(line.cast("string")))
+        .where(line.isNull() | (line != ""))
+        .withColumn("row", F.when(line.isNotNull(), _row(layout)))
+        .select(*(F.coalesce(name, f"row.{name}").alias(name) for name in layout.fields), *STAMP_FIELDS)
+    )
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that `parse_files` would silently pad, cut, fill with nulls or load without a key."""
     return union_all(_malformed(lines, layout) for layout in LAYOUTS)
@@ -106,12 +134,28 @@ def _stripped(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", strip(F.col("line"))).where(F.col("line") != "")
 
 
+def _row(layout: Layout) -> Column:
+    """The typed fields of a stripped ``line``."""
+    parsed = F.from_csv("line", to_ddl(layout.fields), {"sep": _SEPARATOR})
+
+    def typed(texts: Column) -> Column:
+        return F.struct(*(texts[at].cast(kind).alias(name) for at, (name, kind) in enumerate(layout.fields.items())))
+
+    # Passing the texts through a function works them out once, rather than once per field.
+    examined = F.transform(F.array(_readable_fields(layout)), typed)[0]
+    return F.when(_is_plain(layout), parsed).otherwise(examined)
+
+
 def _is_plain(layout: Layout) -> Column:
-    fields = (
-        _PLAIN_FIELDS[kind] if name in layout.key else f"(?:{_PLAIN_FIELDS[kind]})?+"
+    return F.col("line").rlike(rf"\A{_plain_line(layout, _PLAIN_FIELDS, '?+')}\z")
+
+
+def _plain_line(layout: Layout, patterns: Mapping[str, str], optional: str) -> str:
+    """The fields' patterns in a row, all but those of the key under the quantifier ``optional``."""
+    return re.escape(_SEPARATOR).join(
+        patterns[kind] if name in layout.key else f"(?:{patterns[kind]}){optional}"
         for name, kind in layout.fields.items()
     )
-    return F.col("line").rlike(r"\A" + re.escape(_SEPARATOR).join(fields) + r"\z")
 
 
 def _fields() -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,9 @@ OTHER_FOLDER = "~other"
 VERBATIM = "partition_text"
 
 _LISTING_TASKS = ScopedSetting("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_OPEN_FILES = ScopedSetting("spark.sql.maxConcurrentOutputFileWriters")
+# More folders than an input split of the default size has files. Beyond them Spark sorts the remaining rows.
+_MOST_OPEN_FILES = 64
 _DEFINITION_FILE = "_table.json"
 _CHANGES_FOLDER = "_changes"
 
@@ -132,7 +136,7 @@ class Table:
 
         A listed value without rows ends empty, other rows are ignored, and other folders are not touched.
         The rows may be read from this very table. ``clustered`` rows, which come straight from a table with the
-        same folders, are written without a shuffle.
+        same folders, are written without a shuffle or a sort.
         """
         definition = self.describe()
         listed = rows.where(F.col(definition.partition_by[0]).isin(*values))
@@ -219,7 +223,10 @@ def _write(rows: DataFrame, definition: Definition, target: Location, clustered:
     if len(definition.partition_by) > 1 and not clustered:
         # Rebalancing gives few files per folder, and splits a crowded folder over many tasks.
         rows = rows.hint("rebalance", *definition.partition_by)
-    rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE).parquet(target.uri, partitionBy=definition.partition_by)
+    writer = rows.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    # With a single open file, Spark would first sort a whole input split that lies folder by folder already.
+    with _OPEN_FILES.applied_to(rows.sparkSession, _MOST_OPEN_FILES) if clustered else nullcontext():
+        writer.parquet(target.uri, partitionBy=definition.partition_by)
 
 
 def _move_into(source: Location, target: Location) -> None:
